@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import never_hot_rows
+from tripwright.functions.geo import cell_id
 from tripwright.storage import materialize, materialize_counted
 
 
@@ -43,6 +44,14 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     return centres.join(merged, "centre", "left").selectExpr("node", "coalesce(component, centre) AS component")
 
 
+def touching_cells(cells: DataFrame) -> DataFrame:
+    """Edges between the map cells, given by their id in `cell`, that share a side or a corner."""
+    # Half of the neighbours is enough for undirected edges; the cell itself keeps lone cells in the graph.
+    steps = F.array(*(cell_id(str(y), str(x)) for y, x in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
+    reached = cells.select("cell", F.explode(steps).alias("step")).selectExpr("cell AS a", "cell + step AS b")
+    return reached.join(cells.selectExpr("cell AS b"), "b", "semi")
+
+
 def _chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     """Join consecutive batches until they reach `rows`."""
     held, size = [], 0

@@ -87,6 +87,10 @@ class Timeline:
         """Divide the groups by further keys. This needs no new shuffle."""
         return replace(self, keys=self.keys + keys)
 
+    def then_by(self, *order: str) -> Timeline:
+        """Settle ties by further columns, after a step that turned one row into several."""
+        return replace(self, order=self.order + order)
+
     def with_next(self, *columns: str) -> Timeline:
         """Add the struct `next` with these columns of the following row; null on a group's last row."""
         return self._windowed(next=self._neighbour(columns, F.lead, F.min_by))

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tripwright.algorithms.median_slope import median_slope
 from tripwright.algorithms.quantiles import distribution, median
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.driving import is_impossible_move
-from tripwright.functions.geo import metres_between
-from tripwright.functions.instants import seconds_between, time_slot
+from tripwright.functions.instants import time_slot
 from tripwright.operators.contract import distinct_events, read_valid_pings
-from tripwright.operators.motion import FIX, is_reachable, metres_to, read_tracks, split_trips, tracks_of, with_segments
+from tripwright.operators.motion import (
+    FIX,
+    is_reachable,
+    is_spike,
+    metres_to,
+    read_tracks,
+    split_trips,
+    tracks_of,
+    with_segments,
+)
 from tripwright.schema import PING_ORDER
 from tripwright.sources.tables import read_table
 
@@ -39,10 +46,7 @@ def measure_battery_trend(pings: DataFrame) -> DataFrame:
 
 def find_gps_spikes(tracks: Timeline) -> DataFrame:
     """The pings that the bus could neither have reached nor left, while their neighbours fit together."""
-    bypass_is_impossible = is_impossible_move(
-        metres_between("prev.lat", "prev.lon", "next.lat", "next.lon"), seconds_between("prev.event_ts", "next.event_ts")
-    )
-    spikes = tracks.with_neighbours(*FIX).rows.where(~is_reachable("prev") & ~is_reachable("next") & ~bypass_is_impossible)
+    spikes = tracks.with_neighbours(*FIX).rows.where(is_spike())
     moves = metres_to("prev").alias("metres_in"), metres_to("next").alias("metres_out")
     return spikes.select("event_id", "bus_id", *FIX, *moves)
 

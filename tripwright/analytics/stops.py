@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.components import connected_components
+from tripwright.algorithms.components import connected_components, touching_cells
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_standing
@@ -67,20 +67,16 @@ def cluster_stops(tracks: Timeline, min_stops: int = 2) -> DataFrame:
     visits = standing.groupBy("cell_y", "cell_x", "bus_id").agg(
         F.count("*").alias("stops"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon")
     )
-    visits = materialize(visits.withColumn("node", cell_id()))
-    busy = visits.groupBy("node").agg(F.sum("stops").alias("stops")).where(F.col("stops") >= min_stops)
-
-    # Half of the neighbours is enough for undirected links; the cell itself keeps lone cells in the graph.
-    steps = F.array(*(cell_id(str(y), str(x)) for y, x in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
-    reached = busy.select("node", F.explode(steps).alias("step")).selectExpr("node AS a", "node + step AS b")
-    clusters = connected_components(reached.join(busy.selectExpr("node AS b"), "b", "semi"))
+    visits = materialize(visits.withColumn("cell", cell_id()))
+    busy = visits.groupBy("cell").agg(F.sum("stops").alias("stops")).where(F.col("stops") >= min_stops)
+    clusters = connected_components(touching_cells(busy)).withColumnRenamed("node", "cell")
     return (
-        visits.join(clusters, "node")
+        visits.join(clusters, "cell")
         .groupBy("component")
         .agg(
             F.min("cell_y").alias("cell_y"),
-            F.min_by("cell_x", "node").alias("cell_x"),
-            F.count_distinct("node").alias("cells"),
+            F.min_by("cell_x", "cell").alias("cell_x"),
+            F.count_distinct("cell").alias("cells"),
             F.sum("stops").alias("stops"),
             F.count_distinct("bus_id").alias("buses"),
             (F.sum("lat") / F.sum("stops")).alias("lat"),

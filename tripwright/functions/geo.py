@@ -24,6 +24,13 @@ def metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"({2 * EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
+def path_metres(points: str) -> Column:
+    """The length of the line through an array of structs with `lat` and `lon`."""
+    step = metres_sql("point.lat", "point.lon", f"get({points}, place + 1).lat", f"get({points}, place + 1).lon")
+    steps = f"transform({points}, (point, place) -> coalesce({step}, 0))"
+    return F.expr(f"aggregate({steps}, 0D, (total, metres) -> total + metres)")
+
+
 def bearing(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The initial direction from one position to another, in degrees clockwise from north."""
     a, b, turn = f"radians({lat_a})", f"radians({lat_b})", f"radians({lon_b} - {lon_a})"

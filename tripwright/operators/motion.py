@@ -56,6 +56,19 @@ def is_reachable(neighbour: str) -> Column:
     return ~is_impossible_move(metres_to(neighbour), seconds_to(neighbour))
 
 
+def is_spike() -> Column:
+    """Whether the bus could neither have reached nor left the ping, although `prev` and `next` fit together."""
+    bypass = metres_between("prev.lat", "prev.lon", "next.lat", "next.lon")
+    bypass_is_possible = ~is_impossible_move(bypass, seconds_between("prev.event_ts", "next.event_ts"))
+    return F.coalesce(~is_reachable("prev") & ~is_reachable("next") & bypass_is_possible, F.lit(False))
+
+
+def without_spikes(tracks: Timeline) -> Timeline:
+    """The tracks without single wild fixes and without position (0, 0), which is a receiver without a fix."""
+    located = tracks.where("lat != 0 OR lon != 0").with_neighbours(*FIX)
+    return located.where(~is_spike()).transform(lambda pings: pings.drop("prev", "next"))
+
+
 def with_segments(tracks: Timeline) -> Timeline:
     """Pair each ping with the `next`, adding `metres`, `seconds` and `derived_kph`; null on the last ping."""
     return tracks.with_next(*FIX).with_columns(
