@@ -18,3 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_pings(spark: SparkSession, path: str) -> DataFrame:
     """Unchecked pings from a Parquet file or folder."""
     return spark.read.schema(TABLES["pings"]).parquet(path)
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Raw queue messages from a Parquet file or folder."""
+    return spark.read.schema(TABLES["ping_messages"]).parquet(path)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripwright import storage
-from tripwright.schema import TABLES
 from tripwright.session import temporary_settings
-from tripwright.sources.tables import table_path
+from tripwright.sources.tables import read_messages, table_path
 from tripwright.streaming.feed import Clock, file_stream, run
 
 # A live job: from a feed and an output folder to the writers that do the work.
@@ -28,7 +27,7 @@ def replay(spark: SparkSession, messages: str, job: Job, output: str, rows_per_b
     A table that fits one micro-batch is read where it lies. A larger one is divided by `queued_at`
     below `output/replay` and released part by part. Calling this again after a stop resumes.
     """
-    table = spark.read.schema(TABLES["ping_messages"]).parquet(messages)
+    table = read_messages(spark, messages)
     rows, cores = table.count(), spark.sparkContext.defaultParallelism
     batches = max(1, math.ceil(rows / (rows_per_batch or cores * _BATCH_ROWS_PER_CORE)))
     waiting, released = f"{output}/replay/waiting", f"{output}/replay/released"
