@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.slicing import never_hot_rows
+from tripwright.algorithms.slicing import task_rows
 from tripwright.functions.geo import cell_id
 from tripwright.storage import materialize, materialize_counted
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     rank each time, so the graph shrinks by a constant factor even along a single long chain.
     """
     spark, node_type = edges.sparkSession, dict(edges.dtypes)["a"]
-    chunk_rows = never_hot_rows(spark)
+    chunk_rows = task_rows(spark)
     edges, size = materialize_counted(edges.select("a", "b"))
     if size == 0:
         return edges.toDF("node", "component")

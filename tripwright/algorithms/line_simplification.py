@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.slicing import never_hot_rows
+from tripwright.algorithms.slicing import task_rows
 from tripwright.algorithms.timeline import Timeline
 from tripwright.storage import materialize_counted
 
@@ -23,12 +23,12 @@ def simplify(lines: Timeline, tolerance: float, *carried: str) -> DataFrame:
     task is split at its farthest point by an aggregation, as often as it takes; the short stretches
     are then finished in memory, many at a time.
     """
-    keys, task_rows = list(lines.keys), never_hot_rows(lines.rows.sparkSession)
+    keys, longest = list(lines.keys), task_rows(lines.rows.sparkSession)
     ends = [f"{end}.{field} AS {field}_{end}" for end in "ab" for field in _POINT]
     points = lines.with_overall(a=("min", F.struct(*_POINT)), b=("max", F.struct(*_POINT))).rows
     points = points.selectExpr(*keys, *carried, *_POINT, *ends)
 
-    is_long = f"seq > seq_a AND seq < seq_b AND seq_b - seq_a > {task_rows}"
+    is_long = f"seq > seq_a AND seq < seq_b AND seq_b - seq_a > {longest}"
     short = []
     while True:
         points, long_points = materialize_counted(points, is_long)
@@ -46,7 +46,7 @@ def simplify(lines: Timeline, tolerance: float, *carried: str) -> DataFrame:
         stretches = stretches.sort_values(["stretch", "seq"])
         return stretches.loc[_kept(stretches, tolerance), columns]
 
-    tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(points.count() / task_rows))
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(points.count() / longest))
     shared_out = points.withColumn("_task", F.pmod(F.xxhash64(*keys, "seq_a"), F.lit(tasks)))
     return shared_out.groupBy("_task").applyInPandas(finish, result.schema)
 

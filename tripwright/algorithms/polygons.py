@@ -24,24 +24,32 @@ _IS_INSIDE = """
         inside != ((e.y1 > lat) != (e.y2 > lat) AND lon < e.x1 + (lat - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)))"""
 
 
-def join_containing(points: DataFrame, polygons: DataFrame, only_if: str = "true") -> DataFrame:
-    """Join each point (`lat`, `lon`) with every polygon (`corners`) that contains it by the even-odd rule.
+class PolygonIndex:
+    """Polygons, given by their `corners`, filed by the map cells they may cover.
 
-    Coordinates count as plane coordinates. A polygon needs three or more corners, all finite. It is
-    filed in at most 9 by 9 cells of a size that suits it, each with only the edges that an eastward
-    ray from that cell can cross; a point looks into one cell per size in use. `only_if` is a
-    further SQL condition on the pair, which is checked before the costlier edges.
+    Coordinates count as plane coordinates, and a polygon needs three or more corners, all finite. It
+    is filed in at most 9 by 9 cells of a size that suits it, each with only the edges that an
+    eastward ray from that cell can cross.
     """
-    index = materialize(_file_in_cells(polygons))
-    # At most eight sizes lie between the smallest cell and the whole globe.
-    sizes = [row[0] for row in index.select("_size").distinct().collect()]
-    return (
-        points.withColumn("_size", F.explode(F.lit(sizes).cast("array<double>")))
-        .withColumns({"_row": F.expr("floor(lat / _size)"), "_column": F.expr("floor(lon / _size)")})
-        .join(index, ["_size", "_row", "_column"])
-        .where(f"({only_if}) AND {_IS_INSIDE}")
-        .drop("_size", "_row", "_column", "_edges")
-    )
+
+    def __init__(self, polygons: DataFrame):
+        self._cells = materialize(_file_in_cells(polygons))
+        # At most eight sizes lie between the smallest cell and the whole globe.
+        self._sizes = [row[0] for row in self._cells.select("_size").distinct().collect()]
+
+    def containing(self, points: DataFrame, only_if: str = "true") -> DataFrame:
+        """Join each point (`lat`, `lon`) with every polygon that contains it by the even-odd rule.
+
+        A point looks into one cell per size in use. `only_if` is a further SQL condition on the
+        pair, which is checked before the costlier edges.
+        """
+        return (
+            points.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<double>")))
+            .withColumns({"_row": F.expr("floor(lat / _size)"), "_column": F.expr("floor(lon / _size)")})
+            .join(self._cells, ["_size", "_row", "_column"])
+            .where(f"({only_if}) AND {_IS_INSIDE}")
+            .drop("_size", "_row", "_column", "_edges")
+        )
 
 
 def _file_in_cells(polygons: DataFrame) -> DataFrame:

@@ -1,92 +1,93 @@
-"""Cutting hot groups into consecutive slices of about equal size, as a sample sort does.
+"""Setting hot groups aside and cutting them into consecutive slices of about equal size.
 
-The cuts are positions in the group's own order, so a slice stays small whether the group's rows
-spread over years, share one instant or are all copies of one row.
+As in a sample sort, the cuts are positions in a group's own order, so a slice stays small whether the
+group's rows spread over years, share one instant or are all copies of one row.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.functions.evaluation import let
+from tripwright.storage import materialize
+
 SLICE = "_slice"
 
-# Set this to fix the size above which a group is sliced; unset, the size follows the data.
+# Set this to fix the size above which a group is hot; unset, the size follows the data.
 HOT_ROWS_SETTING = "spark.tripwright.hotGroupRows"
 # One task sorts this many rows faster than slicing them would take.
-_MIN_HOT_ROWS = 200_000
-# A hot group holds more than 1 / _MAX_HOT_GROUPS of all rows and a slice about half that share.
-# This bounds the hot keys and the cuts that become part of the plan, whatever the size of the data.
-_MAX_HOT_GROUPS = 20_000
+_TASK_ROWS = 200_000
+# A hot group makes several slices, so that they even out when hashed to partitions.
+_MIN_SLICES_PER_GROUP = 8
+# No slice is meant to hold less than this share of all rows. That bounds the hot keys and the cuts,
+# which become part of the plan, whatever the size of the data.
+_MAX_SLICES = 40_000
 _SAMPLES_PER_SLICE = 10
 # Slice numbers leave this much room below each cut for the slices of its copies.
-_SLICE_SPACING = 1 << 20
-
-
-@dataclass(frozen=True)
-class HotGroups:
-    """The groups that are too large for one task, known by the hash of their keys."""
+_SLICE_SPACING = 2 * _MAX_SLICES
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    slice_rows: int
 
-    @property
-    def member(self) -> Column:
-        """Whether a row belongs to one of the groups."""
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+def task_rows(spark: SparkSession) -> int:
+    """How many rows may always be handed to a single task."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, None) or _TASK_ROWS)
 
 
-def never_hot_rows(spark: SparkSession) -> int:
-    """The size up to which a group is left whole in any case."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, None) or _MIN_HOT_ROWS)
+def split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame, keep_copies: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary groups, and those of the hot ones, if any, with their `SLICE`.
 
-
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the rows per key, reading only the key columns, and return the groups that need slicing."""
-    spark = rows.sparkSession
-    threshold = never_hot_rows(spark)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").agg(F.count("*").alias("size"))
-    largest = sizes.where(f"size > {threshold}").orderBy(F.desc("size")).take(_MAX_HOT_GROUPS + 1)
-    if not largest:
-        return None
-    shares = _MAX_HOT_GROUPS
+    A group is hot if it has more rows in `sizes_from` than half a shuffle partition's fair share.
+    Counting reads only the key columns. The hot rows are stored, so that further passes over them
+    do not read the rest again.
+    """
+    spark, total = rows.sparkSession, sizes_from.count()
+    smallest_slice = total // _MAX_SLICES + 1
+    threshold = max(task_rows(spark), smallest_slice)
     if spark.conf.get(HOT_ROWS_SETTING, None) is None:
-        shares = min(shares, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    threshold = max(threshold, largest[0].size // shares)
-    hashes = tuple(group.hash for group in largest if group.hash is not None and group.size > threshold)
-    return HotGroups(tuple(keys), hashes, max(1, threshold // 2)) if hashes else None
+        threshold = max(threshold, total // (2 * _shuffle_partitions(spark)))
+    if total <= threshold:
+        return rows, None
+
+    group = f"xxhash64({', '.join(keys)})"
+    hot = sizes_from.groupBy(F.expr(group)).count().where(F.col("count") > threshold).collect()
+    if not hot:
+        return rows, None
+    is_hot = F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash, _ in hot)})")
+    rows_per_slice = max(threshold // _MIN_SLICES_PER_GROUP, smallest_slice)
+    return rows.where(~is_hot), _with_slice(materialize(rows.where(is_hot)), keys, order, rows_per_slice, keep_copies)
 
 
-def slice_rows(rows: DataFrame, hot: HotGroups, order: Sequence[str], keep_copies: bool) -> DataFrame:
-    """Add `SLICE`, a number that never falls along a group's order and is 0 outside the hot groups.
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int, keep_copies: bool
+) -> DataFrame:
+    """Add `SLICE`, a number that never falls along a group's order.
 
     It depends on the row's values alone, so a recomputed task puts every row in the same slice.
     A row with enough copies to fill slices by itself is spread over several or, unless
     `keep_copies`, reduced to one before the shuffle.
     """
-    position = _position(rows, hot.keys, order)
-    positions = rows.where(hot.member).select(position.alias("position"))
+    position = _position(rows, keys, order)
+    positions = rows.select(position.alias("position"))
     position_type = positions.schema["position"].dataType.simpleString()
 
     def as_array(values: list[dict]) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"array<{position_type}>")
 
-    cuts = _sample_cuts(positions, hot.slice_rows)
+    cuts = _sample_cuts(positions, rows_per_slice)
     cuts_passed = _count_at_or_below(as_array(cuts), len(cuts), position)
-    sliced = rows.withColumn(SLICE, F.when(hot.member, cuts_passed).otherwise(0).cast("long") * _SLICE_SPACING)
+    sliced = rows.withColumn(SLICE, cuts_passed.cast("long") * _SLICE_SPACING)
 
     repeated_cuts = [cut for cut, following in pairwise(cuts) if cut == following]
     if not repeated_cuts:
         return sliced
     repeated = as_array(repeated_cuts)
-    nearest = F.get(repeated, _count_at_or_below(repeated, len(repeated_cuts), position) - 1)
-    is_crowded = hot.member & nearest.eqNullSafe(position)
+    is_crowded = F.get(repeated, _count_at_or_below(repeated, len(repeated_cuts), position) - 1).eqNullSafe(position)
     crowded = sliced.where(is_crowded)
-    relieved = _spread_copies(crowded, hot.slice_rows) if keep_copies else crowded.distinct()
+    relieved = _spread_copies(crowded, rows_per_slice) if keep_copies else materialize(crowded.distinct())
     return sliced.where(~is_crowded).unionByName(relieved)
 
 
@@ -94,7 +95,7 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Col
     """A struct that sorts like the rows of one group and survives being written as JSON."""
     types = dict(rows.dtypes)
     parts = (F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order)
-    return F.struct(F.xxhash64(*keys).alias("_hash"), *parts)
+    return F.struct(F.xxhash64(*keys).alias("_group"), *parts)
 
 
 def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[dict]:
@@ -108,27 +109,33 @@ def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[dict]:
 def _count_at_or_below(ordered: Column, length: int, value: Column) -> Column:
     """Binary search: how many elements of the sorted array are at most `value`."""
     steps = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(ordered, passed + step - 1) <= value, passed + step).otherwise(passed),
-    )
+
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, passed + step - 1) <= sought, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(value, search)
 
 
 def _spread_copies(copies: DataFrame, rows_per_slice: int) -> DataFrame:
     """Count equal rows where they are read, then restore them in slices of their own just below their cut."""
     parts = (
-        copies.groupBy(*copies.columns)
-        .agg(F.count("*").alias("_copies"))
+        materialize(copies.groupBy(*copies.columns).agg(F.count("*").alias("_copies")))
         .withColumn("_part", F.explode(F.expr(f"sequence(0, (_copies - 1) div {rows_per_slice})")))
         .withColumn("_copies", F.expr(f"least({rows_per_slice}, _copies - _part * {rows_per_slice})"))
         .withColumn(SLICE, F.col(SLICE) - 1 - F.col("_part"))
     )
     # A stated partition count keeps Spark from merging these few rows into one task before they grow.
-    partitions = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # They grow in two steps, so that no array is as long as a slice.
     return (
-        parts.repartition(partitions, SLICE)
+        parts.repartition(_shuffle_partitions(copies.sparkSession), SLICE)
         .withColumn("_restored", F.explode(F.expr("sequence(0L, _copies - 1, 4096L)")))
         .withColumn("_copy", F.explode(F.expr("sequence(1L, least(4096, _copies - _restored))")))
         .select(*copies.columns)
     )
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

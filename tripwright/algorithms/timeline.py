@@ -1,9 +1,9 @@
 """Window functions over ordered groups of any size.
 
-`Window.partitionBy("bus_id")` hands a whole bus to one task. A `Timeline` first counts the rows
-per key. Where no group is hot it is that plain window: one shuffle, shared by all later steps.
-Otherwise the hot groups are cut into slices, the windows run per slice, and a table with one row per
-slice carries neighbours and running totals across the cuts. The results are the same either way.
+`Window.partitionBy("bus_id")` hands a whole bus to one task. A `Timeline` first counts the rows per
+key. Ordinary groups then get that plain window: one shuffle, shared by all later steps. Hot groups
+are cut into slices, their windows run per slice, and a table with one row per slice carries
+neighbours and running totals across the cuts. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.slicing import SLICE, HotGroups, find_hot_groups, never_hot_rows, slice_rows
+from tripwright.algorithms.slicing import SLICE, split_off_hot_groups, task_rows
 from tripwright.storage import materialize, materialize_counted
 
 # An aggregate that can be applied to its own partial results, and the value to apply it to.
@@ -26,16 +26,6 @@ _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-@dataclass(frozen=True)
-class _WindowColumn:
-    """A window function, and how to complete its result within a slice from the other slices."""
-
-    within_slice: Column
-    slice_summary: Column
-    across_slices: Callable[[str, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by `keys`, which are never null, and ordered by `order` within each group.
@@ -43,10 +33,10 @@ class Timeline:
     Rows that are equal in keys and order must be copies of each other.
     """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: HotGroups | None = None
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -59,67 +49,76 @@ class Timeline:
         sizes_from: DataFrame | None = None,
     ) -> Timeline:
         """Arrange rows that are cheap to read again. `sizes_from` is a superset that is cheaper to count."""
-        hot = find_hot_groups(rows if sizes_from is None else sizes_from, keys)
-        timeline = cls(slice_rows(rows, hot, order, keep_copies) if hot else rows, tuple(keys), tuple(order), hot)
-        return timeline if keep_copies else timeline._without_copies()
+        parts = split_off_hot_groups(rows, keys, order, rows if sizes_from is None else sizes_from, keep_copies)
+        timeline = cls(tuple(keys), tuple(order), *parts)
+        return timeline if keep_copies else timeline.transform(timeline._without_copies)
 
     @classmethod
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Arrange rows that are costly to compute, storing them first so that this happens once."""
         stored, size = materialize_counted(rows)
-        if size <= never_hot_rows(rows.sparkSession):
-            return cls(stored, tuple(keys), tuple(order))
+        if size <= task_rows(rows.sparkSession):
+            return cls(tuple(keys), tuple(order), stored)
         return cls.of(stored, keys, order)
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows as a plain DataFrame."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Apply a step that keeps the existing key, order and bookkeeping columns."""
-        return replace(self, rows=step(self.rows))
+        """Apply a step that treats each group by itself and passes on the columns it does not know."""
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
     def where(self, condition: Column | str) -> Timeline:
         """Keep matching rows; later steps see only them as neighbours."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns computed from each row."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def within(self, *keys: str) -> Timeline:
         """Divide the groups by further keys. This needs no new shuffle."""
         return replace(self, keys=self.keys + keys)
 
+    def across(self, *keys: str) -> Timeline:
+        """Undo `within`."""
+        return replace(self, keys=tuple(key for key in self.keys if key not in keys))
+
     def then_by(self, *order: str) -> Timeline:
         """Settle ties by further columns, after a step that turned one row into several."""
         return replace(self, order=self.order + order)
 
     def with_next(self, *columns: str) -> Timeline:
         """Add the struct `next` with these columns of the following row; null on a group's last row."""
-        return self._windowed(next=self._neighbour(columns, F.lead, F.min_by))
+        return self._windowed(next=_neighbour(columns, F.lead, self.first(*columns)))
 
     def with_previous(self, *columns: str) -> Timeline:
         """Add the struct `prev` with these columns of the preceding row; null on a group's first row."""
-        return self._windowed(prev=self._neighbour(columns, F.lag, F.max_by))
+        return self._windowed(prev=_neighbour(columns, F.lag, self.last(*columns)))
 
     def with_neighbours(self, *columns: str) -> Timeline:
         """Add both `prev` and `next` in one pass."""
         return self._windowed(
-            prev=self._neighbour(columns, F.lag, F.max_by),
-            next=self._neighbour(columns, F.lead, F.min_by),
+            prev=_neighbour(columns, F.lag, self.last(*columns)),
+            next=_neighbour(columns, F.lead, self.first(*columns)),
         )
 
     def with_running(self, **folds: Fold) -> Timeline:
         """Add aggregates over the group's rows up to and including each row."""
-        return self._windowed(**{name: self._running(*fold) for name, fold in folds.items()})
+        return self._windowed(**{name: _running(*fold) for name, fold in folds.items()})
 
     def with_overall(self, **folds: Fold) -> Timeline:
         """Add aggregates over all rows of each row's group."""
-        return self._windowed(**{name: self._overall(*fold) for name, fold in folds.items()})
+        return self._windowed(**{name: _overall(*fold) for name, fold in folds.items()})
 
     def numbered(self, name: str = "seq") -> Timeline:
         """Add each row's place in its group, from 1."""
         return self.with_running(**{name: ("sum", F.lit(1))})
 
     def runs(self, name: str, continues: Column) -> Timeline:
-        """Divide the groups into runs, numbered from 1 in `name`. A run starts where `continues` is not true."""
+        """Divide the groups into runs, counted up in `name`. A run starts wherever `continues` is not true."""
         return self.with_running(**{name: ("sum", F.when(continues, 0).otherwise(1))}).within(name)
 
     def first(self, *columns: str) -> Column:
@@ -135,64 +134,73 @@ class Timeline:
         entry = F.struct(*self.order, element.alias("element"))
         return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["element"]
 
-    def agg(self, **aggregates: Column) -> DataFrame:
-        """One row per group with its keys and the named aggregates."""
-        return self.rows.groupBy(*self.keys).agg(*(column.alias(name) for name, column in aggregates.items()))
-
-    @property
-    def _slice_keys(self) -> list[str]:
-        return [*self.keys, SLICE] if self.hot else list(self.keys)
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
-
-    def _without_copies(self) -> Timeline:
-        same_place = [F.lag(name).over(self._window).eqNullSafe(F.col(name)) for name in self.order]
-        marked = self.rows.withColumn("_is_copy", F.least(F.lit(True), *same_place))
-        return replace(self, rows=marked.where("NOT _is_copy").drop("_is_copy"))
-
-    def _neighbour(self, columns: Sequence[str], shift: Callable, facing_row: Callable) -> _WindowColumn:
-        value = F.struct(*columns)
-        return _WindowColumn(
-            within_slice=shift(value).over(self._window),
-            slice_summary=facing_row(value, F.struct(*self.order)),
-            across_slices=lambda summary, slices: shift(summary).over(slices),
-            merge=F.coalesce,
-        )
+    def agg(self, *aggregates: Column, **named: Column) -> DataFrame:
+        """One row per group with its keys and the aggregates."""
+        columns = [*aggregates, *(column.alias(name) for name, column in named.items())]
+        return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*columns)).rows
 
-    def _running(self, kind: str, value: Column | str) -> _WindowColumn:
-        aggregate = AGGREGATES[kind]
-        return _WindowColumn(
-            within_slice=aggregate(value).over(self._window.rowsBetween(_START, 0)),
-            slice_summary=aggregate(value),
-            across_slices=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, -1)),
-            merge=_MERGES[kind],
-        )
+    def _window(self, rows: DataFrame) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([SLICE] if SLICE in rows.columns else [])).orderBy(*self.order)
 
-    def _overall(self, kind: str, value: Column | str) -> _WindowColumn:
-        aggregate = AGGREGATES[kind]
-        return _WindowColumn(
-            within_slice=aggregate(value).over(self._window.rowsBetween(_START, _END)),
-            slice_summary=aggregate(value),
-            across_slices=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, _END)),
-            merge=lambda in_slice, in_all_slices: F.coalesce(in_all_slices, in_slice),
-        )
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        before = F.struct(*(F.lag(name).over(self._window(rows)).alias(name) for name in self.order))
+        return rows.withColumn("_is_copy", before == F.struct(*self.order)).where("NOT _is_copy").drop("_is_copy")
 
     def _windowed(self, **columns: _WindowColumn) -> Timeline:
-        rows = self.rows.withColumns({name: column.within_slice for name, column in columns.items()})
-        if not self.hot:
-            return replace(self, rows=rows)
+        def add_columns(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: column.over_rows(self._window(rows)) for name, column in columns.items()})
+
+        windowed = self.transform(add_columns)
+        if self.hot is None:
+            return windowed
 
         carried = {f"_carried_{name}": column for name, column in columns.items()}
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         seams = (
-            self.rows.where(self.hot.member)
-            .groupBy(*self._slice_keys)
+            self.hot.groupBy(*self.keys, SLICE)
             .agg(*(column.slice_summary.alias(name) for name, column in carried.items()))
-            .withColumns({name: column.across_slices(name, slices) for name, column in carried.items()})
+            .withColumns({name: column.over_slices(name, slices) for name, column in carried.items()})
         )
         merged = {name: column.merge(F.col(name), F.col(f"_carried_{name}")) for name, column in columns.items()}
-        # Stored, the seams have a known size, so Spark broadcasts them when they are small enough.
-        joined = rows.join(materialize(seams), self._slice_keys, "left")
-        return replace(self, rows=joined.withColumns(merged).drop(*carried))
+        # Stored, the seams have a known size, so Spark broadcasts them only if they are small enough.
+        joined = windowed.hot.join(materialize(seams), [*self.keys, SLICE], "left")
+        return replace(windowed, hot=joined.withColumns(merged).drop(*carried))
+
+
+@dataclass(frozen=True)
+class _WindowColumn:
+    """A window function, and how to complete its result in one slice from summaries of the other slices."""
+
+    over_rows: Callable[[WindowSpec], Column]
+    slice_summary: Column
+    over_slices: Callable[[str, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def _neighbour(columns: Sequence[str], shift: Callable[[Column | str], Column], facing_row: Column) -> _WindowColumn:
+    def over_rows(rows: WindowSpec) -> Column:
+        # Shifting a ready-made struct would send a second copy of its columns through the shuffle.
+        neighbour = F.struct(*(shift(name).over(rows).alias(name) for name in columns))
+        return F.when(shift(F.lit(True)).over(rows), neighbour)
+
+    return _WindowColumn(over_rows, facing_row, lambda summary, slices: shift(summary).over(slices), F.coalesce)
+
+
+def _running(kind: str, value: Column | str) -> _WindowColumn:
+    aggregate = AGGREGATES[kind]
+    return _WindowColumn(
+        over_rows=lambda rows: aggregate(value).over(rows.rowsBetween(_START, 0)),
+        slice_summary=aggregate(value),
+        over_slices=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, -1)),
+        merge=_MERGES[kind],
+    )
+
+
+def _overall(kind: str, value: Column | str) -> _WindowColumn:
+    aggregate = AGGREGATES[kind]
+    return _WindowColumn(
+        over_rows=lambda rows: aggregate(value).over(rows.rowsBetween(_START, _END)),
+        slice_summary=aggregate(value),
+        over_slices=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, _END)),
+        merge=lambda _in_slice, in_all_slices: in_all_slices,
+    )

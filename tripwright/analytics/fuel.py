@@ -130,7 +130,7 @@ def smooth_fuel(tracks: Timeline, smoothing: timedelta = SMOOTHING_TIME) -> Data
         .with_columns(fall=F.when(~_is_refill(), F.expr("prev.fuel - fuel") * weight("prev.event_ts")).otherwise(0.0))
         .runs("tank_no", continues=~_is_refill())
     )
-    summed = tanks.transform(lambda _: tanks.within("era").with_running(falls=("sum", "fall")).rows)
+    summed = tanks.within("era").with_running(falls=("sum", "fall")).across("era")
     inherited = F.when(F.expr("prev.era < era"), F.col("prev.falls") * weight("prev.era")).otherwise(0.0)
     readings = (
         summed.with_previous("era", "falls")

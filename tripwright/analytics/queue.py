@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.quantiles import distribution, median
 from tripwright.algorithms.timeline import Timeline
+from tripwright.functions.evaluation import computed_once
 from tripwright.functions.instants import seconds_between
 from tripwright.functions.json_objects import json_type, mark_string_values, parse_object
 from tripwright.operators.contract import valid_messages
@@ -59,7 +60,7 @@ def inventory_keys(messages: DataFrame) -> DataFrame:
     # A parsed map keeps a repeated key as often as it was written.
     is_last_mention = F.expr("NOT (repeats AND array_contains(slice(keys, place + 2, size(keys)), json_key))")
     return (
-        messages.select("queued_at", F.explode(F.array(fields)).alias("fields"))
+        messages.select("queued_at", computed_once(fields).alias("fields"))
         # Dongles send few different layouts, so counting these first spares exploding every message.
         .groupBy(F.map_keys("fields").alias("keys"), F.transform(F.map_values("fields"), json_type).alias("types"))
         .agg(F.count("*").alias("messages"), F.min("queued_at").alias("first_at"), F.max("queued_at").alias("last_at"))

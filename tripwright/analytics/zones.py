@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.polygons import join_containing
+from tripwright.algorithms.polygons import PolygonIndex
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_finite
 from tripwright.operators.motion import fill_speed, is_within, read_tracks
@@ -16,9 +16,9 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
     A ping that breaks any limit also breaks the lowest, so only broken limits are tested for containment.
     """
     ping = ("event_id", "bus_id", "driver_id", "event_ts", "speed")
-    limited = zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners")
+    limited = PolygonIndex(zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners"))
     return (
-        join_containing(fill_speed(tracks).rows, limited, only_if="speed > limit_kph")
+        limited.containing(fill_speed(tracks).rows, only_if="speed > limit_kph")
         .groupBy(*ping)
         .agg(F.min(F.struct("limit_kph", "zone_id")).alias("strictest"))
         .select(*ping, "strictest.zone_id", "strictest.limit_kph")
@@ -28,7 +28,7 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
 def find_zone_visits(tracks: Timeline, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a bus's pings inside one zone. `left_at` is null if the bus fell silent there."""
     followed = tracks.with_next("event_id", "event_ts").with_columns(next=F.when(is_within("next"), F.col("next")))
-    inside = followed.transform(lambda pings: join_containing(pings, zones.select("zone_id", "corners"))).within("zone_id")
+    inside = followed.transform(PolygonIndex(zones.select("zone_id", "corners")).containing).within("zone_id")
     visits = inside.with_previous("next").runs("visit_no", continues=F.expr("prev.next.event_id = event_id"))
     figures = {
         "entered_at": F.min("event_ts"),

@@ -12,29 +12,19 @@ _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 _ISO_8601 = rf"\A\d{{4}}-\d\d-\d\d(?:T{_CLOCK}(?:{_ZONE})?)?\z"
 
 
-def has_iso_shape(text: str) -> Column:
-    """Whether the text is shaped like a calendar date, optionally with a clock time and a zone."""
-    return F.col(text).rlike(_ISO_8601)
-
-
-def iso_instant(text: str) -> Column:
-    """The instant, cut to milliseconds, of text that `has_iso_shape`; null if there is no such date.
+def parse_instant(text: str) -> Column:
+    """The instant, cut to milliseconds, of a calendar date with an optional clock time and zone; else null.
 
-    Spark's cast needs seconds before a zone and reads zoneless text in the session's zone, so both
-    are spelled out first.
+    Spark's cast accepts more than that, needs seconds before a zone and reads zoneless text in the
+    session's zone. So the shape is checked first, and the seconds and UTC are spelled out.
     """
     with_seconds = f"""
         CASE WHEN substr({text}, 17, 1) = ':' THEN {text}
              WHEN length({text}) = 10 THEN {text} || 'T00:00:00'
              ELSE substr({text}, 1, 16) || ':00' || substr({text}, 17) END"""
-    zoned = f"""
-        endswith({text}, 'Z') OR contains({text}, '+') OR contains(substr({text}, 11), '-')"""
-    return F.expr(f"timestamp_millis(unix_millis(try_cast({with_seconds} || if({zoned}, '', 'Z') AS timestamp_ltz)))")
-
-
-def parse_instant(text: str) -> Column:
-    """The instant of any text, null unless it is readable. No zone means UTC."""
-    return F.when(has_iso_shape(text), iso_instant(text))
+    has_zone = f"endswith({text}, 'Z') OR contains({text}, '+') OR contains(substr({text}, 11), '-')"
+    instant = f"try_cast({with_seconds} || if({has_zone}, '', 'Z') AS timestamp_ltz)"
+    return F.when(F.col(text).rlike(_ISO_8601), F.expr(f"timestamp_millis(unix_millis({instant}))"))
 
 
 def micros(span: timedelta) -> int:

@@ -4,11 +4,11 @@ It accepts single quotes and bare NaN, ignores whatever follows the first value,
 difference between `12` and `"12"` once a field is read as text.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripwright.functions.evaluation import let
+
 STRING_MARK = ":"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -16,11 +16,6 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _STRING_AND_ITS_STRING_VALUE = rf'("{_STRING_REST})(?:(\s*(:)\s*")({_STRING_REST}))?'
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` evaluated a single time, however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def parse_object(text: Column, object_type: str) -> Column:
     """The text as a struct or map of `object_type`; null unless it is exactly one JSON object that fits.
 
@@ -34,7 +29,7 @@ def parse_object(text: Column, object_type: str) -> Column:
         intact = parsed["fault"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
         return F.when(intact, parsed["items"][0])
 
-    return once(F.from_json(envelope, f"items array<{object_type}>, seal bigint, fault string", _STRICT), only_item)
+    return let(F.from_json(envelope, f"items array<{object_type}>, seal bigint, fault string", _STRICT), only_item)
 
 
 def mark_string_values(text: Column) -> Column:

@@ -1,12 +1,15 @@
 """The message contract: which pings are valid, and why the others are not."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.functions.evaluation import computed_once
 from tripwright.functions.geo import on_globe
-from tripwright.functions.instants import iso_instant, micros, parse_instant
+from tripwright.functions.instants import micros, parse_instant
 from tripwright.schema import NUMERIC_FIELDS, PING_FIELDS, REQUIRED_FIELDS
 from tripwright.sources.messages import decode, is_blank
 from tripwright.sources.tables import read_table
@@ -14,12 +17,12 @@ from tripwright.sources.tables import read_table
 CORRUPT_JSON = "corrupt_json"
 
 
-def _breaches(instant: Column) -> dict[str, Column]:
+def _breaches() -> dict[str, Column]:
     """The ways to break the contract, in the order in which they are reported."""
     largest_number = f"greatest({', '.join(f'abs({name})' for name in NUMERIC_FIELDS)})"
     return {
         "missing_required": F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS)),
-        "bad_time": instant.isNull(),
+        "bad_time": F.isnull("event_ts"),
         # Spark orders NaN above infinity.
         "non_finite": F.expr(f"{largest_number} >= double('Infinity')"),
         "bad_event_type": F.expr("event_type != 'location'"),
@@ -29,7 +32,7 @@ def _breaches(instant: Column) -> dict[str, Column]:
 
 def with_instant(pings: DataFrame) -> DataFrame:
     """Add `event_ts`, the instant of `event_time` in whole milliseconds; null if the text is unreadable."""
-    return pings.withColumn("event_ts", parse_instant("event_time"))
+    return pings.withColumn("event_ts", computed_once(parse_instant("event_time")))
 
 
 def check_pings(pings: DataFrame, corrupt: Column | None = None) -> DataFrame:
@@ -37,7 +40,7 @@ def check_pings(pings: DataFrame, corrupt: Column | None = None) -> DataFrame:
 
     `corrupt` marks rows that come from a message which could not be decoded.
     """
-    breaches = _breaches(F.col("event_ts"))
+    breaches = _breaches()
     if corrupt is not None:
         breaches = {CORRUPT_JSON: corrupt} | breaches
     reason = F.coalesce(*(F.when(breach, name) for name, breach in breaches.items()))
@@ -46,9 +49,7 @@ def check_pings(pings: DataFrame, corrupt: Column | None = None) -> DataFrame:
 
 def valid_pings(pings: DataFrame) -> DataFrame:
     """The pings that `check_pings` accepts, with `event_ts`, as filters that reach the Parquet scan."""
-    for breach in _breaches(parse_instant("event_time")).values():
-        pings = pings.where(~breach)
-    return pings.withColumn("event_ts", iso_instant("event_time"))
+    return with_instant(pings).where(~reduce(or_, _breaches().values()))
 
 
 def rejected_pings(pings: DataFrame) -> DataFrame:

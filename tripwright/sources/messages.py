@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.json_objects import STRING_MARK, mark_string_values, once, parse_object
+from tripwright.functions.evaluation import computed_once, let
+from tripwright.functions.json_objects import STRING_MARK, mark_string_values, parse_object
 from tripwright.schema import MESSAGE_KEYS, NUMERIC_FIELDS, PING_FIELDS, TEXT_FIELDS
 from tripwright.sources.tables import read_table
 
@@ -32,8 +33,8 @@ def _parse_with_quoted_numbers(line: Column) -> Column:
 
     as_text = _message_type("string")
     return F.when(
-        once(parse_object(mark_string_values(line), as_text), only_numbers),
-        once(parse_object(line, as_text), typed),
+        let(parse_object(mark_string_values(line), as_text), only_numbers),
+        let(parse_object(line, as_text), typed),
     )
 
 
@@ -56,8 +57,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     line = F.col("_line")
     message = F.coalesce(parse_object(line, _message_type("double")), _parse_with_quoted_numbers(line))
-    # Filters cannot move below a generator, so no later filter makes Spark parse a body again.
-    parsed = messages.withColumn("_line", body_as_line()).withColumn("_message", F.explode(F.array(message)))
+    parsed = messages.withColumn("_line", body_as_line()).withColumn("_message", computed_once(message))
     fields = (f"_message.{MESSAGE_KEYS[name]} AS {name}" for name in PING_FIELDS)
     return parsed.selectExpr(*messages.columns, *fields, "_message IS NULL AS corrupt")
 
