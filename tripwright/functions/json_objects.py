@@ -12,7 +12,7 @@ from tripwright.functions.evaluation import let
 STRING_MARK = ":"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRING_AND_ITS_STRING_VALUE = rf'("{_STRING_REST})(?:(\s*(:)\s*")({_STRING_REST}))?'
 
 

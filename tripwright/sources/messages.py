@@ -32,8 +32,9 @@ def _parse_with_quoted_numbers(line: Column) -> Column:
         return F.struct(*(texts[key].alias(key) for key in TEXT_FIELDS.values()), *numbers)
 
     as_text = _message_type("string")
+    is_cut_off = ~line.rlike(r"\}\s*\z")
     return F.when(
-        let(parse_object(mark_string_values(line), as_text), only_numbers),
+        ~is_cut_off & let(parse_object(mark_string_values(line), as_text), only_numbers),
         let(parse_object(line, as_text), typed),
     )
 
