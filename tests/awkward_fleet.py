@@ -48,6 +48,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     timed = [pair for bus in _HOMES for pair in _track(chance, bus, 500 if bus == "busy" else 110)]
     timed += [(_FIRST_SECOND, ping(f"stuck-{n}", "stuck", _FIRST_SECOND, lon=n / 1e4, fuel=n / 2)) for n in range(60)]
     timed += [(_FIRST_SECOND, ping("alone", "single", _FIRST_SECOND))]
+    timed += [(seconds, _shadow(chance, row)) for seconds, row in chance.sample(timed, 150) if row["lat"] is not None]
+    parked = [(_FIRST_SECOND + n * 1_800.001, {"fuel": 90 - 5 * n, "mileage": n * n / 2}) for n in range(3)]
+    timed += 3 * [(seconds, ping(f"parked-{seconds}", "parked", seconds, **fields)) for seconds, fields in parked]
     timed += [next(pair for pair in timed[20:] if pair[1]["speed"] is None)] * 300 + chance.sample(timed, 40)
     chance.shuffle(timed)
     stops, calls = _plan(chance, timed)
@@ -61,11 +64,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "planned_stops": stops,
         "timetable": calls,
         "speed_zones": _zones(chance),
-        "fuel_purchases": 2 * [_purchase(chance, number, *pair) for number, pair in enumerate(chance.sample(timed, 60))],
-        "breakdowns": [
-            {"ticket_id": number, "bus_id": row["bus_id"], "reported_at": at(seconds + chance.choice([0, 1e-6, 86_400]))}
-            for number, (seconds, row) in enumerate([*chance.sample(timed, 30), (0, {"bus_id": None}), (0, timed[0][1])])
-        ],
+        "fuel_purchases": 2 * [_purchase(chance, number, *chance.choice(timed)) for number in range(60)],
+        "breakdowns": _tickets(chance, [*chance.sample(timed, 30), (0, {"bus_id": None}), (0, {"bus_id": "busy"})]),
     }
 
 
@@ -101,6 +101,12 @@ def _track(chance: random.Random, bus: str, length: int) -> list[tuple[float, di
     return track
 
 
+def _shadow(chance: random.Random, row: dict) -> dict:
+    """A ping of another bus at the same moment, around 100 m away."""
+    lat, lon = row["lat"] - chance.uniform(0, 0.001), (row["lon"] + chance.uniform(-0.001, 0.001) + 180) % 360 - 180
+    return row | {"event_id": f"{row['event_id']}'", "bus_id": f"beside {row['bus_id']}", "lat": lat, "lon": lon}
+
+
 def _queue(chance: random.Random, timed: list[tuple[float, dict]]) -> list[dict]:
     lags = (0, 0, 1, 5, 90, 599, 600, -600, 600.000001, -601, 90_000)
     arrivals = [(seconds + chance.choice(lags), row) for seconds, row in timed if chance.random() < 0.8]
@@ -133,9 +139,20 @@ def _zones(chance: random.Random) -> list[dict]:
 
     outlines = [outline(*home, size) for home in _HOMES.values() for size in (0.004, 0.02, 3.0)]
     outlines += [outline(0, 0, 400), outlines[0][::-1], outlines[1] + outlines[1][:1], None, [], outlines[2][:2]]
-    outlines += [[*outlines[2], corner] for corner in (None, {"lat": None, "lon": 11.0}, {"lat": 48.0, "lon": math.inf})]
+    flawed_corners = (None, {"lat": None, "lon": 11.0}, {"lat": 48.0, "lon": math.inf})
+    outlines += [[*outlines[2], corner] for corner in flawed_corners]
     limits = [20.0, 30.0, 30.0, 50.0, -5.0, None, math.nan]
-    return [{"zone_id": n, "limit_kph": chance.choice(limits), "corners": corners} for n, corners in enumerate(outlines)]
+    return [
+        {"zone_id": number, "limit_kph": chance.choice(limits), "corners": corners}
+        for number, corners in enumerate(outlines)
+    ]
+
+
+def _tickets(chance: random.Random, timed: list[tuple[float, dict]]) -> list[dict]:
+    return [
+        {"ticket_id": number, "bus_id": row["bus_id"], "reported_at": at(seconds + chance.choice([0, 1e-6, 86_400]))}
+        for number, (seconds, row) in enumerate(timed)
+    ]
 
 
 def _purchase(chance: random.Random, number: int, seconds: float, row: dict) -> dict:

@@ -7,15 +7,15 @@ from tests.awkward_fleet import awkward_tables
 from tests.building import write_tables
 from tripwright.algorithms.slicing import HOT_ROWS_SETTING
 from tripwright.session import build_session, temporary_settings
-from tripwright.storage import release_scratch
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with an odd offset and daylight saving, on which no result may depend."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -23,7 +23,6 @@ def spark():
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
-    release_scratch(session)
     session.stop()
 
 

@@ -60,6 +60,7 @@ def outcomes(request, spark, data_dirs):
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0]}-{case[1]}{'-sliced' * case[2]}")
 def test_query(outcomes, case):
+    name, data, _ = case
     rows = outcomes[case].result()
-    if case[1] == "medium":
+    if name in EXACT and data != "empty":
         assert rows > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import task_rows
 from tripwright.algorithms.timeline import Timeline
-from tripwright.storage import materialize_counted
+from tripwright.storage import materialize, materialize_counted
 
 # Every point carries the two kept points between which it lies, as these fields with suffix _a and _b.
 _POINT = ("seq", "x", "y")
@@ -66,7 +66,7 @@ def _split_at_farthest(points: DataFrame, keys: list[str], tolerance: float) ->
         for end, beyond in (("a", ">="), ("b", "<="))
         for field in _POINT
     }
-    return points.join(farthest, [*keys, "seq_a"]).withColumns(new_ends).drop("far")
+    return points.join(materialize(farthest), [*keys, "seq_a"]).withColumns(new_ends).drop("far")
 
 
 def _kept(points: pd.DataFrame, tolerance: float) -> np.ndarray:

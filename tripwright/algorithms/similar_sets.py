@@ -18,15 +18,15 @@ CROWDED_ITEM_SETS = 500
 
 def collect_sets(rows: DataFrame, *owner: str) -> DataFrame:
     """Each owner's distinct values of `item` as the array `items`, with a `set_id` that equal sets share."""
-    sets = rows.select(*owner, "item").distinct().groupBy(*owner).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    holdings = rows.select(*owner, "item").distinct()
+    sets = holdings.groupBy(*owner).agg(F.sort_array(F.collect_list("item")).alias("items"))
     return sets.withColumn("set_id", F.sha2(F.to_json("items"), 256))
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair (`a`, `b`) of different set ids with at least this similarity, with `shared` and `similarity`."""
     sets = _distinct(sets)
-    prefixes = _prefixes(sets, threshold)
-    return _verified(_side(prefixes, "a").join(_side(prefixes, "b"), "item").where(_may_match(threshold)), sets, threshold)
+    return _verified(_candidates(_prefixes(sets, threshold), threshold), sets, threshold)
 
 
 def similarity_groups(sets: DataFrame, threshold: Fraction, crowded: int = CROWDED_ITEM_SETS) -> DataFrame:
@@ -39,10 +39,9 @@ def similarity_groups(sets: DataFrame, threshold: Fraction, crowded: int = CROWD
     prefixes = _prefixes(sets, threshold)
     groups = sets.selectExpr("set_id", "set_id AS group")
     if prefixes.groupBy("item").count().where(F.col("count") >= crowded).isEmpty():
-        candidates = _side(prefixes, "a").join(_side(prefixes, "b"), "item").where(_may_match(threshold))
-        return _merged(groups, _verified(candidates, sets, threshold))
+        return _merged(groups, _verified(_candidates(prefixes, threshold), sets, threshold))
 
-    pivots = prefixes.groupBy("item").agg(F.min_by("set_id", F.xxhash64("set_id", "item")).alias("b"))
+    pivots = materialize(prefixes.groupBy("item").agg(F.min_by("set_id", F.xxhash64("set_id", "item")).alias("b")))
     groups = materialize(_merged(groups, _verified(_side(prefixes, "a").join(pivots, "item"), sets, threshold)))
 
     members = materialize(prefixes.join(groups, "set_id"))
@@ -66,12 +65,17 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and `item` of its prefix, with the set's `size` and the item's `place` from 0."""
     holdings = sets.select("set_id", F.explode("items").alias("item"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    ordered = holdings.join(holdings.groupBy("item").count(), "item").groupBy("set_id").agg(by_rarity.alias("items"))
+    holders = materialize(holdings.groupBy("item").count())
+    ordered = holdings.join(holders, "item").groupBy("set_id").agg(by_rarity.alias("items"))
     may_differ = f"size(items) * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
     prefix = f"posexplode(slice(items, 1, int({may_differ}) + 1)) AS (place, item)"
     return materialize(ordered.selectExpr("set_id", "bigint(size(items)) AS size", prefix))
 
 
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    return _side(prefixes, "a").join(_side(prefixes, "b"), "item").where(_may_match(threshold))
+
+
 def _side(prefixes: DataFrame, side: str) -> DataFrame:
     renamed = {name: f"{name}_{side}" for name in ("size", "place", "group")}
     return prefixes.withColumnsRenamed({"set_id": side, **renamed})

@@ -36,7 +36,7 @@ def aggregate_ranges(
     offered = (
         readings.withColumn("_block", time_slot("event_ts", width))
         .withColumn("_direction", F.explode(F.lit([-1, 1])))
-        .join(asked.select(*sweep).distinct(), sweep, "semi")
+        .join(materialize(asked.select(*sweep).distinct()), sweep, "semi")
         .groupBy(*sweep, F.expr("_direction * unix_micros(event_ts)").alias("_step"))
         .agg(*(AGGREGATES[kind](value).alias(name) for name, (kind, value) in folds.items()))
     )

@@ -107,7 +107,8 @@ def find_stuck_gauges(tracks: Timeline, min_km: float = STUCK_KM) -> DataFrame:
 
 def derive_fittings(by_dongle: Timeline) -> DataFrame:
     """The periods in which each dongle reported from one bus, each valid until the next begins."""
-    periods = by_dongle.with_neighbours("bus_id", "event_ts").runs("period_no", continues=F.expr("prev.bus_id = bus_id"))
+    same_bus = F.expr("prev.bus_id = bus_id")
+    periods = by_dongle.with_neighbours("bus_id", "event_ts").runs("period_no", continues=same_bus)
     return periods.within("bus_id").agg(
         valid_from=F.min("event_ts"),
         valid_to=F.expr("max(if(next.bus_id != bus_id, next.event_ts, NULL))"),

@@ -65,8 +65,9 @@ def measure_economy(tracks: Timeline, buses: DataFrame) -> DataFrame:
     steps = tracks.where(_HAS_FUEL_AND_MILEAGE).with_previous("fuel", "mileage")
     steps = steps.with_columns(km=F.expr("mileage - prev.mileage"))
     ordinary = steps.where(~_is_refill() & F.col("km").between(0, LONGEST_STEP_KM))
-    totals = with_litres(ordinary.agg(km=F.sum("km"), fuel_points=F.expr("sum(prev.fuel - fuel)")), buses, "fuel_points")
-    return totals.withColumn("litres_per_100km", F.expr("try_divide(100 * litres, km)"))
+    totals = ordinary.agg(km=F.sum("km"), fuel_points=F.expr("sum(prev.fuel - fuel)"))
+    economy = F.expr("try_divide(100 * litres, km)")
+    return with_litres(totals, buses, "fuel_points").withColumn("litres_per_100km", economy)
 
 
 def find_parked_losses(tracks: Timeline) -> DataFrame:

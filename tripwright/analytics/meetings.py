@@ -57,7 +57,8 @@ def find_double_logins(tracks: Timeline) -> DataFrame:
     same_stint = F.expr("prev.driver_id = driver_id") & is_within("prev")
     runs = tracks.with_previous("event_ts", "driver_id").runs("stint_no", continues=same_stint).within("driver_id")
     stints = runs.agg(event=runs.first("event_id")["event_id"], start=F.min("event_ts"), end=F.max("event_ts"))
-    stints = materialize(stints.where("start < end").selectExpr("driver_id", "struct(bus_id, event) AS on", "start", "end"))
+    lasting = stints.where("start < end")
+    stints = materialize(lasting.select("driver_id", F.struct("bus_id", "event").alias("on"), "start", "end"))
 
     later, earlier = (_suffixed(stints, side, "on", "start", "end") for side in ("later", "earlier"))
     during = {"at": "start_later", "start": "start_earlier", "end": "end_earlier", "finest": timedelta(seconds=1)}

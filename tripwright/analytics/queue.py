@@ -22,8 +22,9 @@ def measure_lag(messages: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     events = valid_messages(messages).groupBy("dongle_id", "event_id")
     events = events.agg(F.min(F.struct(*arrival, "event_ts")).alias("first"), F.count("*").alias("deliveries"))
     firsts = Timeline.of_computed(events.select("dongle_id", "first.*", "deliveries"), ["dongle_id"], arrival)
+    arrivals = firsts.with_running(newest=("max", "event_ts")).rows
     lags = distribution(
-        firsts.with_running(newest=("max", "event_ts")).rows.withColumn("lag", seconds_between("event_ts", "queued_at")),
+        arrivals.withColumn("lag", seconds_between("event_ts", "queued_at")),
         ["dongle_id"],
         "lag",
         F.sum("deliveries").alias("deliveries"),
@@ -56,7 +57,7 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
 
 def inventory_keys(messages: DataFrame) -> DataFrame:
     """How often each top-level key holds each JSON type, over the bodies that are one well-formed object."""
-    fields = parse_object(mark_string_values(F.col("body")), "map<string,string>")
+    fields = parse_object(mark_string_values(F.col("body")))
     # A parsed map keeps a repeated key as often as it was written.
     is_last_mention = F.expr("NOT (repeats AND array_contains(slice(keys, place + 2, size(keys)), json_key))")
     return (
@@ -72,7 +73,11 @@ def inventory_keys(messages: DataFrame) -> DataFrame:
             F.expr("types[place]").alias("json_type"),
             F.col("json_key").isin(*MESSAGE_KEYS.values()).alias("in_schema"),
         )
-        .agg(F.sum("messages").alias("messages"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
     )
 
 

@@ -32,7 +32,7 @@ def group_routes(tracks: Timeline, threshold: Fraction = Fraction(7, 10), min_ce
         F.min(F.struct("trip_start", "bus_id")).alias("earliest"), F.count("*").alias("family_trips")
     )
     family = ("earliest.bus_id AS family_bus_id", "earliest.trip_start AS family_start", "family_trips")
-    return trips.join(families, "group").selectExpr("bus_id", "trip_start", "cells", *family)
+    return trips.join(materialize(families), "group").selectExpr("bus_id", "trip_start", "cells", *family)
 
 
 def find_overlapping_buses(pings: DataFrame, threshold: Fraction = Fraction(1, 2), min_cells: int = 10) -> DataFrame:
@@ -45,7 +45,8 @@ def find_overlapping_buses(pings: DataFrame, threshold: Fraction = Fraction(1, 2
         .join(footprints.selectExpr("set_id AS a", "bus_id AS one"), "a")
         .join(footprints.selectExpr("set_id AS b", "bus_id AS other"), "b")
         .where("a != b OR one < other")
-        .selectExpr("least(one, other) AS bus_a", "greatest(one, other) AS bus_b", "shared AS shared_cells", "similarity")
+        .withColumns({"bus_a": F.least("one", "other"), "bus_b": F.greatest("one", "other")})
+        .selectExpr("bus_a", "bus_b", "shared AS shared_cells", "similarity")
     )
 
 

@@ -9,6 +9,7 @@ WITH days AS (
     WHERE a.day < b.day
     GROUP BY bus_id
 )
-SELECT bus_id, count(*) AS days_seen, last(volts ORDER BY day) AS latest_volts, min(volts) AS lowest_volts, volts_per_day
+SELECT bus_id, count(*) AS days_seen, last(volts ORDER BY day) AS latest_volts, min(volts) AS lowest_volts,
+    volts_per_day
 FROM days LEFT JOIN slopes USING (bus_id)
 GROUP BY ALL

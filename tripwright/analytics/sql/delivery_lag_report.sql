@@ -4,7 +4,8 @@ WITH firsts AS (
     QUALIFY row_number() OVER (PARTITION BY dongle_id, event_id ORDER BY queued_at, message_id) = 1
 ), compared AS (
     SELECT *, max(event_ts) OVER (
-        PARTITION BY dongle_id ORDER BY queued_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        PARTITION BY dongle_id ORDER BY queued_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS newest
     FROM firsts
 )
 SELECT dongle_id, sum(deliveries)::BIGINT AS messages, sum(deliveries - 1)::BIGINT AS redelivered,

@@ -4,7 +4,9 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY bus_id ORDER BY seq)
 ), stints AS (
     SELECT driver_id, bus_id, first(event_id ORDER BY seq) AS event_id, min(event_ts) AS began, max(event_ts) AS ended
-    FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY bus_id ORDER BY seq) AS stint FROM marked)
+    FROM (
+        SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY bus_id ORDER BY seq) AS stint FROM marked
+    )
     GROUP BY driver_id, bus_id, stint
 )
 SELECT driver_id, a.bus_id AS bus_a, b.bus_id AS bus_b, a.event_id AS event_a, b.event_id AS event_b,

@@ -93,7 +93,8 @@ def find_frequent_stop_cells(pings: DataFrame, one_in: int = 500) -> DataFrame:
     """
     cells = pings.where(is_standing()).withColumns(map_cell(PLACE_CELLS)).groupBy("cell_y", "cell_x")
     counts = materialize(cells.agg(F.count("*").alias("stops")))
-    return counts.withColumn("total_stops", counts.agg(F.sum("stops")).scalar()).where(f"stops * {one_in} >= total_stops")
+    total = counts.agg(F.sum("stops")).scalar()
+    return counts.withColumn("total_stops", total).where(f"stops * {one_in} >= total_stops")
 
 
 def stop_dwells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tripwright.functions.instants import seconds_between, shifted, time_slot
 from tripwright.operators.contract import read_valid_pings
 from tripwright.rules import CALL_TOLERANCE, STOP_RADIUS_M
 from tripwright.sources.tables import read_table
+from tripwright.storage import materialize
 
 OFF_ROUTE_M = 1_000.0
 
@@ -63,8 +64,12 @@ def _signal_around_slot_ends(pings: DataFrame) -> DataFrame:
     slots = pings.groupBy("bus_id", time_slot("event_ts", _SLOT).alias("slot")).agg(
         F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
     )
-    sides = slots.selectExpr("bus_id", "stack(2, slot, last_ts, NULL, slot - 1, NULL, first_ts) AS (slot, before, after)")
-    return sides.groupBy("bus_id", "slot").agg(F.max("before").alias("heard_before"), F.min("after").alias("heard_after"))
+    sides = "stack(2, slot, last_ts, NULL, slot - 1, NULL, first_ts) AS (slot, before, after)"
+    return materialize(
+        slots.selectExpr("bus_id", sides)
+        .groupBy("bus_id", "slot")
+        .agg(F.max("before").alias("heard_before"), F.min("after").alias("heard_after"))
+    )
 
 
 def check_calls(pings: DataFrame, timetable: DataFrame, stops: DataFrame) -> DataFrame:
@@ -122,7 +127,8 @@ def _planned_arcs(calls: DataFrame) -> DataFrame:
         runs.rows.where("next IS NOT NULL OR prev IS NULL")
         .withColumn("b", F.coalesce("next.a", "a"))
         .withColumn("pole", cross("a", "b"))
-        .withColumns({"past_a": cross("pole", "a"), "before_b": cross("b", "pole"), "sine": F.sqrt(dot("pole", "pole"))})
+        .withColumns({"past_a": cross("pole", "a"), "before_b": cross("b", "pole")})
+        .withColumn("sine", F.sqrt(dot("pole", "pole")))
         .select("run_id", "bus_id", "departs", "arrives", "a", "b", "pole", "past_a", "before_b", "sine")
     )
 

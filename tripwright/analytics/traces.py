@@ -13,7 +13,9 @@ from tripwright.operators.motion import FIX, is_within, read_tracks, split_trips
 from tripwright.schema import PING_ORDER
 
 
-def resample(tracks: Timeline, every: timedelta = timedelta(minutes=1), bridge: timedelta = timedelta(minutes=5)) -> DataFrame:
+def resample(
+    tracks: Timeline, every: timedelta = timedelta(minutes=1), bridge: timedelta = timedelta(minutes=5)
+) -> DataFrame:
     """Each bus's position at every multiple of `every`, interpolated between pings at most `bridge` apart."""
     step = micros(every)
     # A ping answers for the moments from its own up to just before the next ping, or for its own alone.
@@ -27,12 +29,15 @@ def resample(tracks: Timeline, every: timedelta = timedelta(minutes=1), bridge:
             }
         )
     )
-    moments = stretches.where("first <= last").withColumn("moment", F.explode(F.expr(f"sequence(first, last, {step}L)")))
     position = (
         f"if(moment = start, {name}, {name} + (next.{name} - {name}) * ((moment - start) / (end - start))) AS {name}"
         for name in ("lat", "lon")
     )
-    return moments.selectExpr("bus_id", "timestamp_micros(moment) AS minute_ts", *position, "moment > start AS interpolated")
+    return (
+        stretches.where("first <= last")
+        .withColumn("moment", F.explode(F.expr(f"sequence(first, last, {step}L)")))
+        .selectExpr("bus_id", "timestamp_micros(moment) AS minute_ts", *position, "moment > start AS interpolated")
+    )
 
 
 def simplify_trips(tracks: Timeline, tolerance_m: float = 25.0) -> DataFrame:

@@ -33,7 +33,9 @@ def count_flows(pings: DataFrame) -> DataFrame:
     first, last = end_pings("event_id", "cell_y", "cell_x")
     slots = trip_slots(pings.withColumns(map_cell(DISTRICT_CELLS)), first.alias("first"), last.alias("last"))
     trips = slots.groupBy("bus_id", "trip_start").agg(
-        F.min_by("first", "slot").alias("first"), F.max_by("last", "slot").alias("last"), F.max("last_ts").alias("trip_end")
+        F.min_by("first", "slot").alias("first"),
+        F.max_by("last", "slot").alias("last"),
+        F.max("last_ts").alias("trip_end"),
     )
     ends = {"from_y": "first.cell_y", "from_x": "first.cell_x", "to_y": "last.cell_y", "to_x": "last.cell_x"}
     return (
@@ -84,7 +86,8 @@ def measure_reach(tracks: Timeline, stops: DataFrame) -> DataFrame:
     edges = distribution(moves, ["node", "tile", "to_node", "to_tile"], "ms").agg(cost=median("ms"))
     depots = stops.where((F.col("stop_kind") == "depot") & on_globe()).withColumns(map_cell(BLOCK_CELLS))
     reached = nearest_source(edges, depots.select(*_node(), F.col("stop_id").alias("source")))
-    return reached.withColumns(cell_of("node")).selectExpr("cell_y", "cell_x", "cost AS travel_ms", "source AS depot_id")
+    cells = reached.withColumns(cell_of("node"))
+    return cells.selectExpr("cell_y", "cell_x", "cost AS travel_ms", "source AS depot_id")
 
 
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ from tripwright.schema import TABLES
 from tripwright.session import build_session
 from tripwright.sinks.senders import FolderSender, HttpSender, Sender
 from tripwright.sources.tables import read_messages, read_pings, read_table
-from tripwright.storage import release_scratch
+from tripwright.storage import scratch_scope
 from tripwright.streaming import alerts, boards, feed, ingest, trips
 from tripwright.streaming.replay import Job, replay
 
 
-def _list(_args: Namespace) -> None:
+def _list() -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:26}{inspect.getdoc(query)}")
@@ -161,7 +161,7 @@ _ARGUMENTS = {
     "until": {"type": datetime.fromisoformat, "help": "ISO 8601 time, in UTC unless it names a zone"},
     "limit-kph": {"type": float, "default": SPEED_LIMIT_KPH, "help": "only speeds above this count as speeding"},
     "gap": {"type": _minutes, "default": TRIP_GAP, "help": "minutes of silence after which a trip ends"},
-    "lateness": {"type": _minutes, "default": LATENESS, "help": "minutes that a ping's time may differ from its arrival"},
+    "lateness": {"type": _minutes, "default": LATENESS, "help": "minutes allowed between a ping's time and arrival"},
     "every": {"type": _minutes, "help": "minutes between micro-batches; without it, catch up and stop"},
     "legacy-keys": {"action": "store_true", "help": "spell hardBrakes as handBrakes"},
     "waves": {"type": int, "default": 1, "help": "store the receipts this many times on the way"},
@@ -213,10 +213,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and clear the scratch tables it made."""
     args = parse_arguments(argv)
     if args.command is _list:
-        _list(args)
+        _list()
         return
     spark = build_session()
-    try:
+    with scratch_scope(spark):
         args.command(spark, args)
-    finally:
-        release_scratch(spark)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripwright.functions.geo import metres_sql
 from tripwright.rules import FASTEST_MOVE_MPS, GPS_SLACK_M, HARD_BRAKE_G, SPEED_LIMIT_KPH
 
 
@@ -22,15 +21,6 @@ def is_standing() -> Column:
     return F.col("speed") == 0
 
 
-def kph_sql(a: str, b: str) -> str:
-    """SQL for the straight-line speed between two pings; null without elapsed time.
-
-    `a` and `b` are the prefixes under which each ping's `event_ts`, `lat` and `lon` are found.
-    """
-    metres = metres_sql(f"{a}lat", f"{a}lon", f"{b}lat", f"{b}lon")
-    return f"(try_divide({metres}, abs(unix_millis({b}event_ts) - unix_millis({a}event_ts)) / 1e3) * 3.6D)"
-
-
 def is_impossible_move(metres: Column, seconds: Column) -> Column:
     """Whether no bus could cover this distance in this time, allowing for GPS noise."""
     return metres > GPS_SLACK_M + FASTEST_MOVE_MPS * seconds

@@ -4,6 +4,8 @@ It accepts single quotes and bare NaN, ignores whatever follows the first value,
 difference between `12` and `"12"` once a field is read as text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,20 +18,24 @@ _STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRING_AND_ITS_STRING_VALUE = rf'("{_STRING_REST})(?:(\s*(:)\s*")({_STRING_REST}))?'
 
 
-def parse_object(text: Column, object_type: str) -> Column:
-    """The text as a struct or map of `object_type`; null unless it is exactly one JSON object that fits.
+def parse_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
+    """The text as a struct with these keys and types, or without any as a map of all keys to text.
 
-    The text is parsed inside an envelope that ends in its own checksum. Trailing matter keeps the
-    parser from reaching that seal.
+    The result is null unless the text is exactly one JSON object that fits. To be sure of that, it is
+    parsed as the first item of a list whose second is the text's checksum: with anything after the
+    object, the parser does not find that seal in its place.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    members = "".join(f"{key}:{kind}," for key, kind in (fields or {}).items())
+    item_type = f"struct<{members}_seal:string>" if fields else "map<string,string>"
 
-    def only_item(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
+    def sealed_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        item = items[0].dropFields("_seal") if fields else items[0]
+        return F.when(parsed["fault"].isNull() & (F.get(items, 1)["_seal"] == seal), item)
 
-    return let(F.from_json(envelope, f"items array<{object_type}>, seal bigint, fault string", _STRICT), only_item)
+    return let(F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT), sealed_item)
 
 
 def mark_string_values(text: Column) -> Column:

@@ -59,11 +59,16 @@ def describe_trips(tracks: Timeline) -> DataFrame:
     visits = materialize(
         steps.with_columns(cell=cell_id())
         .within("cell")
-        .agg(first_ts=F.min("event_ts"), last_ts=F.max("event_ts"), **{name: F.sum(value) for name, value in sums.items()})
+        .agg(
+            first_ts=F.min("event_ts"),
+            last_ts=F.max("event_ts"),
+            **{name: F.sum(value) for name, value in sums.items()},
+        )
     )
 
     around = F.explode(F.array(*(F.col("cell") + cell_id(str(y), str(x)) for y in (-1, 0, 1) for x in (-1, 0, 1))))
-    ground = visits.withColumn("cell", around).groupBy("bus_id", "cell").agg(F.expr("min(trip_no) = max(trip_no)").alias("new"))
+    by_one_trip = F.expr("min(trip_no) = max(trip_no)")
+    ground = visits.withColumn("cell", around).groupBy("bus_id", "cell").agg(by_one_trip.alias("new"))
     trips = (
         visits.join(ground, ["bus_id", "cell"])
         .groupBy(*_TRIP)
@@ -96,16 +101,17 @@ def learn_habits(trips: DataFrame) -> DataFrame:
     def middle(value: Column | str) -> Column:
         return F.percentile_approx(value, 0.5)
 
-    usual = trips.groupBy("bus_id").agg(F.count("*").alias("trips"), *(middle(name).alias(f"usual_{name}") for name in floors))
-    spreads = (
-        F.greatest(_MAD_TO_DEVIATION * middle(F.expr(f"abs({name} - usual_{name})")), F.lit(floor)).alias(f"spread_{name}")
-        for name, floor in floors.items()
-    )
-    return trips.join(usual.where(F.col("trips") >= MIN_TRIPS), "bus_id").groupBy(*usual.columns).agg(*spreads)
+    def spread(name: str) -> Column:
+        deviation = _MAD_TO_DEVIATION * middle(F.expr(f"abs({name} - usual_{name})"))
+        return F.greatest(deviation, F.lit(floors[name])).alias(f"spread_{name}")
+
+    medians = (middle(name).alias(f"usual_{name}") for name in floors)
+    usual = trips.groupBy("bus_id").agg(F.count("*").alias("trips"), *medians).where(F.col("trips") >= MIN_TRIPS)
+    return trips.join(usual, "bus_id").groupBy(*usual.columns).agg(*map(spread, floors))
 
 
 def rank_trips(trips: DataFrame, habits: DataFrame) -> DataFrame:
-    """Score each aspect in spreads from the usual; `place` 1 is the most unusual trip and `reason` its oddest aspect."""
+    """Score each aspect in spreads from the usual. `place` 1 is the oddest trip, and `reason` its oddest aspect."""
     scores = {
         f"{aspect}_score": F.expr(f"coalesce(abs({name} - usual_{name}) / spread_{name}, 0)")
         for aspect, (name, _) in _ASPECTS.items()

@@ -44,7 +44,8 @@ def learn_arrival_delay(checked_calls: DataFrame, output: str, train_until: date
 
     reach = CALL_TOLERANCE.total_seconds()
     predicted = clamp(F.expr("prediction + coalesce(habit, 0)"), -reach, reach).alias("predicted_delay")
-    scores = carried.where(~is_past).join(legs, _LEG, "left").select("call_id", "delay_seconds", "previous_delay", predicted)
+    held_out = carried.where(~is_past).join(legs, _LEG, "left")
+    scores = held_out.select("call_id", "delay_seconds", "previous_delay", predicted)
     scores = replace_table(scores, f"{output}/scores")
     report_error(scores, "delay_seconds", "predicted_delay", F.lit(0.0), output)
     return scores

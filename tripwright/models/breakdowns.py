@@ -31,7 +31,7 @@ def bus_days(pings: DataFrame, tickets: DataFrame) -> DataFrame:
         F.count_if(is_hard_brake()).alias("hard_brakes"),
         F.count("*").alias("pings"),
     )
-    reported = tickets.where("bus_id IS NOT NULL").groupBy("bus_id", utc_date("reported_at").alias("service_date")).count()
+    reported = tickets.withColumn("service_date", utc_date("reported_at")).groupBy(*day).count()
 
     calendar = Window.partitionBy("bus_id").orderBy(F.unix_date("service_date"))
     last_week = calendar.rangeBetween(-6, 0)
@@ -49,15 +49,18 @@ def bus_days(pings: DataFrame, tickets: DataFrame) -> DataFrame:
     return days.where("pings IS NOT NULL").drop("pings")
 
 
-def learn_breakdown_risk(pings: DataFrame, tickets: DataFrame, output: str, score_from: datetime = TRAIN_UNTIL) -> DataFrame:
+def learn_breakdown_risk(
+    pings: DataFrame, tickets: DataFrame, output: str, score_from: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """Fit a logistic model to the days whose outcome is known before `score_from`, and score the days from then on."""
     days = materialize(bus_days(pings, tickets))
     past = days.where(F.col("service_date") < score_from.date() - timedelta(days=HORIZON_DAYS))
     logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-2, maxIter=8, tol=1e-2)
     fit_and_save(past.withColumn("label", F.col("broke_down").cast("double")), _FEATURES, logistic, "0.5", output)
 
-    scores = predict(days.where(F.col("service_date") >= score_from.date()), output)
-    scores = replace_table(scores.selectExpr("bus_id", "service_date", "broke_down", "prediction AS risk"), f"{output}/scores")
+    held_out = days.where(F.col("service_date") >= score_from.date())
+    scores = predict(held_out, output).selectExpr("bus_id", "service_date", "broke_down", "prediction AS risk")
+    scores = replace_table(scores, f"{output}/scores")
     replace_table(area_under_curve(scores), f"{output}/report")
     return scores
 

@@ -45,7 +45,8 @@ def _gaps_and_drives(tracks: Timeline) -> tuple[DataFrame, DataFrame]:
     pings = materialize(
         drives.rows.withColumn("speed", F.coalesce("speed", kph_to("next")))
         .where(is_gap | is_first_in_slot)
-        .select("bus_id", "drive_no", *FIX, "mileage", is_standing().alias("standing"), F.when(is_gap, F.col("next")).alias("next"))
+        .withColumns({"standing": is_standing(), "next": F.when(is_gap, F.col("next"))})
+        .select("bus_id", "drive_no", *FIX, "mileage", "standing", "next")
     )
     ends = zip(("lat", "lon", "next.lat", "next.lon"), _CROSSING)
     gaps = pings.where("next IS NOT NULL").select(
@@ -80,7 +81,8 @@ def _known_ways(gaps: DataFrame, drives: DataFrame) -> DataFrame:
     A gap then chooses among a few dozen ways, however many drives crossed its ground.
     """
     crossings = gaps.select(*_CROSSING).distinct()
-    departures = _passings(drives, crossings, "from").withColumn("period", F.explode(F.expr("array(period, period + 1)")))
+    this_and_next_period = F.explode(F.expr("array(period, period + 1)"))
+    departures = _passings(drives, crossings, "from").withColumn("period", this_and_next_period)
     way = F.expr(
         """struct(from_ping.off + to_ping.off AS misfit, donor_bus_id, from_ping.event_ts AS donor_start,
                   to_ping.event_ts AS donor_end, took, 1000 * (to_ping.mileage - from_ping.mileage) AS drove)"""
@@ -106,15 +108,17 @@ def reconstruct_gaps(tracks: Timeline) -> DataFrame:
     chosen = (
         gaps.join(_known_ways(gaps, drives), _CROSSING)
         .where(f"took <= seconds * {DURATION_FACTOR} AND seconds <= took * {DURATION_FACTOR}")
+        .withColumns({"cost": F.expr(cost), "stretch": F.expr("seconds / took")})
         .groupBy(*gap)
-        .agg(F.expr(f"min(struct({cost} AS cost, donor_bus_id, donor_start, donor_end, seconds / took AS stretch))").alias("best"))
+        .agg(F.min(F.struct("cost", "donor_bus_id", "donor_start", "donor_end", "stretch")).alias("best"))
         .select(*gap, "best.*")
     )
 
     stretched = "unix_millis(lost.event_ts) + bigint((unix_millis(event_ts) - unix_millis(donor_start)) * stretch)"
-    point = F.expr(f"struct(timestamp_millis({stretched}) AS event_ts, lat, lon, coalesce(standing, false) AS standing)")
+    point = F.expr(f"struct(timestamp_millis({stretched}) AS event_ts, lat, lon, standing)")
+    during = {"at": "event_ts", "start": "donor_start", "end": "donor_end", "finest": TRIP_GAP}
     borrowed = (
-        join_during(drives, chosen, ["donor_bus_id"], at="event_ts", start="donor_start", end="donor_end", finest=TRIP_GAP)
+        join_during(drives, chosen, ["donor_bus_id"], **during)
         .groupBy(*gap, "donor_bus_id", "donor_start")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .withColumn("points", F.expr("slice(points, 2, size(points) - 2)"))

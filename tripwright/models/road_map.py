@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components, touching_cells
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, path_metres
+from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, on_globe, path_metres
 from tripwright.operators.motion import FIX, is_reachable, is_within, read_tracks, seconds_to, without_spikes
 from tripwright.storage import materialize
 
@@ -32,11 +32,14 @@ SHORTEST_STEP_M = 20.0
 SIDEWAYS_M, SIDEWAYS_SHARE = 10.0, 0.08
 # Axes that differ by at least this angle belong to different streets.
 SMALLEST_TURN = math.radians(35)
-# A lane or a street needs this many passes, which rules out single bad fixes.
+# A trace that comes this near to a node has passed it.
+NODE_REACH_M = 20.0
+# A street needs this many passes, which rules out single bad fixes.
 MIN_PASSES = 2
 
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 _AXIS_SECTORS = 8
+_TRACE = ["bus_id", "trace_no"]
 _STREET = ["from_node", "to_node"]
 
 
@@ -64,16 +67,27 @@ def trace_steps(tracks: Timeline) -> Timeline:
     has_corner = F.expr(f"abs(sin(heading - next.heading)) >= {math.sin(SMALLEST_TURN)} AND out >= 0 AND back >= 0")
     is_known = is_within("next", LONGEST_STEP) & is_reachable("next") & (has_corner | is_straight)
 
-    steps = _with_headings(without_spikes(tracks)).with_next(*FIX, "heading").with_columns(**offsets).with_columns(**crossing)
-    return (
-        steps.with_columns(known=is_known, turns=has_corner, seconds=seconds_to("next"))
+    steps = _with_headings(without_spikes(tracks)).with_next(*FIX, "heading")
+    corner = {
+        "cx": F.when(has_corner, F.expr("out * sin(heading)")).otherwise(F.col("dx") / 2),
+        "cy": F.when(has_corner, F.expr("out * cos(heading)")).otherwise(F.col("dy") / 2),
+    }
+    known = (
+        steps.with_columns(**offsets)
+        .with_columns(**crossing)
+        .with_columns(known=is_known, seconds=seconds_to("next"), **corner)
         .runs("trace_no", continues=F.col("known"))
-        .where("known")
-        .with_columns(cx=F.expr("if(turns, out * sin(heading), dx / 2)"), cy=F.expr("if(turns, out * cos(heading), dy / 2)"))
-        .with_columns(metres=F.expr("hypot(cx, cy) + hypot(dx - cx, dy - cy)"))
-        .with_running(along=("sum", "metres"))
-        .with_columns(along=F.expr("along - metres"))
+        .rows.where("known")
+        .selectExpr(
+            *_TRACE,
+            *tracks.order,
+            *("lat", "lon", "heading", "seconds", *offsets, *corner),
+            "next.heading AS next_heading",
+            "hypot(cx, cy) + hypot(dx - cx, dy - cy) AS metres",
+        )
     )
+    traces = Timeline.of_computed(known, _TRACE, tracks.order).with_running(along=("sum", "metres"))
+    return traces.with_columns(along=F.expr("along - metres"))
 
 
 def _with_headings(tracks: Timeline) -> Timeline:
@@ -82,7 +96,8 @@ def _with_headings(tracks: Timeline) -> Timeline:
     leaving = F.radians(bearing("lat", "lon", "next.lat", "next.lon"))
     has_moved = F.expr("(prev.lat != lat OR prev.lon != lon) AND (next.lat != lat OR next.lon != lon)")
     course = F.when(has_moved & (F.cos(leaving - arriving) >= math.cos(SIDEWAYS_SHARE)), leaving)
-    return tracks.with_neighbours("lat", "lon").with_columns(heading=F.coalesce("heading", course)).where("heading IS NOT NULL")
+    headed = tracks.with_neighbours("lat", "lon").with_columns(heading=F.coalesce("heading", course))
+    return headed.where("heading IS NOT NULL")
 
 
 def sample_steps(steps: Timeline) -> Timeline:
@@ -98,7 +113,7 @@ def sample_steps(steps: Timeline) -> Timeline:
         position = {
             "lat": F.expr(f"lat + {north} / {_METRES_PER_DEGREE}D"),
             "lon": F.expr(f"pmod(lon + {east} / cos(radians(lat)) / {_METRES_PER_DEGREE}D + 180, 360) - 180"),
-            "heading": F.expr(f"if({before_corner}, heading, next.heading)"),
+            "heading": F.expr(f"if({before_corner}, heading, next_heading)"),
             "along": F.expr("along + into"),
             "metres": F.expr("metres / samples"),
             "seconds": F.expr("seconds / samples"),
@@ -117,33 +132,45 @@ def sample_steps(steps: Timeline) -> Timeline:
 
 
 def find_nodes(samples: DataFrame) -> DataFrame:
-    """Every `cell` of a junction or sharp bend, with the struct `node` of its id and position."""
+    """Every `cell` of a junction or sharp bend, with the struct `node` of its id and position.
+
+    A lane, which is one axis in one cell, counts once a second trace confirms it.
+    """
     sector = F.expr(f"floor(pmod(heading, pi()) / pi() * {_AXIS_SECTORS})")
     # Doubling the angle makes opposite directions of one street equal.
     lanes = materialize(
         samples.groupBy("cell", sector.alias("sector"))
         .agg(
-            F.count_distinct("bus_id", "trace_no").alias("passes"),
+            F.count("*").alias("samples"),
+            (F.min(F.xxhash64(*_TRACE)) < F.max(F.xxhash64(*_TRACE))).alias("confirmed"),
             F.avg("lat").alias("lat"),
             F.avg("lon").alias("lon"),
             F.expr("atan2(sum(sin(2 * heading)), sum(cos(2 * heading))) / 2").alias("axis"),
         )
-        .where(F.col("passes") >= MIN_PASSES)
+        .where("confirmed")
     )
     agreement = F.expr("hypot(avg(sin(2 * axis)), avg(cos(2 * axis)))").alias("agreement")
     crossed = lanes.groupBy("cell").agg(agreement).where(F.col("agreement") <= math.cos(SMALLEST_TURN))
-    cells = materialize(connected_components(touching_cells(crossed)).withColumnRenamed("node", "cell"))
-    return cells.join(_intersect_lanes(lanes.join(cells, "cell")), "component").select("cell", "node")
+    cells = connected_components(touching_cells(crossed)).withColumnRenamed("node", "cell")
+    nodes = _intersect_lanes(lanes.join(cells, "cell")).where(on_globe("node.lat", "node.lon"))
+
+    north = f"{NODE_REACH_M / _METRES_PER_DEGREE}D"
+    east = f"{north} / greatest(0.1, cos(radians(node.lat)))"
+    for name, centre, span in (("cell_y", "node.lat", north), ("cell_x", "node.lon", east)):
+        low, high = (f"floor(({centre} {sign} {span}) * {NODE_CELLS})" for sign in "-+")
+        nodes = nodes.withColumn(name, F.explode(F.expr(f"sequence({low}, {high})")))
+    return nodes.groupBy(cell_id().alias("cell")).agg(F.min("node").alias("node"))
 
 
 def _intersect_lanes(lanes: DataFrame) -> DataFrame:
     """Per component, the point with the least squared distance to the lines of its lanes."""
     normal = {"a": F.expr("sin(axis)"), "b": F.expr("-cos(axis) * cos(radians(lat))")}
-    sums = {"aa": "a * a", "ab": "a * b", "bb": "b * b", "ac": "a * (a * lat + b * lon)", "bc": "b * (a * lat + b * lon)"}
+    offset = "(a * lat + b * lon)"
+    sums = {"aa": "a * a", "ab": "a * b", "bb": "b * b", "ac": f"a * {offset}", "bc": f"b * {offset}"}
     equations = (
         lanes.withColumns(normal)
         .groupBy("component")
-        .agg(F.min("cell").alias("id"), *(F.expr(f"sum(passes * {term})").alias(name) for name, term in sums.items()))
+        .agg(F.min("cell").alias("id"), *(F.expr(f"sum(samples * {term})").alias(name) for name, term in sums.items()))
     )
     lat, lon = (f"try_divide({top}, aa * bb - ab * ab)" for top in ("ac * bb - bc * ab", "bc * aa - ac * ab"))
     return equations.selectExpr("component", f"struct(id, {lat} AS lat, {lon} AS lon) AS node")
@@ -194,7 +221,8 @@ def infer_streets(tracks: Timeline) -> DataFrame:
         .join(degrees.toDF("from_node", "from_streets"), "from_node")
         .join(degrees.toDF("to_node", "to_streets"), "to_node")
         .select(
-            *(F.col(f"{end}_node.{field}").alias(f"{end}_{field}") for end in ("from", "to") for field in ("id", "lat", "lon")),
+            *(F.col(f"from_node.{field}").alias(f"from_{field}") for field in ("id", "lat", "lon")),
+            *(F.col(f"to_node.{field}").alias(f"to_{field}") for field in ("id", "lat", "lon")),
             "from_streets",
             "to_streets",
             F.coalesce("one_way", F.lit(True)).alias("one_way"),

@@ -1,8 +1,8 @@
 """Grouping drivers into driving styles for coaching."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.driving import is_hard_brake, is_standing
@@ -35,25 +35,31 @@ def driver_traits(pings: DataFrame) -> DataFrame:
     return drivers.where(F.col("moving") >= MIN_MOVING_PINGS).drop("moving")
 
 
+def _moments(trait: str) -> Column:
+    # Rounding can leave a constant trait a tiny deviation, which scaling would blow up.
+    deviation = F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)).otherwise(0.0)
+    return F.struct(F.avg(trait).alias("mean"), deviation.alias("deviation")).alias(trait)
+
+
+def _standardised(trait: str, mean: float, deviation: float) -> Column:
+    return (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
+
+
 def learn_styles(pings: DataFrame, output: str, styles: int = STYLES) -> DataFrame:
     """Each driver's traits and `style`, by k-means on the standardised traits.
 
     `output/scaling` gets each trait's mean and deviation, and `output/styles` each style's mean traits.
     """
     drivers, count = materialize_counted(driver_traits(pings))
-    # Rounding can leave a constant trait a tiny deviation, which scaling would blow up.
-    moments = (f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation) AS {name}" for name in _TRAITS)
-    scaling = replace_table(drivers.selectExpr(*moments), f"{output}/scaling").first()
+    scaling = replace_table(drivers.agg(*map(_moments, _TRAITS)), f"{output}/scaling").first()
 
     styled = drivers.withColumn("style", F.lit(0))
     if count > 1:
-        scaled = {
-            f"scaled_{name}": (F.col(name) - scaling[name].mean) / scaling[name].deviation if scaling[name].deviation else F.lit(0.0)
-            for name in _TRAITS
-        }
-        points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(drivers.withColumns(scaled))
-        fits = (KMeans(k=styles, predictionCol="style", maxIter=50, tol=1e-2, seed=seed).fit(points) for seed in range(_STARTS))
-        styled = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).select(*styled.columns)
+        scaled = F.array(*(_standardised(name, *scaling[name]) for name in _TRAITS))
+        points = drivers.withColumn("features", array_to_vector(scaled))
+        k_means = KMeans(k=styles, predictionCol="style", maxIter=50, tol=1e-2)
+        fits = (k_means.setSeed(seed).fit(points) for seed in range(_STARTS))
+        styled = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
     means = styled.groupBy("style").agg(F.count("*").alias("drivers"), *(F.avg(name).alias(name) for name in _TRAITS))
     replace_table(means, f"{output}/styles")

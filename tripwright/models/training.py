@@ -18,7 +18,9 @@ from tripwright.storage import replace_table
 TRAIN_UNTIL = datetime(2024, 3, 4, tzinfo=UTC)
 
 
-def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estimator, fallback: str, output: str) -> None:
+def fit_and_save(
+    examples: DataFrame, features: Sequence[str], estimator: Estimator, fallback: str, output: str
+) -> None:
     """Fit the estimator to the examples. Without any, the saved model is the SQL `fallback`."""
     if examples.isEmpty():
         stages = [SQLTransformer(statement=f"SELECT *, double({fallback}) AS prediction FROM __THIS__")]
@@ -39,8 +41,11 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
 
 def report_error(scores: DataFrame, truth: str, predicted: str, baseline: Column, output: str) -> None:
     """Store the mean absolute error of the model beside that of the baseline it has to beat."""
-    errors = scores.select(F.abs(F.col(predicted) - F.col(truth)).alias("own"), F.abs(baseline - F.col(truth)).alias("other"))
-    report = errors.selectExpr("count(*) AS examples", "avg(own) AS model_error", "avg(other) AS baseline_error")
+    report = scores.select(truth, predicted, baseline.alias("baseline")).agg(
+        F.count("*").alias("examples"),
+        F.expr(f"avg(abs({predicted} - {truth}))").alias("model_error"),
+        F.expr(f"avg(abs(baseline - {truth}))").alias("baseline_error"),
+    )
     replace_table(report, f"{output}/report")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.driving import is_impossible_move, kph_sql
+from tripwright.functions.driving import is_impossible_move
 from tripwright.functions.geo import metres_between
 from tripwright.functions.instants import seconds_between
 from tripwright.operators.contract import valid_pings
@@ -43,7 +43,7 @@ def seconds_to(neighbour: str) -> Column:
 
 def kph_to(neighbour: str) -> Column:
     """The straight-line speed between a ping and its neighbour; null without one or without elapsed time."""
-    return F.expr(kph_sql("", f"{neighbour}."))
+    return F.try_divide(metres_to(neighbour), seconds_to(neighbour)) * 3.6
 
 
 def is_within(neighbour: str, gap: timedelta = TRIP_GAP) -> Column:

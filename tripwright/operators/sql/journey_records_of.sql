@@ -1,2 +1,3 @@
 -- One record per trip of the given pings, listing the speeds that meet the given condition.
-SELECT * FROM {{trip_records_of {{segments_of {{trip_numbers_of $1}} | bus_id, trip_no | event_id}} | bus_id, trip_no | $2}}
+WITH journey_segments AS {{segments_of {{trip_numbers_of $1}} | bus_id, trip_no | event_id}}
+SELECT * FROM {{trip_records_of journey_segments | bus_id, trip_no | $2}}

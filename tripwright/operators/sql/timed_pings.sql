@@ -6,7 +6,8 @@ WITH both_inputs AS (
 ), parts AS (
     SELECT *, regexp_extract(
         event_time,
-        '^(\d{4}-\d\d-\d\d)(?:T([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,9}))?)?(?:Z|([+-])(\d\d):?([0-5]\d))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:T([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,9}))?)?'
+            || '(?:Z|([+-])(\d\d):?([0-5]\d))?)?$',
         ['day', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']) AS t
     FROM both_inputs
 ), zoned AS (

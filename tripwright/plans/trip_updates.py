@@ -55,7 +55,7 @@ class JourneyTable:
         records = materialize(self._records(Timeline.of(pings, ["bus_id"], PING_ORDER, keep_copies=False)))
         self._table.upsert(records, delete=affected)
 
-        outcome = F.expr("CASE WHEN before IS NULL THEN 'inserted' WHEN before = pings THEN 'unchanged' ELSE 'updated' END")
+        outcome = F.expr("if(before IS NULL, 'inserted', if(before = pings, 'unchanged', 'updated'))")
         before = affected.selectExpr(*_KEY, "pings AS before")
         return records.join(before, _KEY, "left").select(*_KEY, outcome.alias("outcome"))
 

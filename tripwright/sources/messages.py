@@ -12,10 +12,8 @@ from tripwright.sources.tables import read_table
 QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 
-def _message_type(numbers_as: str) -> str:
-    fields = [f"{key}:string" for key in TEXT_FIELDS.values()]
-    fields += [f"{key}:{numbers_as}" for key in NUMERIC_FIELDS.values()]
-    return f"struct<{','.join(fields)}>"
+def _message_fields(numbers_as: str) -> dict[str, str]:
+    return dict.fromkeys(TEXT_FIELDS.values(), "string") | dict.fromkeys(NUMERIC_FIELDS.values(), numbers_as)
 
 
 def _parse_with_quoted_numbers(line: Column) -> Column:
@@ -31,7 +29,7 @@ def _parse_with_quoted_numbers(line: Column) -> Column:
         numbers = (F.btrim(texts[key], F.lit('"')).try_cast("double").alias(key) for key in NUMERIC_FIELDS.values())
         return F.struct(*(texts[key].alias(key) for key in TEXT_FIELDS.values()), *numbers)
 
-    as_text = _message_type("string")
+    as_text = _message_fields("string")
     is_cut_off = ~line.rlike(r"\}\s*\z")
     return F.when(
         ~is_cut_off & let(parse_object(mark_string_values(line), as_text), only_numbers),
@@ -57,7 +55,7 @@ def decode(messages: DataFrame) -> DataFrame:
     one of `QUOTED_NUMBERS`.
     """
     line = F.col("_line")
-    message = F.coalesce(parse_object(line, _message_type("double")), _parse_with_quoted_numbers(line))
+    message = F.coalesce(parse_object(line, _message_fields("double")), _parse_with_quoted_numbers(line))
     parsed = messages.withColumn("_line", body_as_line()).withColumn("_message", computed_once(message))
     fields = (f"_message.{MESSAGE_KEYS[name]} AS {name}" for name in PING_FIELDS)
     return parsed.selectExpr(*messages.columns, *fields, "_message IS NULL AS corrupt")

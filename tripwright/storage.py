@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_RUN_FOLDER = f"tripwright-{uuid.uuid4().hex}"
+_SCRATCH_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
-def _run_folder(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new location, unique to this call, below the shared folder that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -17,35 +21,52 @@ def _run_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwright-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    path = f"{shared.rstrip('/')}/tripwright-{label}-{uuid.uuid4().hex}"
+    _SCRATCH_IN_SCOPE.get([]).append(path)
+    return path
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location in this run's own folder below `spark.checkpoint.dir`."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the `with` block, remove the scratch folders that were made inside it, and nothing else.
 
+    Outside such a block they stay, since a returned DataFrame may still read from them.
+    """
+    made: list[str] = []
+    outer = _SCRATCH_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(outer)
+        for path in made:
+            filesystem, folder = _locate(spark, path)
+            filesystem.delete(folder, True)
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Results that still read from it become unusable."""
-    filesystem, folder = _locate(spark, _run_folder(spark))
-    filesystem.delete(folder, True)
 
+def replace_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write `rows` as the Parquet table at `path`, replacing an earlier one, and return the stored table.
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, replacing an earlier one, and return the stored table."""
+    It is read in the rows' own session unless another `reader` is given.
+    """
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
 
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts the lineage and tells Spark their true size."""
-    return replace_table(rows, scratch_path(rows.sparkSession, "table"))
+    That cuts the lineage and tells Spark their true size. In a join, it then broadcasts them only if
+    they are small, and is otherwise free to split a hot key, which it cannot do next to an aggregation.
+    """
+    return replace_table(rows, scratch_path(rows.sparkSession, "table"), reader)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, condition: str = "true", reader: SparkSession | None = None
+) -> tuple[DataFrame, int]:
     """Like `materialize`, also counting the rows that meet an SQL condition while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")))
+    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")), reader)
     return stored, written.get["rows"]
 
 

@@ -15,7 +15,7 @@ from tripwright.operators.trips import end_pings
 from tripwright.rules import LiveRules
 from tripwright.schema import PING_ORDER
 from tripwright.sinks.tables import BatchLog, CarryOver, read_or_empty
-from tripwright.streaming.feed import append_to, for_each_batch, once_each, once_settled, timely_pings, unless_empty
+from tripwright.streaming.feed import append_to, for_each_stored_batch, once_each, once_settled, timely_pings
 from tripwright.streaming.replay import replay_stored_queue
 
 SAFETY_WINDOW = timedelta(minutes=15)
@@ -25,14 +25,17 @@ BURST_SPAN = timedelta(minutes=10)
 BURST_BRAKES = 2
 
 _SAFETY_SCHEMA = (
-    "driver_id string, window_start timestamp, pings bigint, hard_brakes bigint, speeding_count bigint, top_speed double"
+    "driver_id string, window_start timestamp, "
+    "pings bigint, hard_brakes bigint, speeding_count bigint, top_speed double"
 )
 _SILENCE_SCHEMA = "event_id string, bus_id string, silent_from timestamp, lat double, lon double, speed double"
 _SPEEDING_SCHEMA = (
     "event_id string, bus_id string, driver_id string, event_ts timestamp, "
     "lat double, lon double, speed double, imputed boolean"
 )
-_BURST_SCHEMA = "event_id string, driver_id string, bus_id string, event_ts timestamp, first_ts timestamp, brakes bigint"
+_BURST_SCHEMA = (
+    "event_id string, driver_id string, bus_id string, event_ts timestamp, first_ts timestamp, brakes bigint"
+)
 
 
 def safety_windows_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
@@ -87,7 +90,6 @@ def speeding_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRul
     pings = timely_pings(feed, rules.lateness)
     reported = once_each(pings.where(is_speeding(rules.limit_kph)), *columns).withColumn("imputed", F.lit(False))
 
-    @unless_empty
     def alert_on_filled(settled: DataFrame, batch_id: int) -> None:
         waiting = CarryOver(settled.sparkSession, f"{output}/checkpoints/last_pings")
         tracks = Timeline.of(waiting.extend(settled, batch_id), ["bus_id"], PING_ORDER)
@@ -98,7 +100,7 @@ def speeding_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRul
 
     return [
         append_to(reported, output, "speeding_alerts/reported"),
-        for_each_batch(once_settled(pings, *columns), output, "speeding_alerts/filled", alert_on_filled),
+        for_each_stored_batch(once_settled(pings, *columns), output, "speeding_alerts/filled", alert_on_filled),
     ]
 
 
@@ -117,7 +119,6 @@ def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules(
     # The second condition never holds, but keeps the filter behind the watermark, which all pings should move.
     brakes = timely_pings(feed, rules.lateness).where(is_hard_brake() | F.isnull("event_ts"))
 
-    @unless_empty
     def alert_on_bursts(settled: DataFrame, batch_id: int) -> None:
         recent = CarryOver(settled.sparkSession, f"{output}/checkpoints/recent_brakes")
         known = recent.extend(settled, batch_id)
@@ -135,7 +136,7 @@ def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules(
         horizon = settled.agg(F.max(shifted("event_ts", -BURST_SPAN))).scalar()
         recent.leave(known.where(F.col("event_ts") >= horizon), batch_id)
 
-    return [for_each_batch(once_settled(brakes, "driver_id", "bus_id"), output, "brake_bursts", alert_on_bursts)]
+    return [for_each_stored_batch(once_settled(brakes, "driver_id", "bus_id"), output, "brake_bursts", alert_on_bursts)]
 
 
 def _bursts(spark: SparkSession, output: str) -> BatchLog:

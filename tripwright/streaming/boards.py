@@ -15,10 +15,10 @@ from tripwright.operators.trips import end_pings
 from tripwright.rules import CALL_TOLERANCE, LiveRules
 from tripwright.schema import PING_ORDER
 from tripwright.sinks.tables import DEFAULT_BUCKETS, BatchLog, KeyedTable, hash_bucket
-from tripwright.sources.tables import read_table, table_path
-from tripwright.storage import materialize, scratch_path
-from tripwright.streaming.feed import for_each_batch, run, unless_empty
-from tripwright.streaming.replay import replay_stored_queue, stored_stream
+from tripwright.sources.tables import read_table
+from tripwright.storage import materialize
+from tripwright.streaming.feed import for_each_batch, for_each_stored_batch
+from tripwright.streaming.replay import replay_stored_queue, replay_stored_tables
 
 CONTEXT_SPAN = timedelta(hours=24)
 
@@ -46,10 +46,11 @@ def bus_state_job(pings: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS)
     """
     _, last = end_pings("event_id", "event_ts", "driver_id", "lat", "lon")
     readings = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*PING_ORDER))).alias(name) for name in _SENSORS)
-    state = valid_pings(pings).groupBy("bus_id").agg(last.alias("last"), *readings).select("bus_id", "last.*", *_SENSORS)
+    buses = valid_pings(pings).groupBy("bus_id")
+    state = buses.agg(last.alias("last"), *readings).select("bus_id", "last.*", *_SENSORS)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        _bus_state(changed.sparkSession, output, buckets).upsert(changed)
+        _bus_state(pings.sparkSession, output, buckets).upsert(changed)
 
     return [for_each_batch(state, output, "bus_state", store).outputMode("update")]
 
@@ -79,14 +80,13 @@ def stop_arrivals_job(
         both = stored.unionByName(reached)
         return both.groupBy("call_id", "bus_id", "stop_id", "planned_at").agg(F.min("arrived_at").alias("arrived_at"))
 
-    @unless_empty
     def record(batch: DataFrame, _batch_id: int) -> None:
         first, last = batch.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))").first()
         earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in (first - reach, last + reach))
         reached = first_arrivals(batch, calls.where(F.col("planned_at").between(earliest, latest)))
         _arrivals(batch.sparkSession, output).merge(reached, keep_earliest)
 
-    return [for_each_batch(pings, output, "stop_arrivals", record)]
+    return [for_each_stored_batch(pings, output, "stop_arrivals", record)]
 
 
 def read_stop_arrivals(spark: SparkSession, output: str) -> DataFrame:
@@ -131,13 +131,13 @@ def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) ->
     """
     readings = valid_pings(pings).select("bus_id", *PING_ORDER, "lat", "lon", "battery", "g_force")
     reports = tickets.select("ticket_id", "bus_id", "reported_at")
-    ping_day = time_slot("event_ts", CONTEXT_SPAN)
-    ticket_days = F.explode(F.sequence(time_slot("reported_at", CONTEXT_SPAN) - 1, time_slot("reported_at", CONTEXT_SPAN)))
+    ping_day, ticket_day = time_slot("event_ts", CONTEXT_SPAN), time_slot("reported_at", CONTEXT_SPAN)
+    ticket_days = F.explode(F.array(ticket_day - 1, ticket_day))
+    spark = pings.sparkSession
+    ping_log = BatchLog(spark, f"{output}/seen_pings", f"{readings.schema.toDDL()}, day bigint", divided_by="day")
+    ticket_log = BatchLog(spark, f"{output}/seen_tickets", _TICKET_SCHEMA)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ping_log = BatchLog(spark, f"{output}/seen_pings", f"{readings.schema.toDDL()}, day bigint", divided_by="day")
-        ticket_log = BatchLog(spark, f"{output}/seen_tickets", _TICKET_SCHEMA)
         new_pings = batch.where("ticket_id IS NULL").select(*readings.columns, ping_day.alias("day"))
         new_pings = ping_log.append(new_pings, batch_id)
         new_tickets = ticket_log.append(batch.where("ticket_id IS NOT NULL").select(*reports.columns), batch_id)
@@ -150,7 +150,8 @@ def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) ->
         their_pings = ping_log.read().where(F.col("day").isin(days)).join(wanted, ["bus_id", "day"], "semi")
         _contexts(spark, output).upsert(ticket_context(due.select(*reports.columns), their_pings))
 
-    return [for_each_batch(readings.unionByName(reports, allowMissingColumns=True), output, "breakdown_context", refresh)]
+    both = readings.unionByName(reports, allowMissingColumns=True)
+    return [for_each_batch(both, output, "breakdown_context", refresh)]
 
 
 def read_breakdown_context(spark: SparkSession, output: str) -> DataFrame:
@@ -160,9 +161,7 @@ def read_breakdown_context(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_bus_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's last position and sensor readings after streaming all stored pings."""
-    output = scratch_path(spark, "stream")
-    run(spark, bus_state_job(stored_stream(spark, table_path(data_dir, "pings"), "pings"), output))
-    return read_bus_state(spark, output)
+    return read_bus_state(spark, replay_stored_tables(spark, data_dir, bus_state_job, "pings"))
 
 
 def stream_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +173,5 @@ def stream_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_breakdown_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored workshop ticket with the last day of its bus's telemetry, joined as two streams."""
-    output = scratch_path(spark, "stream")
-    streams = (stored_stream(spark, table_path(data_dir, table), table) for table in ("pings", "breakdowns"))
-    run(spark, breakdown_context_job(*streams, output))
+    output = replay_stored_tables(spark, data_dir, breakdown_context_job, "pings", "breakdowns")
     return read_breakdown_context(spark, output)

@@ -21,6 +21,8 @@ from tripwright.schema import TABLES
 from tripwright.session import temporary_settings
 from tripwright.sources.messages import decode
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=UTC)
 
 # Spark drops rows exactly at the watermark, so every delay is this much longer than its bound.
@@ -82,7 +84,8 @@ class Clock:
 def with_watermark(rows: DataFrame, instant: str, delay: timedelta) -> DataFrame:
     """Let all rows move the watermark, then drop the ticks."""
     # Naming the watermark's column keeps Spark from moving this filter in front of the watermark.
-    return rows.withWatermark(instant, interval(delay + _INCLUSIVE)).where(f"message_id IS NOT NULL OR {instant} IS NULL")
+    is_message = f"message_id IS NOT NULL OR {instant} IS NULL"
+    return rows.withWatermark(instant, interval(delay + _INCLUSIVE)).where(is_message)
 
 
 def timely_pings(feed: DataFrame, lateness: timedelta) -> DataFrame:
@@ -111,7 +114,7 @@ def once_settled(pings: DataFrame, *columns: str) -> DataFrame:
 
     Every micro-batch of the result is therefore later in event time than the one before.
     """
-    held = pings.groupBy("event_id", "event_ts").agg(F.first(F.struct(*columns)).alias("ping"))
+    held = once_each(pings, *columns).groupBy("event_id", "event_ts").agg(F.first(F.struct(*columns)).alias("ping"))
     return held.select("event_id", "event_ts", "ping.*")
 
 
@@ -119,8 +122,10 @@ def quarantine(feed: DataFrame, output: str, lateness: timedelta | None = None)
     """Appends corrupt, invalid and, given a `lateness`, untimely messages to `output/quarantine` with the reason."""
     checked = check_messages(feed)
     if lateness is not None:
-        checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~is_timely(lateness), "untimely")))
-    return append_to(checked.where("reject_reason IS NOT NULL").select(*feed.columns, "reject_reason"), output, "quarantine")
+        reason = F.coalesce("reject_reason", F.when(~is_timely(lateness), "untimely"))
+        checked = checked.withColumn("reject_reason", reason)
+    rejected = checked.where("reject_reason IS NOT NULL").select(*feed.columns, "reject_reason")
+    return append_to(rejected, output, "quarantine")
 
 
 def append_to(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
@@ -128,39 +133,61 @@ def append_to(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     return _writer(rows, output, name).format("parquet").option("path", f"{output}/{name}")
 
 
-def for_each_batch(rows: DataFrame, output: str, name: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hands each micro-batch to `write`, which has to tolerate getting the last one again after a stop."""
-    return _writer(rows, output, name).foreachBatch(write)
+def for_each_batch(rows: DataFrame, output: str, name: str, write: BatchWriter) -> DataStreamWriter:
+    """Hands each micro-batch to `write`, which reads it once and has to tolerate getting it again after a stop.
+
+    The scratch tables of a batch are removed with it, so a job that runs for months does not pile them up.
+    """
 
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with storage.scratch_scope(rows.sparkSession):
+            write(batch, batch_id)
 
-def unless_empty(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch function that reads its rows more than once: they are computed once, and none means no call."""
+    return _writer(rows, output, name).foreachBatch(write_and_tidy)
 
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                write(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return write_cached
+def for_each_stored_batch(rows: DataFrame, output: str, name: str, write: BatchWriter) -> DataStreamWriter:
+    """Like `for_each_batch` for a `write` that reads its rows several times; it is not called without rows.
+
+    It gets them in the job's own session, because the stream's has adaptive execution switched off.
+    """
+
+    def store_and_write(batch: DataFrame, batch_id: int) -> None:
+        stored, size = storage.materialize_counted(batch, reader=rows.sparkSession)
+        if size:
+            write(stored, batch_id)
+
+    return for_each_batch(rows, output, name, store_and_write)
 
 
 def _writer(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}")
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter], every: timedelta | None = None) -> list[StreamingQuery]:
-    """Start or resume a job: with a micro-batch at this interval or, without one, until it has caught up."""
+def start(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    every: timedelta | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Start or resume a job: with a micro-batch at this interval or, without one, until it has caught up.
+
+    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with temporary_settings(spark, _STREAM_SETTINGS):
+    settings = _STREAM_SETTINGS | ({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {})
+    with temporary_settings(spark, settings):
         return [writer.trigger(**trigger).start() for writer in writers]
 
 
-def run(spark: SparkSession, writers: Sequence[DataStreamWriter], every: timedelta | None = None) -> None:
+def run(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    every: timedelta | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """`start` a job and wait for its end. If one of its queries fails, stop the others and raise the error."""
-    queries = start(spark, writers, every)
+    queries = start(spark, writers, every, state_partitions)
     try:
         running = queries
         while running:

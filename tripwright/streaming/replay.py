@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripwright import storage
-from tripwright.session import temporary_settings
-from tripwright.sources.tables import read_messages, table_path
+from tripwright.sources.tables import read_messages, read_table, table_path
 from tripwright.streaming.feed import Clock, file_stream, run
 
 # A live job: from a feed and an output folder to the writers that do the work.
@@ -41,19 +40,28 @@ def replay(spark: SparkSession, messages: str, job: Job, output: str, rows_per_b
     divided = storage.exists(spark, released)
     feed = file_stream(spark, released, recursiveFileLookup=True) if divided else file_stream(spark, messages)
     writers = job(clock.attach(feed), output)
-    partitions = max(1, min(cores, rows // batches // _MIN_ROWS_PER_PARTITION))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        for part in storage.subfolders(spark, waiting) if divided else ():
-            storage.move(spark, f"{waiting}/{part}", f"{released}/{part.removeprefix('step=')}")
-            run(spark, writers)
-        clock.tick()
-        run(spark, writers)
+    partitions = _state_partitions(spark, rows // batches)
+    for part in storage.subfolders(spark, waiting) if divided else ():
+        storage.move(spark, f"{waiting}/{part}", f"{released}/{part.removeprefix('step=')}")
+        run(spark, writers, state_partitions=partitions)
+    clock.tick()
+    run(spark, writers, state_partitions=partitions)
 
 
-def stored_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A stored table as a stream of bounded micro-batches, for jobs to which the order does not matter."""
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_PARTITION))
+
+
+def replay_stored_tables(
+    spark: SparkSession, data_dir: str, job: Callable[..., Sequence[DataStreamWriter]], *tables: str
+) -> str:
+    """Stream tables of a data folder in any order through `job` into a new scratch folder, and return that folder."""
+    output = storage.scratch_path(spark, "stream")
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return file_stream(spark, path, table, maxBytesPerTrigger=batch_bytes)
+    streams = (file_stream(spark, table_path(data_dir, name), name, maxBytesPerTrigger=batch_bytes) for name in tables)
+    partitions = _state_partitions(spark, read_table(spark, data_dir, tables[0]).count())
+    run(spark, job(*streams, output), state_partitions=partitions)
+    return output
 
 
 def replay_stored_queue(spark: SparkSession, data_dir: str, job: Job) -> str:

@@ -3,39 +3,77 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripwright.algorithms.timeline import Timeline
+from tripwright.functions.instants import interval
 from tripwright.operators.contract import valid_messages
 from tripwright.operators.documents import to_documents
-from tripwright.operators.trips import TRIP_COLUMNS, TRIP_INPUTS, TRIP_SCHEMA, summarize, summarize_sessions
+from tripwright.operators.motion import split_trips
+from tripwright.operators.trips import TRIP_COLUMNS, TRIP_INPUTS, TRIP_SCHEMA, summarize
 from tripwright.rules import LiveRules
 from tripwright.schema import PING_ORDER
 from tripwright.sinks.delivery import RECEIPT_SCHEMA, Retry, UndeliveredError, describe_received, send_documents
 from tripwright.sinks.senders import FolderSender, Sender
-from tripwright.sinks.tables import DEFAULT_BUCKETS, BatchLog, KeyedTable, hash_bucket, read_or_empty
-from tripwright.storage import scratch_path
-from tripwright.streaming.feed import append_to, for_each_batch, once_each, quarantine, timely_pings
+from tripwright.sinks.tables import DEFAULT_BUCKETS, BatchLog, CarryOver, KeyedTable, hash_bucket
+from tripwright.storage import materialize, scratch_path
+from tripwright.streaming.feed import (
+    BatchWriter,
+    for_each_batch,
+    for_each_stored_batch,
+    once_each,
+    quarantine,
+    timely_pings,
+)
 from tripwright.streaming.replay import replay_stored_queue
 
 
-def _closed_trips(feed: DataFrame, rules: LiveRules, limit_kph: float | None) -> DataFrame:
-    pings = once_each(timely_pings(feed, rules.lateness), *TRIP_INPUTS)
-    return summarize_sessions(pings, rules.gap, limit_kph)
+def _on_closed_trips(
+    feed: DataFrame, output: str, rules: LiveRules, limit_kph: float | None, write: BatchWriter
+) -> list[DataStreamWriter]:
+    """Hand `write` the records of the trips that each micro-batch closes, and quarantine unusable messages.
+
+    A session window notices when a trip has ended, and remembers nothing but its last instant. The
+    pings of open trips wait in a table instead: in the window's state, a chatty bus would be one huge
+    row that a single task rewrites with every batch.
+    """
+    pings = timely_pings(feed, rules.lateness)
+    sessions = pings.groupBy("bus_id", F.session_window("event_ts", interval(rules.gap)))
+    endings = sessions.agg(F.max("event_ts").alias("ended_at")).select("bus_id", "ended_at")
+    open_trips = CarryOver(feed.sparkSession, f"{output}/checkpoints/open_trips")
+
+    def close_trips(batch: DataFrame, batch_id: int) -> None:
+        waiting = open_trips.extend(batch.where("ended_at IS NULL").drop("ended_at"), batch_id)
+        ended = batch.where("ended_at IS NOT NULL")
+        if not ended.isEmpty():
+            latest = materialize(ended.groupBy("bus_id").agg(F.max("ended_at").alias("ended_at")))
+            marked = waiting.join(latest, "bus_id", "left")
+            tracks = Timeline.of(marked.where("event_ts <= ended_at"), ["bus_id"], PING_ORDER, sizes_from=waiting)
+            write(summarize(split_trips(tracks, rules.gap), limit_kph).select(*TRIP_COLUMNS), batch_id)
+            waiting = marked.where("ended_at IS NULL OR event_ts > ended_at").drop("ended_at")
+        open_trips.leave(waiting, batch_id)
+
+    pings_and_endings = once_each(pings, *TRIP_INPUTS).unionByName(endings, allowMissingColumns=True)
+    closing = for_each_stored_batch(pings_and_endings, output, "closing", close_trips)
+    return [closing, quarantine(feed, output, rules.lateness)]
+
+
+def _closed_trips(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/closed_trips", TRIP_SCHEMA)
 
 
 def closed_trips_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
     """Append each trip to `output/closed_trips` once its bus has been silent for longer than the gap.
 
-    The record lists every known speed. A trip's state is released as it is written.
+    The record lists every known speed. What was held for a trip is released as it is written.
     """
-    trips = _closed_trips(feed, rules, limit_kph=None)
-    return [append_to(trips, output, "closed_trips"), quarantine(feed, output, rules.lateness)]
+    return _on_closed_trips(feed, output, rules, None, _closed_trips(feed.sparkSession, output).append)
 
 
 def read_closed_trips(spark: SparkSession, output: str) -> DataFrame:
     """The trips that `closed_trips_job` has written."""
-    return read_or_empty(spark, f"{output}/closed_trips", TRIP_SCHEMA)
+    return _closed_trips(spark, output).read()
 
 
 def trips_service_job(
@@ -46,15 +84,14 @@ def trips_service_job(
     If a document is refused on every attempt the job stops, and sends that micro-batch again when
     it is restarted.
     """
+    receipts = BatchLog(feed.sparkSession, f"{output}/receipts", RECEIPT_SCHEMA)
 
-    def deliver(documents: DataFrame, batch_id: int) -> None:
-        receipts = BatchLog(documents.sparkSession, f"{output}/receipts", RECEIPT_SCHEMA)
-        refused = receipts.append(send_documents(documents, sender, retry), batch_id).where("error IS NOT NULL").first()
-        if refused:
+    def deliver(trips: DataFrame, batch_id: int) -> None:
+        sent = receipts.append(send_documents(to_documents(trips), sender, retry), batch_id)
+        if refused := sent.where("error IS NOT NULL").first():
             raise UndeliveredError(f"the trip of bus {refused.bus_id} from {refused.trip_start_time}: {refused.error}")
 
-    documents = to_documents(_closed_trips(feed, rules, rules.limit_kph))
-    return [for_each_batch(documents, output, "delivery", deliver), quarantine(feed, output, rules.lateness)]
+    return _on_closed_trips(feed, output, rules, rules.limit_kph, deliver)
 
 
 def _running_trips(spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
@@ -69,14 +106,14 @@ def running_trips_job(feed: DataFrame, output: str, buckets: int = DEFAULT_BUCKE
     with the history: give the job a new `output` per service day or term.
     """
     pings = valid_messages(feed).select("message_id", *PING_ORDER, *TRIP_INPUTS)
+    history = BatchLog(feed.sparkSession, f"{output}/history", pings.schema.toDDL())
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        history = BatchLog(batch.sparkSession, f"{output}/history", pings.schema.toDDL())
-        touched = history.append(batch, batch_id).select("bus_id").distinct()
+        touched = materialize(history.append(batch, batch_id).select("bus_id").distinct())
         stored = history.read()
         their_pings = stored.join(touched, "bus_id", "semi")
         tracks = Timeline.of(their_pings, ["bus_id"], [*PING_ORDER, "message_id"], sizes_from=stored)
-        _running_trips(batch.sparkSession, output, buckets).upsert(summarize(tracks).select(*TRIP_COLUMNS))
+        _running_trips(feed.sparkSession, output, buckets).upsert(summarize(tracks).select(*TRIP_COLUMNS))
 
     return [for_each_batch(pings, output, "running_trips", refresh), quarantine(feed, output)]
 
