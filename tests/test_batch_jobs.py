@@ -156,7 +156,10 @@ def test_a_keyed_table_recovers_rows_lost_half_way_through_an_update(spark, tmp_
 
     with mock.patch.object(tables, "replace_partitions", lose_a_partition), pytest.raises(Interruption):
         table.upsert(spark.range(1).withColumn("value", F.lit("new")))
-    assert sorted(table.read().collect()) == [(0, "new"), (1, "old"), (2, "old"), (3, "old")]
+    expected = [(0, "new"), (1, "old"), (2, "old"), (3, "old")]
+    assert sorted(table.read().collect()) == expected
+    table.upsert(spark.range(5, 6).withColumn("value", F.lit("added")))
+    assert sorted(spark.read.parquet(table.path).drop("part").collect()) == [*expected, (5, "added")]
 
 
 def test_a_repeated_batch_sees_what_its_predecessor_carried_over(spark, tmp_path):

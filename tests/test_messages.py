@@ -28,6 +28,7 @@ CORRUPT = [
     '{"lat": 1}],"seal":0}',
     '{"lat": 1}],"other":[{}',
     '{"lat": 1,}',
+    '],"items":[',
     "{'lat': 1}",
     "{lat: 1}",
     '{"lat": 01}',

@@ -99,7 +99,7 @@ def test_a_trip_is_written_once_it_is_over_and_its_state_released(queue):
     main.awaitTermination()
     quarantine.awaitTermination()
     assert closed() == [("a", 2), ("z", 0)]
-    assert [operator.numRowsTotal for operator in main.lastProgress.stateOperators] == [0, 0]
+    assert {operator.numRowsTotal for operator in main.lastProgress.stateOperators} == {0}
     open_trips = CarryOver(queue.spark, f"{queue.output}/checkpoints/open_trips")
     assert open_trips.extend(queue.spark.range(0), main.lastProgress.batchId + 1).isEmpty()
     assert queue.read(ingest.read_quarantine, "reject_reason") == [("untimely",)] * 2

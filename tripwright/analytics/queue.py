@@ -9,7 +9,7 @@ from tripwright.algorithms.quantiles import distribution, median
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.evaluation import computed_once
 from tripwright.functions.instants import seconds_between
-from tripwright.functions.json_objects import json_type, mark_string_values, parse_object
+from tripwright.functions.json_objects import from_object, json_type, mark_string_values
 from tripwright.operators.contract import valid_messages
 from tripwright.rules import LATENESS
 from tripwright.schema import MESSAGE_KEYS
@@ -57,13 +57,18 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
 
 def inventory_keys(messages: DataFrame) -> DataFrame:
     """How often each top-level key holds each JSON type, over the bodies that are one well-formed object."""
-    fields = parse_object(mark_string_values(F.col("body")))
+
+    def layout(fields: str) -> str:
+        types = f"transform(map_values({fields}), value -> {json_type('value')})"
+        return f"struct(map_keys({fields}) AS keys, {types} AS types)"
+
     # A parsed map keeps a repeated key as often as it was written.
     is_last_mention = F.expr("NOT (repeats AND array_contains(slice(keys, place + 2, size(keys)), json_key))")
     return (
-        messages.select("queued_at", computed_once(fields).alias("fields"))
+        messages.withColumn("marked", F.expr(mark_string_values("body")))
+        .withColumn("layout", computed_once(F.expr(from_object("marked", None, layout))))
         # Dongles send few different layouts, so counting these first spares exploding every message.
-        .groupBy(F.map_keys("fields").alias("keys"), F.transform(F.map_values("fields"), json_type).alias("types"))
+        .groupBy("layout.keys", "layout.types")
         .agg(F.count("*").alias("messages"), F.min("queued_at").alias("first_at"), F.max("queued_at").alias("last_at"))
         .withColumn("repeats", F.expr("size(array_distinct(keys)) < size(keys)"))
         .selectExpr("*", "posexplode(keys) AS (place, json_key)")

@@ -9,7 +9,7 @@ from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.quantiles import distribution, median, quantile
 from tripwright.algorithms.time_ranges import join_during
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.geo import EARTH_RADIUS_M, cross, dot, metres_between, on_globe, unit_vector
+from tripwright.functions.geo import EARTH_RADIUS_M, cross, difference, dot, metres_between, on_globe, unit_vector
 from tripwright.functions.instants import seconds_between, shifted, time_slot
 from tripwright.operators.contract import read_valid_pings
 from tripwright.rules import CALL_TOLERANCE, STOP_RADIUS_M
@@ -123,28 +123,32 @@ def _planned_arcs(calls: DataFrame) -> DataFrame:
         .with_neighbours("a")
         .with_overall(departs=("min", "planned_at"), arrives=("max", "planned_at"))
     )
+    legs = runs.rows.where("next IS NOT NULL OR prev IS NULL").withColumn("b", F.coalesce("next.a", "a"))
     return (
-        runs.rows.where("next IS NOT NULL OR prev IS NULL")
-        .withColumn("b", F.coalesce("next.a", "a"))
-        .withColumn("pole", cross("a", "b"))
+        legs.select("run_id", "bus_id", "departs", "arrives", "a", "b")
+        .distinct()
+        # The cross product of the nearly equal `a` and `b` themselves would cancel most of its digits.
+        .withColumn("chord", difference("b", "a"))
+        .withColumn("pole", cross("a", "chord"))
         .withColumns({"past_a": cross("pole", "a"), "before_b": cross("b", "pole")})
         .withColumn("sine", F.sqrt(dot("pole", "pole")))
-        .select("run_id", "bus_id", "departs", "arrives", "a", "b", "pole", "past_a", "before_b", "sine")
+        .drop("chord")
     )
 
 
 def measure_deviation(pings: DataFrame, calls: DataFrame, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
     """Per run of `complete_calls`: how far its pings lie from the great-circle line through its stops."""
-    chords = (" + ".join(f"pow(at.{axis} - {end}.{axis}, 2)" for axis in "xyz") for end in "ab")
-    to_nearer_end = F.expr(f"2 * asin(least(1, sqrt(least({', '.join(chords)})) / 2))")
-    to_circle = F.asin(F.least(F.lit(1.0), F.abs(dot("at", "pole")) / F.col("sine")))
-    beside_arc = (F.col("sine") > 1e-12) & (dot("at", "past_a") >= 0) & (dot("at", "before_b") >= 0)
+    nearer_chord = F.sqrt(F.least(dot("from_a", "from_a"), dot("from_b", "from_b")))
+    to_nearer_end = 2 * F.asin(F.least(F.lit(1.0), nearer_chord / 2))
+    to_circle = F.asin(F.least(F.lit(1.0), F.abs(dot("from_a", "pole")) / F.col("sine")))
+    beside_arc = (F.col("sine") > 1e-12) & (dot("from_a", "past_a") >= 0) & (dot("from_b", "before_b") >= 0)
     metres = EARTH_RADIUS_M * F.when(beside_arc, to_circle).otherwise(to_nearer_end)
 
     positions = pings.select("bus_id", "event_id", "event_ts", unit_vector("lat", "lon").alias("at"))
     during = {"at": "event_ts", "start": "departs", "end": "arrives", "finest": timedelta(minutes=30)}
     return (
         join_during(positions, _planned_arcs(calls), ["bus_id"], **during)
+        .withColumns({"from_a": difference("at", "a"), "from_b": difference("at", "b")})
         .groupBy("run_id", "bus_id", "event_id")
         .agg(F.min(metres).alias("metres"))
         .groupBy("run_id", "bus_id")

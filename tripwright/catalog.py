@@ -47,6 +47,7 @@ _QUERIES = (
     documents.trips_json,
     trip_tables.contract_check,
     trip_tables.trip_summary,
+    trip_tables.trips_table,
     trip_tables.trip_flat_tables,
     posting.post_trips,
     archive.ping_archive_merge,

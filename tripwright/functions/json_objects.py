@@ -1,56 +1,44 @@
 """Strict JSON on top of `from_json`, which on its own forgives too much.
 
 It accepts single quotes and bare NaN, ignores whatever follows the first value, and loses the
-difference between `12` and `"12"` once a field is read as text.
+difference between `12` and `"12"` once a field is read as text. These functions take and return SQL
+text, so that they nest into one expression.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tripwright.functions.evaluation import let
+from collections.abc import Callable, Mapping
 
 STRING_MARK = ":"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The third group is the colon before a string value. Repeating it after the opening quote makes the mark.
 _STRING_AND_ITS_STRING_VALUE = rf'("{_STRING_REST})(?:(\s*(:)\s*")({_STRING_REST}))?'
 
 
-def parse_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
-    """The text as a struct with these keys and types, or without any as a map of all keys to text.
+def from_object(text: str, fields: Mapping[str, str] | None, use: Callable[[str], str]) -> str:
+    """`use(object)` if the text is exactly one JSON object that fits `fields`, and null otherwise.
 
-    The result is null unless the text is exactly one JSON object that fits. To be sure of that, it is
-    parsed as the first item of a list whose second is the text's checksum: with anything after the
-    object, the parser does not find that seal in its place.
+    The object is a struct with these keys and types or, without `fields`, a map of all its keys to
+    text. It is parsed as the first item of a list whose second is the text's checksum: with anything
+    after the object, the parser does not find that seal in its place.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    seal = f"string(xxhash64({text}))"
+    envelope = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
     members = "".join(f"{key}:{kind}," for key, kind in (fields or {}).items())
     item_type = f"struct<{members}_seal:string>" if fields else "map<string,string>"
-
-    def sealed_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        item = items[0].dropFields("_seal") if fields else items[0]
-        return F.when(parsed["fault"].isNull() & (F.get(items, 1)["_seal"] == seal), item)
-
-    return let(F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT), sealed_item)
+    is_intact = f"parsed.fault IS NULL AND get(parsed.items, 1)['_seal'] = {seal} AND get(parsed.items, 0) IS NOT NULL"
+    return f"""transform(
+        array(from_json({envelope}, 'items array<{item_type}>, fault string', {_STRICT})),
+        parsed -> CASE WHEN {is_intact} THEN {use("parsed.items[0]")} END)[0]"""
 
 
-def mark_string_values(text: Column) -> Column:
+def mark_string_values(text: str) -> str:
     """JSON text with `STRING_MARK` put at the start of every string that is the value of a key."""
-    return F.regexp_replace(text, _STRING_AND_ITS_STRING_VALUE, "$1$2$3$4")
+    return f"regexp_replace({text}, r'{_STRING_AND_ITS_STRING_VALUE}', '$1$2$3$4')"
 
 
-def json_type(marked_value: Column) -> Column:
+def json_type(marked_value: str) -> str:
     """The JSON type of a value that was read as text after `mark_string_values`."""
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    return f"""CASE coalesce(left({marked_value}, 1), 'n')
+        WHEN 'n' THEN 'null' WHEN '{STRING_MARK}' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""

@@ -17,12 +17,13 @@ _QUARANTINE_SCHEMA = f"{TABLES['ping_messages']}, reject_reason string"
 def new_events(messages: DataFrame, known: DataFrame) -> DataFrame:
     """The pings of valid decoded messages whose event id is not in `known`, each from its lowest message id.
 
-    `messages` should be a stored table: while it is small, Spark then finds the overlap by
-    broadcasting its ids, and the archive's ids are scanned but never shuffled.
+    The overlap is found first: while the messages are few, Spark then broadcasts their ids, and the
+    archive's ids are scanned but never shuffled.
     """
-    overlap = known.select("event_id").join(messages.select("event_id"), "event_id", "semi").distinct()
     earliest = F.min_by(F.struct(*PING_FIELDS, "event_ts"), "message_id").alias("ping")
-    return messages.groupBy("event_id").agg(earliest).join(overlap, "event_id", "anti").select("ping.*")
+    offered = storage.materialize(messages.groupBy("event_id").agg(earliest).select("ping.*"))
+    overlap = known.select("event_id").join(offered.select("event_id"), "event_id", "semi").distinct()
+    return offered.join(overlap, "event_id", "anti")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tripwright.functions.driving import is_standing
 from tripwright.operators.contract import rejected_pings, valid_pings
 from tripwright.operators.motion import fill_speed, tracks_of
 from tripwright.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, summarize, trip_totals
+from tripwright.rules import SPEED_LIMIT_KPH
 from tripwright.sources.tables import read_table
 from tripwright.storage import replace_table, scratch_path
 
@@ -70,8 +71,13 @@ def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored trip record per bus: hard brakes, speed samples, stops, fuel used and distance covered."""
+    return trips_table(spark, data_dir, limit_kph=None)
+
+
+def trips_table(spark: SparkSession, data_dir: str, limit_kph: float | None = SPEED_LIMIT_KPH) -> DataFrame:
+    """The stored trip records with only the speeds above a limit in `speeding`."""
     output = scratch_path(spark, "trips")
-    store_trips(read_table(spark, data_dir, "pings"), output)
+    store_trips(read_table(spark, data_dir, "pings"), output, limit_kph)
     return read_trips(spark, output)
 
 

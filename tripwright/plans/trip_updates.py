@@ -46,7 +46,7 @@ class JourneyTable:
         with an `outcome` of 'inserted', 'updated' or 'unchanged'.
         """
         known = valid_pings(archived)
-        fresh = materialize(new_events(materialize(valid_messages(messages)), known))
+        fresh = materialize(new_events(valid_messages(messages), known))
         affected = materialize(self._journeys_near(fresh))
 
         slotted = known.withColumn("slot", time_slot("event_ts", self._gap))

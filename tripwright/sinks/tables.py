@@ -41,7 +41,8 @@ class KeyedTable:
     """A table with one row per key, divided by a whole number `partition` that never changes for a key.
 
     An update rewrites only the partitions it touches. Their new content is first written in full
-    beside the table, so an update that stops while replacing them is completed on the next access.
+    beside the table. If the update stops while replacing them, `read` takes them from there and the
+    next update completes it.
     """
 
     spark: SparkSession
@@ -52,7 +53,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read_partitioned().drop("part")
+        rows = self._read(self.path)
+        if unpublished := self._unpublished_parts():
+            rows = rows.where(~F.col("part").isin(unpublished)).unionByName(self._read(self._pending))
+        return rows.drop("part")
 
     def is_initialized(self) -> bool:
         """Whether `initialize` has run to its end."""
@@ -79,7 +83,8 @@ class KeyedTable:
 
         Applying the same changes a second time must have no further effect.
         """
-        stored = self._read_partitioned()
+        self._publish_pending()
+        stored = self._read(self.path)
         if not storage.exists(self.spark, self.path):
             replace_partitions(self._with_part(apply(stored.drop("part"), changes)), self.path, "part")
             return
@@ -103,20 +108,24 @@ class KeyedTable:
     def _parts_of(rows: DataFrame) -> list[int]:
         return [row.part for row in rows.select("part").distinct().collect()]
 
-    def _read_partitioned(self) -> DataFrame:
-        self._publish_pending()
-        return read_or_empty(self.spark, self.path, f"{self.schema}, part bigint")
+    def _read(self, folder: str) -> DataFrame:
+        return read_or_empty(self.spark, folder, f"{self.schema}, part bigint")
+
+    def _unpublished_parts(self) -> list[int]:
+        touched = f"{self._pending}/_TOUCHED"
+        if not storage.exists(self.spark, touched) or storage.exists(self.spark, f"{self._pending}/_PUBLISHED"):
+            return []
+        return [int(part) for part in storage.read_note(self.spark, touched).split()]
 
     def _publish_pending(self) -> None:
-        complete, published = f"{self._pending}/_TOUCHED", f"{self._pending}/_PUBLISHED"
-        if not storage.exists(self.spark, complete) or storage.exists(self.spark, published):
+        touched = self._unpublished_parts()
+        if not touched:
             return
-        rows = self.spark.read.schema(f"{self.schema}, part bigint").parquet(self._pending)
+        rows = self._read(self._pending)
         replace_partitions(rows, self.path, "part")
-        touched = set(map(int, storage.read_note(self.spark, complete).split()))
-        for emptied in touched.difference(self._parts_of(rows)):
+        for emptied in set(touched).difference(self._parts_of(rows)):
             storage.replace_table(rows.drop("part").limit(0), f"{self.path}/part={emptied}")
-        storage.write_note(self.spark, published)
+        storage.write_note(self.spark, f"{self._pending}/_PUBLISHED")
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,12 @@
 """Decoding JSON dongle messages into typed pings, for files and for the queue alike."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.evaluation import computed_once, let
-from tripwright.functions.json_objects import STRING_MARK, mark_string_values, parse_object
+from tripwright.functions.evaluation import computed_once
+from tripwright.functions.json_objects import STRING_MARK, from_object, json_type, mark_string_values
 from tripwright.schema import MESSAGE_KEYS, NUMERIC_FIELDS, PING_FIELDS, TEXT_FIELDS
 from tripwright.sources.tables import read_table
 
@@ -12,28 +14,33 @@ from tripwright.sources.tables import read_table
 QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 
-def _message_fields(numbers_as: str) -> dict[str, str]:
+def _keys(numbers_as: str) -> dict[str, str]:
     return dict.fromkeys(TEXT_FIELDS.values(), "string") | dict.fromkeys(NUMERIC_FIELDS.values(), numbers_as)
 
 
-def _parse_with_quoted_numbers(line: Column) -> Column:
-    """The slower reading of a message whose numeric keys do not all hold plain numbers."""
-    allowed = rf'\A(?:[-\d"].*|{STRING_MARK}(?:{"|".join(QUOTED_NUMBERS)}))\z'
+def _as_ping(message: str, number: str = "{}") -> str:
+    """SQL for a parsed message as a struct of ping fields, with each numeric value put through `number`."""
+    values = {name: f"{message}.{MESSAGE_KEYS[name]}" for name in PING_FIELDS}
+    values |= {name: number.format(values[name]) for name in NUMERIC_FIELDS}
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
+
 
-    def only_numbers(marked: Column) -> Column:
-        values = F.array(*(marked[key] for key in NUMERIC_FIELDS.values()))
-        return marked.isNotNull() & F.forall(values, lambda value: value.isNull() | value.rlike(allowed))
+def _holds_only_numbers(marked: str) -> str:
+    values = ", ".join(f"{marked}.{key}" for key in NUMERIC_FIELDS.values())
+    quoted = ", ".join(f"'{STRING_MARK}{text}'" for text in QUOTED_NUMBERS)
+    return f"forall(array({values}), value -> {json_type('value')} IN ('number', 'null') OR value IN ({quoted}))"
 
-    def typed(texts: Column) -> Column:
-        # A number beyond the range of a double comes back as "Infinity", quotes included.
-        numbers = (F.btrim(texts[key], F.lit('"')).try_cast("double").alias(key) for key in NUMERIC_FIELDS.values())
-        return F.struct(*(texts[key].alias(key) for key in TEXT_FIELDS.values()), *numbers)
 
-    as_text = _message_fields("string")
-    is_cut_off = ~line.rlike(r"\}\s*\z")
-    return F.when(
-        ~is_cut_off & let(parse_object(mark_string_values(line), as_text), only_numbers),
-        let(parse_object(line, as_text), typed),
+def _parse(line: str) -> Column:
+    """The ping in a line, or null. Only lines with more than plain numbers under numeric keys are parsed again."""
+    # Read as text, a number beyond the range of a double comes back as "Infinity", quotes included.
+    from_text = partial(_as_ping, number="""try_cast(btrim({}, '"') AS double)""")
+    is_closed = rf"{line} RLIKE r'\}}\s*\z'"
+    return F.expr(
+        f"""coalesce(
+            {from_object(line, _keys("double"), _as_ping)},
+            CASE WHEN {is_closed} AND {from_object(mark_string_values(line), _keys("string"), _holds_only_numbers)}
+                 THEN {from_object(line, _keys("string"), from_text)} END)"""
     )
 
 
@@ -54,11 +61,8 @@ def decode(messages: DataFrame) -> DataFrame:
     ones wins. A body is corrupt unless it is one JSON object whose numeric keys hold numbers, null or
     one of `QUOTED_NUMBERS`.
     """
-    line = F.col("_line")
-    message = F.coalesce(parse_object(line, _message_fields("double")), _parse_with_quoted_numbers(line))
-    parsed = messages.withColumn("_line", body_as_line()).withColumn("_message", computed_once(message))
-    fields = (f"_message.{MESSAGE_KEYS[name]} AS {name}" for name in PING_FIELDS)
-    return parsed.selectExpr(*messages.columns, *fields, "_message IS NULL AS corrupt")
+    parsed = messages.withColumn("_line", body_as_line()).withColumn("_ping", computed_once(_parse("_line")))
+    return parsed.selectExpr(*messages.columns, "_ping.*", "_ping IS NULL AS corrupt")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ _BURST_SCHEMA = (
 def safety_windows_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
     """Every five minutes, append each driver's figures for the last quarter hour to `output/safety_windows`."""
     windows = (
-        once_each(timely_pings(feed, rules.lateness), "driver_id", "speed", "g_force")
+        once_settled(timely_pings(feed, rules.lateness), "driver_id", "speed", "g_force")
         .groupBy("driver_id", F.window("event_ts", interval(SAFETY_WINDOW), interval(SAFETY_SLIDE)))
         .agg(
             F.count("*").alias("pings"),

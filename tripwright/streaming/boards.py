@@ -145,7 +145,7 @@ def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) ->
         heard = new_pings.select("bus_id", "day").distinct()
         touched = ticket_log.read().withColumn("day", ticket_days).join(heard, ["bus_id", "day"], "semi").drop("day")
         due = materialize(touched.unionByName(new_tickets).distinct())
-        wanted = due.select("bus_id", ticket_days.alias("day"))
+        wanted = materialize(due.select("bus_id", ticket_days.alias("day")).distinct())
         days = [row.day for row in wanted.select("day").distinct().collect()]
         their_pings = ping_log.read().where(F.col("day").isin(days)).join(wanted, ["bus_id", "day"], "semi")
         _contexts(spark, output).upsert(ticket_context(due.select(*reports.columns), their_pings))

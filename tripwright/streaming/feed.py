@@ -5,6 +5,7 @@ A feed is a streaming DataFrame with the columns of the `ping_messages` table, a
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _STREAM_SETTINGS = {
     # Without this, session windows shuffle every ping of a chatty bus to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A query copies the session's settings as it starts, so jobs that share a session take turns.
+_STARTING = threading.Lock()
 
 
 def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -112,10 +115,11 @@ def once_each(pings: DataFrame, *columns: str) -> DataFrame:
 def once_settled(pings: DataFrame, *columns: str) -> DataFrame:
     """Like `once_each`, but holding each ping back until no earlier one can arrive any more.
 
-    Every micro-batch of the result is therefore later in event time than the one before.
+    Every micro-batch of the result is therefore later in event time than the one before. As the
+    holding is an aggregation, a flood of copies of one message collapses before the shuffle.
     """
-    held = once_each(pings, *columns).groupBy("event_id", "event_ts").agg(F.first(F.struct(*columns)).alias("ping"))
-    return held.select("event_id", "event_ts", "ping.*")
+    held = pings.groupBy("event_id", "event_ts").agg(F.first(F.struct(*columns)).alias("ping"))
+    return once_each(held.select("event_id", "event_ts", "ping.*"), *columns)
 
 
 def quarantine(feed: DataFrame, output: str, lateness: timedelta | None = None) -> DataStreamWriter:
@@ -176,7 +180,7 @@ def start(
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     settings = _STREAM_SETTINGS | ({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {})
-    with temporary_settings(spark, settings):
+    with _STARTING, temporary_settings(spark, settings):
         return [writer.trigger(**trigger).start() for writer in writers]
 
 

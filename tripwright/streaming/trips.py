@@ -22,7 +22,7 @@ from tripwright.streaming.feed import (
     BatchWriter,
     for_each_batch,
     for_each_stored_batch,
-    once_each,
+    once_settled,
     quarantine,
     timely_pings,
 )
@@ -54,7 +54,7 @@ def _on_closed_trips(
             waiting = marked.where("ended_at IS NULL OR event_ts > ended_at").drop("ended_at")
         open_trips.leave(waiting, batch_id)
 
-    pings_and_endings = once_each(pings, *TRIP_INPUTS).unionByName(endings, allowMissingColumns=True)
+    pings_and_endings = once_settled(pings, *TRIP_INPUTS).unionByName(endings, allowMissingColumns=True)
     closing = for_each_stored_batch(pings_and_endings, output, "closing", close_trips)
     return [closing, quarantine(feed, output, rules.lateness)]
 
