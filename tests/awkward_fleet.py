@@ -129,7 +129,8 @@ def _plan(chance: random.Random, timed: list[tuple[float, dict]]) -> tuple[list[
             call = {"call_id": len(calls), "run_id": run, "stop_seq": 2 * number, "stop_id": stop["stop_id"]}
             flaw = chance.choice([{}] * 15 + [{"bus_id": None}, {"planned_at": None}, {"stop_id": -1}, {"stop_id": -9}])
             calls.append(call | {"bus_id": row["bus_id"], "planned_at": planned_at} | flaw)
-    return stops, calls
+    endless_run = [{"call_id": -n, "run_id": -1, "stop_seq": n, "bus_id": "busy"} for n in range(1, 100)]
+    return stops, calls + [chance.choice(calls) | call for call in endless_run]
 
 
 def _zones(chance: random.Random) -> list[dict]:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import at, frame, ping
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tripwright.analytics.fleet import daily_distinct_counts, speed_percentiles
 from tripwright.analytics.timetable import read_checked_calls
@@ -18,8 +19,8 @@ from tripwright.models.speed import learn_speed
 from tripwright.models.styles import learn_styles
 from tripwright.models.training import TRAIN_UNTIL, read_report
 from tripwright.models.trip_fuel import learn_trip_fuel
-from tripwright.operators.contract import read_valid_pings
-from tripwright.operators.motion import read_tracks
+from tripwright.operators.contract import read_valid_pings, valid_pings
+from tripwright.operators.motion import read_tracks, tracks_of
 from tripwright.sources.tables import read_table
 from tripwright.statements import statement
 
@@ -123,6 +124,18 @@ def test_breakdown_features_know_nothing_of_later_days(spark, data_dirs):
     assert_same_rows(rows_of(at_the_time.drop("broke_down")), rows_of(in_hindsight.drop("broke_down")))
 
 
+def test_models_learn_something_finite_from_a_single_example(spark, tmp_path):
+    def trip(day: int) -> list[dict]:
+        readings = [{"speed": 30, "fuel": 50 - step, "mileage": 5 * step} for step in range(2)]
+        return [ping(f"{day}-{n}", "bus", day * 86_400 + 60 * n, **fields) for n, fields in enumerate(readings)]
+
+    raw, split = frame(spark, "pings", trip(0) + trip(10)), at(5 * 86_400)
+    buses, tickets = frame(spark, "buses", [{"bus_id": "bus", "tank_litres": 100}]), frame(spark, "breakdowns", [])
+    assert learn_speed(tracks_of(raw), f"{tmp_path}/speed", split).first().predicted_kph == 30
+    assert learn_trip_fuel(valid_pings(raw), buses, f"{tmp_path}/fuel", split).first().predicted_litres == 1
+    assert 0 <= learn_breakdown_risk(valid_pings(raw), tickets, f"{tmp_path}/risk", split).first().risk < 0.5
+
+
 def test_driving_styles_are_compact_and_stored(spark, data_dirs, tmp_path):
     styled = learn_styles(read_valid_pings(spark, data_dirs["large"]), str(tmp_path))
     assert_matches_sql(styled.drop("style"), data_dirs["large"], statement("driver_traits"))

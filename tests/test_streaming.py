@@ -1,6 +1,7 @@
 """The live jobs across micro-batches, restarts and failures."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import at, drop_file, messages, ping
 from tests.comparing import assert_matches_sql, rows_of
 from tests.senders import UnreliableSender
+from tripwright.rules import LiveRules
 from tripwright.sinks.delivery import Retry
 from tripwright.sinks.tables import CarryOver
 from tripwright.sources.tables import read_table, table_path
@@ -113,6 +115,14 @@ def test_the_earliest_timely_ping_is_not_lost_behind_the_latest(queue):
     assert queue.read(alerts.read_safety_windows, "driver_id").count(("driver-b",)) == 3
 
 
+def test_a_lagging_partition_is_waited_for_if_disorder_is_allowed(queue):
+    job = partial(alerts.silence_alerts_job, rules=LiveRules(disorder=timedelta(hours=2)))
+    queue.deliver(job, on_time("1", "ahead", 7_200))
+    queue.clock.tick()
+    queue.deliver(job, on_time("2", "lagging", 0, speed=9))
+    assert queue.read(alerts.read_silence_alerts, "bus_id") == [("lagging",)]
+
+
 def test_a_failed_delivery_stops_the_job_and_is_repeated_after_a_restart(queue, tmp_path):
     def job(*down_for):
         sender = UnreliableSender(tmp_path / "service", down_for)

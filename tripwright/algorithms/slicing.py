@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.evaluation import let
+from tripwright.session import shuffle_partitions
 from tripwright.storage import materialize
 
 SLICE = "_slice"
@@ -48,7 +49,7 @@ def split_off_hot_groups(
     smallest_slice = total // _MAX_SLICES + 1
     threshold = max(task_rows(spark), smallest_slice)
     if spark.conf.get(HOT_ROWS_SETTING, None) is None:
-        threshold = max(threshold, total // (2 * _shuffle_partitions(spark)))
+        threshold = max(threshold, total // (2 * shuffle_partitions(spark)))
     if total <= threshold:
         return rows, None
 
@@ -130,12 +131,8 @@ def _spread_copies(copies: DataFrame, rows_per_slice: int) -> DataFrame:
     # A stated partition count keeps Spark from merging these few rows into one task before they grow.
     # They grow in two steps, so that no array is as long as a slice.
     return (
-        parts.repartition(_shuffle_partitions(copies.sparkSession), SLICE)
+        parts.repartition(shuffle_partitions(copies.sparkSession), SLICE)
         .withColumn("_restored", F.explode(F.expr("sequence(0L, _copies - 1, 4096L)")))
         .withColumn("_copy", F.explode(F.expr("sequence(1L, least(4096, _copies - _restored))")))
         .select(*copies.columns)
     )
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

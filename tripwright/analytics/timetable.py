@@ -9,9 +9,10 @@ from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.quantiles import distribution, median, quantile
 from tripwright.algorithms.time_ranges import join_during
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.geo import EARTH_RADIUS_M, cross, difference, dot, metres_between, on_globe, unit_vector
+from tripwright.functions.arcs import arc_between, metres_to_nearest_arc
+from tripwright.functions.geo import metres_between, on_globe, unit_vector
 from tripwright.functions.instants import seconds_between, shifted, time_slot
-from tripwright.operators.contract import read_valid_pings
+from tripwright.operators.contract import distinct_events, read_valid_pings
 from tripwright.rules import CALL_TOLERANCE, STOP_RADIUS_M
 from tripwright.sources.tables import read_table
 from tripwright.storage import materialize
@@ -20,6 +21,7 @@ OFF_ROUTE_M = 1_000.0
 
 # A call's window is exactly one slot long, so it always reaches from one slot into the next.
 _SLOT = 2 * CALL_TOLERANCE
+_ARCS_PER_ROW = 32
 _IS_COMPLETE = "bus_id IS NOT NULL AND planned_at IS NOT NULL AND stop_lat IS NOT NULL"
 
 
@@ -111,53 +113,48 @@ def measure_legs(checked_calls: DataFrame) -> DataFrame:
     )
 
 
-def _planned_arcs(calls: DataFrame) -> DataFrame:
-    """One row per leg of a run, with the run's time span and the unit vectors that describe the leg's arc.
-
-    `pole` stands at right angles to the arc. A position has its foot on the arc if it lies on the
-    inner side of both `past_a` and `before_b`.
-    """
+def _planned_lines(calls: DataFrame) -> DataFrame:
+    """Each run's time span and the `arcs` between its stops, in one row or, for a very long run, several `parts`."""
     runs = (
         Timeline.of_computed(calls, ["run_id", "bus_id"], ["stop_seq", "call_id"])
-        .with_columns(a=unit_vector("stop_lat", "stop_lon"))
-        .with_neighbours("a")
-        .with_overall(departs=("min", "planned_at"), arrives=("max", "planned_at"))
-    )
-    legs = runs.rows.where("next IS NOT NULL OR prev IS NULL").withColumn("b", F.coalesce("next.a", "a"))
-    return (
-        legs.select("run_id", "bus_id", "departs", "arrives", "a", "b")
-        .distinct()
-        # The cross product of the nearly equal `a` and `b` themselves would cancel most of its digits.
-        .withColumn("chord", difference("b", "a"))
-        .withColumn("pole", cross("a", "chord"))
-        .withColumns({"past_a": cross("pole", "a"), "before_b": cross("b", "pole")})
-        .withColumn("sine", F.sqrt(dot("pole", "pole")))
-        .drop("chord")
+        .with_columns(stop=unit_vector("stop_lat", "stop_lon"))
+        .with_neighbours("stop")
+        .with_overall(departs=("min", "planned_at"), arrives=("max", "planned_at"), calls=("sum", F.lit(1)))
+        .where("next IS NOT NULL OR prev IS NULL")
+        .with_columns(next_stop=F.coalesce("next.stop", "stop"), parts=F.ceil(F.col("calls") / _ARCS_PER_ROW))
+        .with_columns(part=F.expr("pmod(xxhash64(stop, next_stop), parts)"))
     )
+    return runs.within("departs", "arrives", "parts", "part").agg(arcs=F.collect_set(arc_between("stop", "next_stop")))
 
 
 def measure_deviation(pings: DataFrame, calls: DataFrame, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
-    """Per run of `complete_calls`: how far its pings lie from the great-circle line through its stops."""
-    nearer_chord = F.sqrt(F.least(dot("from_a", "from_a"), dot("from_b", "from_b")))
-    to_nearer_end = 2 * F.asin(F.least(F.lit(1.0), nearer_chord / 2))
-    to_circle = F.asin(F.least(F.lit(1.0), F.abs(dot("from_a", "pole")) / F.col("sine")))
-    beside_arc = (F.col("sine") > 1e-12) & (dot("from_a", "past_a") >= 0) & (dot("from_b", "before_b") >= 0)
-    metres = EARTH_RADIUS_M * F.when(beside_arc, to_circle).otherwise(to_nearer_end)
-
-    positions = pings.select("bus_id", "event_id", "event_ts", unit_vector("lat", "lon").alias("at"))
+    """Per run of `complete_calls`: how far its pings lie from the great-circle line through its stops.
+
+    A run that fits one row is summed up right after the join. Only for a run in several parts are
+    a ping's distances first brought together to find the least.
+    """
+    positions = distinct_events(pings, "bus_id", "event_ts", "lat", "lon").withColumn("at", unit_vector("lat", "lon"))
     during = {"at": "event_ts", "start": "departs", "end": "arrives", "finest": timedelta(minutes=30)}
-    return (
-        join_during(positions, _planned_arcs(calls), ["bus_id"], **during)
-        .withColumns({"from_a": difference("at", "a"), "from_b": difference("at", "b")})
-        .groupBy("run_id", "bus_id", "event_id")
-        .agg(F.min(metres).alias("metres"))
-        .groupBy("run_id", "bus_id")
+    measured = (
+        join_during(positions, _planned_lines(calls), ["bus_id"], **during)
+        .withColumn("metres", metres_to_nearest_arc("at", "arcs"))
+        .groupBy("run_id", "bus_id", F.expr("if(parts > 1, event_id, NULL)").alias("single_ping"))
         .agg(
-            F.count("*").alias("pings"),
-            F.count_if(F.col("metres") > off_route_m).alias("off_route"),
-            F.max("metres").alias("max_metres"),
+            F.min("metres").alias("least"),
+            F.struct(
+                F.count("*").alias("pings"),
+                F.count_if(F.col("metres") > off_route_m).alias("off_route"),
+                F.max("metres").alias("metres"),
+            ).alias("whole_run"),
         )
     )
+    of_single_ping = F.expr(f"struct(1L AS pings, bigint(least > {off_route_m}D) AS off_route, least AS metres)")
+    figures = F.when(F.isnull("single_ping"), F.col("whole_run")).otherwise(of_single_ping)
+    return measured.groupBy("run_id", "bus_id").agg(
+        F.sum(figures["pings"]).alias("pings"),
+        F.sum(figures["off_route"]).alias("off_route"),
+        F.max(figures["metres"]).alias("max_metres"),
+    )
 
 
 def read_checked_calls(spark: SparkSession, data_dir: str) -> DataFrame:

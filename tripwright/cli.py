@@ -88,7 +88,7 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 def _live_job(spark: SparkSession, args: Namespace) -> Job:
     """The chosen job with those of the options that it takes."""
     job = _LIVE_JOBS[args.job]
-    options = {"rules": LiveRules(args.gap, args.lateness, args.limit_kph), "sender": args.service}
+    options = {"rules": LiveRules(args.gap, args.lateness, args.limit_kph, args.disorder), "sender": args.service}
     if args.plan:
         options |= {"timetable": read_table(spark, args.plan, "timetable")}
         options |= {"stops": read_table(spark, args.plan, "planned_stops")}
@@ -162,6 +162,7 @@ _ARGUMENTS = {
     "limit-kph": {"type": float, "default": SPEED_LIMIT_KPH, "help": "only speeds above this count as speeding"},
     "gap": {"type": _minutes, "default": TRIP_GAP, "help": "minutes of silence after which a trip ends"},
     "lateness": {"type": _minutes, "default": LATENESS, "help": "minutes allowed between a ping's time and arrival"},
+    "disorder": {"type": _minutes, "default": timedelta(0), "help": "minutes by which partitions may lag each other"},
     "every": {"type": _minutes, "help": "minutes between micro-batches; without it, catch up and stop"},
     "legacy-keys": {"action": "store_true", "help": "spell hardBrakes as handBrakes"},
     "waves": {"type": int, "default": 1, "help": "store the receipts this many times on the way"},
@@ -172,7 +173,7 @@ _ARGUMENTS = {
     "kafka": {"help": "bootstrap servers"},
     "rows-per-batch": {"type": int},
 }
-_LIVE_OPTIONS = "--gap --lateness --limit-kph --service --plan"
+_LIVE_OPTIONS = "--gap --lateness --disorder --limit-kph --service --plan"
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:

@@ -62,22 +62,3 @@ def unit_vector(lat: str, lon: str) -> Column:
     """The position as a struct (x, y, z) on the unit sphere."""
     north, east = f"radians({lat})", f"radians({lon})"
     return F.expr(f"struct(cos({north}) * cos({east}) AS x, cos({north}) * sin({east}) AS y, sin({north}) AS z)")
-
-
-def difference(a: str, b: str) -> Column:
-    """The vector from `b` to `a`, for two (x, y, z) structs."""
-    return F.expr(f"struct({a}.x - {b}.x AS x, {a}.y - {b}.y AS y, {a}.z - {b}.z AS z)")
-
-
-def dot(a: str, b: str) -> Column:
-    """The dot product of two (x, y, z) structs."""
-    return F.expr(f"{a}.x * {b}.x + {a}.y * {b}.y + {a}.z * {b}.z")
-
-
-def cross(a: str, b: str) -> Column:
-    """The cross product of two (x, y, z) structs."""
-    return F.expr(
-        f"""struct({a}.y * {b}.z - {a}.z * {b}.y AS x,
-                   {a}.z * {b}.x - {a}.x * {b}.z AS y,
-                   {a}.x * {b}.y - {a}.y * {b}.x AS z)"""
-    )

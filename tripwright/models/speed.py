@@ -10,6 +10,7 @@ from tripwright.algorithms.timeline import Timeline
 from tripwright.models.training import TRAIN_UNTIL, clamp, fit_and_save, predict, report_error
 from tripwright.operators.motion import FIX, kph_to, read_tracks, seconds_to
 from tripwright.rules import TOP_SPEED_KPH
+from tripwright.session import shuffle_partitions
 from tripwright.storage import materialize, replace_table, scratch_path
 
 # Stands for a missing value: below every real one, so that the tree can split it off.
@@ -45,7 +46,10 @@ def learn_speed(tracks: Timeline, output: str, train_until: datetime = TRAIN_UNT
     )
     is_past, is_labelled = F.col("event_ts") < train_until, F.col("speed").between(0, TOP_SPEED_KPH)
     tree = DecisionTreeRegressor(labelCol="speed", maxDepth=9, maxBins=64, minInstancesPerNode=20, seed=1)
-    fit_and_save(pings.where(is_past & is_labelled), features, tree, "rule_kph", output)
+    # The tree samples its split points, so only a fixed arrangement gives the same model on every run.
+    tasks = shuffle_partitions(pings.sparkSession)
+    examples = pings.where(is_past & is_labelled).repartition(tasks, "event_id").sortWithinPartitions("event_id")
+    fit_and_save(examples, features, tree, "rule_kph", output)
 
     predicted = clamp("prediction", 0, TOP_SPEED_KPH).alias("predicted_kph")
     scores = predict(pings.where(~is_past), output).select("event_id", "bus_id", "speed", "rule_kph", predicted)

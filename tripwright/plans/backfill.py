@@ -1,6 +1,7 @@
 """Building or rebuilding trip records per bus and service day, resuming where a run stopped."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,13 @@ def backfill_daily_trips(
         due = due.where(F.col("service_date") <= last_date.isoformat())
 
     dates = sorted(row[0] for row in due.select(F.col("service_date").cast("string")).distinct().collect())
-    if len(dates) > dates_per_step:
+    is_divided = len(dates) > dates_per_step
+    if is_divided:
         due = _divided_by_date(due)
-    for start in range(0, len(dates), dates_per_step):
-        step = dates[start : start + dates_per_step]
-        days = Timeline.of(due.where(F.col("service_date").isin(step)), ["bus_id", "service_date"], PING_ORDER)
-        records = summarize(days).select(*TRIP_COLUMNS, "service_date")
+    for step in batched(dates, dates_per_step):
+        rows = due.where(F.col("service_date").isin(*step))
+        tracks = Timeline.of(rows, ["bus_id"], PING_ORDER, sizes_from=rows if is_divided else pings)
+        records = summarize(tracks.within("service_date")).select(*TRIP_COLUMNS, "service_date")
         replace_partitions(records, f"{output}/daily_trips", "service_date")
         for finished in step:
             storage.make_folder(spark, f"{progress}/{finished}")

@@ -30,3 +30,5 @@ class LiveRules:
     gap: timedelta = TRIP_GAP
     lateness: timedelta = LATENESS
     limit_kph: float = SPEED_LIMIT_KPH
+    # How far out of arrival order the queue may be read, as when its partitions catch up unevenly.
+    disorder: timedelta = timedelta(0)

@@ -41,7 +41,7 @@ _BURST_SCHEMA = (
 def safety_windows_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
     """Every five minutes, append each driver's figures for the last quarter hour to `output/safety_windows`."""
     windows = (
-        once_settled(timely_pings(feed, rules.lateness), "driver_id", "speed", "g_force")
+        once_settled(timely_pings(feed, rules), "driver_id", "speed", "g_force")
         .groupBy("driver_id", F.window("event_ts", interval(SAFETY_WINDOW), interval(SAFETY_SLIDE)))
         .agg(
             F.count("*").alias("pings"),
@@ -66,7 +66,7 @@ def silence_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRule
     """
     _, last = end_pings("event_id", "event_ts", "lat", "lon", "speed")
     alerts = (
-        timely_pings(feed, rules.lateness)
+        timely_pings(feed, rules)
         .groupBy("bus_id", F.session_window("event_ts", interval(LONGEST_SILENCE)))
         .agg(last.alias("last"))
         .where("last.speed > 0")
@@ -87,7 +87,7 @@ def speeding_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRul
     shows which ping of the bus is the next; until then a bus's last ping is carried over.
     """
     columns = ("bus_id", "driver_id", "lat", "lon", "speed")
-    pings = timely_pings(feed, rules.lateness)
+    pings = timely_pings(feed, rules)
     reported = once_each(pings.where(is_speeding(rules.limit_kph)), *columns).withColumn("imputed", F.lit(False))
 
     def alert_on_filled(settled: DataFrame, batch_id: int) -> None:
@@ -117,7 +117,7 @@ def read_speeding_alerts(spark: SparkSession, output: str) -> DataFrame:
 def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
     """Append to `output/brake_bursts` every hard brake that is not its driver's only one in ten minutes."""
     # The second condition never holds, but keeps the filter behind the watermark, which all pings should move.
-    brakes = timely_pings(feed, rules.lateness).where(is_hard_brake() | F.isnull("event_ts"))
+    brakes = timely_pings(feed, rules).where(is_hard_brake() | F.isnull("event_ts"))
 
     def alert_on_bursts(settled: DataFrame, batch_id: int) -> None:
         recent = CarryOver(settled.sparkSession, f"{output}/checkpoints/recent_brakes")

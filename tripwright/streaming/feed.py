@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripwright import storage
 from tripwright.functions.instants import interval, shifted
 from tripwright.operators.contract import check_messages, check_pings, is_timely
+from tripwright.rules import LiveRules
 from tripwright.schema import TABLES
 from tripwright.session import temporary_settings
 from tripwright.sources.messages import decode
@@ -91,20 +92,20 @@ def with_watermark(rows: DataFrame, instant: str, delay: timedelta) -> DataFrame
     return rows.withWatermark(instant, interval(delay + _INCLUSIVE)).where(is_message)
 
 
-def timely_pings(feed: DataFrame, lateness: timedelta) -> DataFrame:
-    """The valid pings dated within `lateness` of their arrival, with a watermark on `event_ts`.
+def timely_pings(feed: DataFrame, rules: LiveRules) -> DataFrame:
+    """The valid pings dated within the lateness of their arrival, with a watermark on `event_ts`.
 
     Wrong clocks are gone before the watermark, so they cannot move it. One timely ping may be
-    `lateness` ahead and the next `lateness` behind, so with twice that delay none is ever late.
+    that far ahead and the next as far behind, so with a delay of twice the lateness none is ever late.
     """
     is_tick = F.isnull("message_id")
     pings = (
         check_pings(decode(feed))
-        .where(is_tick | (F.isnull("reject_reason") & is_timely(lateness)))
-        .withColumn("event_ts", F.when(is_tick, shifted("queued_at", lateness)).otherwise(F.col("event_ts")))
+        .where(is_tick | (F.isnull("reject_reason") & is_timely(rules.lateness)))
+        .withColumn("event_ts", F.when(is_tick, shifted("queued_at", rules.lateness)).otherwise(F.col("event_ts")))
         .drop("body", "corrupt", "reject_reason")
     )
-    return with_watermark(pings, "event_ts", 2 * lateness)
+    return with_watermark(pings, "event_ts", 2 * rules.lateness + rules.disorder)
 
 
 def once_each(pings: DataFrame, *columns: str) -> DataFrame:

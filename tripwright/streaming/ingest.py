@@ -43,10 +43,7 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
 
 
 def feed_health_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
-    """Append each partition's message counts per five minutes of arrival time to `output/feed_health`.
-
-    A window stays open for `rules.lateness`, since partitions are not read in lockstep.
-    """
+    """Append each partition's message counts per five minutes of arrival time to `output/feed_health`."""
     verdict = (
         F.when(is_blank(), "blank")
         .when(F.col("corrupt"), "corrupt")
@@ -56,7 +53,7 @@ def feed_health_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()
     )
     judged = check_pings(decode(feed)).select("message_id", "queue_partition", "queued_at", verdict.alias("verdict"))
     counts = (
-        with_watermark(judged, "queued_at", rules.lateness)
+        with_watermark(judged, "queued_at", rules.disorder)
         .groupBy("queue_partition", F.window("queued_at", interval(HEALTH_WINDOW)))
         .agg(F.count("*").alias("messages"), *(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS))
         .selectExpr("queue_partition", "window.start AS window_start", "messages", *_VERDICTS)

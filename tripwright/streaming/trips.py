@@ -38,7 +38,7 @@ def _on_closed_trips(
     pings of open trips wait in a table instead: in the window's state, a chatty bus would be one huge
     row that a single task rewrites with every batch.
     """
-    pings = timely_pings(feed, rules.lateness)
+    pings = timely_pings(feed, rules)
     sessions = pings.groupBy("bus_id", F.session_window("event_ts", interval(rules.gap)))
     endings = sessions.agg(F.max("event_ts").alias("ended_at")).select("bus_id", "ended_at")
     open_trips = CarryOver(feed.sparkSession, f"{output}/checkpoints/open_trips")
