@@ -133,11 +133,11 @@ def measure_deviation(pings: DataFrame, calls: DataFrame, off_route_m: float = O
     A run that fits one row is summed up right after the join. Only for a run in several parts are
     a ping's distances first brought together to find the least.
     """
-    positions = distinct_events(pings, "bus_id", "event_ts", "lat", "lon").withColumn("at", unit_vector("lat", "lon"))
+    positions = distinct_events(pings.withColumn("at", unit_vector("lat", "lon")), "bus_id", "event_ts", "at.*")
     during = {"at": "event_ts", "start": "departs", "end": "arrives", "finest": timedelta(minutes=30)}
     measured = (
         join_during(positions, _planned_lines(calls), ["bus_id"], **during)
-        .withColumn("metres", metres_to_nearest_arc("at", "arcs"))
+        .withColumn("metres", metres_to_nearest_arc("arcs"))
         .groupBy("run_id", "bus_id", F.expr("if(parts > 1, event_id, NULL)").alias("single_ping"))
         .agg(
             F.min("metres").alias("least"),

@@ -12,8 +12,8 @@ _SMALLEST_SINE = 1e-12
 _Vector = tuple[str, ...]
 
 
-def _components(vector: str) -> _Vector:
-    return tuple(f"{vector}.{axis}" for axis in "xyz")
+def _vector(prefix: str) -> _Vector:
+    return tuple(prefix + axis for axis in "xyz")
 
 
 def _minus(a: _Vector, b: _Vector) -> _Vector:
@@ -28,31 +28,31 @@ def _dot(a: _Vector, b: _Vector) -> str:
     return f"({' + '.join(f'{p} * {q}' for p, q in zip(a, b))})"
 
 
-def _struct(vector: _Vector) -> str:
-    return "struct({} AS x, {} AS y, {} AS z)".format(*vector)
+def _length(vector: _Vector) -> str:
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in vector)})"
 
 
 def arc_between(start: str, end: str) -> Column:
-    """The shorter arc between two unit vectors, prepared for `metres_to_nearest_arc`.
+    """The shorter arc between two unit vectors as one flat struct, prepared for `metres_to_nearest_arc`.
 
     Its `pole` stands at right angles to it. A position has its foot on the arc if it lies on the
-    inner side of both `past_start` and `before_end`.
+    inner side of both `past_a` and `before_b`.
     """
-    a, b = _components(start), _components(end)
+    a, b = _vector(f"{start}."), _vector(f"{end}.")
     # The cross product of the nearly equal ends themselves would cancel most of its digits.
     pole = _cross(a, _minus(b, a))
-    return F.expr(
-        f"""struct({start} AS a, {end} AS b, {_struct(pole)} AS pole, sqrt({_dot(pole, pole)}) AS sine,
-                   {_struct(_cross(pole, a))} AS past_start, {_struct(_cross(b, pole))} AS before_end)"""
-    )
-
-
-def metres_to_nearest_arc(position: str, arcs: str) -> Column:
-    """The shortest distance from a unit vector to any point on an array of `arc_between` values."""
-    from_a, from_b = (_minus(_components(position), _components(f"arc.{end}")) for end in "ab")
-    is_beside = f"""arc.sine > {_SMALLEST_SINE}D
-        AND {_dot(from_a, _components("arc.past_start"))} >= 0 AND {_dot(from_b, _components("arc.before_end"))} >= 0"""
-    to_circle = f"asin(least(1, abs({_dot(from_a, _components('arc.pole'))}) / arc.sine))"
-    to_nearer_end = f"2 * asin(least(1, sqrt(least({_dot(from_a, from_a)}, {_dot(from_b, from_b)})) / 2))"
+    vectors = {"a": a, "b": b, "pole": pole, "past_a": _cross(pole, a), "before_b": _cross(b, pole)}
+    fields = (f"{value} AS {name}_{axis}" for name, vector in vectors.items() for axis, value in zip("xyz", vector))
+    return F.expr(f"struct({', '.join(fields)}, {_length(pole)} AS sine)")
+
+
+def metres_to_nearest_arc(arcs: str) -> Column:
+    """The shortest distance from the unit vector in the columns `x`, `y`, `z` to any of an array of arcs."""
+    position = _vector("")
+    inner_sides = (f"{_dot(position, _vector(f'arc.{side}_'))} >= 0" for side in ("past_a", "before_b"))
+    is_beside = f"arc.sine > {_SMALLEST_SINE}D AND {' AND '.join(inner_sides)}"
+    to_circle = f"asin(least(1, abs({_dot(position, _vector('arc.pole_'))}) / arc.sine))"
+    chords = (_length(_minus(position, _vector(f"arc.{end}_"))) for end in "ab")
+    to_nearer_end = f"2 * asin(least(2, {', '.join(chords)}) / 2)"
     angles = f"transform({arcs}, arc -> if({is_beside}, {to_circle}, {to_nearer_end}))"
     return F.expr(f"{EARTH_RADIUS_M} * array_min({angles})")
