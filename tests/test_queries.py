@@ -14,6 +14,7 @@ EXACT = [name for name in QUERIES if has_statement(name) or name in BRUTE_FORCE]
 # Between them these use every step that treats hot groups differently.
 SLICED = [
     "ping_segments",
+    "speed_series",
     "trip_summary",
     "gap_trips",
     "daily_trips_backfill",

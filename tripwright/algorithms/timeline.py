@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,6 +27,19 @@ _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
+@dataclass(frozen=True)
+class Listed:
+    """For `Timeline.agg`: the list of `element` over the rows that match `where`. It has to fit in one row."""
+
+    element: Column
+    where: Column | None = None
+
+    def in_order(self, order: Sequence[str]) -> Column:
+        """The aggregate that gathers the list, sorted by these columns."""
+        entry = F.struct(*order, self.element.alias("element"))
+        return F.sort_array(F.collect_list(entry if self.where is None else F.when(self.where, entry)))["element"]
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by `keys`, which are never null, and ordered by `order` within each group.
@@ -129,15 +143,25 @@ class Timeline:
         """Aggregate: a struct with these columns of the group's last row."""
         return F.max_by(F.struct(*columns), F.struct(*self.order))
 
-    def listed(self, element: Column, where: Column | None = None) -> Column:
-        """Aggregate: `element` of every matching row, in order. The list has to fit in one row."""
-        entry = F.struct(*self.order, element.alias("element"))
-        return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["element"]
+    def agg(self, *aggregates: Column, **named: Column | Listed) -> DataFrame:
+        """One row per group with its keys, the aggregates and then the lists.
 
-    def agg(self, *aggregates: Column, **named: Column) -> DataFrame:
-        """One row per group with its keys and the aggregates."""
-        columns = [*aggregates, *(column.alias(name) for name, column in named.items())]
-        return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*columns)).rows
+        A hot group's list is gathered and sorted slice by slice, so the task that makes its row
+        only has to join the finished pieces.
+        """
+        lists = {name: value.in_order(self.order) for name, value in named.items() if isinstance(value, Listed)}
+        figures = [*aggregates, *(value.alias(name) for name, value in named.items() if name not in lists)]
+        sorted_lists = [column.alias(name) for name, column in lists.items()]
+        ordinary = self.ordinary.groupBy(*self.keys).agg(*figures, *sorted_lists)
+        if self.hot is None:
+            return ordinary
+
+        parts = [self.hot.groupBy(*self.keys).agg(*figures)] if figures else []
+        if lists:
+            pieces = self.hot.groupBy(*self.keys, SLICE).agg(*sorted_lists)
+            whole = (F.flatten(Listed(F.col(name)).in_order([SLICE])).alias(name) for name in lists)
+            parts.append(pieces.groupBy(*self.keys).agg(*whole))
+        return ordinary.unionByName(reduce(lambda left, right: left.join(right, list(self.keys)), parts))
 
     def _window(self, rows: DataFrame) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([SLICE] if SLICE in rows.columns else [])).orderBy(*self.order)

@@ -24,8 +24,7 @@ from tripwright.streaming.replay import Job, replay
 
 def _list() -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:26}{inspect.getdoc(query)}")
+    print("".join(f"{name:26}{inspect.getdoc(query)}\n" for name, query in QUERIES.items()), end="")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.timeline import Timeline
+from tripwright.algorithms.timeline import Listed, Timeline
 from tripwright.functions.driving import is_impossible_move
 from tripwright.functions.geo import metres_between
 from tripwright.functions.instants import seconds_between
@@ -110,7 +110,7 @@ def time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bus with all its positions and reported speeds as a list in time order."""
     tracks = read_tracks(spark, data_dir, keep_repeats=True)
-    return tracks.agg(pings=F.count("*"), track=tracks.listed(F.struct(*FIX, "speed")))
+    return tracks.agg(pings=F.count("*"), track=Listed(F.struct(*FIX, "speed")))
 
 
 def ping_segments(spark: SparkSession, data_dir: str) -> DataFrame:

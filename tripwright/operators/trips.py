@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.timeline import Timeline
+from tripwright.algorithms.timeline import Listed, Timeline
 from tripwright.functions.driving import is_hard_brake, is_speeding, is_standing
 from tripwright.functions.instants import seconds_between, time_slot
 from tripwright.operators.contract import read_valid_pings
@@ -58,13 +58,13 @@ def _distance_covered(first: Column, last: Column) -> Column:
     return (F.coalesce(end, start) - F.coalesce(start, end)).alias("distance_covered")
 
 
-def _speed_list(filled: Timeline, limit_kph: float | None) -> Column:
+def _speed_list(limit_kph: float | None) -> Listed:
     wanted = F.isnotnull("speed") if limit_kph is None else is_speeding(limit_kph)
-    return filled.listed(F.expr("struct(event_time AS time, speed)"), wanted).alias("speeding")
+    return Listed(F.expr("struct(event_time AS time, speed)"), wanted)
 
 
-def _stop_list(filled: Timeline) -> Column:
-    return filled.listed(F.struct("lat", "lon"), is_standing()).alias("bus_stops")
+def _stop_list() -> Listed:
+    return Listed(F.struct("lat", "lon"), is_standing())
 
 
 def trip_totals(order: Sequence[str] = PING_ORDER) -> list[Column]:
@@ -93,9 +93,7 @@ def summarize(tracks: Timeline, limit_kph: float | None = None) -> DataFrame:
     above it. A record holds its lists in one row; `plans.trip_tables.store_flat_trips` is the form
     for histories too long for that.
     """
-    filled = fill_speed(tracks)
-    lists = _speed_list(filled, limit_kph), _stop_list(filled)
-    return filled.rows.groupBy(*filled.keys).agg(*trip_totals(filled.order), *lists)
+    return fill_speed(tracks).agg(*trip_totals(tracks.order), speeding=_speed_list(limit_kph), bus_stops=_stop_list())
 
 
 def trip_slots(pings: DataFrame, *aggregates: Column, gap: timedelta = TRIP_GAP) -> DataFrame:
@@ -157,10 +155,10 @@ def distance_covered(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's reported and filled speeds as a list in time order."""
     filled = fill_speed(read_tracks(spark, data_dir, keep_repeats=True))
-    return filled.agg(speeding=_speed_list(filled, limit_kph=None))
+    return filled.agg(speeding=_speed_list(limit_kph=None))
 
 
 def stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions at which each bus stood, as a list in time order."""
     filled = fill_speed(read_tracks(spark, data_dir, keep_repeats=True))
-    return filled.agg(bus_stops=_stop_list(filled))
+    return filled.agg(bus_stops=_stop_list())
