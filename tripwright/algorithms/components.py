@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import task_rows
 from tripwright.functions.geo import cell_id
-from tripwright.storage import materialize, materialize_counted
+from tripwright.storage import materialize
 
 
 def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     """
     spark, node_type = edges.sparkSession, dict(edges.dtypes)["a"]
     chunk_rows = task_rows(spark)
-    edges, size = materialize_counted(edges.select("a", "b"))
+    edges = materialize(edges.select("a", "b"))
+    size = edges.count()
     if size == 0:
         return edges.toDF("node", "component")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import task_rows
 from tripwright.algorithms.timeline import Timeline
-from tripwright.storage import materialize, materialize_counted
+from tripwright.storage import materialize
 
 # Every point carries the two kept points between which it lies, as these fields with suffix _a and _b.
 _POINT = ("seq", "x", "y")
@@ -31,9 +31,9 @@ def simplify(lines: Timeline, tolerance: float, *carried: str) -> DataFrame:
     is_long = f"seq > seq_a AND seq < seq_b AND seq_b - seq_a > {longest}"
     short = []
     while True:
-        points, long_points = materialize_counted(points, is_long)
+        points = materialize(points)
         short.append(points.where(f"NOT ({is_long})"))
-        if not long_points:
+        if points.where(is_long).isEmpty():
             break
         points = _split_at_farthest(points.where(is_long), keys, tolerance)
     points = reduce(DataFrame.unionByName, short)

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.storage import materialize, materialize_counted
+from tripwright.storage import materialize
 
 _REACHED = ("node", "tile", "cost", "source", "unexplored")
 
@@ -25,10 +25,10 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         # On equal terms an explored entry wins, since false sorts first.
         best = offers.groupBy("node", "tile").agg(F.min(F.struct("cost", "source", "unexplored")).alias("best"))
-        reached, unexplored = materialize_counted(best.select("node", "tile", "best.*"), "unexplored")
-        if not unexplored:
-            return reached.select("node", "cost", "source")
+        reached = materialize(best.select("node", "tile", "best.*"))
         entries = reached.where("unexplored")
+        if entries.isEmpty():
+            return reached.select("node", "cost", "source")
         in_play = edges.join(entries.selectExpr("tile AS entered"), F.expr("tile = entered"), "semi")
         explored = (
             entries.groupBy("tile")

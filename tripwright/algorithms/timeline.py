@@ -16,8 +16,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.slicing import SLICE, split_off_hot_groups, task_rows
-from tripwright.storage import materialize, materialize_counted
+from tripwright.algorithms.slicing import SLICE, split_off_hot_groups
+from tripwright.storage import materialize
 
 # An aggregate that can be applied to its own partial results, and the value to apply it to.
 Fold = tuple[Literal["sum", "min", "max"], Column | str]
@@ -70,10 +70,7 @@ class Timeline:
     @classmethod
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Arrange rows that are costly to compute, storing them first so that this happens once."""
-        stored, size = materialize_counted(rows)
-        if size <= task_rows(rows.sparkSession):
-            return cls(tuple(keys), tuple(order), stored)
-        return cls.of(stored, keys, order)
+        return cls.of(materialize(rows), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripwright.functions.driving import is_hard_brake, is_standing
 from tripwright.operators.contract import distinct_events, read_valid_pings
 from tripwright.rules import TOP_SPEED_KPH
-from tripwright.storage import materialize_counted, replace_table, scratch_path
+from tripwright.storage import materialize, replace_table, scratch_path
 
 STYLES = 4
 MIN_MOVING_PINGS = 20
@@ -50,11 +50,11 @@ def learn_styles(pings: DataFrame, output: str, styles: int = STYLES) -> DataFra
 
     `output/scaling` gets each trait's mean and deviation, and `output/styles` each style's mean traits.
     """
-    drivers, count = materialize_counted(driver_traits(pings))
+    drivers = materialize(driver_traits(pings))
     scaling = replace_table(drivers.agg(*map(_moments, _TRAITS)), f"{output}/scaling").first()
 
     styled = drivers.withColumn("style", F.lit(0))
-    if count > 1:
+    if drivers.count() > 1:
         scaled = F.array(*(_standardised(name, *scaling[name]) for name in _TRAITS))
         points = drivers.withColumn("features", array_to_vector(scaled))
         k_means = KMeans(k=styles, predictionCol="style", maxIter=50, tol=1e-2)

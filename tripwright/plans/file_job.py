@@ -11,7 +11,7 @@ from tripwright.operators.documents import describe_documents, to_documents
 from tripwright.operators.trips import summarize
 from tripwright.schema import PING_FIELDS, PING_ORDER
 from tripwright.sources.messages import read_json_lines
-from tripwright.storage import materialize_counted, replace_table
+from tripwright.storage import materialize, replace_table
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def write_trip_documents(
     both. The JSON is parsed once.
     """
     lines = read_json_lines(spark, source)
-    checked, records = materialize_counted(check_pings(lines, F.isnotnull("corrupt_record")))
+    checked = materialize(check_pings(lines, F.isnotnull("corrupt_record")))
     replace_table(checked.where("reject_reason IS NOT NULL").drop("event_ts"), f"{output}/quarantine")
 
     # Lines may share an instant and an event id yet differ; a checksum orders them the same way every time.
@@ -39,7 +39,7 @@ def write_trip_documents(
     pings = checked.where("reject_reason IS NULL").withColumn("variant", variant)
     trips = summarize(Timeline.of(pings, ["bus_id"], [*PING_ORDER, "variant"]), limit_kph)
     to_documents(trips, legacy_keys=legacy_keys).select("document").write.mode("overwrite").text(f"{output}/documents")
-    return InputReport(lines.select(*PING_FIELDS).schema.treeString(), records)
+    return InputReport(lines.select(*PING_FIELDS).schema.treeString(), checked.count())
 
 
 def read_trip_documents(spark: SparkSession, output: str) -> DataFrame:

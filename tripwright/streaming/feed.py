@@ -158,8 +158,8 @@ def for_each_stored_batch(rows: DataFrame, output: str, name: str, write: BatchW
     """
 
     def store_and_write(batch: DataFrame, batch_id: int) -> None:
-        stored, size = storage.materialize_counted(batch, reader=rows.sparkSession)
-        if size:
+        stored = storage.materialize(batch, reader=rows.sparkSession)
+        if not stored.isEmpty():
             write(stored, batch_id)
 
     return for_each_batch(rows, output, name, store_and_write)
