@@ -33,12 +33,16 @@ def aggregate_ranges(
     asked = probes.withColumn("_block", time_slot("range_start", width)).select(
         key, probe_id, F.struct(*probes.columns).alias("_probe"), F.inline(halves)
     )
+    block = time_slot("event_ts", width)
     offered = (
-        readings.withColumn("_block", time_slot("event_ts", width))
+        readings.withColumn("_block", block)
         .withColumn("_direction", F.explode(F.lit([-1, 1])))
         .join(materialize(asked.select(*sweep).distinct()), sweep, "semi")
-        .groupBy(*sweep, F.expr("_direction * unix_micros(event_ts)").alias("_step"))
+        # Grouping by the block as well would tie this to the join's partitions and keep a hot one whole.
+        .groupBy(key, "_direction", "event_ts")
         .agg(*(AGGREGATES[kind](value).alias(name) for name, (kind, value) in folds.items()))
+        .withColumns({"_block": block, "_step": F.expr("_direction * unix_micros(event_ts)")})
+        .drop("event_ts")
     )
     # Readings have no probe id, which sorts them before a probe at the same step.
     swept = Timeline.of_computed(offered.unionByName(asked, allowMissingColumns=True), sweep, ["_step", probe_id])

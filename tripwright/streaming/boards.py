@@ -148,7 +148,7 @@ def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) ->
         wanted = materialize(due.select("bus_id", ticket_days.alias("day")).distinct())
         days = [row.day for row in wanted.select("day").distinct().collect()]
         their_pings = ping_log.read().where(F.col("day").isin(days)).join(wanted, ["bus_id", "day"], "semi")
-        _contexts(spark, output).upsert(ticket_context(due.select(*reports.columns), their_pings))
+        _contexts(spark, output).upsert(ticket_context(due.select(*reports.columns), their_pings.drop("day")))
 
     both = readings.unionByName(reports, allowMissingColumns=True)
     return [for_each_batch(both, output, "breakdown_context", refresh)]
