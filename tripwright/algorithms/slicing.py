@@ -79,14 +79,14 @@ def _with_slice(
         return F.from_json(F.lit(json.dumps(values)), f"array<{position_type}>")
 
     cuts = _sample_cuts(positions, rows_per_slice)
-    cuts_passed = _count_at_or_below(as_array(cuts), len(cuts), position)
+    cuts_passed = count_at_or_below(as_array(cuts), len(cuts), position)
     sliced = rows.withColumn(SLICE, cuts_passed.cast("long") * _SLICE_SPACING)
 
     repeated_cuts = [cut for cut, following in pairwise(cuts) if cut == following]
     if not repeated_cuts:
         return sliced
     repeated = as_array(repeated_cuts)
-    is_crowded = F.get(repeated, _count_at_or_below(repeated, len(repeated_cuts), position) - 1).eqNullSafe(position)
+    is_crowded = F.get(repeated, count_at_or_below(repeated, len(repeated_cuts), position) - 1).eqNullSafe(position)
     crowded = sliced.where(is_crowded)
     relieved = _spread_copies(crowded, rows_per_slice) if keep_copies else materialize(crowded.distinct())
     return sliced.where(~is_crowded).unionByName(relieved)
@@ -107,7 +107,7 @@ def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[dict]:
     return json.loads(sample.agg(F.to_json(cuts)).first()[0])
 
 
-def _count_at_or_below(ordered: Column, length: int, value: Column) -> Column:
+def count_at_or_below(ordered: Column, length: int, value: Column) -> Column:
     """Binary search: how many elements of the sorted array are at most `value`."""
     steps = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
 
