@@ -66,6 +66,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
     filesystem, location = _locate(spark, path)
@@ -87,11 +93,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file that readers see either whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, draft)
     stream = filesystem.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
