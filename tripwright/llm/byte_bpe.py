@@ -62,6 +62,17 @@ class ByteBpe:
 
         return kernel_udf(decode_ids, "binary")(token_ids)
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of the `token_ids` of `encode` and the bytes `decoded` from them, by a single Python worker."""
+        codec = self._codec
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            columns = ids.to_lists(), codec().decode(ids).to_binary().cast(pa.binary())
+            return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+        return kernel_udf(encode_and_decode, "token_ids array<int>, decoded binary", LARGE_SLICE)(whole_text(text))
+
 
 class _Codec:
     def __init__(self, model: bytes, rank_of_piece: np.ndarray):
@@ -131,17 +142,21 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """The columns of `encode_documents`, and `round_trips`: whether the ids decode to the text's very bytes."""
-    encoded = docs.select("doc_id", "text", bpe.encode().alias("token_ids"))
-    verified = encoded.withColumn("round_trips", bpe.decode("token_ids") == whole_text().cast("binary"))
-    return verified.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips")
+    return docs.select("doc_id", "text", bpe.round_trip().alias("coded")).select(
+        "doc_id",
+        "coded.token_ids",
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == whole_text().cast("binary")).alias("round_trips"),
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its length and the digests of its ids and decoded bytes."""
     bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), bpe).select(
+    coded = read_corpus_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip().alias("coded"))
+    return coded.selectExpr(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        "bigint(size(coded.token_ids)) AS n_tokens",
+        "sha2(concat_ws(' ', coded.token_ids::array<string>), 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
