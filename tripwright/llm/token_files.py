@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     spark = docs.sparkSession
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists; token files need a folder of their own")
-    folder, ids = qualified(spark, folder), max(id_count(tokenizer_path), end_id + 1)
+    ids = max(id_count(tokenizer_path), end_id + 1)
     id_type = np.min_scalar_type(ids - 1)
     with scratch_scope(spark):
         encoded = _stored_ids(docs, tokenizer_path, end_id, id_type)
@@ -69,10 +69,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The last holds its ids, the end id included, as little-endian unsigned 32-bit integers.
     """
-    folder = qualified(spark, folder)
+    uri = qualified(spark, folder)
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _open_folder(folder)
+        filesystem, path = _open_folder(uri)
         with filesystem.open_input_file(f"{path}/{_RANKING_FILE}") as ranking:
             ids_by_rank = np.frombuffer(ranking.read(), "<u4")
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -142,10 +142,10 @@ def _frequencies(encoded: DataFrame, ids: int, id_type: np.dtype) -> np.ndarray:
 
 def _write_blocks(encoded: DataFrame, folder: str, rank_of_id: np.ndarray, id_type: np.dtype) -> DataFrame:
     """Sort by id, write one file per range of ids, and describe the blocks written."""
-    ranking = encoded.sparkSession.sparkContext.broadcast(rank_of_id)
+    uri, ranking = qualified(encoded.sparkSession, folder), encoded.sparkSession.sparkContext.broadcast(rank_of_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (filesystem, path) = TaskContext.get(), _open_folder(folder)
+        task, (filesystem, path) = TaskContext.get(), _open_folder(uri)
         name = f"tokens-{task.partitionId():08d}-{task.taskAttemptId()}.svb"
         with filesystem.open_output_stream(f"{path}/{name}") as file:
             for batch in sliced_batches(batches, "ids", _BLOCK_BYTES):
