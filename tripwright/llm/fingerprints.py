@@ -40,21 +40,37 @@ class MinHash(Similarity):
         """
 
         def sign(texts: pa.Array) -> pa.Array:
-            signatures = self.signatures(Words(texts).hashes())
-            return Ragged(signatures.ravel(), np.arange(len(texts) + 1) * self.permutations).to_binary()
+            return _packed(self.signatures(Words(texts).hashes()))
 
         return kernel_udf(sign, "binary")(whole_text(text))
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
         """The share of permutations in which two fingerprints agree, from 0 to 1; null if either is null."""
 
-        def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
             blank = bytes(4 * self.permutations)
             agree = np.equal(*(Ragged.from_binary(side.fill_null(blank), "<u4").values for side in (a, b)))
             shares = agree.reshape(-1, self.permutations).mean(axis=1)
             return pa.array(shares, mask=np.logical_or(a.is_null(), b.is_null()))
 
-        return kernel_udf(compare, "double")(first, second)
+        return kernel_udf(agreement, "double")(first, second)
+
+    def compare(self, text: str, *others: str) -> Column:
+        """A struct with a field for each of these text columns: its `fingerprint`, and its `likeness` to the first.
+
+        This takes a single pass through Python, and a text that occurs several times close together is signed once.
+        """
+        names = [text, *others]
+
+        def sign_and_compare(*columns: pa.Array) -> pa.Array:
+            texts = pa.concat_arrays(columns).dictionary_encode()
+            signed = np.split(self.signatures(Words(texts.dictionary).hashes())[texts.indices], len(columns))
+            fields = ([_packed(signatures), (signatures == signed[0]).mean(axis=1)] for signatures in signed)
+            structs = [pa.StructArray.from_arrays(field, ["fingerprint", "likeness"]) for field in fields]
+            return pa.StructArray.from_arrays(structs, names)
+
+        result_type = ", ".join(f"`{name}` struct<fingerprint: binary, likeness: double>" for name in names)
+        return kernel_udf(sign_and_compare, result_type)(*map(whole_text, names))
 
     def signatures(self, texts: Ragged) -> np.ndarray:
         """Per text, the minimum of its shingles under each hash (a * x + b) mod 2^64 div 2^32.
@@ -94,6 +110,10 @@ class MinHash(Similarity):
         return self.threshold / (1 + self.threshold) * (smaller + larger)
 
 
+def _packed(signatures: np.ndarray) -> pa.Array:
+    return Ragged(signatures.ravel(), np.arange(len(signatures) + 1) * signatures.shape[1]).to_binary()
+
+
 def fingerprint_documents(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Per row: `doc_id` and `fingerprint`. Nothing is shuffled."""
     return docs.select("doc_id", method.fingerprint().alias("fingerprint"))
