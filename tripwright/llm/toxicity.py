@@ -30,9 +30,9 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 # An odd number near 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# The n-grams kept: at most so many, each with a likelihood-ratio statistic that chance gives one in 100,000.
+# The n-grams kept: at most so many, each with a likelihood-ratio statistic that chance gives one in 1,000.
 _MAX_FEATURES = 30_000
-_MIN_EVIDENCE = 19.5
+_MIN_EVIDENCE = 10.83
 # Counts are scaled to a text of the first length, taken as if the text were longer by the second.
 _STANDARD_CHARACTERS, _PRIOR_CHARACTERS = 2_000, 500
 
@@ -57,7 +57,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 10.0
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn `labels.toxic` from a `labelled_sample` of at most `max_rows` whole documents.
 
