@@ -54,6 +54,13 @@ DECODED = {
     '{"speed": "NaN", "fuel" : "-Infinity", "lat": 1e999}': {"speed": math.nan, "fuel": -math.inf, "lat": math.inf},
     '{"busId": 7, "eventId": true, "driverId": ["a"]}': {"bus_id": "7", "event_id": "true", "driver_id": '["a"]'},
     '{"driverId": {"a":"b"}, "lat": "NaN"}': {"driver_id": '{"a":"b"}', "lat": math.nan},
+    '{"busId": 1.50, "eventId": 1e2, "lat": 2.50}': {"bus_id": "1.50", "event_id": "1e2", "lat": 2.5},
+    '{"busId": 1e999}': {"bus_id": "1e999"},
+    '{"busId": -0}': {"bus_id": "-0"},
+    '{"busId": 0.12345678901234567891}': {"bus_id": "0.12345678901234567891"},
+    '{"busId": 0.12345678901234567892, "fuel": "NaN"}': {"bus_id": "0.12345678901234567892", "fuel": math.nan},
+    '{"busId": [1.50,{"a-1":-2E+3},"4.0"]}': {"bus_id": '[1.50,{"a-1":-2E+3},"4.0"]'},
+    '{"busId": "1.50", "eventTime": "2024-01-01"}': {"bus_id": "1.50", "event_time": "2024-01-01"},
     r'{"busId": "a\":\"b", "lat": "NaN"}': {"bus_id": 'a":"b', "lat": math.nan},
     '{"busId":\r\n" two\nlines "}': {"bus_id": " two lines "},
     '{"note": "%s", "speed": "Infinity"}' % ('\\"x' * 30_000): {"speed": math.inf},

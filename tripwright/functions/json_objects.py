@@ -1,8 +1,8 @@
 """Strict JSON on top of `from_json`, which on its own forgives too much.
 
-It accepts single quotes and bare NaN, ignores whatever follows the first value, and loses the
-difference between `12` and `"12"` once a field is read as text. These functions take and return SQL
-text, so that they nest into one expression.
+It accepts single quotes and bare NaN and ignores whatever follows the first value. Once a field is
+read as text, it loses the difference between `12` and `"12"` and respells `1.50` as `1.5`. These
+functions take and return SQL text, so that they nest into one expression.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +13,9 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The third group is the colon before a string value. Repeating it after the opening quote makes the mark.
 _STRING_AND_ITS_STRING_VALUE = rf'("{_STRING_REST})(?:(\s*(:)\s*")({_STRING_REST}))?'
+# From the end of the previous match: all up to the next number that stands outside a string, and that number.
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)([\d-][\d.eE+-]*+)'
+_NUMBER_MARK = "~number as written~"
 
 
 def from_object(text: str, fields: Mapping[str, str] | None, use: Callable[[str], str]) -> str:
@@ -37,6 +40,16 @@ def mark_string_values(text: str) -> str:
     return f"regexp_replace({text}, r'{_STRING_AND_ITS_STRING_VALUE}', '$1$2$3$4')"
 
 
+def quote_numbers(text: str) -> str:
+    """JSON text in which every number has become a marked string, so that a parser leaves its spelling alone."""
+    return f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')"""
+
+
+def unquote_numbers(value: str) -> str:
+    """Undo `quote_numbers` in a value that was read as text."""
+    return f"""regexp_replace({value}, '"?{_NUMBER_MARK}(.+?){_NUMBER_MARK}"?', '$1')"""
+
+
 def json_type(marked_value: str) -> str:
     """The JSON type of a value that was read as text after `mark_string_values`."""
     return f"""CASE coalesce(left({marked_value}, 1), 'n')

@@ -1,12 +1,17 @@
 """Decoding JSON dongle messages into typed pings, for files and for the queue alike."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.evaluation import computed_once
-from tripwright.functions.json_objects import STRING_MARK, from_object, json_type, mark_string_values
+from tripwright.functions.json_objects import (
+    STRING_MARK,
+    from_object,
+    json_type,
+    mark_string_values,
+    quote_numbers,
+    unquote_numbers,
+)
 from tripwright.schema import MESSAGE_KEYS, NUMERIC_FIELDS, PING_FIELDS, TEXT_FIELDS
 from tripwright.sources.tables import read_table
 
@@ -18,11 +23,23 @@ def _keys(numbers_as: str) -> dict[str, str]:
     return dict.fromkeys(TEXT_FIELDS.values(), "string") | dict.fromkeys(NUMERIC_FIELDS.values(), numbers_as)
 
 
-def _as_ping(message: str, number: str = "{}") -> str:
-    """SQL for a parsed message as a struct of ping fields, with each numeric value put through `number`."""
+def _as_ping(message: str, text: str = "{}", number: str = "{}") -> str:
+    """SQL for a parsed message as a struct of ping fields, with each value put through `text` or `number`."""
     values = {name: f"{message}.{MESSAGE_KEYS[name]}" for name in PING_FIELDS}
-    values |= {name: number.format(values[name]) for name in NUMERIC_FIELDS}
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
+    fields = (f"{(text if name in TEXT_FIELDS else number).format(value)} AS {name}" for name, value in values.items())
+    return f"struct({', '.join(fields)})"
+
+
+def _as_plain_ping(message: str) -> str:
+    """Like `_as_ping`, but null if a text might be what the parser made of a number, or holds one."""
+    texts = ", ".join(f"{message}.{key}" for key in TEXT_FIELDS.values())
+    may_be_respelled = rf"""concat_ws(' ', '', {texts}, '') RLIKE r' (?:["\[{{]|[\d.E-]++ )'"""
+    return f"if({may_be_respelled}, NULL, {_as_ping(message)})"
+
+
+def _as_written_ping(message: str) -> str:
+    """Like `_as_ping` for a message that was read as text after `quote_numbers`."""
+    return _as_ping(message, text=unquote_numbers("{}"), number=f"try_cast({unquote_numbers('{}')} AS double)")
 
 
 def _holds_only_numbers(marked: str) -> str:
@@ -32,15 +49,13 @@ def _holds_only_numbers(marked: str) -> str:
 
 
 def _parse(line: str) -> Column:
-    """The ping in a line, or null. Only lines with more than plain numbers under numeric keys are parsed again."""
-    # Read as text, a number beyond the range of a double comes back as "Infinity", quotes included.
-    from_text = partial(_as_ping, number="""try_cast(btrim({}, '"') AS double)""")
+    """The ping in a line, or null. Only lines with values of an unexpected type are parsed again."""
     is_closed = rf"{line} RLIKE r'\}}\s*\z'"
     return F.expr(
         f"""coalesce(
-            {from_object(line, _keys("double"), _as_ping)},
+            {from_object(line, _keys("double"), _as_plain_ping)},
             CASE WHEN {is_closed} AND {from_object(mark_string_values(line), _keys("string"), _holds_only_numbers)}
-                 THEN {from_object(line, _keys("string"), from_text)} END)"""
+                 THEN {from_object(quote_numbers(line), _keys("string"), _as_written_ping)} END)"""
     )
 
 
@@ -59,7 +74,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Only top-level keys count, case-sensitively; unknown ones are ignored and the last of repeated
     ones wins. A body is corrupt unless it is one JSON object whose numeric keys hold numbers, null or
-    one of `QUOTED_NUMBERS`.
+    one of `QUOTED_NUMBERS`. Anything but a string under a text key gives its JSON text, with numbers
+    spelled as they were sent.
     """
     parsed = messages.withColumn("_line", body_as_line()).withColumn("_ping", computed_once(_parse("_line")))
     return parsed.selectExpr(*messages.columns, "_ping.*", "_ping IS NULL AS corrupt")
