@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import batched, pairwise
 from statistics import mean, median
 
 import numpy as np
@@ -13,7 +13,7 @@ from tests.brute_force import RADIUS
 from tests.building import at, frame, ping
 from tests.comparing import rows_of, sql_rows
 from tripwright.models.anomalies import describe_trips, learn_habits, rank_trips
-from tripwright.models.gap_filling import reconstruct_gaps
+from tripwright.models.gap_filling import gaps_and_drives, reconstruct_gaps, with_known_ways
 from tripwright.models.road_map import infer_streets
 from tripwright.operators.motion import tracks_of
 from tripwright.sources.tables import read_table
@@ -35,19 +35,19 @@ def metres_apart(a: tuple[float, float], b: tuple[float, float]) -> float:
 
 
 def drive(
-    bus: str, start: float, corners: list[complex], thirst: float = 0.3, wait_at: complex | None = None
+    bus: str, start: float, corners: list[complex], thirst=0.3, wait_at: complex | None = None, wait=600, every=20
 ) -> list[dict]:
-    """Noisy pings every 20 seconds along the corners, with a wait of ten minutes at one if asked."""
+    """Noisy pings every so many seconds along the corners, with a wait at one if asked."""
     chance, course = random.Random(start), []
     for a, b in pairwise(corners):
         heading = (math.pi / 2 - math.atan2((b - a).imag, (b - a).real) - TURNED) % math.tau
-        course += 600 * (a == wait_at) * [(a, heading, 0)]
+        course += wait * (a == wait_at) * [(a, heading, 0)]
         seconds = round(abs(b - a) * BLOCK_M / SPEED_MPS)
         course += [(a + (b - a) * second / seconds, heading, SPEED_MPS) for second in range(seconds)]
     driven_km = np.cumsum([speed / 1000 for *_, speed in course])
 
     pings = []
-    for second in range(chance.randrange(20), len(course), 20):
+    for second in range(chance.randrange(every), len(course), every):
         point, heading, speed = course[second]
         lat, lon = position(point + complex(chance.gauss(0, 3), chance.gauss(0, 3)) / BLOCK_M)
         fuel = 90 - thirst * driven_km[second]
@@ -56,6 +56,12 @@ def drive(
     return pings
 
 
+def corner(street: dict, end: str, within: float = 15) -> complex:
+    place = street[f"{end}_lat"], street[f"{end}_lon"]
+    (found,) = (x + y * 1j for x in range(4) for y in range(3) if metres_apart(position(x + y * 1j), place) < within)
+    return found
+
+
 def test_the_street_network_of_a_known_town_is_recovered(spark):
     ring, shortcut = [1, 2, 2 + 2j, 2j, 0, 2, 2 + 1j], [1j, 0, 1, 1 + 2j, 2 + 2j, 2 + 1j]
     routes = 5 * [ring, ring[::-1], shortcut]
@@ -65,11 +71,6 @@ def test_the_street_network_of_a_known_town_is_recovered(spark):
     pings[60] |= {"heading": None}
     streets = rows_of(infer_streets(tracks_of(frame(spark, "pings", pings + pings[:9]))))
 
-    def corner(street: dict, end: str) -> complex:
-        place = street[f"{end}_lat"], street[f"{end}_lon"]
-        (found,) = (x + y * 1j for x in range(3) for y in range(3) if metres_apart(position(x + y * 1j), place) < 15)
-        return found
-
     sides = list(pairwise([0, 1, 2, 2 + 2j, 1 + 2j, 2j, 0]))
     expected = dict.fromkeys(sides + [side[::-1] for side in sides], False) | {(1, 1 + 2j): True}
     assert {(corner(street, "from"), corner(street, "to")): street["one_way"] for street in streets} == expected
@@ -79,6 +80,36 @@ def test_the_street_network_of_a_known_town_is_recovered(spark):
         assert street["mean_kph"] == pytest.approx(3.6 * SPEED_MPS, rel=0.1)
 
 
+def test_a_dead_end_and_a_street_driven_once_are_on_the_map(spark):
+    routes = 4 * [[1j, 0, 2, 3, 2, 2 + 2j, 2j, 0, 1]] + [[1j, 0, 1, 1 + 2j, 2j, 1j]]
+    pings = [row for day, route in enumerate(routes) for row in drive("bus", day * 86_400, route, every=5)]
+    streets = rows_of(infer_streets(tracks_of(frame(spark, "pings", pings))))
+    streets = {(corner(street, "from", 40), corner(street, "to", 40)): street for street in streets}
+
+    assert streets.keys() == {*pairwise([0, 1, 2, 3, 2, 2 + 2j, 1 + 2j, 2j, 0]), (1, 1 + 2j)}
+    assert streets[1, 1 + 2j]["passes"] == 1
+    assert [streets[2, 3][name] for name in ("from_streets", "to_streets", "one_way", "passes")] == [3, 1, False, 4]
+
+
+def test_a_stop_of_five_seconds_is_borrowed_from_a_drive_that_pings_every_second(spark):
+    course = {"corners": [0, 3, 3 + 3j], "wait_at": 3, "wait": 5, "every": 1}
+    whole, broken = drive("a", 1, **course), drive("b", 9, **course)
+    (gap,) = rows_of(reconstruct_gaps(tracks_of(frame(spark, "pings", whole + broken[:20] + broken[-20:]))))
+    (stop,) = gap["stops"]
+    assert metres_apart((stop["lat"], stop["lon"]), position(3)) < 15
+    assert abs(stop["event_ts"] - at(9 + 150)).total_seconds() < 3
+    assert len(gap["path"]) == pytest.approx(len(broken) - 38, abs=4)
+
+
+def test_twice_the_history_makes_the_gap_join_about_twice_as_large(spark):
+    def pairs(days: int) -> int:
+        drives = [drive("bus", day * 43_200, [0, 4, 4 + 4j]) for day in range(2 * days)]
+        pings = [row for whole, broken in batched(drives, 2) for row in whole + broken[:3] + broken[-3:]]
+        return with_known_ways(*gaps_and_drives(tracks_of(frame(spark, "pings", pings)))).count()
+
+    assert 0 < pairs(40) < 2.3 * pairs(20)
+
+
 def test_a_gap_borrows_the_detour_and_stop_of_another_drive(spark):
     detour = [-1, 0, 2j, 1 + 2j, 1, 2]
     whole, broken, lonely = (drive(bus, start, detour, wait_at=2j) for bus, start in (("a", 0), ("b", 9_000), ("c", 0)))
@@ -137,6 +168,15 @@ def test_each_kind_of_unusual_trip_is_ranked_above_the_routine(spark):
     trips = describe_trips(tracks_of(frame(spark, "pings", pings)))
     ranked = rows_of(rank_trips(trips, learn_habits(trips)).orderBy("place"))
 
-    assert [row["place"] for row in ranked] == list(range(1, 17))
+    assert [row["place"] for row in ranked] == list(range(1, 18))
     assert {row["reason"]: (row["trip_start"] - at(0)).days for row in ranked[:4]} == dict(zip(unusual, range(20, 24)))
     assert ranked[3]["score"] > 3 > 1 > ranked[4]["score"]
+
+
+def test_every_trip_is_ranked_however_short_and_however_new_its_bus(spark):
+    routine = [row for day in range(6) for row in drive("bus", day * 86_400, [0, 4, 4 + 4j])]
+    others = [*drive("newcomer", 0, [0, 4, 4 + 4j]), *drive("stray", 0, [0, -8]), ping("only", "bus without a fix")]
+    trips = describe_trips(tracks_of(frame(spark, "pings", routine + others)))
+    scores = [(row.bus_id, row.score) for row in rank_trips(trips, learn_habits(trips)).collect()]
+    assert len(scores) == 9
+    assert {bus for bus, score in scores if score > 2} == {"stray", "bus without a fix"}

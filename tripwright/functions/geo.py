@@ -9,13 +9,13 @@ EARTH_RADIUS_M = 6_378_100
 
 def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle distance, null if a position is."""
-    return F.expr(_metres_sql(lat_a, lon_a, lat_b, lon_b))
+    return F.expr(metres_sql(lat_a, lon_a, lat_b, lon_b))
 
 
-def _metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
-    """The haversine form, which is exactly 0 between equal positions and so makes a parked bus a stop.
+def metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """SQL for `metres_between`: the haversine form, which is exactly 0 between equal positions.
 
-    Between antipodes rounding can push the sine past 1; that is half the globe.
+    That makes a parked bus a stop. Between antipodes rounding can push the sine past 1; that is half the globe.
     """
     sin_lat = f"sin(radians({lat_b} - {lat_a}) / 2)"
     sin_lon = f"sin(radians({lon_b} - {lon_a}) / 2)"
@@ -25,7 +25,7 @@ def _metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
 
 def path_metres(points: str) -> Column:
     """The length of the line through an array of structs with `lat` and `lon`."""
-    step = _metres_sql("point.lat", "point.lon", f"get({points}, place + 1).lat", f"get({points}, place + 1).lon")
+    step = metres_sql("point.lat", "point.lon", f"get({points}, place + 1).lat", f"get({points}, place + 1).lon")
     steps = f"transform({points}, (point, place) -> coalesce({step}, 0))"
     return F.expr(f"aggregate({steps}, 0D, (total, metres) -> total + metres)")
 

@@ -1,4 +1,4 @@
-"""Ranking trips by how unlike their bus's other trips they are."""
+"""Ranking trips by how unlike their bus's other trips they are or, for a bus with few trips, the fleet's."""
 
 from datetime import timedelta
 
@@ -22,8 +22,7 @@ from tripwright.operators.motion import (
 from tripwright.rules import FUEL_JUMP_POINTS
 from tripwright.storage import materialize, replace_table, scratch_path
 
-# A trip needs this many pings to be described, and a bus this many trips to have habits.
-MIN_PINGS = 5
+# A bus needs this many trips to have habits of its own.
 MIN_TRIPS = 5
 # Map cells per degree: about 220 m. Ground is familiar if another trip came through a neighbouring cell.
 PATH_CELLS = 500
@@ -45,80 +44,101 @@ _MAD_TO_DEVIATION = 1.4826
 _TRIP = ["bus_id", "trip_no"]
 
 
-def describe_trips(tracks: Timeline) -> DataFrame:
-    """One row per trip with its duration, distance, standing time and fuel use, and how new its ground and hour are."""
-    steps = split_trips(without_spikes(tracks)).with_next(*FIX, "fuel")
+def describe_trips(tracks: Timeline, min_trips: int = MIN_TRIPS) -> DataFrame:
+    """One row for every trip: its duration, distance, standing time and fuel use, and how new its ground and hour are.
+
+    `has_habits` tells whether its bus has enough trips to be compared with itself. A measure that the trip's pings
+    cannot give is null.
+    """
+    trips = split_trips(tracks)
+    spans = materialize(trips.agg(trip_start=F.min("event_ts"), trip_end=F.max("event_ts"), pings=F.count("*")))
+    experience = spans.groupBy("bus_id").agg((F.count("*") >= min_trips).alias("has_habits"))
+    described = (
+        spans.join(experience, "bus_id")
+        .join(_driving(without_spikes(trips)), _TRIP, "left")
+        .withColumn("minutes", seconds_between("trip_start", "trip_end") / 60)
+        .withColumn("fuel_per_km", F.expr("if(km >= 2, fuel_points / km, NULL)"))
+        .withColumn("new_ground", F.expr("if(has_habits, new_to_bus, new_to_fleet)"))
+    )
+    return _with_odd_hour(materialize(described))
+
+
+def _driving(trips: Timeline) -> DataFrame:
+    """Per trip: its sums, and the shares of its ground that no other trip of the bus, or of the fleet, came near."""
+    steps = trips.with_next(*FIX, "fuel")
     steps = steps.with_columns(speed=F.coalesce("speed", kph_to("next")), **map_cell(PATH_CELLS))
     burnt = F.expr("fuel - next.fuel")
     sums = {
-        "pings": F.lit(1),
         "km": F.when(is_reachable("next"), metres_to("next") / 1000).otherwise(0.0),
         "standing_minutes": F.when(is_standing() & F.isnotnull("next"), seconds_to("next") / 60).otherwise(0.0),
         "fuel_points": F.when(burnt > -FUEL_JUMP_POINTS, burnt),
     }
-    visits = materialize(
-        steps.with_columns(cell=cell_id())
-        .within("cell")
-        .agg(
-            first_ts=F.min("event_ts"),
-            last_ts=F.max("event_ts"),
-            **{name: F.sum(value) for name, value in sums.items()},
-        )
-    )
+    visits = steps.with_columns(cell=cell_id()).within("cell")
+    visits = materialize(visits.agg(**{name: F.sum(value) for name, value in sums.items()}))
 
     around = F.explode(F.array(*(F.col("cell") + cell_id(str(y), str(x)) for y in (-1, 0, 1) for x in (-1, 0, 1))))
-    by_one_trip = F.expr("min(trip_no) = max(trip_no)")
-    ground = visits.withColumn("cell", around).groupBy("bus_id", "cell").agg(by_one_trip.alias("new"))
-    trips = (
-        visits.join(ground, ["bus_id", "cell"])
+    by_one_trip = F.expr("int(min(trip_no) = max(trip_no)) AS new_to_bus")
+    of_bus = materialize(visits.withColumn("cell", around).groupBy("bus_id", "cell").agg(by_one_trip))
+    # Only ground with a single bus can be new to the fleet, so busy cells never reach the join.
+    lonely = of_bus.groupBy("cell").agg(F.count("*").alias("buses"), F.min("bus_id").alias("bus_id")).where("buses = 1")
+    return (
+        visits.join(of_bus, ["bus_id", "cell"])
+        .join(lonely.selectExpr("bus_id", "cell", "true AS is_lonely"), ["bus_id", "cell"], "left")
         .groupBy(*_TRIP)
         .agg(
-            F.min("first_ts").alias("trip_start"),
-            F.max("last_ts").alias("trip_end"),
-            F.avg(F.col("new").cast("int")).alias("new_ground"),
+            F.avg("new_to_bus").alias("new_to_bus"),
+            F.avg(F.expr("if(is_lonely, new_to_bus, 0)")).alias("new_to_fleet"),
             *(F.sum(name).alias(name) for name in sums),
         )
-        .where(F.col("pings") >= MIN_PINGS)
-        .withColumn("minutes", seconds_between("trip_start", "trip_end") / 60)
-        .withColumn("fuel_per_km", F.expr("if(km >= 2, fuel_points / km, NULL)"))
     )
-    return _with_odd_hour(materialize(trips))
 
 
 def _with_odd_hour(trips: DataFrame) -> DataFrame:
-    """Add `odd_hour`: one over the number of the bus's trips that leave at about this time of day."""
+    """Add `odd_hour`: one over the number of the bus's, or the fleet's, trips that leave at about this time of day."""
     slots_per_day = timedelta(days=1) // DEPARTURE_SLOT
     timed = trips.withColumn("slot", F.pmod(time_slot("trip_start", DEPARTURE_SLOT), F.lit(slots_per_day)))
     nearby = F.explode(F.expr(f"transform(array(-1, 0, 1), step -> pmod(slot + step, {slots_per_day}))"))
-    company = timed.withColumn("slot", nearby).groupBy("bus_id", "slot").agg((1 / F.count("*")).alias("odd_hour"))
-    return timed.join(company, ["bus_id", "slot"]).drop("slot")
+    of_bus = timed.withColumn("slot", nearby).groupBy("bus_id", "slot").agg(F.count("*").alias("of_bus"))
+    # One row per slot of the day.
+    of_fleet = F.broadcast(of_bus.groupBy("slot").agg(F.sum("of_bus").alias("of_fleet")))
+    return (
+        timed.join(of_bus, ["bus_id", "slot"])
+        .join(of_fleet, "slot")
+        .selectExpr(*trips.columns, "1 / if(has_habits, of_bus, of_fleet) AS odd_hour")
+    )
 
 
 def learn_habits(trips: DataFrame) -> DataFrame:
-    """Per bus with enough trips: the median `usual_*` and robust `spread_*` of every measure."""
+    """The struct `habits`, with the median (`usual`) and robust `spread` of every measure.
+
+    There is a row for each bus that has habits, and one with a null `bus_id` for the whole fleet.
+    """
     floors = dict(_ASPECTS.values())
 
     def middle(value: Column | str) -> Column:
         return F.percentile_approx(value, 0.5)
 
     def spread(name: str) -> Column:
-        deviation = _MAD_TO_DEVIATION * middle(F.expr(f"abs({name} - usual_{name})"))
-        return F.greatest(deviation, F.lit(floors[name])).alias(f"spread_{name}")
+        deviation = _MAD_TO_DEVIATION * middle(F.expr(f"abs({name} - usual.{name})"))
+        return F.greatest(deviation, F.lit(floors[name])).alias(name)
 
-    medians = (middle(name).alias(f"usual_{name}") for name in floors)
-    usual = trips.groupBy("bus_id").agg(F.count("*").alias("trips"), *medians).where(F.col("trips") >= MIN_TRIPS)
-    return trips.join(usual, "bus_id").groupBy(*usual.columns).agg(*map(spread, floors))
+    medians = F.struct(*(middle(name).alias(name) for name in floors)).alias("usual")
+    of_buses = trips.join(trips.where("has_habits").groupBy("bus_id").agg(medians), "bus_id")
+    of_fleet = trips.withColumns({"bus_id": F.lit(None), "usual": trips.agg(medians).scalar()})
+    habits = F.struct(F.any_value("usual").alias("usual"), F.struct(*map(spread, floors)).alias("spread"))
+    return of_buses.unionByName(of_fleet).groupBy("bus_id").agg(habits.alias("habits"))
 
 
 def rank_trips(trips: DataFrame, habits: DataFrame) -> DataFrame:
     """Score each aspect in spreads from the usual. `place` 1 is the oddest trip, and `reason` its oddest aspect."""
     scores = {
-        f"{aspect}_score": F.expr(f"coalesce(abs({name} - usual_{name}) / spread_{name}, 0)")
+        f"{aspect}_score": F.expr(f"coalesce(abs({name} - habits.usual.{name}) / habits.spread.{name}, 0)")
         for aspect, (name, _) in _ASPECTS.items()
     }
     named = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in _ASPECTS)
     scored = (
-        trips.join(habits, "bus_id")
+        trips.join(habits, "bus_id", "left")
+        .withColumn("habits", F.coalesce("habits", habits.where("bus_id IS NULL").select("habits").scalar()))
         .withColumns(scores)
         .selectExpr(
             "bus_id",
@@ -137,6 +157,6 @@ def rank_trips(trips: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips ranked for review by how far their path, timing, stops and fuel depart from the bus's habits."""
+    """Every trip, ranked for review by how far its path, timing, stops and fuel depart from the usual."""
     trips = materialize(describe_trips(read_tracks(spark, data_dir)))
     return rank_trips(trips, replace_table(learn_habits(trips), scratch_path(spark, "habits")))

@@ -2,131 +2,176 @@
 
 Buses repeat their routes. A drive that passed both ends of a gap without losing its own signal, in
 about the same time and over about the same odometer distance, most likely took the same way and made
-the same stops. Its pings, stretched to the gap's duration, fill the gap.
+the same stops. All its pings between the two ends, stretched to the gap's duration, fill the gap.
+
+Gaps never meet drives one by one. Drives are reduced to their *ways* from one map cell to another, and
+all drives that take a way in the same time and distance count as one. So the work grows with the pings
+and with the gaps, but not with their product.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.time_ranges import join_during
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_standing
-from tripwright.functions.geo import metres_between, path_metres
-from tripwright.functions.instants import seconds_between, time_slot
+from tripwright.functions.geo import cell_id, map_cell, metres_between, metres_sql, path_metres
+from tripwright.functions.instants import seconds_between, shifted, time_slot
 from tripwright.operators.motion import FIX, is_reachable, is_within, kph_to, read_tracks, seconds_to, without_spikes
 from tripwright.rules import TRIP_GAP
 from tripwright.storage import materialize
 
 # A longer silence within a trip is a gap; dongles normally report at least once a minute.
 SHORTEST_GAP = timedelta(minutes=3)
-# A drive passes an end of a gap if one of its pings is this near.
-PASSING_RADIUS_M = 250.0
+# Map cells per degree: about 370 m. A drive passes an end of a gap if it pings in one of the four nearest cells.
+WAY_CELLS = 300
 # A drive may take this many times longer or shorter than the gap it fills.
 DURATION_FACTOR = 2
-# Gaps whose ends agree to this many decimal places, about 110 m, share their search for drives.
-_END_DECIMALS = 3
-# Drives are thinned to one ping per this time, which bounds the length of a reconstructed path.
-_THINNED_TO = timedelta(seconds=15)
+# Drives take a way alike if they agree to these steps: ends in degrees, duration as a ratio, distance in metres.
+_END_DECIMALS, _DURATION_STEP, _DISTANCE_STEP_M = 3, 1.1, 100
 # How many metres of misfit at the ends are as bad as a drive that takes e times as long.
 _DURATION_WEIGHT_M = 1_000
 
-_CROSSING = ["from_lat", "from_lon", "to_lat", "to_lon"]
+_GAP = ["bus_id", "lost", "found"]
+_DRIVE = ["donor_bus_id", "drive_no"]
+_CELLS = ["from_cell", "to_cell"]
 
 
-def _gaps_and_drives(tracks: Timeline) -> tuple[DataFrame, DataFrame]:
-    """The gaps, and the thinned pings with the number of the unbroken drive they belong to."""
+def gaps_and_drives(tracks: Timeline) -> tuple[DataFrame, DataFrame]:
+    """The gaps, and all pings with the number of the unbroken drive they belong to."""
     steps = without_spikes(tracks).with_neighbours(*FIX, "mileage")
     drives = steps.runs("drive_no", continues=is_within("prev", SHORTEST_GAP) & is_reachable("prev"))
     is_gap = ~is_within("next", SHORTEST_GAP) & is_within("next") & is_reachable("next")
-    is_first_in_slot = ~time_slot("prev.event_ts", _THINNED_TO).eqNullSafe(time_slot("event_ts", _THINNED_TO))
     pings = materialize(
         drives.rows.withColumn("speed", F.coalesce("speed", kph_to("next")))
-        .where(is_gap | is_first_in_slot)
         .withColumns({"standing": is_standing(), "next": F.when(is_gap, F.col("next"))})
         .select("bus_id", "drive_no", *FIX, "mileage", "standing", "next")
     )
-    ends = zip(("lat", "lon", "next.lat", "next.lon"), _CROSSING)
     gaps = pings.where("next IS NOT NULL").select(
         "bus_id",
         F.struct(*FIX).alias("lost"),
         F.col("next").dropFields("mileage").alias("found"),
         seconds_to("next").alias("seconds"),
         F.expr("if(next.mileage >= mileage, 1000 * (next.mileage - mileage), NULL)").alias("odometer_metres"),
-        *(F.round(source, _END_DECIMALS).alias(name) for source, name in ends),
     )
     return gaps, pings.drop("next").withColumnRenamed("bus_id", "donor_bus_id")
 
 
-def _passings(drives: DataFrame, crossings: DataFrame, end: str) -> DataFrame:
-    """Per crossing, drive and few minutes: the drive's ping nearest to the crossing's `from` or `to` end."""
-    place = f"{end}_lat", f"{end}_lon"
-    return (
-        with_home_cube(drives, PASSING_RADIUS_M)
-        .join(with_cubes_in_reach(crossings, PASSING_RADIUS_M, *place), "cube")
-        .withColumn("off", metres_between("lat", "lon", *place))
-        .where(F.col("off") <= PASSING_RADIUS_M)
-        .groupBy(*_CROSSING, "donor_bus_id", "drive_no", time_slot("event_ts", SHORTEST_GAP).alias("moment"))
-        .agg(F.min(F.struct("off", "event_ts", "mileage")).alias(f"{end}_ping"))
-        .withColumn("period", time_slot(f"{end}_ping.event_ts", DURATION_FACTOR * TRIP_GAP))
-        .drop("moment")
+def with_known_ways(gaps: DataFrame, drives: DataFrame) -> DataFrame:
+    """Each gap once for every pair of cells at its ends that drives connect, with their different `ways`."""
+    for name, end in zip(_CELLS, ("lost", "found")):
+        y, x = (f"floor({end}.{axis} * {WAY_CELLS} - 0.5)" for axis in ("lat", "lon"))
+        nearest = (cell_id(f"{y} + {up}", f"{x} + {right}") for up in (0, 1) for right in (0, 1))
+        gaps = gaps.withColumn(name, F.explode(F.array(*nearest)))
+
+    def rounded(end: str) -> str:
+        return f"struct(round({end}.lat, {_END_DECIMALS}) AS lat, round({end}.lon, {_END_DECIMALS}) AS lon) AS {end}"
+
+    drove = f"rint(1000 * (goal.mileage - origin.mileage) / {_DISTANCE_STEP_M}) * {_DISTANCE_STEP_M} AS drove"
+    took = f"pow({_DURATION_STEP}, rint(ln(took) / {math.log(_DURATION_STEP)})) AS took"
+    drive = F.expr("struct(donor_bus_id, drive_no, origin.event_ts AS left_at, goal.event_ts AS came_at)")
+    ways = (
+        _cell_to_cell(drives)
+        .join(materialize(gaps.select(*_CELLS).distinct()), _CELLS, "semi")
+        .groupBy(*_CELLS, F.expr(f"struct({rounded('origin')}, {rounded('goal')}, {took}, {drove})").alias("way"))
+        .agg(F.min(drive).alias("donor"))
+        .groupBy(*_CELLS)
+        .agg(F.collect_list(F.struct("way.*", "donor")).alias("ways"))
     )
+    return gaps.join(materialize(ways), _CELLS)
 
 
-def _known_ways(gaps: DataFrame, drives: DataFrame) -> DataFrame:
-    """Per crossing and whole minute of duration: the drive that fits its ends best.
+def _cell_to_cell(drives: DataFrame) -> DataFrame:
+    """Every pair of a drive's passes, `origin` and `goal`, that could span a gap, and the seconds it `took`.
 
-    A gap then chooses among a few dozen ways, however many drives crossed its ground.
+    A pass is the ping nearest to a cell's centre within a few minutes, so their number per hour is bounded by a
+    bus's speed and not by how often it pings.
     """
-    crossings = gaps.select(*_CROSSING).distinct()
-    this_and_next_period = F.explode(F.expr("array(period, period + 1)"))
-    departures = _passings(drives, crossings, "from").withColumn("period", this_and_next_period)
-    way = F.expr(
-        """struct(from_ping.off + to_ping.off AS misfit, donor_bus_id, from_ping.event_ts AS donor_start,
-                  to_ping.event_ts AS donor_end, took, 1000 * (to_ping.mileage - from_ping.mileage) AS drove)"""
+    shortest, longest = SHORTEST_GAP / DURATION_FACTOR, TRIP_GAP * DURATION_FACTOR
+    off_centre = F.expr(f"hypot(lat * {WAY_CELLS} - cell_y - 0.5, lon * {WAY_CELLS} - cell_x - 0.5)")
+    passes = (
+        drives.withColumns(map_cell(WAY_CELLS))
+        .withColumn("cell", cell_id())
+        .groupBy(*_DRIVE, "cell", time_slot("event_ts", SHORTEST_GAP))
+        .agg(F.min_by(F.struct("cell", *FIX, "mileage"), F.struct(off_centre, *FIX, "mileage")).alias("pass"))
+    )
+    period = time_slot("pass.event_ts", longest)
+    return (
+        passes.withColumn("period", F.explode(F.array(period - 1, period)))
+        .groupBy(*_DRIVE, "period")
+        .agg(F.collect_list("pass").alias("passes"))
+        .withColumn("origin", F.explode("passes"))
+        .where(time_slot("origin.event_ts", longest) == F.col("period"))
+        .withColumn("goal", F.explode("passes"))
+        .withColumn("took", seconds_between("origin.event_ts", "goal.event_ts"))
+        .where(F.col("took").between(shortest.total_seconds(), longest.total_seconds()))
+        .selectExpr(*_DRIVE, "origin.cell AS from_cell", "goal.cell AS to_cell", "origin", "goal", "took")
+    )
+
+
+def _best_donors(gaps: DataFrame, drives: DataFrame) -> DataFrame:
+    """Per gap, a drive on the way of least cost. That depends on the way alone, so no better drive is missed."""
+    misfit = " + ".join(
+        metres_sql(f"{end}.lat", f"{end}.lon", f"way.{side}.lat", f"way.{side}.lon")
+        for end, side in (("lost", "origin"), ("found", "goal"))
     )
+    slowness = f"{_DURATION_WEIGHT_M} * abs(ln(way.took / seconds))"
+    cost = F.expr(f"misfit + {slowness} + coalesce(abs(way.drove - odometer_metres), misfit)")
+    return (
+        with_known_ways(gaps, drives)
+        .withColumn("way", F.explode("ways"))
+        .where(f"way.took <= seconds * {DURATION_FACTOR} AND seconds <= way.took * {DURATION_FACTOR}")
+        .withColumn("misfit", F.expr(misfit))
+        .groupBy(*_GAP)
+        .agg(F.min(F.struct(cost, "way.donor"))["donor"].alias("donor"))
+        .select(*_GAP, "donor.*")
+    )
+
+
+def _borrowed_points(donors: DataFrame, drives: DataFrame) -> DataFrame:
+    """Per gap, the donor's `points` between its pings nearest to the gap's ends, moved into the gap's time."""
+    margin = SHORTEST_GAP / DURATION_FACTOR / 2
+    spans = donors.withColumns({"earliest": shifted("left_at", -margin), "latest": shifted("came_at", margin)})
+
+    def nearest_to(end: str, passed_at: str) -> Column:
+        metres = metres_sql("p.lat", "p.lon", f"{end}.lat", f"{end}.lon")
+        is_far = f"abs(unix_millis(p.event_ts) - unix_millis({passed_at})) >= {margin // timedelta(milliseconds=1)}"
+        return F.expr(f"array_min(transform(pings, (p, i) -> struct({is_far}, {metres}, i AS place, p.event_ts)))")
+
+    stretch = f"({_millis('lost', 'found')}) / ({_millis('first', 'last')})"
+    moved = f"timestamp_millis(unix_millis(lost.event_ts) + bigint(({_millis('first', 'p')}) * {stretch}))"
+    between = "slice(pings, first.place + 2, last.place - first.place - 1)"
     return (
-        departures.join(_passings(drives, crossings, "to"), [*_CROSSING, "donor_bus_id", "drive_no", "period"])
-        .withColumn("took", seconds_between("from_ping.event_ts", "to_ping.event_ts"))
-        .where("took > 0")
-        .groupBy(*_CROSSING, F.expr("floor(took / 60)"))
-        .agg(F.min(way).alias("way"))
-        .select(*_CROSSING, "way.*")
+        join_during(drives, spans, _DRIVE, at="event_ts", start="earliest", end="latest", finest=TRIP_GAP)
+        .groupBy(*_GAP, "donor_bus_id", "left_at", "came_at")
+        .agg(F.sort_array(F.collect_set(F.struct(*FIX, "standing"))).alias("pings"))
+        .withColumns({"first": nearest_to("lost", "left_at"), "last": nearest_to("found", "came_at")})
+        .selectExpr(
+            *_GAP,
+            "donor_bus_id",
+            "first.event_ts AS donor_start",
+            f"transform({between}, p -> struct({moved} AS event_ts, p.lat, p.lon, p.standing)) AS points",
+        )
     )
 
 
+def _millis(start: str, end: str) -> str:
+    return f"unix_millis({end}.event_ts) - unix_millis({start}.event_ts)"
+
+
 def reconstruct_gaps(tracks: Timeline) -> DataFrame:
     """One row per gap with its likely `path`, `stops` and `metres`, and the drive they were taken from.
 
     Where no drive fits, `donor_bus_id` is null and the path is the straight line between the gap's ends.
     """
-    gaps, drives = _gaps_and_drives(tracks)
-    gap = ["bus_id", "lost", "found"]
-    cost = f"misfit + {_DURATION_WEIGHT_M} * abs(ln(took / seconds)) + coalesce(abs(drove - odometer_metres), misfit)"
-    chosen = (
-        gaps.join(_known_ways(gaps, drives), _CROSSING)
-        .where(f"took <= seconds * {DURATION_FACTOR} AND seconds <= took * {DURATION_FACTOR}")
-        .withColumns({"cost": F.expr(cost), "stretch": F.expr("seconds / took")})
-        .groupBy(*gap)
-        .agg(F.min(F.struct("cost", "donor_bus_id", "donor_start", "donor_end", "stretch")).alias("best"))
-        .select(*gap, "best.*")
-    )
-
-    stretched = "unix_millis(lost.event_ts) + bigint((unix_millis(event_ts) - unix_millis(donor_start)) * stretch)"
-    point = F.expr(f"struct(timestamp_millis({stretched}) AS event_ts, lat, lon, standing)")
-    during = {"at": "event_ts", "start": "donor_start", "end": "donor_end", "finest": TRIP_GAP}
-    borrowed = (
-        join_during(drives, chosen, ["donor_bus_id"], **during)
-        .groupBy(*gap, "donor_bus_id", "donor_start")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .withColumn("points", F.expr("slice(points, 2, size(points) - 2)"))
-    )
+    gaps, drives = gaps_and_drives(tracks)
     begins_stop = "p.standing AND NOT coalesce(get(points, i - 1).standing, false)"
     fix = "p -> struct(p.event_ts, p.lat, p.lon)"
     return (
-        gaps.join(borrowed, gap, "left")
+        gaps.join(_borrowed_points(_best_donors(gaps, drives), drives), _GAP, "left")
         .withColumn("points", F.expr("coalesce(points, array())"))
         .withColumn("path", F.expr(f"concat(array(lost), transform(points, {fix}), array(found))"))
         .select(

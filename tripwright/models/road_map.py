@@ -2,22 +2,25 @@
 
 Pings lie hundreds of metres apart, so joining them directly would cut across blocks. Instead:
 
-1. A step counts as driven where the headings at both ends explain it, either as a straight line or
-   as two lines that meet in one corner.
+1. A step counts as driven where the headings at both ends explain it: as a straight line, as two
+   lines that meet in one corner, or as turning back along one line.
 2. Map cells in which traffic runs along two clearly different axes are junctions or sharp bends.
-   Touching ones form one node, placed where their lanes intersect.
+   Touching ones form one node, placed where their lanes intersect. A lane beyond which no bus was
+   seen is a dead end.
 3. Following each trace from node to node gives the directed streets, their shape and their traffic.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components, touching_cells
+from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, on_globe, path_metres
+from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, metres_between, on_globe, path_metres
 from tripwright.operators.motion import FIX, is_reachable, is_within, read_tracks, seconds_to, without_spikes
 from tripwright.storage import materialize
 
@@ -25,17 +28,8 @@ from tripwright.storage import materialize
 NODE_CELLS = 2_500
 SAMPLE_EVERY_M = 15.0
 SHAPE_EVERY_M = 60.0
-# Steps that take longer hide too many turns; shorter ones than this are noise around one position.
-LONGEST_STEP = timedelta(seconds=100)
-SHORTEST_STEP_M = 20.0
-# How far a ping may lie beside the line of its neighbour's heading: some metres plus a share of the step.
-SIDEWAYS_M, SIDEWAYS_SHARE = 10.0, 0.08
-# Axes that differ by at least this angle belong to different streets.
-SMALLEST_TURN = math.radians(35)
 # A trace that comes this near to a node has passed it.
 NODE_REACH_M = 20.0
-# A street needs this many passes, which rules out single bad fixes.
-MIN_PASSES = 2
 
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 _AXIS_SECTORS = 8
@@ -43,7 +37,23 @@ _TRACE = ["bus_id", "trace_no"]
 _STREET = ["from_node", "to_node"]
 
 
-def trace_steps(tracks: Timeline) -> Timeline:
+@dataclass(frozen=True)
+class NoiseLimits:
+    """What is taken for noise rather than for a street."""
+
+    # Steps that take longer hide too many turns; shorter ones than this are noise around one position.
+    longest_step: timedelta = timedelta(seconds=100)
+    shortest_step_m: float = 20.0
+    # How far a ping may lie beside the line of its neighbour's heading: some metres plus a share of the step.
+    sideways_m: float = 10.0
+    sideways_share: float = 0.08
+    # Axes that differ by at least this angle belong to different streets.
+    smallest_turn: float = math.radians(35)
+    # A street ends where no bus was seen within this distance beyond it.
+    open_end_m: float = 100.0
+
+
+def trace_steps(tracks: Timeline, limits: NoiseLimits) -> Timeline:
     """The steps whose course is known, divided into unbroken traces.
 
     In metres east and north of its ping, a step leads to the corner (`cx`, `cy`) and on to the next
@@ -58,19 +68,20 @@ def trace_steps(tracks: Timeline) -> Timeline:
         "out": F.expr("try_divide(dx * cos(next.heading) - dy * sin(next.heading), sin(heading - next.heading))"),
         "back": F.expr("try_divide(dy * sin(heading) - dx * cos(heading), sin(heading - next.heading))"),
     }
-    points_along = [
-        f"dx * sin({heading}) + dy * cos({heading}) > 0 "
-        f"AND abs(dx * cos({heading}) - dy * sin({heading})) <= {SIDEWAYS_M} + {SIDEWAYS_SHARE} * hypot(dx, dy)"
-        for heading in ("heading", "next.heading")
-    ]
-    is_straight = F.expr(f"hypot(dx, dy) < {SHORTEST_STEP_M} OR ({' AND '.join(points_along)})")
-    has_corner = F.expr(f"abs(sin(heading - next.heading)) >= {math.sin(SMALLEST_TURN)} AND out >= 0 AND back >= 0")
-    is_known = is_within("next", LONGEST_STEP) & is_reachable("next") & (has_corner | is_straight)
-
-    steps = _with_headings(without_spikes(tracks)).with_next(*FIX, "heading")
+    leeway = f"{limits.sideways_m} + {limits.sideways_share} * hypot(dx, dy)"
+    ahead, behind = (F.expr(f"dx * sin({angle}) + dy * cos({angle}) > 0") for angle in ("heading", "next.heading"))
+    in_line = (f"abs(dx * cos({angle}) - dy * sin({angle})) <= {leeway}" for angle in ("heading", "next.heading"))
+    is_in_line, is_short = F.expr(" AND ".join(in_line)), F.hypot("dx", "dy") < limits.shortest_step_m
+    has_corner = F.expr(f"abs(sin(heading - next.heading)) >= sin({limits.smallest_turn}) AND least(out, back) >= 0")
+    is_explained = has_corner | is_short | is_in_line & (ahead | behind)
+    is_known = is_within("next", limits.longest_step) & is_reachable("next") & is_explained
+
+    steps = _with_headings(without_spikes(tracks), limits).with_next(*FIX, "heading")
+    # A bus that turned back went at least as far as the farther of the two pings.
+    share = F.when(ahead == behind, 0.5).otherwise(ahead.cast("double"))
     corner = {
-        "cx": F.when(has_corner, F.expr("out * sin(heading)")).otherwise(F.col("dx") / 2),
-        "cy": F.when(has_corner, F.expr("out * cos(heading)")).otherwise(F.col("dy") / 2),
+        "cx": F.when(has_corner, F.expr("out * sin(heading)")).otherwise(F.col("dx") * share),
+        "cy": F.when(has_corner, F.expr("out * cos(heading)")).otherwise(F.col("dy") * share),
     }
     known = (
         steps.with_columns(**offsets)
@@ -90,12 +101,12 @@ def trace_steps(tracks: Timeline) -> Timeline:
     return traces.with_columns(along=F.expr("along - metres"))
 
 
-def _with_headings(tracks: Timeline) -> Timeline:
+def _with_headings(tracks: Timeline, limits: NoiseLimits) -> Timeline:
     """The pings with a heading. A missing one is taken from the neighbours where the three lie on a line."""
     arriving = F.radians(bearing("prev.lat", "prev.lon", "lat", "lon"))
     leaving = F.radians(bearing("lat", "lon", "next.lat", "next.lon"))
     has_moved = F.expr("(prev.lat != lat OR prev.lon != lon) AND (next.lat != lat OR next.lon != lon)")
-    course = F.when(has_moved & (F.cos(leaving - arriving) >= math.cos(SIDEWAYS_SHARE)), leaving)
+    course = F.when(has_moved & (F.cos(leaving - arriving) >= math.cos(limits.sideways_share)), leaving)
     headed = tracks.with_neighbours("lat", "lon").with_columns(heading=F.coalesce("heading", course))
     return headed.where("heading IS NOT NULL")
 
@@ -115,6 +126,7 @@ def sample_steps(steps: Timeline) -> Timeline:
             "lon": F.expr(f"pmod(lon + {east} / cos(radians(lat)) / {_METRES_PER_DEGREE}D + 180, 360) - 180"),
             "heading": F.expr(f"if({before_corner}, heading, next_heading)"),
             "along": F.expr("along + into"),
+            "step_metres": F.col("metres"),
             "metres": F.expr("metres / samples"),
             "seconds": F.expr("seconds / samples"),
         }
@@ -131,28 +143,28 @@ def sample_steps(steps: Timeline) -> Timeline:
     return steps.transform(spread).then_by("into")
 
 
-def find_nodes(samples: DataFrame) -> DataFrame:
-    """Every `cell` of a junction or sharp bend, with the struct `node` of its id and position.
+def find_nodes(samples: DataFrame, limits: NoiseLimits) -> DataFrame:
+    """Every `cell` of a junction, sharp bend or dead end, with the struct `node` of its id and position.
 
-    A lane, which is one axis in one cell, counts once a second trace confirms it.
+    A lane is one axis in one cell along which a bus has moved.
     """
     sector = F.expr(f"floor(pmod(heading, pi()) / pi() * {_AXIS_SECTORS})")
     # Doubling the angle makes opposite directions of one street equal.
     lanes = materialize(
-        samples.groupBy("cell", sector.alias("sector"))
+        samples.where(F.col("step_metres") >= limits.shortest_step_m)
+        .groupBy("cell", sector.alias("sector"))
         .agg(
             F.count("*").alias("samples"),
-            (F.min(F.xxhash64(*_TRACE)) < F.max(F.xxhash64(*_TRACE))).alias("confirmed"),
             F.avg("lat").alias("lat"),
             F.avg("lon").alias("lon"),
             F.expr("atan2(sum(sin(2 * heading)), sum(cos(2 * heading))) / 2").alias("axis"),
         )
-        .where("confirmed")
     )
     agreement = F.expr("hypot(avg(sin(2 * axis)), avg(cos(2 * axis)))").alias("agreement")
-    crossed = lanes.groupBy("cell").agg(agreement).where(F.col("agreement") <= math.cos(SMALLEST_TURN))
+    crossed = lanes.groupBy("cell").agg(agreement).where(F.col("agreement") <= math.cos(limits.smallest_turn))
     cells = connected_components(touching_cells(crossed)).withColumnRenamed("node", "cell")
-    nodes = _intersect_lanes(lanes.join(cells, "cell")).where(on_globe("node.lat", "node.lon"))
+    turns = materialize(_intersect_lanes(lanes.join(cells, "cell")).where(on_globe("node.lat", "node.lon")))
+    nodes = turns.union(_dead_ends(lanes, turns, limits))
 
     north = f"{NODE_REACH_M / _METRES_PER_DEGREE}D"
     east = f"{north} / greatest(0.1, cos(radians(node.lat)))"
@@ -173,7 +185,34 @@ def _intersect_lanes(lanes: DataFrame) -> DataFrame:
         .agg(F.min("cell").alias("id"), *(F.expr(f"sum(samples * {term})").alias(name) for name, term in sums.items()))
     )
     lat, lon = (f"try_divide({top}, aa * bb - ab * ab)" for top in ("ac * bb - bc * ab", "bc * aa - ac * ab"))
-    return equations.selectExpr("component", f"struct(id, {lat} AS lat, {lon} AS lon) AS node")
+    return equations.selectExpr(f"struct(id, {lat} AS lat, {lon} AS lon) AS node")
+
+
+def _dead_ends(lanes: DataFrame, turns: DataFrame, limits: NoiseLimits) -> DataFrame:
+    """A `node` for each lane that no other lane continues in one direction, unless a turn is near.
+
+    A cube holds a bounded number of lanes, however much traffic they carry.
+    """
+    reach = limits.open_end_m
+    others = lanes.selectExpr("lat", "lon", "false").union(turns.selectExpr("node.lat", "node.lon", "true"))
+    others = with_home_cube(others.toDF("other_lat", "other_lon", "is_turn"), reach, "other_lat", "other_lon")
+    positions = "lat", "lon", "other_lat", "other_lon"
+    angle = F.radians(bearing(*positions)) - F.col("axis")
+    in_line = f"abs(metres * sin(angle)) <= {2 * limits.sideways_m} + {limits.sideways_share} * metres"
+    return (
+        with_cubes_in_reach(lanes, reach)
+        .join(others, "cube")
+        .withColumns({"metres": metres_between(*positions), "angle": angle})
+        .where(F.col("metres") <= reach)
+        .groupBy("cell", "sector", "lat", "lon")
+        .agg(
+            F.bool_or("is_turn").alias("is_near_turn"),
+            F.expr(f"bool_or({in_line} AND metres * cos(angle) > 0)").alias("goes_on"),
+            F.expr(f"bool_or({in_line} AND metres * cos(angle) < 0)").alias("goes_back"),
+        )
+        .where("NOT is_near_turn AND goes_on != goes_back")
+        .selectExpr("struct(cell AS id, lat, lon) AS node")
+    )
 
 
 def follow_traces(samples: Timeline, nodes: DataFrame) -> DataFrame:
@@ -197,14 +236,15 @@ def follow_traces(samples: Timeline, nodes: DataFrame) -> DataFrame:
     )
 
 
-def infer_streets(tracks: Timeline) -> DataFrame:
+def infer_streets(tracks: Timeline, limits: NoiseLimits = NoiseLimits()) -> DataFrame:
     """One row per street and driving direction between two nodes.
 
     `from_streets` and `to_streets` count the streets that meet at each end: three or more make a
-    junction. `one_way` means that no bus was seen going the other way.
+    junction, and one a dead end. `one_way` means that no bus was seen going the other way. No street
+    is left out for being little used; `passes` tells how much evidence there is for it.
     """
-    samples = sample_steps(trace_steps(tracks))
-    sections = materialize(follow_traces(samples, materialize(find_nodes(samples.rows))))
+    samples = sample_steps(trace_steps(tracks, limits))
+    sections = materialize(follow_traces(samples, materialize(find_nodes(samples.rows, limits))))
     traffic = sections.groupBy(*_STREET).agg(
         F.count_if(F.col("section") == 0).alias("passes"),
         F.count_distinct("bus_id").alias("buses"),
@@ -212,7 +252,6 @@ def infer_streets(tracks: Timeline) -> DataFrame:
     )
     streets = materialize(traffic.join(_shapes(sections), _STREET))
     opposite = streets.selectExpr("to_node AS from_node", "from_node AS to_node", "false AS one_way")
-    streets = streets.where(F.col("passes") >= MIN_PASSES)
 
     ends = streets.selectExpr("stack(2, from_node, to_node, to_node, from_node) AS (node, neighbour)")
     degrees = ends.distinct().groupBy("node").count()
@@ -250,5 +289,5 @@ def _shapes(sections: DataFrame) -> DataFrame:
 
 
 def road_map_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street network that the buses drive on, with its junctions and driving directions."""
+    """The street network that the buses drive on, with its junctions, dead ends and driving directions."""
     return infer_streets(read_tracks(spark, data_dir))
