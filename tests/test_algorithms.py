@@ -6,6 +6,7 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
 from statistics import median_low
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.building import at
+from tripwright.algorithms import line_simplification
 from tripwright.algorithms.components import connected_components
 from tripwright.algorithms.line_simplification import simplify
 from tripwright.algorithms.median_slope import lower_median_slope
@@ -21,11 +23,15 @@ from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.quantiles import distribution, quantile
 from tripwright.algorithms.shortest_paths import nearest_source
 from tripwright.algorithms.similar_sets import collect_sets, similar_pairs, similarity_groups
+from tripwright.algorithms.slicing import HOT_ROWS_SETTING
 from tripwright.algorithms.time_ranges import aggregate_ranges, join_during
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.geo import cell_id, cell_of, metres_between
+from tripwright.session import temporary_settings
 from tripwright.storage import materialize
 
+LINE_SCHEMA = "line string, seq long, x double, y double"
+
 
 @pytest.fixture
 def chance():
@@ -178,11 +184,21 @@ def test_long_lines_are_simplified_like_short_ones(spark, tiny_tasks, chance):
         "point": [(1.0, 1.0)],
     }
     rows = [(line, seq, x, y) for line, points in lines.items() for seq, (x, y) in enumerate(points)]
-    kept = simplify(Timeline.of(table(spark, rows, "line string, seq long, x double, y double"), ["line"], ["seq"]), 25)
+    kept = simplify(Timeline.of(table(spark, rows, LINE_SCHEMA), ["line"], ["seq"]), 25)
     expected = [(line, seq) for line, points in lines.items() for seq in brute_force.douglas_peucker(points, 25)]
     assert sorted(map(tuple, kept.collect())) == sorted(expected)
 
 
+def test_a_shuttle_loses_many_legs_in_each_round(spark):
+    points = [(100.0 * abs(seq % 8 - 4), 30.0 * abs(seq % 8 - 4) ** 2) for seq in range(400)]
+    rows = table(spark, [("shuttle", seq, *point) for seq, point in enumerate(points)], LINE_SCHEMA)
+    rounds = mock.patch.object(line_simplification, "replace_table", wraps=line_simplification.replace_table)
+    with temporary_settings(spark, {HOT_ROWS_SETTING: 100}), rounds as stored:
+        kept = simplify(Timeline.of(rows, ["line"], ["seq"]), 25).collect()
+    assert sorted(row.seq for row in kept) == sorted(brute_force.douglas_peucker(points, 25))
+    assert stored.call_count <= 6
+
+
 @given(st.dictionaries(st.integers(-50, 50), st.integers(-5, 5), min_size=1), st.sampled_from([1, 10, 10_000]))
 def test_the_median_slope_does_not_depend_on_the_memory_allowed(series, in_memory):
     points = sorted(series.items())

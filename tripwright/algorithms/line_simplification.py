@@ -1,86 +1,144 @@
-"""Douglas-Peucker line simplification (1973) for lines of any length."""
+"""Douglas-Peucker line simplification (1973) for lines of any length.
+
+Lines that fit one task are simplified in memory, many at a time. A longer one is stored once, in blocks with
+their convex hulls. The point of a block that lies farthest from any segment is a corner of its hull, so a task
+with a few whole blocks and the hulls of the rest can keep splitting until the farthest point lies in a block
+that it lacks. The next round brings that block. Positions are complex numbers throughout.
+"""
 
 import math
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import task_rows
 from tripwright.algorithms.timeline import Timeline
-from tripwright.storage import materialize
+from tripwright.storage import materialize, replace_table, scratch_path
 
-# Every point carries the two kept points between which it lies, as these fields with suffix _a and _b.
+# A stretch of a line is given by the two kept points at its ends: these fields with the suffixes _a and _b.
 _POINT = ("seq", "x", "y")
+_STRETCH = [f"{field}_{end}" for end in "ab" for field in _POINT]
+_BLOCKS_PER_TASK = 8
 
 
 def simplify(lines: Timeline, tolerance: float, *carried: str) -> DataFrame:
     """The points that are needed to draw each line within `tolerance`: their keys, `seq` and `carried` columns.
 
-    Points have plane coordinates `x` and `y` and are numbered by `seq`. A stretch too long for one
-    task is split at its farthest point by an aggregation, as often as it takes; the short stretches
-    are then finished in memory, many at a time.
+    Points have plane coordinates `x` and `y`, and `seq` numbers them consecutively from 0 or above.
     """
     keys, longest = list(lines.keys), task_rows(lines.rows.sparkSession)
-    ends = [f"{end}.{field} AS {field}_{end}" for end in "ab" for field in _POINT]
     points = lines.with_overall(a=("min", F.struct(*_POINT)), b=("max", F.struct(*_POINT))).rows
-    points = points.selectExpr(*keys, *carried, *_POINT, *ends)
-
-    is_long = f"seq > seq_a AND seq < seq_b AND seq_b - seq_a > {longest}"
-    short = []
-    while True:
-        points = materialize(points)
-        short.append(points.where(f"NOT ({is_long})"))
-        if points.where(is_long).isEmpty():
-            break
-        points = _split_at_farthest(points.where(is_long), keys, tolerance)
-    points = reduce(DataFrame.unionByName, short)
-
-    result = points.select(*keys, "seq", *carried)
-    columns = result.columns
+    ends = (f"{end}.{field} AS {field}_{end}" for end in "ab" for field in _POINT)
+    points = materialize(points.selectExpr(*keys, *carried, *_POINT, *ends))
+    result, is_long = points.select(*keys, "seq", *carried).schema, F.expr("seq_b - seq_a") > longest
 
     def finish(stretches: pd.DataFrame) -> pd.DataFrame:
-        stretches = stretches.assign(stretch=stretches.groupby([*keys, "seq_a"], sort=False).ngroup())
+        stretches = stretches.assign(stretch=stretches.groupby(keys, sort=False).ngroup())
         stretches = stretches.sort_values(["stretch", "seq"])
-        return stretches.loc[_kept(stretches, tolerance), columns]
+        return stretches.loc[_kept(stretches, tolerance), result.names]
 
     tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(points.count() / longest))
-    shared_out = points.withColumn("_task", F.pmod(F.xxhash64(*keys, "seq_a"), F.lit(tasks)))
-    return shared_out.groupBy("_task").applyInPandas(finish, result.schema)
+    shared_out = points.where(~is_long).withColumn("_task", F.pmod(F.xxhash64(*keys), F.lit(tasks)))
+    kept, long = shared_out.groupBy("_task").applyInPandas(finish, result), points.where(is_long)
+    if long.isEmpty():
+        return kept
+    chosen = _simplify_in_blocks(long, keys, tolerance, max(1, longest // _BLOCKS_PER_TASK))
+    return kept.unionByName(long.join(chosen, [*keys, "seq"], "semi").select(*result.names))
 
 
-def _distance_to_chord() -> Column:
-    dx, dy, px, py = "(x_b - x_a)", "(y_b - y_a)", "(x - x_a)", "(y - y_a)"
-    along = f"least(1, greatest(0, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    return F.expr(f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})")
+def _simplify_in_blocks(points: DataFrame, keys: list[str], tolerance: float, block_size: int) -> DataFrame:
+    """The keys and `seq` of the points to keep.
 
-
-def _split_at_farthest(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """Make each stretch's farthest point a new end, or drop the stretch's points if none is far enough."""
-    rank = F.struct(_distance_to_chord().alias("distance"), (-F.col("seq")).alias("earliness"), *_POINT)
-    farthest = points.groupBy(*keys, "seq_a").agg(F.max(rank).alias("far")).where(F.col("far.distance") > tolerance)
-    new_ends = {
-        f"{field}_{end}": F.expr(f"if(seq {beyond} far.seq, far.{field}, {field}_{end})")
-        for end, beyond in (("a", ">="), ("b", "<="))
-        for field in _POINT
-    }
-    return points.join(materialize(farthest), [*keys, "seq_a"]).withColumns(new_ends).drop("far")
+    Each round turns the open stretches into finished ones and further open ones, whose `focus` is the block that
+    they wait for.
+    """
+    blocks = materialize(_blocks(points, keys, block_size))
+    stretches = points.where("seq = seq_a").select(*keys, *_STRETCH, F.lit(0).cast("long").alias("focus"))
+    schema, rounds = stretches.schema.toNullable(), scratch_path(points.sparkSession, "stretches")
+
+    def split(its_blocks: pd.DataFrame) -> pd.DataFrame:
+        parts = pd.DataFrame(_split(its_blocks.sort_values("block"), tolerance), columns=[*_STRETCH, "focus"])
+        return parts.assign(**{key: its_blocks[key].iloc[0] for key in keys})
+
+    first, last = f"seq_a div {block_size}", f"seq_b div {block_size}"
+    loaded_from = f"greatest({first}, least(focus - {_BLOCKS_PER_TASK // 2}, {last} - {_BLOCKS_PER_TASK - 1}))"
+    is_loaded = f"block IN ({first}, {last}) OR block - {loaded_from} BETWEEN 0 AND {_BLOCKS_PER_TASK - 1}"
+    for number in count():
+        spanned = stretches.withColumn("block", F.explode(F.expr(f"sequence({first}, {last})")))
+        offered = spanned.join(blocks, [*keys, "block"]).withColumn("points", F.expr(f"if({is_loaded}, points, NULL)"))
+        parts = replace_table(offered.groupBy(*keys, "seq_a").applyInPandas(split, schema), f"{rounds}/round={number}")
+        stretches = parts.where("focus IS NOT NULL")
+        if stretches.isEmpty():
+            return points.sparkSession.read.parquet(rounds).selectExpr(*keys, "explode(array(seq_a, seq_b)) AS seq")
+
+
+def _blocks(points: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """Per `block` of each line: its `first_seq`, and its `points` and `hull` as packed complex numbers."""
+    numbered = points.select(*keys, F.expr(f"seq div {block_size}").alias("block"), *_POINT)
+
+    def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("seq")
+        at = (block["x"] + 1j * block["y"]).to_numpy()
+        return pd.DataFrame([(*key, block["seq"].iloc[0], at.tobytes(), _convex_hull(at).tobytes())])
+
+    schema = f"{numbered.drop(*_POINT).schema.toDDL()}, first_seq bigint, points binary, hull binary"
+    return numbered.groupBy(*keys, "block").applyInPandas(pack, schema)
+
+
+def _convex_hull(points: np.ndarray) -> np.ndarray:
+    """The corners of the hull in no order, by Quickhull."""
+    points = np.unique(points)
+    corners = [points[0], points[-1]]
+    sides = [(*corners, points[1:-1]), (*reversed(corners), points[1:-1])]
+    while sides:
+        a, b, candidates = sides.pop()
+        heights = ((candidates - a) * np.conj(b - a)).imag
+        if (heights > 0).any():
+            corners.append(apex := candidates[heights.argmax()])
+            outside = candidates[(heights > 0) & (candidates != apex)]
+            sides += [(a, apex, outside), (apex, b, outside)]
+    return np.array(corners)
+
+
+def _split(blocks: pd.DataFrame, tolerance: float) -> list[tuple]:
+    """Split one stretch as far as its loaded blocks allow; each part comes with the block it waits for, if any."""
+    is_loaded = blocks["points"].notna().to_numpy()
+    pieces = [np.frombuffer(packed, complex) for packed in blocks["points"].where(is_loaded, blocks["hull"])]
+    at, owner = np.concatenate(pieces), np.repeat(np.arange(len(pieces)), list(map(len, pieces)))
+    seq = np.concatenate([first + np.arange(len(piece)) for first, piece in zip(blocks["first_seq"], pieces)])
+
+    parts, pending = [], [(blocks["seq_a"].iloc[0] - seq[0], len(at) - 1 - (seq[-1] - blocks["seq_b"].iloc[0]))]
+    while pending:
+        a, b = pending.pop()
+        distances = _distances(at[a:b], at[a], at[b])
+        farthest, is_straight = a + distances.argmax(), distances.max() <= tolerance
+        if is_straight or not is_loaded[owner[farthest]]:
+            focus = None if is_straight else blocks["block"].iloc[owner[farthest]]
+            parts.append((seq[a], at[a].real, at[a].imag, seq[b], at[b].real, at[b].imag, focus))
+        else:
+            pending += [(a, farthest), (farthest, b)]
+    return parts
+
+
+def _distances(at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How far each position lies from the segment between `a` and `b`."""
+    offset, chord = at - a, b - a
+    length = chord.real * chord.real + chord.imag * chord.imag
+    along = (offset.real * chord.real + offset.imag * chord.imag) / np.where(length > 0, length, 1)
+    return np.abs(offset - along.clip(0, 1) * chord)
 
 
 def _kept(points: pd.DataFrame, tolerance: float) -> np.ndarray:
-    """Which points stay. All stretches are split side by side, with positions as complex numbers."""
+    """Which points of whole lines stay. All stretches are split side by side."""
     kept = ((points["seq"] == points["seq_a"]) | (points["seq"] == points["seq_b"])).to_numpy(copy=True)
     rows = np.flatnonzero(~kept)
     at, a, b = ((points[f"x{end}"] + 1j * points[f"y{end}"]).to_numpy()[rows] for end in ("", "_a", "_b"))
     stretch = points["stretch"].to_numpy()[rows]
     while len(rows):
-        offset, chord = at - a, b - a
-        length = chord.real * chord.real + chord.imag * chord.imag
-        along = (offset.real * chord.real + offset.imag * chord.imag) / np.where(length > 0, length, 1)
-        distance = np.abs(offset - along.clip(0, 1) * chord)
-
+        distance = _distances(at, a, b)
         begins = np.concatenate([[True], stretch[1:] != stretch[:-1]])
         starts, stretch, places = np.flatnonzero(begins), np.cumsum(begins) - 1, np.arange(len(rows))
         greatest = np.maximum.reduceat(distance, starts)[stretch]
