@@ -7,6 +7,8 @@ from tripwright.functions.geo import EARTH_RADIUS_M
 
 # Below this sine the two ends coincide or are antipodes, and no arc between them is defined.
 _SMALLEST_SINE = 1e-12
+# More than rounding can add to a squared distance between unit vectors.
+_ROUNDING = 1e-14
 
 # SQL for a vector's three components.
 _Vector = tuple[str, ...]
@@ -28,31 +30,42 @@ def _dot(a: _Vector, b: _Vector) -> str:
     return f"({' + '.join(f'{p} * {q}' for p, q in zip(a, b))})"
 
 
-def _length(vector: _Vector) -> str:
-    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in vector)})"
+def _squared_length(vector: _Vector) -> str:
+    return f"({' + '.join(f'pow({component}, 2)' for component in vector)})"
 
 
 def arc_between(start: str, end: str) -> Column:
     """The shorter arc between two unit vectors as one flat struct, prepared for `metres_to_nearest_arc`.
 
     Its `pole` stands at right angles to it. A position has its foot on the arc if it lies on the
-    inner side of both `past_a` and `before_b`.
+    inner side of both `past_a` and `before_b`. The whole arc lies in the ball of `radius` around half
+    the `sum` of its ends.
     """
     a, b = _vector(f"{start}."), _vector(f"{end}.")
     # The cross product of the nearly equal ends themselves would cancel most of its digits.
-    pole = _cross(a, _minus(b, a))
-    vectors = {"a": a, "b": b, "pole": pole, "past_a": _cross(pole, a), "before_b": _cross(b, pole)}
-    fields = (f"{value} AS {name}_{axis}" for name, vector in vectors.items() for axis, value in zip("xyz", vector))
-    return F.expr(f"struct({', '.join(fields)}, {_length(pole)} AS sine)")
+    pole, total = _cross(a, _minus(b, a)), tuple(f"({p} + {q})" for p, q in zip(a, b))
+    vectors = {"a": a, "b": b, "sum": total, "pole": pole, "past_a": _cross(pole, a), "before_b": _cross(b, pole)}
+    fields = [f"{value} AS {name}_{axis}" for name, vector in vectors.items() for axis, value in zip("xyz", vector)]
+    fields += [
+        f"sqrt({_squared_length(pole)}) AS sine",
+        f"sqrt({_squared_length(_minus(b, a))}) / 2 AS radius",
+        f"1 + {_squared_length(total)} / 4 - {_ROUNDING}D AS offset",
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def metres_to_nearest_arc(arcs: str) -> Column:
-    """The shortest distance from the unit vector in the columns `x`, `y`, `z` to any of an array of arcs."""
+    """The shortest distance from the unit vector in the columns `x`, `y`, `z` to any of an array of arcs.
+
+    Arcs are compared by chord. One dot product gives the squared distance to the centre of an arc's ball, and
+    rules out every arc that cannot beat the best so far.
+    """
     position = _vector("")
+    may_be_nearer = f"arc.offset - {_dot(position, _vector('arc.sum_'))} < pow(best + arc.radius, 2)"
     inner_sides = (f"{_dot(position, _vector(f'arc.{side}_'))} >= 0" for side in ("past_a", "before_b"))
     is_beside = f"arc.sine > {_SMALLEST_SINE}D AND {' AND '.join(inner_sides)}"
-    to_circle = f"asin(least(1, abs({_dot(position, _vector('arc.pole_'))}) / arc.sine))"
-    chords = (_length(_minus(position, _vector(f"arc.{end}_"))) for end in "ab")
-    to_nearer_end = f"2 * asin(least(2, {', '.join(chords)}) / 2)"
-    angles = f"transform({arcs}, arc -> if({is_beside}, {to_circle}, {to_nearer_end}))"
-    return F.expr(f"{EARTH_RADIUS_M} * array_min({angles})")
+    to_circle = f"2 * sin(asin(least(1, abs({_dot(position, _vector('arc.pole_'))}) / arc.sine)) / 2)"
+    to_ends = (_squared_length(_minus(position, _vector(f"arc.{end}_"))) for end in "ab")
+    chord = f"if({is_beside}, {to_circle}, sqrt(least({', '.join(to_ends)})))"
+    shortest = f"aggregate({arcs}, 2D, (best, arc) -> if({may_be_nearer}, least(best, {chord}), best))"
+    return F.expr(f"{2 * EARTH_RADIUS_M} * asin({shortest} / 2)")
