@@ -15,9 +15,9 @@ from tripwright import storage
 from tripwright.plans import archive, backfill, file_job, posting, trip_tables
 from tripwright.plans.trip_updates import JourneyTable
 from tripwright.schema import PING_FIELDS
-from tripwright.sinks import tables
-from tripwright.sinks.delivery import Retry, UndeliveredError
-from tripwright.sinks.senders import DeliveryKey, HttpSender
+from tripwright.sinks import logs, tables
+from tripwright.sinks.delivery import NOT_TRIED, Retry, UndeliveredError, send_documents
+from tripwright.sinks.senders import DeliveryKey, FolderSender, HttpSender, RefusedError
 from tripwright.sources.tables import read_table
 
 DAY = 86_400
@@ -88,18 +88,44 @@ def test_posting_retries_reports_and_resumes(spark, tmp_path):
     assert received() == ["a", "b", "c", "c"]
 
 
-def test_the_http_sender_posts_json_with_a_stable_key():
-    url, key = "https://trips.example/trips", DeliveryKey("büs\n", "2024-01-01")
-    with mock.patch("urllib.request.urlopen") as urlopen:
-        response = urlopen.return_value.__enter__.return_value
-        response.url = url
-        HttpSender(url)(key, '{"busId": "büs"}')
-        response.url = "https://trips.example/login"
-        with pytest.raises(OSError, match="redirected"):
-            HttpSender(url)(key, "{}")
-    first, second = (call.args[0] for call in urlopen.call_args_list)
-    assert (first.method, first.full_url, json.loads(first.data)) == ("POST", url, {"busId": "büs"})
-    assert first.headers == second.headers == {"Content-type": "application/json", "Idempotency-key": key.token()}
+def test_a_stopped_posting_keeps_its_outbox_and_sends_only_the_rest(spark, tmp_path):
+    buses = [f"bus-{number:02}" for number in range(20)]
+    pings, service = frame(spark, "pings", [ping(bus, bus) for bus in buses]), FolderSender(f"{tmp_path}/service")
+    stops_in_second_wave = mock.Mock(wraps=posting.send_documents, side_effect=[mock.DEFAULT, Interruption])
+    with mock.patch.object(posting, "send_documents", stops_in_second_wave), pytest.raises(Interruption):
+        posting.post_archive(pings, service, str(tmp_path))
+    assert 0 < posting.read_receipts(spark, str(tmp_path)).count() == service.received(spark).count() < len(buses)
+    with mock.patch.object(posting, "summarize", side_effect=AssertionError("computed again")):
+        posting.post_archive(pings, service, str(tmp_path))
+    assert sorted(row.bus_id for row in service.received(spark).collect()) == buses
+
+
+def test_sending_stops_in_an_outage_but_goes_on_after_refusals(spark):
+    def attempts(failure):
+        def sender(_key, _document):
+            raise failure("no")
+
+        documents = spark.range(0, 6, 1, 1).selectExpr("string(id) bus_id", "'' trip_start_time", "'{}' document")
+        return [(row.attempts, row.error == NOT_TRIED) for row in send_documents(documents, sender, QUICK).collect()]
+
+    assert attempts(TimeoutError) == 3 * [(2, False)] + 3 * [(0, True)]
+    assert attempts(RefusedError) == 6 * [(1, False)]
+
+
+def test_the_http_sender_posts_json_with_a_stable_key_over_one_connection():
+    key, sender = DeliveryKey("büs\n", "2024-01-01"), HttpSender("https://trips.example/trips?v=2", {"Fleet": "north"})
+    with mock.patch("http.client.HTTPSConnection") as connect, sender:
+        response = connect.return_value.getresponse.return_value
+        response.status = 201
+        sender(key, '{"busId": "büs"}')
+        for response.status, failure in ((302, OSError), (401, OSError), (422, RefusedError), (503, OSError)):
+            with pytest.raises(failure, match=str(response.status)):
+                sender(key, "{}")
+    connect.assert_called_once_with("trips.example", timeout=30)
+    headers = {"Content-Type": "application/json", "Idempotency-Key": key.token(), "Fleet": "north"}
+    first, *others = (call.args for call in connect.return_value.request.call_args_list)
+    assert first == ("POST", "/trips?v=2", '{"busId": "büs"}'.encode(), headers)
+    assert others == 4 * [("POST", "/trips?v=2", b"{}", headers)]
 
 
 def test_merging_twice_adds_each_event_once_and_spares_other_dates(spark, tmp_path):
@@ -146,6 +172,32 @@ def test_late_pings_join_and_move_journeys_even_if_the_update_is_interrupted(spa
     assert files(idle_day) == idle_files
 
 
+def test_updates_in_a_row_equal_a_full_recomputation(spark, tmp_path):
+    rows = [ping(str(number), "bus", 600 * number, lon=number / 10, g_force=-1) for number in range(4)]
+    table, whole = JourneyTable(spark, f"{tmp_path}/updated"), JourneyTable(spark, f"{tmp_path}/whole")
+    table.create(frame(spark, "pings", rows[:1]))
+    # By the last update, the archive has caught up with the first.
+    for archived, arriving in ((rows[:1], rows[1:2]), (rows[:1], rows[1:3]), (rows[:2], rows[3:])):
+        queue = frame(spark, "ping_messages", messages(*((0, row) for row in arriving)))
+        table.update(frame(spark, "pings", archived), queue)
+    whole.create(frame(spark, "pings", rows))
+    assert_same_rows(rows_of(table.read()), rows_of(whole.read()))
+
+
+def test_a_log_stays_in_few_folders_and_stores_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "_MERGED_AT_ONCE", 2)
+    log = logs.BatchLog(spark, str(tmp_path), "id bigint, day bigint", divided_by="day")
+    for batch_id in (0, 1, 1, 2, 2, *range(3, 12)):
+        rows = spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id", "id % 3 - 1 AS day")
+        assert log.append(rows, batch_id, note=f"after {batch_id}").collect() == rows.collect()
+    assert sorted(row.id for row in log.read().collect()) == list(range(12))
+    assert sorted(row.id for row in log.read([-1, 7]).collect()) == [0, 3, 6, 9]
+    assert log.read([]).isEmpty()
+    assert len(list(tmp_path.iterdir())) <= 5
+    log.keep_only(log.read().where("id > 9"))
+    assert (log.read().count(), log.next_batch_id(), log.last_note()) == (2, 12, "after 11")
+
+
 def test_a_keyed_table_recovers_rows_lost_half_way_through_an_update(spark, tmp_path):
     table = tables.KeyedTable(spark, f"{tmp_path}/table", "id long, value string", ["id"], F.col("id") % 2)
     table.upsert(spark.range(4).withColumn("value", F.lit("old")))
@@ -163,7 +215,7 @@ def test_a_keyed_table_recovers_rows_lost_half_way_through_an_update(spark, tmp_
 
 
 def test_a_repeated_batch_sees_what_its_predecessor_carried_over(spark, tmp_path):
-    carry, nothing = tables.CarryOver(spark, str(tmp_path)), spark.range(0)
+    carry, nothing = logs.CarryOver(spark, str(tmp_path)), spark.range(0)
     for batch_id, expected in ((0, []), (0, []), (3, [0]), (4, [3]), (4, [3]), (5, [4])):
         assert [row.id for row in carry.extend(nothing, batch_id).collect()] == expected
         carry.leave(spark.range(batch_id, batch_id + 1), batch_id)
@@ -185,6 +237,10 @@ def test_the_backfill_resumes_and_rebuilds_only_what_it_covers(spark, tmp_path):
     assert backfill.backfill_daily_trips(pings(-1), str(tmp_path)) == []
     backfill.backfill_daily_trips(pings(-1), str(tmp_path), date(2024, 1, 2), date(2024, 1, 2), run_name="repair")
     assert hard_brakes() == [0, 1, 0]
+    only_third_day = pings(-1).where("event_id = '2'")
+    backfill.backfill_daily_trips(only_third_day, str(tmp_path), date(2024, 1, 2), run_name="second day withdrawn")
+    assert hard_brakes() == [0, 1]
+    assert backfill.read_daily_trips(spark, str(tmp_path)).where("service_date = '2024-01-02'").isEmpty()
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one():

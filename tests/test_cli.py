@@ -1,12 +1,16 @@
 """The command line, from arguments to written results."""
 
 import json
+import os
+from unittest import mock
 
 import pytest
 
-from tests.building import body, messages, ping, write_tables
+from tests.building import body, drop_file, messages, ping, write_tables
+from tripwright import cli
 from tripwright.catalog import QUERIES
 from tripwright.cli import main, parse_arguments
+from tripwright.streaming import feed
 
 PINGS = [ping("1", "bus", 0, speed=40, g_force=-1), ping("2", "bus", 600, speed=20), ping("3", "bus", 0, lat=None)]
 
@@ -64,6 +68,48 @@ def test_a_tick_completes_the_windows_of_a_live_job(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/feed_health").selectExpr("sum(messages)").first()[0] == 3
 
 
+def test_a_backlog_is_drained_in_several_batches_before_a_tick_counts(spark, run, tmp_path, capsys):
+    for number, row in enumerate(PINGS):
+        drop_file(tmp_path / "queue", "ping_messages", messages((600 * number, row), first_id=number))
+        os.utime(tmp_path / "queue" / f"{number}.parquet", (number + 1, number + 1))
+    run("tick $out 2024-01-02")
+    run(f"stream closed-trips {tmp_path}/queue $out --per-batch 1")
+    assert len(list((tmp_path / "out" / "closed_trips").iterdir())) == len(PINGS) + 1
+    assert spark.read.parquet(f"{tmp_path}/out/closed_trips").select("speeding.speed").collect() == [([40, 20],)]
+    run("status $out")
+    assert capsys.readouterr().out.split() == ["missing_required", "1", "undelivered", "0"]
+
+
+def test_a_second_update_keeps_the_pings_of_the_first(spark, run, tmp_path):
+    for seconds in (700, 800):
+        drop_file(tmp_path / str(seconds), "ping_messages", messages((seconds, ping(str(seconds), "bus", seconds))))
+        run(f"update $pings {tmp_path}/{seconds} $out")
+    assert spark.read.parquet(f"{tmp_path}/out/journeys").select("pings").collect() == [(4,)]
+
+
+def test_source_options_and_headers_are_passed_on(spark, run, monkeypatch):
+    # The token is made up for the test.
+    monkeypatch.setenv("TRIPS_TOKEN", "Bearer abc=")
+    with mock.patch.object(cli, "feed") as streams, mock.patch.dict(cli._LIVE_JOBS, {"trips-service": passed_sender}):
+        run(
+            "stream trips-service pings $out --kafka broker:9092 --per-batch 500 --service https://trips.example "
+            "--source-option kafka.security.protocol=SASL_SSL --header Authorization=$TRIPS_TOKEN"
+        )
+    assert streams.run.call_args.args[1].headers == {"Authorization": "Bearer abc="}
+    assert feed.kafka_options(*streams.kafka_feed.call_args.args, **streams.kafka_feed.call_args.kwargs) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "pings",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 500,
+        "kafka.security.protocol": "SASL_SSL",
+    }
+
+
+def passed_sender(_feed, _output, sender):
+    """Stands in for a job, to show which sender it was given."""
+    return sender
+
+
 def test_a_job_without_its_required_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["replay", "trips-service", "in", "out"])

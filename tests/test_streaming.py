@@ -1,29 +1,32 @@
 """The live jobs across micro-batches, restarts and failures."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, drop_file, messages, ping
+from tests.building import at, body, drop_file, messages, ping
 from tests.comparing import assert_matches_sql, rows_of
 from tests.senders import UnreliableSender
 from tripwright.rules import LiveRules
-from tripwright.sinks.delivery import Retry
-from tripwright.sinks.tables import CarryOver
+from tripwright.sinks.delivery import Retry, describe_received
+from tripwright.sinks.logs import BatchLog
+from tripwright.sinks.senders import FolderSender
 from tripwright.sources.tables import read_table, table_path
 from tripwright.statements import statement
-from tripwright.streaming import alerts, boards, feed, ingest, trips
+from tripwright.streaming import alerts, boards, feed, ingest, intake, running_trips, trips
 from tripwright.streaming.replay import replay
 
 REPLAYED = {
     "stream_pings": (ingest.ingest_job, ingest.read_ingested),
     "stream_feed_health": (ingest.feed_health_job, ingest.read_feed_health),
     "stream_closed_trips": (trips.closed_trips_job, trips.read_closed_trips),
-    "stream_running_trips": (trips.running_trips_job, trips.read_running_trips),
+    "stream_running_trips": (running_trips.running_trips_job, running_trips.read_running_trips),
     "stream_safety_windows": (alerts.safety_windows_job, alerts.read_safety_windows),
     "stream_silence_alerts": (alerts.silence_alerts_job, alerts.read_silence_alerts),
     "stream_speeding_alerts": (alerts.speeding_alerts_job, alerts.read_speeding_alerts),
@@ -67,9 +70,9 @@ class Queue:
     def deliver(self, job, *arrivals):
         drop_file(self.folder, "ping_messages", messages(*arrivals, first_id=self.delivered))
         self.delivered += len(arrivals)
-        feed.run(self.spark, self.writers(job))
+        feed.run(self.spark, self.writer(job), clock=self.clock)
 
-    def writers(self, job):
+    def writer(self, job):
         return job(self.clock.attach(feed.file_stream(self.spark, str(self.folder))), self.output)
 
     def read(self, reader, *columns):
@@ -97,14 +100,11 @@ def test_a_trip_is_written_once_it_is_over_and_its_state_released(queue):
     queue.deliver(job)
     assert closed() == [("a", 2)]
     queue.clock.tick(at(7_200 + 1_800 + 601))
-    main, quarantine = feed.start(queue.spark, queue.writers(job))
-    main.awaitTermination()
-    quarantine.awaitTermination()
+    queue.deliver(job)
     assert closed() == [("a", 2), ("z", 0)]
-    assert {operator.numRowsTotal for operator in main.lastProgress.stateOperators} == {0}
-    open_trips = CarryOver(queue.spark, f"{queue.output}/checkpoints/open_trips")
-    assert open_trips.extend(queue.spark.range(0), main.lastProgress.batchId + 1).isEmpty()
-    assert queue.read(ingest.read_quarantine, "reject_reason") == [("untimely",)] * 2
+    held = BatchLog(queue.spark, f"{queue.output}/checkpoints/held_pings", "event_id string")
+    assert held.next_batch_id() > 0 and held.read().isEmpty()
+    assert queue.read(intake.read_quarantine, "reject_reason") == [("untimely",)] * 2
 
 
 def test_the_earliest_timely_ping_is_not_lost_behind_the_latest(queue):
@@ -123,22 +123,117 @@ def test_a_lagging_partition_is_waited_for_if_disorder_is_allowed(queue):
     assert queue.read(alerts.read_silence_alerts, "bus_id") == [("lagging",)]
 
 
-def test_a_failed_delivery_stops_the_job_and_is_repeated_after_a_restart(queue, tmp_path):
+def test_a_message_behind_the_horizon_is_quarantined_and_counted(spark, tmp_path):
+    def lagging_queue(name, job):
+        queue = Queue(spark, tmp_path / name)
+        queue.deliver(job, on_time("0", "a", 0), on_time("1", "ahead", 1_800))
+        queue.deliver(job, on_time("2", "lagging", 1, speed=9))
+        return queue
+
+    alerting = lagging_queue("alerts", alerts.silence_alerts_job)
+    quarantined = alerting.read(intake.read_quarantine, "reject_reason", "body")
+    assert quarantined == [("out_of_order", body(ping("2", "lagging", 1, speed=9)))]
+    health = lagging_queue("health", ingest.feed_health_job)
+    assert health.read(ingest.read_feed_health, "window_start", "messages", "timely") == [(at(0), 2, 2)]
+
+
+def service_job(pings, output):
+    return trips.trips_service_job(pings, output, FolderSender(f"{output}/service"))
+
+
+def read_service(spark, output):
+    return describe_received(FolderSender(f"{output}/service").received(spark))
+
+
+# Event x comes again without its speed, and much later with a new time, just before another brake.
+COPIES = [
+    [on_time("x", "a", 0, speed=70, g_force=-1), (1, ping("x", "a", 0)), on_time("next", "a", 200, lon=0.1, speed=0)],
+    [on_time("other", "b", 9_000)],
+    [on_time("x", "a", 12_000, speed=80, g_force=-1), on_time("y", "a", 12_010, g_force=-1)],
+]
+WITHOUT_COPIES = {
+    "closed": (trips.closed_trips_job, trips.read_closed_trips, "hard_brakes", [(0,), (1,), (1,)]),
+    "service": (service_job, read_service, "speeding_count", [(0,), (0,), (1,)]),
+    "windows": (alerts.safety_windows_job, alerts.read_safety_windows, "sum(pings)", [(3 * 4,)]),
+    "silence": (alerts.silence_alerts_job, alerts.read_silence_alerts, "silent_from", [(at(0),)]),
+    "speeding": (alerts.speeding_alerts_job, alerts.read_speeding_alerts, "speed", [(70,)]),
+    "bursts": (alerts.brake_bursts_job, alerts.read_brake_bursts, "event_id", []),
+}
+
+
+@pytest.mark.parametrize("name", WITHOUT_COPIES)
+def test_only_the_first_copy_of_an_event_counts_however_the_queue_is_divided(spark, tmp_path, name):
+    job, read, column, expected = WITHOUT_COPIES[name]
+
+    def result(deliveries):
+        queue = Queue(spark, tmp_path / str(len(deliveries)))
+        for arrivals in deliveries:
+            queue.deliver(job, *arrivals)
+        return queue.read(read, column)
+
+    divided = [*COPIES[:-1], [*COPIES[-1], (99_000, "only moves the clock")]]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(result, [divided, [sum(divided, [])]])) == [expected, expected]
+
+
+def test_a_batch_that_is_stopped_after_its_output_is_not_doubled(queue):
+    append = BatchLog.append
+
+    def stop_before_recording_events(log, *arguments, **options):
+        if log.path.endswith("seen_events"):
+            raise InterruptedError("stopped")
+        return append(log, *arguments, **options)
+
+    with mock.patch.object(BatchLog, "append", stop_before_recording_events), pytest.raises(StreamingQueryException):
+        queue.deliver(trips.closed_trips_job, on_time("1", "a", 0), on_time("2", "a", 7_200))
+    queue.deliver(trips.closed_trips_job, on_time("3", "a", 7_210), on_time("4", "b", 20_000))
+    assert queue.read(trips.read_closed_trips, "bus_id", "size(speeding)") == [("a", 0), ("a", 1)]
+
+
+def test_a_refused_document_holds_up_no_other_and_is_delivered_later(queue, tmp_path):
     def job(*down_for):
         sender = UnreliableSender(tmp_path / "service", down_for)
         return partial(trips.trips_service_job, sender=sender, retry=Retry(attempts=2, pause_seconds=0))
 
     def received():
-        return set(UnreliableSender(tmp_path / "service").received(queue.spark).collect())
+        return sorted(row.bus_id for row in UnreliableSender(tmp_path / "service").received(queue.spark).collect())
 
-    with pytest.raises(StreamingQueryException, match="not answering"):
-        queue.deliver(job("b"), on_time("1", "a", 0), on_time("2", "b", 0), on_time("3", "open", 7_200))
-    assert [row.bus_id for row in received()] == ["a"]
+    queue.deliver(job("b"), on_time("1", "a", 0), on_time("2", "b", 0), on_time("3", "c", 7_200))
+    assert received() == ["a"]
+    queue.deliver(job("b"), on_time("4", "open", 14_400))
+    assert received() == ["a", "c"]
+    assert queue.read(trips.read_undelivered, "bus_id", "attempts", "error LIKE '%not answering%'") == [("b", 4, True)]
     queue.deliver(job())
-    assert sorted(row.bus_id for row in received()) == ["a", "b"]
-    queue.clock.tick()
-    queue.deliver(job(), on_time("4", "open", 7_260))
-    assert sorted(row.bus_id for row in received()) == ["a", "b", "open"]
+    assert received() == ["a", "b", "c"]
+    assert queue.read(trips.read_undelivered, "bus_id") == []
+
+
+def test_a_late_ping_changes_its_predecessors_speed_without_reading_other_days(queue):
+    job, day = running_trips.running_trips_job, 86_400
+    speeds = partial(queue.read, running_trips.read_running_trips, "speeding.speed::array<int>", "hard_brakes")
+    history = [on_time(f"old-{number}", "a", -number * day, speed=1, g_force=-1) for number in (3, 2, 1)]
+    queue.deliver(job, *history, on_time("1", "a", 3_000), on_time("3", "a", 7_200, speed=2))
+    assert speeds() == [([1, 1, 1, 0, 2], 3)]
+
+    with mock.patch.object(BatchLog, "read", autospec=True, side_effect=BatchLog.read) as read:
+        queue.deliver(job, (9 * day, ping("2", "a", 6_600, lon=0.5, speed=3, g_force=-1)))
+    assert speeds() == [([1, 1, 1, 55, 3, 2], 4)]
+    assert [BatchLog.read(*call.args).count() for call in read.call_args_list] == [3]
+
+
+def test_a_tick_reaches_a_running_job(queue):
+    drop_file(queue.folder, "ping_messages", messages(on_time("1", "a", 0)))
+    writer = queue.writer(ingest.feed_health_job)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feed.run, queue.spark, writer, timedelta(seconds=1), queue.clock)
+        queue.clock.tick()
+        deadline = time.monotonic() + 120
+        while not (counts := queue.read(ingest.read_feed_health, "messages")) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for query in queue.spark.streams.active:
+            query.stop()
+        running.result()
+    assert counts == [(1,)]
 
 
 def test_speeding_alerts_do_not_wait_for_the_trip_to_end(queue):
@@ -170,7 +265,7 @@ def test_pings_and_tickets_may_arrive_in_any_order(queue, data_dirs, tmp_path):
         drop_file(tmp_path / "pings", "pings", some_pings)
         drop_file(tmp_path / "breakdowns", "breakdowns", some_tickets)
         streams = [feed.file_stream(spark, str(tmp_path / name), name) for name in ("pings", "breakdowns")]
-        jobs = boards.breakdown_context_job(*streams, queue.output) + boards.bus_state_job(streams[0], queue.output)
-        feed.run(spark, jobs)
+        feed.run(spark, boards.breakdown_context_job(*streams, queue.output))
+        feed.run(spark, boards.bus_state_job(streams[0], queue.output))
     assert_matches_sql(boards.read_breakdown_context(spark, queue.output), data, statement("stream_breakdown_context"))
     assert_matches_sql(boards.read_bus_state(spark, queue.output), data, statement("stream_bus_state"))

@@ -18,7 +18,7 @@ from tripwright.models import anomalies, arrival_delay, breakdowns, gap_filling,
 from tripwright.operators import contract, documents, events, motion, trips
 from tripwright.plans import archive, backfill, posting, trip_tables, trip_updates
 from tripwright.sources import messages
-from tripwright.streaming import alerts, boards, ingest
+from tripwright.streaming import alerts, boards, ingest, running_trips
 from tripwright.streaming import trips as live_trips
 
 _QUERIES = (
@@ -56,7 +56,7 @@ _QUERIES = (
     ingest.stream_pings,
     ingest.stream_feed_health,
     live_trips.stream_closed_trips,
-    live_trips.stream_running_trips,
+    running_trips.stream_running_trips,
     live_trips.queue_to_trips_service,
     alerts.stream_safety_windows,
     alerts.stream_silence_alerts,

@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.catalog import QUERIES
 from tripwright.plans import archive, backfill, file_job, posting, trip_tables
@@ -18,7 +19,7 @@ from tripwright.session import build_session
 from tripwright.sinks.senders import FolderSender, HttpSender, Sender
 from tripwright.sources.tables import read_messages, read_pings, read_table
 from tripwright.storage import scratch_scope
-from tripwright.streaming import alerts, boards, feed, ingest, trips
+from tripwright.streaming import alerts, boards, feed, ingest, intake, running_trips, trips
 from tripwright.streaming.replay import Job, replay
 
 
@@ -60,7 +61,7 @@ def _documents(spark: SparkSession, args: Namespace) -> None:
 
 def _post(spark: SparkSession, args: Namespace) -> None:
     """Deliver each bus's trip document to the trips service."""
-    posting.post_archive(read_pings(spark, args.pings), args.service, args.output, args.limit_kph, waves=args.waves)
+    posting.post_archive(read_pings(spark, args.pings), _sender(args), args.output, args.limit_kph, waves=args.waves)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +88,9 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 def _live_job(spark: SparkSession, args: Namespace) -> Job:
     """The chosen job with those of the options that it takes."""
     job = _LIVE_JOBS[args.job]
-    options = {"rules": LiveRules(args.gap, args.lateness, args.limit_kph, args.disorder), "sender": args.service}
+    options = {"rules": LiveRules(args.gap, args.lateness, args.limit_kph, args.disorder)}
+    if args.service:
+        options |= {"sender": _sender(args)}
     if args.plan:
         options |= {"timetable": read_table(spark, args.plan, "timetable")}
         options |= {"stops": read_table(spark, args.plan, "planned_stops")}
@@ -101,9 +104,27 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on a Kafka topic, or on a folder in which Parquet files of messages appear."""
-    source = feed.kafka_feed(spark, args.kafka, args.source) if args.kafka else feed.file_stream(spark, args.source)
-    clocked = feed.Clock(spark, f"{args.output}/clock").attach(source)
-    feed.run(spark, _live_job(spark, args)(clocked, args.output), args.every)
+    if args.kafka:
+        source = feed.kafka_feed(spark, args.kafka, args.source, **_source_options(args, "maxOffsetsPerTrigger"))
+    else:
+        source = _folder_stream(spark, args, args.source, "ping_messages")
+    clock = feed.Clock(spark, f"{args.output}/clock")
+    feed.run(spark, _live_job(spark, args)(clock.attach(source), args.output), args.every, clock)
+
+
+def _folder_stream(spark: SparkSession, args: Namespace, folder: str, table: str) -> DataFrame:
+    return feed.file_stream(spark, folder, table, **_source_options(args, "maxFilesPerTrigger"))
+
+
+def _source_options(args: Namespace, rate_option: str) -> dict[str, object]:
+    return dict(args.source_option) | ({rate_option: args.per_batch} if args.per_batch else {})
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Count the messages that a live job has quarantined, by reason, and the documents it has yet to deliver."""
+    counts = sorted(intake.read_quarantine(spark, args.output).groupBy("reject_reason").count().collect())
+    for name, count in [*counts, ("undelivered", trips.read_undelivered(spark, args.output).count())]:
+        print(f"{name:18}{count}")
 
 
 def _tick(spark: SparkSession, args: Namespace) -> None:
@@ -114,19 +135,19 @@ def _tick(spark: SparkSession, args: Namespace) -> None:
 
 def _bus_state(spark: SparkSession, args: Namespace) -> None:
     """Keep each bus's last position and readings from a folder in which Parquet files of pings appear."""
-    feed.run(spark, boards.bus_state_job(feed.file_stream(spark, args.pings, "pings"), args.output), args.every)
+    feed.run(spark, boards.bus_state_job(_folder_stream(spark, args, args.pings, "pings"), args.output), args.every)
 
 
 def _ticket_context(spark: SparkSession, args: Namespace) -> None:
     """Keep each workshop ticket's last day of telemetry from two folders in which Parquet files appear."""
-    streams = feed.file_stream(spark, args.pings, "pings"), feed.file_stream(spark, args.tickets, "breakdowns")
+    streams = _folder_stream(spark, args, args.pings, "pings"), _folder_stream(spark, args, args.tickets, "breakdowns")
     feed.run(spark, boards.breakdown_context_job(*streams, args.output), args.every)
 
 
 _LIVE_JOBS = {
     "ingest": ingest.ingest_job,
     "feed-health": ingest.feed_health_job,
-    "running-trips": trips.running_trips_job,
+    "running-trips": running_trips.running_trips_job,
     "closed-trips": trips.closed_trips_job,
     "trips-service": trips.trips_service_job,
     "safety-windows": alerts.safety_windows_job,
@@ -142,10 +163,18 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
-def _sender(target: str) -> Sender:
-    return HttpSender(target) if target.startswith(("http://", "https://")) else FolderSender(target)
+def _name_and_value(text: str) -> tuple[str, str]:
+    """NAME=VALUE. A value may name an environment variable as $NAME, which keeps a secret off the command line."""
+    name, value = text.split("=", 1)
+    return name, os.path.expandvars(value)
+
+
+def _sender(args: Namespace) -> Sender:
+    is_url = args.service.startswith(("http://", "https://"))
+    return HttpSender(args.service, dict(args.header)) if is_url else FolderSender(args.service)
 
 
+_REPEATABLE = {"action": "append", "type": _name_and_value, "default": [], "metavar": "NAME=VALUE"}
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
     "job": {"choices": _LIVE_JOBS},
@@ -156,7 +185,7 @@ _ARGUMENTS = {
     "lines": {"help": "file or folder of JSON lines"},
     "source": {"help": "folder of queue messages or, with --kafka, a topic"},
     "output": {"help": "folder for the results"},
-    "service": {"type": _sender, "help": "URL of the trips service, or a folder that stands in for it"},
+    "service": {"help": "URL of the trips service, or a folder that stands in for it"},
     "until": {"type": datetime.fromisoformat, "help": "ISO 8601 time, in UTC unless it names a zone"},
     "limit-kph": {"type": float, "default": SPEED_LIMIT_KPH, "help": "only speeds above this count as speeding"},
     "gap": {"type": _minutes, "default": TRIP_GAP, "help": "minutes of silence after which a trip ends"},
@@ -164,15 +193,19 @@ _ARGUMENTS = {
     "disorder": {"type": _minutes, "default": timedelta(0), "help": "minutes by which partitions may lag each other"},
     "every": {"type": _minutes, "help": "minutes between micro-batches; without it, catch up and stop"},
     "legacy-keys": {"action": "store_true", "help": "spell hardBrakes as handBrakes"},
-    "waves": {"type": int, "default": 1, "help": "store the receipts this many times on the way"},
+    "waves": {"type": int, "help": "store the receipts this many times on the way; by default it follows the input"},
     "first-date": {"type": date.fromisoformat},
     "last-date": {"type": date.fromisoformat},
     "run-name": {"default": "initial", "help": "a known name resumes, a new one rebuilds"},
     "plan": {"help": "data folder with the timetable and planned stops"},
     "kafka": {"help": "bootstrap servers"},
     "rows-per-batch": {"type": int},
+    "per-batch": {"type": int, "help": "most files or, with --kafka, messages that a micro-batch takes"},
+    "source-option": _REPEATABLE | {"help": "option of Spark's source, such as kafka.security.protocol=SASL_SSL"},
+    "header": _REPEATABLE | {"help": "HTTP header for the trips service; $NAME is read from the environment"},
 }
-_LIVE_OPTIONS = "--gap --lateness --disorder --limit-kph --service --plan"
+_LIVE_OPTIONS = "--gap --lateness --disorder --limit-kph --service --header --plan"
+_STREAM_OPTIONS = "--every --per-batch --source-option"
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
@@ -192,15 +225,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add("trips", _trips, "pings output --limit-kph", limit_kph=None)
     add("flat-trips", _flat_trips, "pings output")
     add("documents", _documents, "lines output --limit-kph --legacy-keys", limit_kph=None)
-    add("post", _post, "pings output service --limit-kph --waves")
+    add("post", _post, "pings output service --header --limit-kph --waves")
     add("backfill", _backfill, "pings output --first-date --last-date --run-name")
     add("merge", _merge, "pings messages output")
     add("update", _update, "pings messages output --gap --limit-kph")
     add("replay", _replay, f"job messages output --rows-per-batch {_LIVE_OPTIONS}")
-    add("stream", _stream, f"job source output --kafka --every {_LIVE_OPTIONS}")
+    add("stream", _stream, f"job source output --kafka {_STREAM_OPTIONS} {_LIVE_OPTIONS}")
     add("tick", _tick, "output until")
-    add("bus-state", _bus_state, "pings output --every")
-    add("ticket-context", _ticket_context, "pings tickets output --every")
+    add("status", _status, "output")
+    add("bus-state", _bus_state, f"pings output {_STREAM_OPTIONS}")
+    add("ticket-context", _ticket_context, f"pings tickets output {_STREAM_OPTIONS}")
 
     args = parser.parse_args(argv)
     needed = _NEEDED_BY_JOB.get(getattr(args, "job", None))

@@ -58,12 +58,19 @@ def _distance_covered(first: Column, last: Column) -> Column:
     return (F.coalesce(end, start) - F.coalesce(start, end)).alias("distance_covered")
 
 
-def _speed_list(limit_kph: float | None) -> Listed:
+def figures_from_ends(first: Column, last: Column) -> list[Column]:
+    """The columns of a record that follow from its first and last ping alone."""
+    return [*_identity(first), *_bounds(first, last), _distance_covered(first, last)]
+
+
+def listed_speeds(limit_kph: float | None = None) -> Listed:
+    """A record's `speeding`: every known speed or, given a limit, those above it."""
     wanted = F.isnotnull("speed") if limit_kph is None else is_speeding(limit_kph)
     return Listed(F.expr("struct(event_time AS time, speed)"), wanted)
 
 
-def _stop_list() -> Listed:
+def listed_stops() -> Listed:
+    """A record's `bus_stops`."""
     return Listed(F.struct("lat", "lon"), is_standing())
 
 
@@ -75,11 +82,9 @@ def trip_totals(order: Sequence[str] = PING_ORDER) -> list[Column]:
     first, _ = end_pings(*_IDS, "event_time", "mileage", order=order)
     _, last = end_pings("event_time", "mileage", order=order)
     return [
-        *_identity(first),
-        *_bounds(first, last),
+        *figures_from_ends(first, last),
         _hard_brakes(),
         _fuel_consumed(),
-        _distance_covered(first, last),
         F.count("*").alias("pings"),
         F.min("event_ts").alias("trip_start"),
         F.max("event_ts").alias("trip_end"),
@@ -93,7 +98,8 @@ def summarize(tracks: Timeline, limit_kph: float | None = None) -> DataFrame:
     above it. A record holds its lists in one row; `plans.trip_tables.store_flat_trips` is the form
     for histories too long for that.
     """
-    return fill_speed(tracks).agg(*trip_totals(tracks.order), speeding=_speed_list(limit_kph), bus_stops=_stop_list())
+    lists = {"speeding": listed_speeds(limit_kph), "bus_stops": listed_stops()}
+    return fill_speed(tracks).agg(*trip_totals(tracks.order), **lists)
 
 
 def trip_slots(pings: DataFrame, *aggregates: Column, gap: timedelta = TRIP_GAP) -> DataFrame:
@@ -155,10 +161,10 @@ def distance_covered(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's reported and filled speeds as a list in time order."""
     filled = fill_speed(read_tracks(spark, data_dir, keep_repeats=True))
-    return filled.agg(speeding=_speed_list(limit_kph=None))
+    return filled.agg(speeding=listed_speeds())
 
 
 def stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions at which each bus stood, as a list in time order."""
     filled = fill_speed(read_tracks(spark, data_dir, keep_repeats=True))
-    return filled.agg(bus_stops=_stop_list())
+    return filled.agg(bus_stops=listed_stops())

@@ -28,18 +28,21 @@ def backfill_daily_trips(
     """Write each UTC date's records to its partition of `output/daily_trips`; return the dates written.
 
     Finished dates are recorded under `run_name` after every step and skipped when a run of that
-    name starts again. A new name rebuilds the dates in its range and leaves all others as they are.
+    name starts again. A new name rebuilds the dates in its range, emptying those that no longer have
+    pings, and leaves all others as they are.
     """
     spark, progress = pings.sparkSession, f"{output}/finished/{run_name}"
     storage.make_folder(spark, progress)
-    due = valid_pings(pings).select(*PING_ORDER, *TRIP_INPUTS).withColumn("service_date", utc_date("event_ts"))
-    due = due.where(~F.col("service_date").isin(storage.subfolders(spark, progress)))
+    is_due = ~F.col("service_date").isin(storage.subfolders(spark, progress))
     if first_date:
-        due = due.where(F.col("service_date") >= first_date.isoformat())
+        is_due &= F.col("service_date") >= first_date.isoformat()
     if last_date:
-        due = due.where(F.col("service_date") <= last_date.isoformat())
+        is_due &= F.col("service_date") <= last_date.isoformat()
+    due = valid_pings(pings).select(*PING_ORDER, *TRIP_INPUTS, utc_date("event_ts").alias("service_date")).where(is_due)
 
-    dates = sorted(row[0] for row in due.select(F.col("service_date").cast("string")).distinct().collect())
+    dates, stored = _dates_of(due), read_daily_trips(spark, output)
+    for vanished in set(_dates_of(stored.where(is_due))).difference(dates):
+        storage.replace_table(stored.drop("service_date").limit(0), f"{output}/daily_trips/service_date={vanished}")
     is_divided = len(dates) > dates_per_step
     if is_divided:
         due = _divided_by_date(due)
@@ -53,6 +56,10 @@ def backfill_daily_trips(
     return dates
 
 
+def _dates_of(rows: DataFrame) -> list[str]:
+    return sorted(row[0] for row in rows.select(F.col("service_date").cast("string")).distinct().collect())
+
+
 def _divided_by_date(pings: DataFrame) -> DataFrame:
     """A copy in which each step finds its dates without scanning the whole input again."""
     path = storage.scratch_path(pings.sparkSession, "pings-by-date")

@@ -12,8 +12,8 @@ from tripwright.operators.motion import split_trips, tracks_of
 from tripwright.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, summarize
 from tripwright.plans.archive import new_events
 from tripwright.rules import SPEED_LIMIT_KPH, TRIP_GAP
-from tripwright.schema import PING_ORDER
-from tripwright.sinks.tables import KeyedTable
+from tripwright.schema import PING_ORDER, TABLES
+from tripwright.sinks.tables import KeyedTable, read_or_empty
 from tripwright.sources.tables import read_table
 from tripwright.storage import materialize, scratch_path
 
@@ -21,11 +21,15 @@ _KEY = ["bus_id", "trip_start"]
 
 
 class JourneyTable:
-    """Trip records split at silences, stored at `path` and divided by the day on which they start."""
+    """Trip records split at silences, stored at `path` and divided by the day on which they start.
+
+    The pings that updates have brought are kept beside it, since later updates may need them again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = TRIP_GAP, limit_kph: float = SPEED_LIMIT_KPH):
         schema = f"{TRIP_SCHEMA}, pings bigint, trip_start timestamp, trip_end timestamp"
         self._table = KeyedTable(spark, path, schema, _KEY, time_slot("trip_start", timedelta(days=1)))
+        self._added_pings = f"{path}.pings"
         self._gap = gap
         self._limit_kph = limit_kph
 
@@ -39,13 +43,14 @@ class JourneyTable:
             self._table.initialize(self._records(tracks_of(pings)))
 
     def update(self, archived: DataFrame, messages: DataFrame) -> DataFrame:
-        """Take in the events of queue `messages` that the unchecked pings `archived` lack.
+        """Take in the events of queue `messages` that neither the unchecked pings `archived` nor earlier updates had.
 
-        `archived` must hold all pings taken in before, so update first and then merge the messages
-        into the archive. Only journeys near a new ping are computed again. Their keys are returned
-        with an `outcome` of 'inserted', 'updated' or 'unchanged'.
+        `archived` must hold the pings that the table was created from, and may hold those of earlier
+        updates too. Only journeys near a new ping are computed again. Their keys are returned with
+        an `outcome` of 'inserted', 'updated' or 'unchanged'.
         """
-        known = valid_pings(archived)
+        added = read_or_empty(archived.sparkSession, self._added_pings, f"{TABLES['pings']}, event_ts timestamp")
+        known = valid_pings(archived).select(*added.columns).union(added)
         fresh = materialize(new_events(valid_messages(messages), known))
         affected = materialize(self._journeys_near(fresh))
 
@@ -54,6 +59,8 @@ class JourneyTable:
         pings = materialize(earlier.select(*fresh.columns).unionByName(fresh))
         records = materialize(self._records(Timeline.of(pings, ["bus_id"], PING_ORDER, keep_copies=False)))
         self._table.upsert(records, delete=affected)
+        # Only now do they count as known, so that an interrupted update is done in full when it is repeated.
+        fresh.write.mode("append").parquet(self._added_pings)
 
         outcome = F.expr("if(before IS NULL, 'inserted', if(before = pings, 'unchanged', 'updated'))")
         before = affected.selectExpr(*_KEY, "pings AS before")

@@ -30,5 +30,6 @@ class LiveRules:
     gap: timedelta = TRIP_GAP
     lateness: timedelta = LATENESS
     limit_kph: float = SPEED_LIMIT_KPH
-    # How far out of arrival order the queue may be read, as when its partitions catch up unevenly.
+    # How long results wait for messages that are read out of arrival order, as when partitions catch up unevenly.
+    # One that comes later still is quarantined.
     disorder: timedelta = timedelta(0)

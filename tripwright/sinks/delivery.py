@@ -9,22 +9,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tripwright.operators.documents import describe_documents
-from tripwright.sinks.senders import DeliveryKey, Sender
+from tripwright.sinks.senders import DeliveryKey, RefusedError, Sender
 
 DELIVERY_KEY = list(DeliveryKey._fields)
-RECEIPT_SCHEMA = "bus_id string, trip_start_time string, digest string, attempts bigint, error string"
+RECEIPT_SCHEMA = "bus_id string, trip_start_time string, digest string, attempts bigint, error string, document string"
+NOT_TRIED = "not tried: the service seems to be down"
 
 
 class UndeliveredError(RuntimeError):
-    """Some documents were still refused after all attempts."""
+    """Some documents have not been delivered."""
 
 
 @dataclass(frozen=True)
 class Retry:
-    """How often a document is tried, and the pause before the second try, which then doubles."""
+    """How often a document is tried, and the pause before the second try, which then doubles.
+
+    Once `outage_after` documents in a row have failed every try, a task takes the service to be down and stops.
+    """
 
     attempts: int = 5
     pause_seconds: float = 0.2
+    outage_after: int = 3
 
     def __post_init__(self):
         if self.attempts < 1:
@@ -37,35 +42,53 @@ def with_digest(documents: DataFrame) -> DataFrame:
 
 
 def send_documents(documents: DataFrame, sender: Sender, retry: Retry = Retry()) -> DataFrame:
-    """One receipt per document, whose `error` is null if it was accepted.
+    """One receipt per document. It has an `error`, and keeps the `document`, only if that was not accepted.
 
-    The documents are sent when the result is computed, so write it once and read it back.
+    `attempts` counts on from the column of that name, if there is one. Documents with the fewest go first, so
+    that some which always fail cannot make the service look down to the others for good. The documents are sent
+    when the result is computed, so write it once and read it back.
     """
 
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        courier = _Courier(sender, retry)
         with sender if isinstance(sender, AbstractContextManager) else nullcontext():
             for batch in batches:
-                yield _send_batch(batch, sender, retry)
-
-    return with_digest(documents.select(*DELIVERY_KEY, "document")).mapInPandas(send_partition, RECEIPT_SCHEMA)
-
-
-def _send_batch(batch: pd.DataFrame, sender: Sender, retry: Retry) -> pd.DataFrame:
-    """Try every document, then the refused ones again, so that an outage costs one pause per batch."""
-    attempts, errors = [0] * len(batch), [None] * len(batch)
-    waiting = list(enumerate(batch.itertuples()))
-    for attempt in range(retry.attempts):
-        if attempt and waiting:
-            time.sleep(retry.pause_seconds * 2 ** (attempt - 1))
-        for place, row in waiting:
-            attempts[place] += 1
-            try:
-                sender(DeliveryKey(row.bus_id, row.trip_start_time), row.document)
-                errors[place] = None
-            except Exception as error:
-                errors[place] = repr(error)
-        waiting = [(place, row) for place, row in waiting if errors[place]]
-    return batch.drop(columns="document").assign(attempts=attempts, error=errors)
+                keys = map(DeliveryKey, batch["bus_id"], batch["trip_start_time"])
+                tries, errors = zip(*map(courier.deliver, keys, batch["document"]))
+                receipts = batch.assign(attempts=batch["attempts"] + tries, error=errors)
+                yield receipts.assign(document=receipts["document"].where(receipts["error"].notna(), None))
+
+    earlier = "coalesce(attempts, 0)" if "attempts" in documents.columns else "0L"
+    due = with_digest(documents.selectExpr(*DELIVERY_KEY, "document", f"{earlier} AS attempts"))
+    return due.sortWithinPartitions("attempts").mapInPandas(send_partition, RECEIPT_SCHEMA)
+
+
+class _Courier:
+    """Sends one task's documents, and notices when the service is down."""
+
+    def __init__(self, sender: Sender, retry: Retry):
+        self._sender, self._retry, self._failed_in_a_row = sender, retry, 0
+
+    def deliver(self, key: DeliveryKey, document: str) -> tuple[int, str | None]:
+        """The number of tries made, and the last one's error."""
+        if self._failed_in_a_row >= self._retry.outage_after:
+            return 0, NOT_TRIED
+        for tries in range(1, self._retry.attempts + 1):
+            error = self._try(key, document)
+            if error is None or isinstance(error, RefusedError):
+                self._failed_in_a_row = 0
+                return tries, error and repr(error)
+            if tries < self._retry.attempts:
+                time.sleep(self._retry.pause_seconds * 2 ** (tries - 1))
+        self._failed_in_a_row += 1
+        return tries, repr(error)
+
+    def _try(self, key: DeliveryKey, document: str) -> Exception | None:
+        try:
+            self._sender(key, document)
+        except Exception as error:
+            return error
+        return None
 
 
 def describe_received(received: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ If it is also a context manager, each task enters it once, which is the place to
 """
 
 import hashlib
+import http.client
 import json
-import urllib.request
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
 from pathlib import Path
 from typing import NamedTuple, Self
-from urllib.parse import urlparse
+from urllib.parse import urlsplit, urlunsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.storage import make_folder
 
+# Bad request, conflict, too large and unprocessable. Any other failure concerns the service or the caller.
+_ABOUT_THE_DOCUMENT = (400, 409, 413, 422)
+
 
 class DeliveryKey(NamedTuple):
     """What identifies a trip to the service, so that it can recognise a repeat."""
@@ -34,28 +36,45 @@ class DeliveryKey(NamedTuple):
 Sender = Callable[[DeliveryKey, str], None]
 
 
-@dataclass(frozen=True)
+class RefusedError(RuntimeError):
+    """The service is up but will not take this document, so trying it again at once is pointless."""
+
+
 class HttpSender:
-    """POSTs each document to `url`, with its key in the `Idempotency-Key` header."""
+    """POSTs each document to `url`, with its key in the `Idempotency-Key` header, over one connection per task."""
+
+    def __init__(self, url: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 30.0):
+        self.url, self.headers, self.timeout_seconds = urlsplit(url), dict(headers or {}), timeout_seconds
 
-    url: str
-    headers: Mapping[str, str] = field(default_factory=dict)
-    timeout_seconds: float = 30.0
+    def __enter__(self) -> Self:
+        connect = http.client.HTTPSConnection if self.url.scheme == "https" else http.client.HTTPConnection
+        self._connection = connect(self.url.netloc, timeout=self.timeout_seconds)
+        return self
 
     def __call__(self, key: DeliveryKey, document: str) -> None:
         headers = {"Content-Type": "application/json", "Idempotency-Key": key.token(), **self.headers}
-        request = urllib.request.Request(self.url, document.encode(), headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            # A followed redirect turns the POST into a GET, whose success says nothing about the document.
-            if response.url != self.url:
-                raise OSError(f"redirected to {response.url}")
+        target = urlunsplit(("", "", self.url.path or "/", self.url.query, ""))
+        try:
+            self._connection.request("POST", target, document.encode(), headers)
+            response = self._connection.getresponse()
+            response.read()
+        except (OSError, http.client.HTTPException):
+            # The next request then connects anew.
+            self._connection.close()
+            raise
+        if not 200 <= response.status < 300:
+            failure = RefusedError if response.status in _ABOUT_THE_DOCUMENT else OSError
+            raise failure(f"HTTP {response.status} {response.reason}")
+
+    def __exit__(self, *_error: object) -> None:
+        self._connection.close()
 
 
 class FolderSender:
     """Stands in for the service by logging what it receives to a shared folder, one file per task."""
 
     def __init__(self, folder: str):
-        self.folder = folder if urlparse(folder).scheme else str(Path(folder).absolute())
+        self.folder = folder if urlsplit(folder).scheme else str(Path(folder).absolute())
 
     def __enter__(self) -> Self:
         self._filesystem, self._root = FileSystem.from_uri(self.folder)

@@ -22,9 +22,14 @@ def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at `path`, with no rows if nothing has been written there yet."""
-    if storage.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+    return read_folders(spark, [path] if storage.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files in these folders; without any, a table that the optimiser knows to be empty."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
@@ -84,15 +89,14 @@ class KeyedTable:
         Applying the same changes a second time must have no further effect.
         """
         self._publish_pending()
-        stored = self._read(self.path)
         if not storage.exists(self.spark, self.path):
-            replace_partitions(self._with_part(apply(stored.drop("part"), changes)), self.path, "part")
+            replace_partitions(self._with_part(apply(self._read_parts([]), changes)), self.path, "part")
             return
         changes = storage.materialize(changes)
         touched = self._parts_of(self._with_part(changes))
         if not touched:
             return
-        merged = self._with_part(apply(stored.where(F.col("part").isin(touched)).drop("part"), changes))
+        merged = self._with_part(apply(self._read_parts(touched), changes))
         storage.replace_table(merged, self._pending)
         storage.write_note(self.spark, f"{self._pending}/_TOUCHED", " ".join(map(str, touched)))
         self._publish_pending()
@@ -111,6 +115,11 @@ class KeyedTable:
     def _read(self, folder: str) -> DataFrame:
         return read_or_empty(self.spark, folder, f"{self.schema}, part bigint")
 
+    def _read_parts(self, parts: Sequence[int]) -> DataFrame:
+        """The rows of these partitions, without listing the files of any other."""
+        folders = (f"{self.path}/part={part}" for part in parts)
+        return read_folders(self.spark, [path for path in folders if storage.exists(self.spark, path)], self.schema)
+
     def _unpublished_parts(self) -> list[int]:
         touched = f"{self._pending}/_TOUCHED"
         if not storage.exists(self.spark, touched) or storage.exists(self.spark, f"{self._pending}/_PUBLISHED"):
@@ -126,63 +135,3 @@ class KeyedTable:
         for emptied in set(touched).difference(self._parts_of(rows)):
             storage.replace_table(rows.drop("part").limit(0), f"{self.path}/part={emptied}")
         storage.write_note(self.spark, f"{self._pending}/_PUBLISHED")
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one folder per batch, so that a repeated batch replaces itself."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    divided_by: str | None = None
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows and return them as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        rows.write.parquet(folder, mode="overwrite", partitionBy=self.divided_by)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def read(self, since_batch: int = 0) -> DataFrame:
-        """The rows of all batches so far, or of those from `since_batch` on."""
-        rows = read_or_empty(self.spark, self.path, f"{self.schema}, batch bigint")
-        return rows.where(F.col("batch") >= since_batch).drop("batch")
-
-    def next_batch_id(self) -> int:
-        """A number above that of every stored batch, for writers that have no stream to count for them."""
-        names = storage.subfolders(self.spark, self.path) if storage.exists(self.spark, self.path) else []
-        return 1 + max((int(name.removeprefix("batch=")) for name in names), default=-1)
-
-
-@dataclass(frozen=True)
-class CarryOver:
-    """Rows that one micro-batch hands to the next.
-
-    Two folders take turns, so a repeated batch still finds what its predecessor left, and the
-    storage does not grow with the number of batches.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def extend(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """`rows` together with those that were handed on to this batch."""
-        folder = self._latest_before(batch_id)
-        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(folder)) if folder else rows
-
-    def leave(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand `rows` on, in place of what was handed on before."""
-        in_use = self._latest_before(batch_id)
-        folder = next(folder for folder in self._folders if folder != in_use)
-        storage.replace_table(rows, folder)
-        storage.write_note(self.spark, f"{folder}/_BATCH", str(batch_id))
-
-    @property
-    def _folders(self) -> tuple[str, str]:
-        return f"{self.path}/a", f"{self.path}/b"
-
-    def _latest_before(self, batch_id: int) -> str | None:
-        complete = (folder for folder in self._folders if storage.exists(self.spark, f"{folder}/_BATCH"))
-        written = {int(storage.read_note(self.spark, f"{folder}/_BATCH")): folder for folder in complete}
-        earlier = [number for number in written if number < batch_id]
-        return written[max(earlier)] if earlier else None

@@ -84,6 +84,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location) if status.isDirectory())
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a glob pattern, relative to it."""
+    filesystem, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not in use."""
     filesystem, location = _locate(spark, source)

@@ -10,12 +10,11 @@ from tripwright.algorithms.time_ranges import aggregate_ranges
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_hard_brake, is_speeding
 from tripwright.functions.instants import MICROSECOND, interval, shifted
-from tripwright.operators.motion import fill_speed
-from tripwright.operators.trips import end_pings
+from tripwright.operators.motion import fill_speed, is_within
 from tripwright.rules import LiveRules
 from tripwright.schema import PING_ORDER
-from tripwright.sinks.tables import BatchLog, CarryOver, read_or_empty
-from tripwright.streaming.feed import append_to, for_each_stored_batch, once_each, once_settled, timely_pings
+from tripwright.sinks.logs import AppendTable
+from tripwright.streaming.intake import Step, on_timely_pings
 from tripwright.streaming.replay import replay_stored_queue
 
 SAFETY_WINDOW = timedelta(minutes=15)
@@ -24,107 +23,110 @@ LONGEST_SILENCE = timedelta(minutes=3)
 BURST_SPAN = timedelta(minutes=10)
 BURST_BRAKES = 2
 
-_SAFETY_SCHEMA = (
-    "driver_id string, window_start timestamp, "
-    "pings bigint, hard_brakes bigint, speeding_count bigint, top_speed double"
-)
-_SILENCE_SCHEMA = "event_id string, bus_id string, silent_from timestamp, lat double, lon double, speed double"
-_SPEEDING_SCHEMA = (
-    "event_id string, bus_id string, driver_id string, event_ts timestamp, "
-    "lat double, lon double, speed double, imputed boolean"
-)
-_BURST_SCHEMA = (
-    "event_id string, driver_id string, bus_id string, event_ts timestamp, first_ts timestamp, brakes bigint"
-)
-
-
-def safety_windows_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
+_SCHEMAS = {
+    "safety_windows": (
+        "driver_id string, window_start timestamp, "
+        "pings bigint, hard_brakes bigint, speeding_count bigint, top_speed double"
+    ),
+    "silence_alerts": "event_id string, bus_id string, silent_from timestamp, lat double, lon double, speed double",
+    "speeding_alerts": (
+        "event_id string, bus_id string, driver_id string, event_ts timestamp, "
+        "lat double, lon double, speed double, imputed boolean"
+    ),
+    "brake_bursts": (
+        "event_id string, driver_id string, bus_id string, event_ts timestamp, first_ts timestamp, brakes bigint"
+    ),
+}
+
+
+def _table(spark: SparkSession, output: str, name: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/{name}", _SCHEMAS[name])
+
+
+def _recent(step: Step, span: timedelta) -> DataFrame:
+    """The held pings that lie at most `span` before the horizon."""
+    return step.held.where(~step.is_past(shifted("event_ts", span)))
+
+
+def safety_windows_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
     """Every five minutes, append each driver's figures for the last quarter hour to `output/safety_windows`."""
-    windows = (
-        once_settled(timely_pings(feed, rules), "driver_id", "speed", "g_force")
-        .groupBy("driver_id", F.window("event_ts", interval(SAFETY_WINDOW), interval(SAFETY_SLIDE)))
-        .agg(
-            F.count("*").alias("pings"),
-            F.count_if(is_hard_brake()).alias("hard_brakes"),
-            F.count_if(is_speeding(rules.limit_kph)).alias("speeding_count"),
-            F.max("speed").alias("top_speed"),
+
+    def complete_windows(step: Step) -> DataFrame:
+        windows = (
+            step.held.withColumn("window", F.window("event_ts", interval(SAFETY_WINDOW), interval(SAFETY_SLIDE)))
+            .where(step.has_just_passed(shifted("window.end", -MICROSECOND)))
+            .groupBy("driver_id", F.col("window.start").alias("window_start"))
+            .agg(
+                F.count("*").alias("pings"),
+                F.count_if(is_hard_brake()).alias("hard_brakes"),
+                F.count_if(is_speeding(rules.limit_kph)).alias("speeding_count"),
+                F.max("speed").alias("top_speed"),
+            )
         )
-        .selectExpr("driver_id", "window.start AS window_start", "pings", "hard_brakes", "speeding_count", "top_speed")
-    )
-    return [append_to(windows, output, "safety_windows")]
+        _table(feed.sparkSession, output, "safety_windows").append(windows, step.batch_id)
+        return _recent(step, SAFETY_WINDOW)
+
+    return on_timely_pings(feed, output, rules, ["driver_id", "speed", "g_force"], complete_windows)
 
 
 def read_safety_windows(spark: SparkSession, output: str) -> DataFrame:
     """The windows that `safety_windows_job` has completed."""
-    return read_or_empty(spark, f"{output}/safety_windows", _SAFETY_SCHEMA)
+    return _table(spark, output, "safety_windows").read()
 
 
-def silence_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
-    """Append to `output/silence_alerts` the last ping of a moving bus that has stopped reporting.
+def silence_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
+    """Append to `output/silence_alerts` the last ping of a moving bus that has stopped reporting."""
 
-    A session window ends at each silence and remembers only its last ping, so redeliveries do no harm.
-    """
-    _, last = end_pings("event_id", "event_ts", "lat", "lon", "speed")
-    alerts = (
-        timely_pings(feed, rules)
-        .groupBy("bus_id", F.session_window("event_ts", interval(LONGEST_SILENCE)))
-        .agg(last.alias("last"))
-        .where("last.speed > 0")
-        .selectExpr("last.event_id", "bus_id", "last.event_ts AS silent_from", "last.lat", "last.lon", "last.speed")
-    )
-    return [append_to(alerts, output, "silence_alerts")]
+    def notice_silences(step: Step) -> DataFrame:
+        alerts = (
+            Timeline.of(step.held, ["bus_id"], PING_ORDER)
+            .with_next("event_ts")
+            .rows.where(~is_within("next", LONGEST_SILENCE).eqNullSafe(True) & (F.col("speed") > 0))
+            .where(step.has_just_passed(shifted("event_ts", LONGEST_SILENCE)))
+            .selectExpr("event_id", "bus_id", "event_ts AS silent_from", "lat", "lon", "speed")
+        )
+        _table(feed.sparkSession, output, "silence_alerts").append(alerts, step.batch_id)
+        return _recent(step, LONGEST_SILENCE)
+
+    return on_timely_pings(feed, output, rules, ["bus_id", "lat", "lon", "speed"], notice_silences)
 
 
 def read_silence_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that `silence_alerts_job` has raised."""
-    return read_or_empty(spark, f"{output}/silence_alerts", _SILENCE_SCHEMA)
+    return _table(spark, output, "silence_alerts").read()
 
 
-def speeding_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
-    """Raise an alert below `output/speeding_alerts` for every ping above the limit.
+def speeding_alerts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
+    """Append to `output/speeding_alerts` every ping above the limit.
 
-    A reported speed raises its alert on arrival. A missing one is filled as soon as the watermark
-    shows which ping of the bus is the next; until then a bus's last ping is carried over.
+    A reported speed raises its alert on arrival. A missing one is filled as soon as it is certain which ping of
+    the bus is the next.
     """
-    columns = ("bus_id", "driver_id", "lat", "lon", "speed")
-    pings = timely_pings(feed, rules)
-    reported = once_each(pings.where(is_speeding(rules.limit_kph)), *columns).withColumn("imputed", F.lit(False))
-
-    def alert_on_filled(settled: DataFrame, batch_id: int) -> None:
-        waiting = CarryOver(settled.sparkSession, f"{output}/checkpoints/last_pings")
-        tracks = Timeline.of(waiting.extend(settled, batch_id), ["bus_id"], PING_ORDER)
-        alerts = fill_speed(tracks, within=rules.gap).rows.where(F.col("imputed") & is_speeding(rules.limit_kph))
-        _filled_alerts(settled.sparkSession, output).append(alerts.select(*settled.columns, "imputed"), batch_id)
-        last_pings = tracks.agg(last=tracks.last(*settled.columns)).select("last.*")
-        waiting.leave(last_pings.where("speed IS NULL"), batch_id)
 
-    return [
-        append_to(reported, output, "speeding_alerts/reported"),
-        for_each_stored_batch(once_settled(pings, *columns), output, "speeding_alerts/filled", alert_on_filled),
-    ]
+    def raise_alerts(step: Step) -> DataFrame:
+        reported = step.fresh.withColumn("imputed", F.lit(False))
+        filled = fill_speed(Timeline.of(step.held, ["bus_id"], PING_ORDER), within=rules.gap).rows
+        filled = filled.where(F.col("imputed") & step.has_just_passed("next.event_ts")).select(*reported.columns)
+        alerts = reported.union(filled).where(is_speeding(rules.limit_kph))
+        _table(feed.sparkSession, output, "speeding_alerts").append(alerts, step.batch_id)
+        return _recent(step, rules.gap)
 
-
-def _filled_alerts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/speeding_alerts/filled", _SPEEDING_SCHEMA)
+    return on_timely_pings(feed, output, rules, ["bus_id", "driver_id", "lat", "lon", "speed"], raise_alerts)
 
 
 def read_speeding_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that `speeding_alerts_job` has raised."""
-    reported = read_or_empty(spark, f"{output}/speeding_alerts/reported", _SPEEDING_SCHEMA)
-    return reported.unionByName(_filled_alerts(spark, output).read())
+    return _table(spark, output, "speeding_alerts").read()
 
 
-def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
+def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
     """Append to `output/brake_bursts` every hard brake that is not its driver's only one in ten minutes."""
-    # The second condition never holds, but keeps the filter behind the watermark, which all pings should move.
-    brakes = timely_pings(feed, rules).where(is_hard_brake() | F.isnull("event_ts"))
 
-    def alert_on_bursts(settled: DataFrame, batch_id: int) -> None:
-        recent = CarryOver(settled.sparkSession, f"{output}/checkpoints/recent_brakes")
-        known = recent.extend(settled, batch_id)
+    def count_brakes(step: Step) -> DataFrame:
+        brakes = step.held.where(is_hard_brake()).drop("g_force")
         counted = aggregate_ranges(
-            known,
-            settled.withColumn("range_start", shifted("event_ts", -BURST_SPAN)),
+            brakes,
+            brakes.where(step.has_just_passed("event_ts")).withColumn("range_start", shifted("event_ts", -BURST_SPAN)),
             key="driver_id",
             probe_id="event_id",
             width=BURST_SPAN + MICROSECOND,
@@ -132,20 +134,15 @@ def brake_bursts_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules(
             brakes=("sum", F.lit(1)),
         )
         bursts = counted.where(F.col("brakes") >= BURST_BRAKES).drop("range_start")
-        _bursts(settled.sparkSession, output).append(bursts, batch_id)
-        horizon = settled.agg(F.max(shifted("event_ts", -BURST_SPAN))).scalar()
-        recent.leave(known.where(F.col("event_ts") >= horizon), batch_id)
-
-    return [for_each_stored_batch(once_settled(brakes, "driver_id", "bus_id"), output, "brake_bursts", alert_on_bursts)]
-
+        _table(feed.sparkSession, output, "brake_bursts").append(bursts, step.batch_id)
+        return _recent(step, BURST_SPAN).where(is_hard_brake())
 
-def _bursts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/brake_bursts", _BURST_SCHEMA)
+    return on_timely_pings(feed, output, rules, ["driver_id", "bus_id", "g_force"], count_brakes)
 
 
 def read_brake_bursts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that `brake_bursts_job` has raised."""
-    return _bursts(spark, output).read()
+    return _table(spark, output, "brake_bursts").read()
 
 
 def stream_safety_windows(spark: SparkSession, data_dir: str) -> DataFrame:

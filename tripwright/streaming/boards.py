@@ -10,14 +10,16 @@ from tripwright.algorithms.time_ranges import aggregate_ranges
 from tripwright.analytics.timetable import complete_calls, first_arrivals, with_delay
 from tripwright.functions.driving import is_hard_brake
 from tripwright.functions.instants import MICROSECOND, micros, shifted, time_slot
-from tripwright.operators.contract import is_timely, valid_messages, valid_pings
+from tripwright.operators.contract import valid_pings
 from tripwright.operators.trips import end_pings
 from tripwright.rules import CALL_TOLERANCE, LiveRules
 from tripwright.schema import PING_ORDER
-from tripwright.sinks.tables import DEFAULT_BUCKETS, BatchLog, KeyedTable, hash_bucket
+from tripwright.sinks.logs import BatchLog
+from tripwright.sinks.tables import DEFAULT_BUCKETS, KeyedTable, hash_bucket
 from tripwright.sources.tables import read_table
 from tripwright.storage import materialize
-from tripwright.streaming.feed import for_each_batch, for_each_stored_batch
+from tripwright.streaming.feed import for_each_batch
+from tripwright.streaming.intake import Step, on_timely_pings
 from tripwright.streaming.replay import replay_stored_queue, replay_stored_tables
 
 CONTEXT_SPAN = timedelta(hours=24)
@@ -28,9 +30,9 @@ _STATE_SCHEMA = (
     "speed double, fuel double, mileage double, battery double"
 )
 _ARRIVAL_SCHEMA = "call_id bigint, bus_id string, stop_id bigint, planned_at timestamp, arrived_at timestamp"
-_TICKET_SCHEMA = "ticket_id bigint, bus_id string, reported_at timestamp"
 _CONTEXT_SCHEMA = (
-    f"{_TICKET_SCHEMA}, pings bigint, hard_brakes bigint, min_battery double, last_ts timestamp, lat double, lon double"
+    "ticket_id bigint, bus_id string, reported_at timestamp, "
+    "pings bigint, hard_brakes bigint, min_battery double, last_ts timestamp, lat double, lon double"
 )
 
 
@@ -38,7 +40,7 @@ def _bus_state(spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS)
     return KeyedTable(spark, f"{output}/bus_state", _STATE_SCHEMA, ["bus_id"], hash_bucket("bus_id", buckets))
 
 
-def bus_state_job(pings: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> list[DataStreamWriter]:
+def bus_state_job(pings: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Keep each bus's last position and last known sensor readings in `output/bus_state`.
 
     `pings` is a stream of unchecked pings in any order. Every value is held with the instant it was
@@ -52,7 +54,7 @@ def bus_state_job(pings: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS)
     def store(changed: DataFrame, _batch_id: int) -> None:
         _bus_state(pings.sparkSession, output, buckets).upsert(changed)
 
-    return [for_each_batch(state, output, "bus_state", store).outputMode("update")]
+    return for_each_batch(state, output, "bus_state", store).outputMode("update")
 
 
 def read_bus_state(spark: SparkSession, output: str) -> DataFrame:
@@ -67,26 +69,27 @@ def _arrivals(spark: SparkSession, output: str) -> KeyedTable:
 
 def stop_arrivals_job(
     feed: DataFrame, output: str, timetable: DataFrame, stops: DataFrame, rules: LiveRules = LiveRules()
-) -> list[DataStreamWriter]:
+) -> DataStreamWriter:
     """Keep in `output/stop_arrivals` when each planned call was first reached.
 
     A call appears with the first ping that reaches it and moves forward if an earlier one arrives.
-    Taking the minimum makes redeliveries and repeated batches harmless, so the job has no stream state.
+    Taking the minimum makes a repeated batch harmless, and no ping needs to be held.
     """
     calls, reach = complete_calls(timetable, stops), micros(CALL_TOLERANCE)
-    pings = valid_messages(feed).where(is_timely(rules.lateness)).select("bus_id", "event_ts", "lat", "lon")
 
     def keep_earliest(stored: DataFrame, reached: DataFrame) -> DataFrame:
         both = stored.unionByName(reached)
         return both.groupBy("call_id", "bus_id", "stop_id", "planned_at").agg(F.min("arrived_at").alias("arrived_at"))
 
-    def record(batch: DataFrame, _batch_id: int) -> None:
-        first, last = batch.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))").first()
-        earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in (first - reach, last + reach))
-        reached = first_arrivals(batch, calls.where(F.col("planned_at").between(earliest, latest)))
-        _arrivals(batch.sparkSession, output).merge(reached, keep_earliest)
+    def record(step: Step) -> DataFrame:
+        first, last = step.fresh.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))").first()
+        if first is not None:
+            earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in (first - reach, last + reach))
+            reached = first_arrivals(step.fresh, calls.where(F.col("planned_at").between(earliest, latest)))
+            _arrivals(feed.sparkSession, output).merge(reached, keep_earliest)
+        return step.held.limit(0)
 
-    return [for_each_stored_batch(pings, output, "stop_arrivals", record)]
+    return on_timely_pings(feed, output, rules, ["bus_id", "lat", "lon"], record)
 
 
 def read_stop_arrivals(spark: SparkSession, output: str) -> DataFrame:
@@ -123,35 +126,35 @@ def _contexts(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/breakdown_context", _CONTEXT_SCHEMA, ["ticket_id"], by_day)
 
 
-def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) -> list[DataStreamWriter]:
+def breakdown_context_job(pings: DataFrame, tickets: DataFrame, output: str) -> DataStreamWriter:
     """Keep each workshop ticket's `ticket_context` in `output/breakdown_context`, whichever stream comes first.
 
     Nothing is ever too late, so a stream join would hold every ping in its state for good. Both
-    sides are logged to tables instead, and a micro-batch redoes only the tickets that it can change.
+    sides are logged to tables by day instead, and a micro-batch opens only the days that it can change.
     """
+    spark, ticket_days = pings.sparkSession, F.explode(F.expr("array(day - 1, day)")).alias("day")
     readings = valid_pings(pings).select("bus_id", *PING_ORDER, "lat", "lon", "battery", "g_force")
-    reports = tickets.select("ticket_id", "bus_id", "reported_at")
-    ping_day, ticket_day = time_slot("event_ts", CONTEXT_SPAN), time_slot("reported_at", CONTEXT_SPAN)
-    ticket_days = F.explode(F.array(ticket_day - 1, ticket_day))
-    spark = pings.sparkSession
-    ping_log = BatchLog(spark, f"{output}/seen_pings", f"{readings.schema.toDDL()}, day bigint", divided_by="day")
-    ticket_log = BatchLog(spark, f"{output}/seen_tickets", _TICKET_SCHEMA)
+    readings = readings.withColumn("day", time_slot("event_ts", CONTEXT_SPAN))
+    reports = tickets.select("ticket_id", "bus_id", "reported_at", time_slot("reported_at", CONTEXT_SPAN).alias("day"))
+    ping_log, ticket_log = (
+        BatchLog(spark, f"{output}/checkpoints/seen_{name}", rows.schema.toDDL(), divided_by="day")
+        for name, rows in (("pings", readings), ("tickets", reports))
+    )
+
+    def logged(log: BatchLog, bus_days: DataFrame) -> DataFrame:
+        bus_days = materialize(bus_days.distinct())
+        days = [row.day for row in bus_days.select("day").distinct().collect()]
+        return log.read(days).join(bus_days, ["bus_id", "day"], "semi")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new_pings = batch.where("ticket_id IS NULL").select(*readings.columns, ping_day.alias("day"))
-        new_pings = ping_log.append(new_pings, batch_id)
+        new_pings = ping_log.append(batch.where("ticket_id IS NULL").select(*readings.columns), batch_id)
         new_tickets = ticket_log.append(batch.where("ticket_id IS NOT NULL").select(*reports.columns), batch_id)
-
-        heard = new_pings.select("bus_id", "day").distinct()
-        touched = ticket_log.read().withColumn("day", ticket_days).join(heard, ["bus_id", "day"], "semi").drop("day")
+        touched = logged(ticket_log, new_pings.selectExpr("bus_id", "explode(array(day, day + 1)) AS day"))
         due = materialize(touched.unionByName(new_tickets).distinct())
-        wanted = materialize(due.select("bus_id", ticket_days.alias("day")).distinct())
-        days = [row.day for row in wanted.select("day").distinct().collect()]
-        their_pings = ping_log.read().where(F.col("day").isin(days)).join(wanted, ["bus_id", "day"], "semi")
-        _contexts(spark, output).upsert(ticket_context(due.select(*reports.columns), their_pings.drop("day")))
+        their_pings = logged(ping_log, due.select("bus_id", ticket_days))
+        _contexts(spark, output).upsert(ticket_context(due.drop("day"), their_pings.drop("day")))
 
-    both = readings.unionByName(reports, allowMissingColumns=True)
-    return [for_each_batch(both, output, "breakdown_context", refresh)]
+    return for_each_batch(readings.unionByName(reports, allowMissingColumns=True), output, "breakdown_context", refresh)
 
 
 def read_breakdown_context(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The queue as a stream, and the steps that all live jobs share.
+"""The queue as a stream, and how live jobs are run on it.
 
-A feed is a streaming DataFrame with the columns of the `ping_messages` table, arriving in order of
-`queued_at`. A job turns a feed into a list of configured writers, which `start` sets going.
+A feed is a streaming DataFrame with the columns of the `ping_messages` table. A job turns a feed into a configured
+writer, which `run` sets going.
 """
 
 import json
@@ -12,36 +12,35 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripwright import storage
-from tripwright.functions.instants import interval, shifted
-from tripwright.operators.contract import check_messages, check_pings, is_timely
-from tripwright.rules import LiveRules
+from tripwright.functions.instants import interval
 from tripwright.schema import TABLES
 from tripwright.session import temporary_settings
-from tripwright.sources.messages import decode
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=UTC)
+# Unless a source's options say otherwise, a backlog is drained in micro-batches of this size.
+BATCH_ROWS_PER_CORE = 1_000_000
+BATCH_BYTES_PER_CORE = 256 << 20
 
-# Spark drops rows exactly at the watermark, so every delay is this much longer than its bound.
-_INCLUSIVE = timedelta(milliseconds=1)
-
-_STREAM_SETTINGS = {
-    # Without this, session windows shuffle every ping of a chatty bus to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 # A query copies the session's settings as it starts, so jobs that share a session take turns.
 _STARTING = threading.Lock()
 
 
-def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+def kafka_options(spark: SparkSession, servers: str, topic: str, **options: object) -> dict[str, object]:
+    """The options of `kafka_feed`: the given ones, such as `kafka.security.protocol`, over the defaults."""
+    rate = spark.sparkContext.defaultParallelism * BATCH_ROWS_PER_CORE
+    source = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    return source | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": rate} | options
+
+
+def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: object) -> DataFrame:
     """A Kafka topic as a feed. This needs Spark's Kafka connector on the class path."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
+    reader = spark.readStream.format("kafka").options(**kafka_options(spark, servers, topic, **options))
+    return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -57,6 +56,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def file_stream(spark: SparkSession, path: str, table: str = "ping_messages", **options: object) -> DataFrame:
     """The rows of a Parquet file, or of those that appear in a folder, as a stream with the columns of `table`."""
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
     folder, _, name = path.rstrip("/").rpartition("/")
     # Spark streams a single file only if it is given as a pattern.
     pattern = f"{folder or '.'}/{{{name}}}"
@@ -65,138 +66,78 @@ def file_stream(spark: SparkSession, path: str, table: str = "ping_messages", **
 
 @dataclass(frozen=True)
 class Clock:
-    """Tells the jobs how far the queue has been delivered when no bus is sending.
+    """Tells a job how far the queue has been delivered when no bus is sending.
 
-    Spark learns the time from the rows it reads, so the evening's last trips would stay open until
-    morning. A tick is a row without a message id that promises that no earlier message will follow.
+    A job learns the time from the messages it reads, so the evening's last trips would stay open until morning.
+    A tick is a row without a message id that promises that no earlier message will follow. It waits in a folder
+    until `run` has seen the job catch up, so that it cannot overtake a backlog.
     """
 
     spark: SparkSession
     folder: str
 
     def attach(self, feed: DataFrame) -> DataFrame:
-        """The feed together with this clock's ticks."""
-        storage.make_folder(self.spark, self.folder)
-        return feed.unionByName(self.spark.readStream.schema(TABLES["ping_messages"]).json(self.folder))
+        """The feed together with this clock's released ticks."""
+        storage.make_folder(self.spark, f"{self.folder}/released")
+        return feed.unionByName(self.spark.readStream.schema(TABLES["ping_messages"]).json(f"{self.folder}/released"))
 
     def tick(self, delivered_until: datetime = END_OF_FEED) -> None:
         """Close whatever cannot change after this moment; by default everything, which ends the feed for good."""
         tick = json.dumps({"queued_at": delivered_until.astimezone(UTC).isoformat()})
-        storage.write_note(self.spark, f"{self.folder}/{uuid.uuid4().hex}.json", tick)
-
-
-def with_watermark(rows: DataFrame, instant: str, delay: timedelta) -> DataFrame:
-    """Let all rows move the watermark, then drop the ticks."""
-    # Naming the watermark's column keeps Spark from moving this filter in front of the watermark.
-    is_message = f"message_id IS NOT NULL OR {instant} IS NULL"
-    return rows.withWatermark(instant, interval(delay + _INCLUSIVE)).where(is_message)
-
-
-def timely_pings(feed: DataFrame, rules: LiveRules) -> DataFrame:
-    """The valid pings dated within the lateness of their arrival, with a watermark on `event_ts`.
-
-    Wrong clocks are gone before the watermark, so they cannot move it. One timely ping may be
-    that far ahead and the next as far behind, so with a delay of twice the lateness none is ever late.
-    """
-    is_tick = F.isnull("message_id")
-    pings = (
-        check_pings(decode(feed))
-        .where(is_tick | (F.isnull("reject_reason") & is_timely(rules.lateness)))
-        .withColumn("event_ts", F.when(is_tick, shifted("queued_at", rules.lateness)).otherwise(F.col("event_ts")))
-        .drop("body", "corrupt", "reject_reason")
-    )
-    return with_watermark(pings, "event_ts", 2 * rules.lateness + rules.disorder)
-
-
-def once_each(pings: DataFrame, *columns: str) -> DataFrame:
-    """`event_id`, `event_ts` and these columns of `timely_pings`, without redeliveries."""
-    return pings.select("event_id", "event_ts", *columns).dropDuplicatesWithinWatermark(["event_id"])
-
-
-def once_settled(pings: DataFrame, *columns: str) -> DataFrame:
-    """Like `once_each`, but holding each ping back until no earlier one can arrive any more.
-
-    Every micro-batch of the result is therefore later in event time than the one before. As the
-    holding is an aggregation, a flood of copies of one message collapses before the shuffle.
-    """
-    held = pings.groupBy("event_id", "event_ts").agg(F.first(F.struct(*columns)).alias("ping"))
-    return once_each(held.select("event_id", "event_ts", "ping.*"), *columns)
-
-
-def quarantine(feed: DataFrame, output: str, lateness: timedelta | None = None) -> DataStreamWriter:
-    """Appends corrupt, invalid and, given a `lateness`, untimely messages to `output/quarantine` with the reason."""
-    checked = check_messages(feed)
-    if lateness is not None:
-        reason = F.coalesce("reject_reason", F.when(~is_timely(lateness), "untimely"))
-        checked = checked.withColumn("reject_reason", reason)
-    rejected = checked.where("reject_reason IS NOT NULL").select(*feed.columns, "reject_reason")
-    return append_to(rejected, output, "quarantine")
+        storage.write_note(self.spark, f"{self.folder}/waiting/{uuid.uuid4().hex}.json", tick)
 
+    def waiting(self) -> list[str]:
+        """The names of the ticks that have not been released."""
+        return storage.matching(self.spark, f"{self.folder}/waiting", "*.json")
 
-def append_to(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """Appends each row exactly once to the Parquet table `output/name`."""
-    return _writer(rows, output, name).format("parquet").option("path", f"{output}/{name}")
+    def release(self, ticks: Sequence[str]) -> None:
+        """Let the feed read these ticks."""
+        for name in ticks:
+            storage.move(self.spark, f"{self.folder}/waiting/{name}", f"{self.folder}/released/{name}")
 
 
 def for_each_batch(rows: DataFrame, output: str, name: str, write: BatchWriter) -> DataStreamWriter:
-    """Hands each micro-batch to `write`, which reads it once and has to tolerate getting it again after a stop.
+    """Computes each micro-batch once and hands it to `write`, which has to tolerate getting it again after a stop.
 
-    The scratch tables of a batch are removed with it, so a job that runs for months does not pile them up.
-    """
-
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with storage.scratch_scope(rows.sparkSession):
-            write(batch, batch_id)
-
-    return _writer(rows, output, name).foreachBatch(write_and_tidy)
-
-
-def for_each_stored_batch(rows: DataFrame, output: str, name: str, write: BatchWriter) -> DataStreamWriter:
-    """Like `for_each_batch` for a `write` that reads its rows several times; it is not called without rows.
-
-    It gets them in the job's own session, because the stream's has adaptive execution switched off.
+    `write` gets the rows in the job's own session, because the stream's has adaptive execution switched off. The
+    scratch tables of a batch are removed with it, so a job that runs for months does not pile them up.
     """
 
     def store_and_write(batch: DataFrame, batch_id: int) -> None:
-        stored = storage.materialize(batch, reader=rows.sparkSession)
-        if not stored.isEmpty():
-            write(stored, batch_id)
-
-    return for_each_batch(rows, output, name, store_and_write)
-
+        with storage.scratch_scope(rows.sparkSession):
+            write(storage.materialize(batch, reader=rows.sparkSession), batch_id)
 
-def _writer(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}")
+    return rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").foreachBatch(store_and_write)
 
 
-def start(
+def run(
     spark: SparkSession,
-    writers: Sequence[DataStreamWriter],
+    writer: DataStreamWriter,
     every: timedelta | None = None,
+    clock: Clock | None = None,
     state_partitions: int | None = None,
-) -> list[StreamingQuery]:
+) -> None:
     """Start or resume a job: with a micro-batch at this interval or, without one, until it has caught up.
 
     `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    settings = _STREAM_SETTINGS | ({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {})
-    with _STARTING, temporary_settings(spark, settings):
-        return [writer.trigger(**trigger).start() for writer in writers]
 
+    def start() -> StreamingQuery:
+        trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
+        settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with _STARTING, temporary_settings(spark, settings):
+            return writer.trigger(**trigger).start()
 
-def run(
-    spark: SparkSession,
-    writers: Sequence[DataStreamWriter],
-    every: timedelta | None = None,
-    state_partitions: int | None = None,
-) -> None:
-    """`start` a job and wait for its end. If one of its queries fails, stop the others and raise the error."""
-    queries = start(spark, writers, every, state_partitions)
+    ticks = clock.waiting() if clock else []
+    query = start()
     try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while not query.awaitTermination(1):
+            if every and clock and (waiting := clock.waiting()):
+                query.processAllAvailable()
+                clock.release(waiting if query.isActive else [])
+        if ticks and not every:
+            clock.release(ticks)
+            query = start()
+            query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -6,64 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripwright.functions.instants import interval
-from tripwright.operators.contract import check_pings, is_timely, valid_messages, with_instant
+from tripwright.functions.instants import shifted, slot_start
+from tripwright.operators.contract import check_pings, is_timely, with_instant
 from tripwright.rules import LiveRules
 from tripwright.schema import PING_FIELDS, TABLES
-from tripwright.sinks.tables import read_or_empty
+from tripwright.sinks.logs import AppendTable, CarryOver
 from tripwright.sources.messages import decode, is_blank
-from tripwright.streaming.feed import append_to, quarantine, with_watermark
+from tripwright.storage import materialize
+from tripwright.streaming.feed import for_each_batch
+from tripwright.streaming.intake import on_valid_pings, read_quarantine
 from tripwright.streaming.replay import replay_stored_queue
 
 HEALTH_WINDOW = timedelta(minutes=5)
 
 _VERDICTS = ("blank", "corrupt", "invalid", "untimely", "timely")
-_PINGS_SCHEMA = f"message_id bigint, {TABLES['pings']}, event_ts timestamp"
-_HEALTH_SCHEMA = "queue_partition int, window_start timestamp, messages bigint, " + ", ".join(
-    f"{verdict} bigint" for verdict in _VERDICTS
-)
+_COUNTS = ("messages", *_VERDICTS)
+_WINDOW = ("queue_partition", "window_start")
 
 
-def ingest_job(feed: DataFrame, output: str) -> list[DataStreamWriter]:
-    """Append every valid ping, however late or repeated, to `output/pings` and quarantine the other messages."""
-    pings = valid_messages(feed).select("message_id", *PING_FIELDS, "event_ts")
-    return [append_to(pings, output, "pings"), quarantine(feed, output)]
+def _pings(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/pings", f"message_id bigint, {TABLES['pings']}, event_ts timestamp")
 
 
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The messages that a live job has set aside, with their body and `reject_reason`."""
-    return read_or_empty(spark, f"{output}/quarantine", f"{TABLES['ping_messages']}, reject_reason string")
+def ingest_job(feed: DataFrame, output: str) -> DataStreamWriter:
+    """Append every valid ping, however late or repeated, to `output/pings` and quarantine the other messages."""
+    columns = ["message_id", *PING_FIELDS, "event_ts"]
+    return on_valid_pings(feed, output, columns, _pings(feed.sparkSession, output).append)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """Both tables of `ingest_job` as one, showing the fields of rejected messages as far as they decode."""
     rejected = with_instant(decode(read_quarantine(spark, output)))
     rejected = rejected.select("message_id", *PING_FIELDS, "event_ts", "reject_reason")
-    return read_or_empty(spark, f"{output}/pings", _PINGS_SCHEMA).unionByName(rejected, allowMissingColumns=True)
+    return _pings(spark, output).read().unionByName(rejected, allowMissingColumns=True)
+
+
+def _health(spark: SparkSession, output: str) -> AppendTable:
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return AppendTable(spark, f"{output}/feed_health", f"queue_partition int, window_start timestamp, {counts}")
 
 
-def feed_health_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
-    """Append each partition's message counts per five minutes of arrival time to `output/feed_health`."""
+def feed_health_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
+    """Append each partition's message counts per five minutes of arrival time to `output/feed_health`.
+
+    A window is written once the queue has moved past it. Messages that are read after that get a further row for
+    their window, which `read_feed_health` adds in, so that every message is counted.
+    """
     verdict = (
-        F.when(is_blank(), "blank")
+        F.when(F.isnull("message_id"), None)
+        .when(is_blank(), "blank")
         .when(F.col("corrupt"), "corrupt")
         .when(F.isnotnull("reject_reason"), "invalid")
         .when(is_timely(rules.lateness), "timely")
         .otherwise("untimely")
     )
-    judged = check_pings(decode(feed)).select("message_id", "queue_partition", "queued_at", verdict.alias("verdict"))
-    counts = (
-        with_watermark(judged, "queued_at", rules.disorder)
-        .groupBy("queue_partition", F.window("queued_at", interval(HEALTH_WINDOW)))
-        .agg(F.count("*").alias("messages"), *(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS))
-        .selectExpr("queue_partition", "window.start AS window_start", "messages", *_VERDICTS)
-    )
-    return [append_to(counts, output, "feed_health")]
+    judged = check_pings(decode(feed)).select("queue_partition", "queued_at", verdict.alias("verdict"))
+    open_windows = CarryOver(feed.sparkSession, f"{output}/checkpoints/open_windows")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("queue_partition", slot_start("queued_at", HEALTH_WINDOW).alias("window_start")).agg(
+            F.max("queued_at").alias("latest"),
+            F.count("verdict").alias("messages"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS),
+        )
+        both = open_windows.extend(counted, batch_id).groupBy(*_WINDOW)
+        windows = materialize(both.agg(F.max("latest").alias("latest"), *(F.sum(name).alias(name) for name in _COUNTS)))
+        is_complete = shifted("window_start", HEALTH_WINDOW + rules.disorder) <= windows.agg(F.max("latest")).scalar()
+        complete = windows.where(is_complete & (F.col("messages") > 0)).drop("latest")
+        _health(feed.sparkSession, output).append(complete, batch_id)
+        open_windows.leave(windows.where(~is_complete), batch_id)
+
+    return for_each_batch(judged, output, "feed_health", count)
 
 
 def read_feed_health(spark: SparkSession, output: str) -> DataFrame:
     """The windows that `feed_health_job` has completed."""
-    return read_or_empty(spark, f"{output}/feed_health", _HEALTH_SCHEMA)
+    return _health(spark, output).read().groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def stream_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Running a live job over a stored table of messages, to backfill or to try new rules on past traffic."""
 
 import math
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,57 +10,58 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripwright import storage
 from tripwright.sources.tables import read_messages, read_table, table_path
-from tripwright.streaming.feed import Clock, file_stream, run
+from tripwright.streaming.feed import BATCH_ROWS_PER_CORE, Clock, file_stream, run
 
-# A live job: from a feed and an output folder to the writers that do the work.
-Job = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
+# A live job: from a feed and an output folder to the writer that does the work.
+Job = Callable[[DataFrame, str], DataStreamWriter]
 
-_BATCH_ROWS_PER_CORE = 1_000_000
-_BATCH_BYTES_PER_CORE = 256 << 20
 # Each state partition writes files in every micro-batch, which only pays from about this many rows.
 _MIN_ROWS_PER_PARTITION = 10_000
 
 
 def replay(spark: SparkSession, messages: str, job: Job, output: str, rows_per_batch: int | None = None) -> None:
-    """Feed the table at `messages` to `job` in order of arrival and then end the feed, which closes all state.
+    """Feed the table at `messages` to `job` in order of arrival and then end the feed, which closes everything.
 
-    A table that fits one micro-batch is read where it lies. A larger one is divided by `queued_at`
-    below `output/replay` and released part by part. Calling this again after a stop resumes.
+    A table that fits one micro-batch is read where it lies. A larger one is divided by `queued_at` below
+    `output/replay` and released part by part, each as one micro-batch. The result is the same for any batch size.
+    Calling this again after a stop resumes.
     """
-    table = read_messages(spark, messages)
-    rows, cores = table.count(), spark.sparkContext.defaultParallelism
-    batches = max(1, math.ceil(rows / (rows_per_batch or cores * _BATCH_ROWS_PER_CORE)))
+    table, cores = read_messages(spark, messages), spark.sparkContext.defaultParallelism
+    rows_per_batch = rows_per_batch or cores * BATCH_ROWS_PER_CORE
+    batches = math.ceil(table.count() / rows_per_batch)
     waiting, released = f"{output}/replay/waiting", f"{output}/replay/released"
     clock = Clock(spark, f"{output}/replay/clock")
     if batches > 1 and not storage.exists(spark, clock.folder):
-        parts = table.repartitionByRange(batches * cores, "queued_at", "message_id")
-        numbered = parts.withColumn("step", F.expr(f"format_string('%09d', spark_partition_id() div {cores})"))
+        files = _partitions_for(spark, rows_per_batch)
+        parts = table.repartitionByRange(batches * files, "queued_at", "message_id")
+        numbered = parts.withColumn("step", F.expr(f"format_string('%09d', spark_partition_id() div {files})"))
         numbered.write.mode("overwrite").partitionBy("step").parquet(waiting)
         storage.make_folder(spark, released)
 
-    divided = storage.exists(spark, released)
-    feed = file_stream(spark, released, recursiveFileLookup=True) if divided else file_stream(spark, messages)
-    writers = job(clock.attach(feed), output)
-    partitions = _state_partitions(spark, rows // batches)
-    for part in storage.subfolders(spark, waiting) if divided else ():
+    is_divided = storage.exists(spark, released)
+    options = {"recursiveFileLookup": is_divided, "maxBytesPerTrigger": sys.maxsize}
+    writer = job(clock.attach(file_stream(spark, released if is_divided else messages, **options)), output)
+    for number, part in enumerate(storage.subfolders(spark, waiting) if is_divided else ()):
+        if number:
+            run(spark, writer)
         storage.move(spark, f"{waiting}/{part}", f"{released}/{part.removeprefix('step=')}")
-        run(spark, writers, state_partitions=partitions)
+    # The source takes all that it finds at once, so the closing tick can go along with the last part.
     clock.tick()
-    run(spark, writers, state_partitions=partitions)
+    clock.release(clock.waiting())
+    run(spark, writer)
 
 
-def _state_partitions(spark: SparkSession, rows: int) -> int:
+def _partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_PARTITION))
 
 
 def replay_stored_tables(
-    spark: SparkSession, data_dir: str, job: Callable[..., Sequence[DataStreamWriter]], *tables: str
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *tables: str
 ) -> str:
     """Stream tables of a data folder in any order through `job` into a new scratch folder, and return that folder."""
     output = storage.scratch_path(spark, "stream")
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    streams = (file_stream(spark, table_path(data_dir, name), name, maxBytesPerTrigger=batch_bytes) for name in tables)
-    partitions = _state_partitions(spark, read_table(spark, data_dir, tables[0]).count())
+    streams = (file_stream(spark, table_path(data_dir, name), name) for name in tables)
+    partitions = _partitions_for(spark, read_table(spark, data_dir, tables[0]).count())
     run(spark, job(*streams, output), state_partitions=partitions)
     return output
 

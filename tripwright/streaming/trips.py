@@ -1,4 +1,4 @@
-"""Trip records from the live feed."""
+"""Finished trips from the live feed, as a table or as documents for the trips service."""
 
 from functools import partial
 
@@ -7,66 +7,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.instants import interval
-from tripwright.operators.contract import valid_messages
+from tripwright.functions.instants import shifted
 from tripwright.operators.documents import to_documents
 from tripwright.operators.motion import split_trips
-from tripwright.operators.trips import TRIP_COLUMNS, TRIP_INPUTS, TRIP_SCHEMA, summarize
+from tripwright.operators.trips import TRIP_COLUMNS, TRIP_INPUTS, TRIP_SCHEMA, summarize, trip_slots
 from tripwright.rules import LiveRules
 from tripwright.schema import PING_ORDER
-from tripwright.sinks.delivery import RECEIPT_SCHEMA, Retry, UndeliveredError, describe_received, send_documents
+from tripwright.sinks.delivery import RECEIPT_SCHEMA, Retry, describe_received, send_documents
+from tripwright.sinks.logs import AppendTable, CarryOver
 from tripwright.sinks.senders import FolderSender, Sender
-from tripwright.sinks.tables import DEFAULT_BUCKETS, BatchLog, CarryOver, KeyedTable, hash_bucket
 from tripwright.storage import materialize, scratch_path
-from tripwright.streaming.feed import (
-    BatchWriter,
-    for_each_batch,
-    for_each_stored_batch,
-    once_settled,
-    quarantine,
-    timely_pings,
-)
+from tripwright.streaming.feed import BatchWriter
+from tripwright.streaming.intake import Step, on_timely_pings
 from tripwright.streaming.replay import replay_stored_queue
 
 
 def _on_closed_trips(
     feed: DataFrame, output: str, rules: LiveRules, limit_kph: float | None, write: BatchWriter
-) -> list[DataStreamWriter]:
-    """Hand `write` the records of the trips that each micro-batch closes, and quarantine unusable messages.
+) -> DataStreamWriter:
+    """Hand `write` the records of the trips that each micro-batch closes, and let go of their pings.
 
-    A session window notices when a trip has ended, and remembers nothing but its last instant. The
-    pings of open trips wait in a table instead: in the window's state, a chatty bus would be one huge
-    row that a single task rewrites with every batch.
+    The ends of the trips are found from time slots, so only the pings of those that close are sorted.
     """
-    pings = timely_pings(feed, rules)
-    sessions = pings.groupBy("bus_id", F.session_window("event_ts", interval(rules.gap)))
-    endings = sessions.agg(F.max("event_ts").alias("ended_at")).select("bus_id", "ended_at")
-    open_trips = CarryOver(feed.sparkSession, f"{output}/checkpoints/open_trips")
 
-    def close_trips(batch: DataFrame, batch_id: int) -> None:
-        waiting = open_trips.extend(batch.where("ended_at IS NULL").drop("ended_at"), batch_id)
-        ended = batch.where("ended_at IS NOT NULL")
-        if not ended.isEmpty():
-            latest = materialize(ended.groupBy("bus_id").agg(F.max("ended_at").alias("ended_at")))
-            marked = waiting.join(latest, "bus_id", "left")
-            tracks = Timeline.of(marked.where("event_ts <= ended_at"), ["bus_id"], PING_ORDER, sizes_from=waiting)
-            write(summarize(split_trips(tracks, rules.gap), limit_kph).select(*TRIP_COLUMNS), batch_id)
-            waiting = marked.where("ended_at IS NULL OR event_ts > ended_at").drop("ended_at")
-        open_trips.leave(waiting, batch_id)
+    def close_trips(step: Step) -> DataFrame:
+        slots = trip_slots(step.held, gap=rules.gap)
+        trips = slots.groupBy("bus_id", "trip_start").agg(F.max("last_ts").alias("trip_end"))
+        silent_until = shifted("trip_end", rules.gap)
+        bounds = trips.groupBy("bus_id").agg(
+            F.min(F.when(step.has_just_passed(silent_until), F.col("trip_start"))).alias("closing_from"),
+            F.min(F.when(~step.is_past(silent_until), F.col("trip_start"))).alias("open_from"),
+        )
+        pings, is_open = step.held.join(materialize(bounds), "bus_id"), F.expr("(event_ts >= open_from) IS TRUE")
+        closing = pings.where("event_ts >= closing_from").where(~is_open)
+        tracks = Timeline.of(closing, ["bus_id"], PING_ORDER, sizes_from=step.held)
+        write(summarize(split_trips(tracks, rules.gap), limit_kph).select(*TRIP_COLUMNS), step.batch_id)
+        return pings.where(is_open).select(*step.held.columns)
 
-    pings_and_endings = once_settled(pings, *TRIP_INPUTS).unionByName(endings, allowMissingColumns=True)
-    closing = for_each_stored_batch(pings_and_endings, output, "closing", close_trips)
-    return [closing, quarantine(feed, output, rules.lateness)]
+    return on_timely_pings(feed, output, rules, TRIP_INPUTS, close_trips)
 
 
-def _closed_trips(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/closed_trips", TRIP_SCHEMA)
+def _closed_trips(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/closed_trips", TRIP_SCHEMA)
 
 
-def closed_trips_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> list[DataStreamWriter]:
+def closed_trips_job(feed: DataFrame, output: str, rules: LiveRules = LiveRules()) -> DataStreamWriter:
     """Append each trip to `output/closed_trips` once its bus has been silent for longer than the gap.
 
-    The record lists every known speed. What was held for a trip is released as it is written.
+    The record lists every known speed.
     """
     return _on_closed_trips(feed, output, rules, None, _closed_trips(feed.sparkSession, output).append)
 
@@ -76,51 +64,32 @@ def read_closed_trips(spark: SparkSession, output: str) -> DataFrame:
     return _closed_trips(spark, output).read()
 
 
+def _undelivered(spark: SparkSession, output: str) -> CarryOver:
+    return CarryOver(spark, f"{output}/undelivered")
+
+
 def trips_service_job(
     feed: DataFrame, output: str, sender: Sender, rules: LiveRules = LiveRules(), retry: Retry = Retry()
-) -> list[DataStreamWriter]:
-    """Send each closed trip's document at least once, with a receipt in `output/receipts`.
+) -> DataStreamWriter:
+    """Send each closed trip's document at least once, with a receipt for every try in `output/receipts`.
 
-    If a document is refused on every attempt the job stops, and sends that micro-batch again when
-    it is restarted.
+    A document that the service does not take holds up no other. It waits in a table, which `read_undelivered`
+    shows, and is tried again with every later micro-batch.
     """
-    receipts = BatchLog(feed.sparkSession, f"{output}/receipts", RECEIPT_SCHEMA)
+    receipts = AppendTable(feed.sparkSession, f"{output}/receipts", RECEIPT_SCHEMA)
+    undelivered = _undelivered(feed.sparkSession, output)
 
     def deliver(trips: DataFrame, batch_id: int) -> None:
-        sent = receipts.append(send_documents(to_documents(trips), sender, retry), batch_id)
-        if refused := sent.where("error IS NOT NULL").first():
-            raise UndeliveredError(f"the trip of bus {refused.bus_id} from {refused.trip_start_time}: {refused.error}")
+        due = undelivered.read(RECEIPT_SCHEMA, batch_id).unionByName(to_documents(trips), allowMissingColumns=True)
+        sent = receipts.append(send_documents(due, sender, retry), batch_id)
+        undelivered.leave(sent.where("error IS NOT NULL"), batch_id)
 
     return _on_closed_trips(feed, output, rules, rules.limit_kph, deliver)
 
 
-def _running_trips(spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/running_trips", TRIP_SCHEMA, ["bus_id"], hash_bucket("bus_id", buckets))
-
-
-def running_trips_job(feed: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> list[DataStreamWriter]:
-    """Keep one record per bus in `output/running_trips`, over all its pings so far, however late.
-
-    A late ping can change any part of a record, so the pings are kept in a table rather than in
-    stream state, and each micro-batch summarises anew the buses that it touches. That cost grows
-    with the history: give the job a new `output` per service day or term.
-    """
-    pings = valid_messages(feed).select("message_id", *PING_ORDER, *TRIP_INPUTS)
-    history = BatchLog(feed.sparkSession, f"{output}/history", pings.schema.toDDL())
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = materialize(history.append(batch, batch_id).select("bus_id").distinct())
-        stored = history.read()
-        their_pings = stored.join(touched, "bus_id", "semi")
-        tracks = Timeline.of(their_pings, ["bus_id"], [*PING_ORDER, "message_id"], sizes_from=stored)
-        _running_trips(feed.sparkSession, output, buckets).upsert(summarize(tracks).select(*TRIP_COLUMNS))
-
-    return [for_each_batch(pings, output, "running_trips", refresh), quarantine(feed, output)]
-
-
-def read_running_trips(spark: SparkSession, output: str) -> DataFrame:
-    """The current records of `running_trips_job`."""
-    return _running_trips(spark, output).read()
+def read_undelivered(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that `trips_service_job` has yet to deliver, with their `attempts` so far and last `error`."""
+    return _undelivered(spark, output).read(RECEIPT_SCHEMA)
 
 
 def stream_closed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +97,6 @@ def stream_closed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_closed_trips(spark, replay_stored_queue(spark, data_dir, closed_trips_job))
 
 
-def stream_running_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bus's record after all messages of the stored queue have been folded in."""
-    return read_running_trips(spark, replay_stored_queue(spark, data_dir, running_trips_job))
-
-
 def queue_to_trips_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the stored queue's trips to a folder that stands in for the service, and show what it received."""
     service = FolderSender(scratch_path(spark, "service"))
