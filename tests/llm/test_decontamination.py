@@ -64,7 +64,8 @@ def test_a_window_does_not_reach_from_one_document_into_the_next(spark):
     assert tuples(find_contamination(halves, documents(spark, [(1, ITEM)], "item_id")), "spans") == [([],), ([],)]
 
 
-def test_removal_cuts_spans_and_leaves_other_text_as_it_is(spark):
+@pytest.mark.parametrize("block_bytes", [10_000, 1], ids=["one block", "several blocks"])
+def test_removal_cuts_spans_and_leaves_other_text_as_it_is(spark, block_bytes):
     clean, nine_words = prose(40, seed=1), " ".join(ITEM.split()[:9])
     rows = [
         (1, clean),
@@ -75,6 +76,7 @@ def test_removal_cuts_spans_and_leaves_other_text_as_it_is(spark):
         (6, None),
     ]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
-    cleaned = remove_contamination(docs, documents(spark, [(1, ITEM)], "item_id"))
+    benchmark = documents(spark, [(1, ITEM), (2, "never said"), (3, "never written")], "item_id")
+    cleaned = remove_contamination(docs, benchmark, block_bytes=block_bytes)
     assert cleaned.dtypes == docs.dtypes
     assert tuples(cleaned) == [(1, clean, -1), (2, "Héllo: ! Bye ", 13), (5, nine_words, -1), (6, None, -1)]

@@ -116,19 +116,27 @@ def test_the_lattice_sums_over_all_segmentations():
     assert np.bincount(lattice.pieces, lattice.edge_shares(weights)) == pytest.approx([uses[piece] for piece in pieces])
 
 
-@pytest.mark.parametrize(("capacity", "computed"), [(10_000, [b"ab", b"", b"c"]), (1, [b"ab", b"", b"c", b"ab"])])
-def test_chunks_are_computed_once_until_the_cache_is_full(capacity, computed):
-    asked = []
+def test_a_chunk_that_fits_the_cache_is_computed_once():
+    asked, long_row, long_chunk = [], b"x" * 13, b"y" * 32
 
     def compute(chunks):
         asked.extend(chunks.to_pylist())
         return Ragged.from_binary(chunks)
 
-    cache = ChunkCache(compute, np.int32, capacity)
-    for chunks in ([b"ab", b"", b"ab"], [b"c", b"ab"], []):
+    cache = ChunkCache(compute, np.int32, width=12)
+    for chunks in ([b"ab", b"", b"ab", long_row, long_chunk], [b"ab\0", b"ab", long_row, long_chunk, b""]):
+        cache.rows_for(Ragged.from_binary(pa.array(chunks)))
+    assert asked == [b"ab", b"", long_row, long_chunk, b"ab\0", long_row, long_chunk]
+
+
+@untimed
+@given(st.lists(st.lists(st.tuples(st.sampled_from([0, 29, 30, 300]), st.text("a\0", max_size=3)))))
+def test_chunks_that_displace_each_other_get_their_own_rows(calls):
+    cache = ChunkCache(Ragged.from_binary, np.int32, width=400, capacity=5_000)
+    for call in calls:
+        chunks = [b"a" * padding + ending.encode() for padding, ending in call]
         rows = cache.rows_for(Ragged.from_binary(pa.array(chunks, pa.binary())))
         assert [row.tolist() for row in rows] == list(map(list, chunks))
-    assert asked == computed
 
 
 def test_slices_hold_whole_rows_and_leave_none_out():

@@ -78,7 +78,7 @@ class _Codec:
     def __init__(self, model: bytes, rank_of_piece: np.ndarray):
         self._model, self._rank_of_piece = SentencePieceProcessor(model_proto=model), rank_of_piece
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = ChunkCache(self._encode_chunks, np.int32)
+        self._cache = ChunkCache(self._encode_chunks, np.min_scalar_type(rank_of_piece.max()))
         pieces = self._model.id_to_piece(list(range(len(rank_of_piece))))
         self._whole = {piece: [number] for number, piece in enumerate(pieces)}
         tokens = np.full(rank_of_piece.max() + 1, None)
@@ -86,7 +86,8 @@ class _Codec:
         self._tokens = pa.array(tokens, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return encode_by_chunks(Ragged.from_binary(texts), self._cache)
+        ids = encode_by_chunks(Ragged.from_binary(texts), self._cache)
+        return Ragged(ids.values.astype(np.int32), ids.offsets)
 
     def decode(self, ids: Ragged) -> Ragged:
         tokens = self._tokens.take(ids.values)

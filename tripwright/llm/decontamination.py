@@ -6,7 +6,7 @@ to the tasks in blocks of a checked size, with one pass over the documents per b
 spelling, not by a hash, so the result is exact.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +26,10 @@ from tripwright.storage import materialize
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
-_FINDINGS = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>,remainder:string>"
+# `is_usable` tells whether the remainder has words, and none in a window of the block searched last.
+_FINDINGS = """struct<
+    n_words: bigint, spans: array<struct<start: bigint, end: bigint>>, items: array<string>,
+    remainder: string, is_usable: boolean>"""
 # Items are hashed to this many slots, whose sizes are collected to pack them into blocks.
 _SLOTS = 1 << 16
 # Symbol 0 ends an index's text; this one stands between documents and for words that the benchmark lacks.
@@ -49,7 +52,7 @@ def find_contamination(
     count once, and an empty benchmark finds nothing.
     """
     scanned = _scan(docs.select("doc_id", "text"), whole_text(), "found", _blocks(benchmark, window, block_bytes))
-    return scanned.select("doc_id", "found.*")
+    return scanned.select("doc_id", "found.*").drop("is_usable")
 
 
 def remove_contamination(
@@ -63,12 +66,13 @@ def remove_contamination(
     found, refound = unused_name(docs, "found"), unused_name(docs, "refound")
     remainder = F.col(found)["remainder"]
     blocks = list(_blocks(benchmark, window, block_bytes))
-    scanned = _scan(_scan(docs, whole_text(), found, blocks), remainder, refound, blocks)
-    is_usable = (F.col(refound)["n_words"] > 0) & (F.size(F.col(refound)["spans"]) == 0)
+    kept = _scan(docs, whole_text(), found, blocks).where(remainder.isNull() | F.col(found)["is_usable"])
+    if len(blocks) > 1:
+        kept = _scan(materialize(kept), remainder, refound, blocks[:-1]).where(F.size(F.col(refound)["spans"]) == 0)
     changes = {"text": F.coalesce(remainder, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(remainder).cast(docs.schema["n_chars"].dataType), "n_chars")
-    return scanned.where(remainder.isNull() | is_usable).withColumns(changes).drop(found, refound)
+    return kept.withColumns(changes).drop(found, refound)
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Callable[[], "_BenchmarkBlock"]]:
@@ -83,7 +87,7 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Cal
         yield per_worker(benchmark.sparkSession, _BenchmarkBlock, block, window)
 
 
-def _scan(rows: DataFrame, text: Column, name: str, blocks: Iterator[Callable[[], "_BenchmarkBlock"]]) -> DataFrame:
+def _scan(rows: DataFrame, text: Column, name: str, blocks: Iterable[Callable[[], "_BenchmarkBlock"]]) -> DataFrame:
     """Add the findings of all blocks as the column `name`. Rows are stored between blocks, so a task holds one."""
     rows = rows.withColumn(name, F.lit(None).cast(_FINDINGS))
     for number, block in enumerate(blocks):
@@ -129,14 +133,20 @@ class _BenchmarkBlock:
         span_offsets = np.searchsorted(span_starts, words.offsets)
         base = np.repeat(words.offsets[:-1], np.diff(span_offsets))
         spans = pa.StructArray.from_arrays([span_starts - base, span_ends - base], ["start", "end"])
+        remainders = _remainders(words, Ragged(np.stack([span_starts, span_ends], axis=1), span_offsets))
         columns = {
             "n_words": np.diff(words.offsets),
             "spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
             "items": self._items(Ragged(windows, np.searchsorted(starts, words.offsets)), earlier_items),
-            "remainder": _remainders(words, Ragged(np.stack([span_starts, span_ends], axis=1), span_offsets)),
+            "remainder": remainders,
+            "is_usable": self._are_usable(Words(remainders)),
         }
         return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
+    def _are_usable(self, words: Words) -> np.ndarray:
+        _, starts = self._occurrences(words)
+        return (np.diff(words.offsets) > 0) & (np.diff(np.searchsorted(starts, words.offsets)) == 0)
+
     def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The window and the first word of every match, in text order."""
         numbers = pc.index_in(words.spellings().to_binary(), self._vocabulary).fill_null(-1).to_numpy()

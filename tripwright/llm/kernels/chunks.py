@@ -7,35 +7,58 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 
 from tripwright.llm.kernels.ragged import Ragged
+from tripwright.llm.kernels.words import mix, random_numbers
 
-_CACHE_BYTES = 128 << 20
-# What Python spends on a dictionary entry and two bytes objects, beside their content.
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 56 << 20
+# A key is a chunk's bytes, filled up with zeros, and its length in the last byte.
+_KEY_BYTES = 32
+# Bounds the Python objects that exist at once while chunks are computed.
+_CHUNKS_PER_CALL = 8_192
 
 
 class ChunkCache:
-    """Remembers the row of numbers that `compute` gives for each chunk of text. It starts anew when full."""
+    """Remembers the row of numbers that `compute` gives for a chunk of text, in `capacity` bytes.
 
-    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: DTypeLike, capacity: int = _CACHE_BYTES):
-        self._compute, self._dtype, self._capacity = compute, dtype, capacity
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+    A hash assigns each chunk one slot, from which the next chunk for that slot displaces it. Chunks too long for a
+    key, and rows of more than `width` numbers, are computed once per call.
+    """
+
+    def __init__(
+        self, compute: Callable[[pa.Array], Ragged], dtype: DTypeLike, width: int = 12, capacity: int = _CACHE_BYTES
+    ):
+        slot = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("row", dtype, (width,)), ("length", np.uint16)])
+        self._compute, self._dtype, self._width = compute, dtype, width
+        self._slots = np.zeros(max(1, capacity // slot.itemsize), slot)
 
     def rows_for(self, chunks: Ragged) -> Ragged:
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
         encoded = chunks.to_binary().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(rows, None))
-        if len(missing):
-            new_chunks = encoded.dictionary.take(missing)
-            computed = self._compute(new_chunks)
-            packed = Ragged(computed.values.astype(self._dtype), computed.offsets).to_binary()
-            rows[missing] = packed.to_numpy(zero_copy_only=False)
-            self._known.update(zip(distinct[missing], rows[missing]))
-            self._size += new_chunks.nbytes + packed.nbytes + _ENTRY_BYTES * len(missing)
-        return Ragged.from_binary(pa.array(rows, pa.large_binary()).take(encoded.indices), self._dtype)
+        distinct = Ragged.from_binary(encoded.dictionary)
+        keys = distinct.padded(_KEY_BYTES)
+        keys[:, -1] = np.minimum(distinct.lengths + 1, 255)
+        keys = keys.view(np.uint64)
+        places = (mix(keys) @ random_numbers(keys.shape[1], seed=4) % len(self._slots)).astype(np.int64)
+        found = self._slots.take(places)
+        is_known = (found["key"] == keys).all(axis=1)
+        rows = Ragged.from_padded(found["row"], found["length"]).to_binary()
+        row_numbers = np.arange(len(distinct))
+        if len(missing := np.flatnonzero(~is_known)):
+            computed = self._computed(encoded.dictionary.take(missing))
+            fits = np.flatnonzero((distinct.lengths[missing] < _KEY_BYTES) & (computed.lengths <= self._width))
+            self._store(places[missing[fits]], keys[missing[fits]], computed.take(fits))
+            row_numbers[missing] = len(rows) + np.arange(len(missing))
+            rows = pa.concat_arrays([rows, computed.to_binary()])
+        return Ragged.from_binary(rows.take(row_numbers.take(encoded.indices)), self._dtype)
+
+    def _computed(self, chunks: pa.Array) -> Ragged:
+        firsts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        parts = [self._compute(chunks[first : first + _CHUNKS_PER_CALL]) for first in firsts]
+        values = np.concatenate([part.values for part in parts]).astype(self._dtype)
+        return Ragged.of_lengths(values, np.concatenate([part.lengths for part in parts]))
+
+    def _store(self, places: np.ndarray, keys: np.ndarray, rows: Ragged) -> None:
+        entries = np.empty(len(places), self._slots.dtype)
+        entries["key"], entries["row"], entries["length"] = keys, rows.padded(self._width), rows.lengths
+        self._slots.put(places, entries)
 
 
 def encode_by_chunks(texts: Ragged, cache: ChunkCache) -> Ragged:

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import DTypeLike
 
 
@@ -33,6 +34,11 @@ class Ragged:
         """Arrow lists of numbers. A null is an empty row."""
         return cls.of_lengths(rows.flatten().to_numpy(), rows.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def from_padded(cls, matrix: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """The first `lengths` values of the rows of a matrix."""
+        return cls.of_lengths(matrix[np.arange(matrix.shape[1], dtype=lengths.dtype) < lengths[:, None]], lengths)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -56,6 +62,11 @@ class Ragged:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
+    def padded(self, width: int) -> np.ndarray:
+        """The rows as a matrix, each cut at `width` values or filled up with zeros."""
+        windows = sliding_window_view(np.pad(self.values, (0, width)), width)
+        return windows[self.offsets[:-1]] * np.tri(width + 1, width, -1, bool).take(self.lengths, axis=0, mode="clip")
+
     def sums(self, dtype: DTypeLike = np.float64) -> np.ndarray:
         """The sum of each row; 0 for an empty one."""
         filled = self.lengths > 0

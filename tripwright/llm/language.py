@@ -162,7 +162,7 @@ class _Identifier:
     ):
         self._trie, self._languages = PieceTrie(pieces), np.array(languages, object)
         self._log_probabilities, self._log_priors = log_probabilities, log_priors
-        self._cache = ChunkCache(self._word_log_likelihoods, np.float32)
+        self._cache = ChunkCache(self._word_log_likelihoods, np.float32, width=len(languages))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

@@ -56,7 +56,8 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cache = ChunkCache(self._encode_chunks, np.int32) if _splits_as_usual(json.loads(definition)) else None
+        id_type = np.min_scalar_type(len(self._token_lengths) - 1)
+        self._cache = ChunkCache(self._encode_chunks, id_type) if _splits_as_usual(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._cache:

@@ -30,10 +30,16 @@ def sliced_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) ->
 
 
 def kernel_udf(kernel: Callable[..., pa.Array], result_type: str, size: int = SMALL_SLICE) -> Callable[..., Column]:
-    """A column function that hands `kernel` its arguments as Arrow arrays, in `slices` of the first."""
+    """A column function that hands `kernel` its arguments as Arrow arrays, in `slices` of the first.
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in slices(columns[0], size)])
+    Each slice's result goes back to Spark at once, so a worker never holds the results of a whole batch.
+    """
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            yield from (kernel(*(column[part] for column in columns)) for part in slices(columns[0], size))
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, result_type)
