@@ -102,15 +102,21 @@ def _ngram_buckets(characters: Ragged) -> Iterator[np.ndarray]:
             yield buckets
 
 
+def _distinct_buckets(texts: pa.Array) -> Ragged:
+    """The buckets that each text has. The sizes are reduced one at a time, which matters for a very long text."""
+    characters = _characters(texts)
+    by_size = [Ragged(buckets, characters.offsets).tally()[0] for buckets in _ngram_buckets(characters)]
+    values = np.concatenate([part for of_text in zip(*by_size) for part in of_text])
+    return Ragged(values, sum(rows.offsets for rows in by_size)).tally()[0]
+
+
 def _document_frequencies(sample: DataFrame) -> np.ndarray:
     """For each label and bucket, the documents that have it. The collected rows are bounded by the buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _BUCKETS), np.int64)
         for batch in sliced_batches(batches, "text", SMALL_SLICE):
-            characters = _characters(batch["text"])
-            buckets = np.stack(list(_ngram_buckets(characters)), axis=1)
-            distinct, _ = Ragged(buckets.ravel(), characters.offsets * len(NGRAM_SIZES)).tally()
+            distinct = _distinct_buckets(batch["text"])
             np.add.at(counts.ravel(), np.repeat(batch["label"], distinct.lengths) * _BUCKETS + distinct.values, 1)
         seen = np.flatnonzero(counts[:, 1:].any(axis=0)) + 1
         yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
