@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.quantiles import distribution, median, quantile
 from tripwright.algorithms.time_ranges import join_during
-from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.arcs import arc_between, metres_to_nearest_arc
-from tripwright.functions.geo import metres_between, on_globe, unit_vector
-from tripwright.functions.instants import seconds_between, shifted, time_slot
-from tripwright.operators.contract import distinct_events, read_valid_pings
+from tripwright.algorithms.timeline import Listed, Timeline
+from tripwright.functions.arcs import metres_to_nearest_arc
+from tripwright.functions.geo import metres_between, on_globe
+from tripwright.functions.instants import seconds_between, shifted, slot_start, time_slot
+from tripwright.operators.contract import read_valid_pings
+from tripwright.operators.motion import read_tracks
 from tripwright.rules import CALL_TOLERANCE, STOP_RADIUS_M
 from tripwright.sources.tables import read_table
 from tripwright.storage import materialize
@@ -21,7 +22,8 @@ OFF_ROUTE_M = 1_000.0
 
 # A call's window is exactly one slot long, so it always reaches from one slot into the next.
 _SLOT = 2 * CALL_TOLERANCE
-_ARCS_PER_ROW = 32
+_ARCS_PER_ROW = 64
+_PINGS_PER_ROW = 512
 _IS_COMPLETE = "bus_id IS NOT NULL AND planned_at IS NOT NULL AND stop_lat IS NOT NULL"
 
 
@@ -117,28 +119,32 @@ def _planned_lines(calls: DataFrame) -> DataFrame:
     """Each run's time span and the `arcs` between its stops, in one row or, for a very long run, several `parts`."""
     runs = (
         Timeline.of_computed(calls, ["run_id", "bus_id"], ["stop_seq", "call_id"])
-        .with_columns(stop=unit_vector("stop_lat", "stop_lon"))
+        .with_columns(stop=F.expr("struct(stop_lat AS lat, stop_lon AS lon)"))
         .with_neighbours("stop")
         .with_overall(departs=("min", "planned_at"), arrives=("max", "planned_at"), calls=("sum", F.lit(1)))
         .where("next IS NOT NULL OR prev IS NULL")
         .with_columns(next_stop=F.coalesce("next.stop", "stop"), parts=F.ceil(F.col("calls") / _ARCS_PER_ROW))
         .with_columns(part=F.expr("pmod(xxhash64(stop, next_stop), parts)"))
     )
-    return runs.within("departs", "arrives", "parts", "part").agg(arcs=F.collect_set(arc_between("stop", "next_stop")))
+    arc = F.expr("struct(stop.lat, stop.lon, next_stop.lat AS next_lat, next_stop.lon AS next_lon)")
+    return runs.within("departs", "arrives", "parts", "part").agg(arcs=F.collect_set(arc))
 
 
-def measure_deviation(pings: DataFrame, calls: DataFrame, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
+def measure_deviation(tracks: Timeline, calls: DataFrame, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
     """Per run of `complete_calls`: how far its pings lie from the great-circle line through its stops.
 
-    A run that fits one row is summed up right after the join. Only for a run in several parts are
-    a ping's distances first brought together to find the least.
+    Pings meet runs in bundles, each measured against all legs at once. A run that fits one row is summed
+    up right away. Only for a run in several parts are a ping's distances first brought together.
     """
-    positions = distinct_events(pings.withColumn("at", unit_vector("lat", "lon")), "bus_id", "event_ts", "at.*")
-    during = {"at": "event_ts", "start": "departs", "end": "arrives", "finest": timedelta(minutes=30)}
+    placed = tracks.numbered().with_columns(slot=slot_start("event_ts", _SLOT), row=F.expr(f"seq div {_PINGS_PER_ROW}"))
+    lists = {"times": Listed(F.col("event_ts")), "positions": Listed(F.struct("lat", "lon"))}
+    bundles = placed.within("slot", "row").agg(bundle=F.min("seq"), **lists)
+    lines = _planned_lines(calls).withColumn("first_slot", slot_start("departs", _SLOT))
     measured = (
-        join_during(positions, _planned_lines(calls), ["bus_id"], **during)
-        .withColumn("metres", metres_to_nearest_arc("arcs"))
-        .groupBy("run_id", "bus_id", F.expr("if(parts > 1, event_id, NULL)").alias("single_ping"))
+        join_during(bundles, lines, ["bus_id"], at="slot", start="first_slot", end="arrives", finest=_SLOT)
+        .select("*", F.posexplode_outer(metres_to_nearest_arc("positions", "arcs")).alias("place", "metres"))
+        .where("times[place] BETWEEN departs AND arrives")
+        .groupBy("run_id", "bus_id", F.expr("if(parts > 1, concat_ws(' ', bundle, place), NULL)").alias("single_ping"))
         .agg(
             F.min("metres").alias("least"),
             F.struct(
@@ -176,4 +182,4 @@ def stop_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run strayed from the line through its planned stops."""
     calls = complete_calls(read_table(spark, data_dir, "timetable"), read_table(spark, data_dir, "planned_stops"))
-    return measure_deviation(read_valid_pings(spark, data_dir), calls)
+    return measure_deviation(read_tracks(spark, data_dir), calls)

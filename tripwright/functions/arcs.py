@@ -1,5 +1,9 @@
-"""Distances to great-circle arcs, worked out on unit vectors."""
+"""Distances from many positions to a line of great-circle arcs, as matrix products of unit vectors."""
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,65 +11,43 @@ from tripwright.functions.geo import EARTH_RADIUS_M
 
 # Below this sine the two ends coincide or are antipodes, and no arc between them is defined.
 _SMALLEST_SINE = 1e-12
-# More than rounding can add to a squared distance between unit vectors.
-_ROUNDING = 1e-14
-
-# SQL for a vector's three components.
-_Vector = tuple[str, ...]
-
-
-def _vector(prefix: str) -> _Vector:
-    return tuple(prefix + axis for axis in "xyz")
-
-
-def _minus(a: _Vector, b: _Vector) -> _Vector:
-    return tuple(f"({p} - {q})" for p, q in zip(a, b))
-
-
-def _cross(a: _Vector, b: _Vector) -> _Vector:
-    return tuple(f"({a[i]} * {b[j]} - {a[j]} * {b[i]})" for i, j in ((1, 2), (2, 0), (0, 1)))
 
 
-def _dot(a: _Vector, b: _Vector) -> str:
-    return f"({' + '.join(f'{p} * {q}' for p, q in zip(a, b))})"
+def metres_to_nearest_arc(positions: Column | str, arcs: Column | str) -> Column:
+    """For each of an array of positions (`lat`, `lon`), the shortest distance to any of an array of arcs.
 
-
-def _squared_length(vector: _Vector) -> str:
-    return f"({' + '.join(f'pow({component}, 2)' for component in vector)})"
-
-
-def arc_between(start: str, end: str) -> Column:
-    """The shorter arc between two unit vectors as one flat struct, prepared for `metres_to_nearest_arc`.
-
-    Its `pole` stands at right angles to it. A position has its foot on the arc if it lies on the
-    inner side of both `past_a` and `before_b`. The whole arc lies in the ball of `radius` around half
-    the `sum` of its ends.
+    An arc is the shorter one from `lat`, `lon` to `next_lat`, `next_lon`. Keep both arrays of bounded length.
     """
-    a, b = _vector(f"{start}."), _vector(f"{end}.")
-    # The cross product of the nearly equal ends themselves would cancel most of its digits.
-    pole, total = _cross(a, _minus(b, a)), tuple(f"({p} + {q})" for p, q in zip(a, b))
-    vectors = {"a": a, "b": b, "sum": total, "pole": pole, "past_a": _cross(pole, a), "before_b": _cross(b, pole)}
-    fields = [f"{value} AS {name}_{axis}" for name, vector in vectors.items() for axis, value in zip("xyz", vector)]
-    fields += [
-        f"sqrt({_squared_length(pole)}) AS sine",
-        f"sqrt({_squared_length(_minus(b, a))}) / 2 AS radius",
-        f"1 + {_squared_length(total)} / 4 - {_ROUNDING}D AS offset",
-    ]
-    return F.expr(f"struct({', '.join(fields)})")
-
+    return F.arrow_udf(_measure, "array<double>")(positions, arcs)
 
-def metres_to_nearest_arc(arcs: str) -> Column:
-    """The shortest distance from the unit vector in the columns `x`, `y`, `z` to any of an array of arcs.
 
-    Arcs are compared by chord. One dot product gives the squared distance to the centre of an arc's ball, and
-    rules out every arc that cannot beat the best so far.
-    """
-    position = _vector("")
-    may_be_nearer = f"arc.offset - {_dot(position, _vector('arc.sum_'))} < pow(best + arc.radius, 2)"
-    inner_sides = (f"{_dot(position, _vector(f'arc.{side}_'))} >= 0" for side in ("past_a", "before_b"))
-    is_beside = f"arc.sine > {_SMALLEST_SINE}D AND {' AND '.join(inner_sides)}"
-    to_circle = f"2 * sin(asin(least(1, abs({_dot(position, _vector('arc.pole_'))}) / arc.sine)) / 2)"
-    to_ends = (_squared_length(_minus(position, _vector(f"arc.{end}_"))) for end in "ab")
-    chord = f"if({is_beside}, {to_circle}, sqrt(least({', '.join(to_ends)})))"
-    shortest = f"aggregate({arcs}, 2D, (best, arc) -> if({may_be_nearer}, least(best, {chord}), best))"
-    return F.expr(f"{2 * EARTH_RADIUS_M} * asin({shortest} / 2)")
+def _measure(positions: pa.Array, arcs: pa.Array) -> pa.Array:
+    points, a, b = _unit_vectors(positions), _unit_vectors(arcs), _unit_vectors(arcs, "next_")
+    # The cross product of the nearly equal ends themselves would cancel most of its digits.
+    poles = np.cross(a, b - a, axis=0)
+    sines = np.linalg.norm(poles, axis=0)
+    poles /= np.where(sines > _SMALLEST_SINE, sines, np.nan)
+    # A position has its foot on an arc if it lies on the inner side of the two planes through its ends.
+    planes = np.stack([poles.T, np.cross(poles.T, a.T), np.cross(b.T, poles.T)])
+    ends = np.stack([a, b], axis=2)
+
+    metres, point_offsets = np.empty(points.shape[1]), _offsets(positions)
+    for (first, last), (start, stop) in zip(pairwise(point_offsets), pairwise(_offsets(arcs))):
+        at = points[:, first:last]
+        heights, past_a, before_b = planes[:, start:stop] @ at
+        height = np.abs(heights).min(axis=0, where=(past_a >= 0) & (before_b >= 0), initial=np.inf)
+        chord = np.sqrt(((ends[:, start:stop].reshape(3, -1, 1) - at[:, None]) ** 2).sum(axis=0).min(axis=0))
+        to_arc = np.where(np.isinf(height), np.inf, np.arcsin(np.minimum(height, 1)))
+        metres[first:last] = EARTH_RADIUS_M * np.minimum(to_arc, 2 * np.arcsin(np.minimum(chord / 2, 1)))
+    return pa.ListArray.from_arrays(point_offsets, metres)
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
+
+
+def _unit_vectors(lists: pa.Array, prefix: str = "") -> np.ndarray:
+    """Three rows with the coordinates of all the positions in lists of structs."""
+    north, east = (np.radians(lists.flatten().field(prefix + name).to_numpy()) for name in ("lat", "lon"))
+    return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
