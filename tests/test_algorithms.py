@@ -23,7 +23,7 @@ from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.quantiles import distribution, quantile
 from tripwright.algorithms.shortest_paths import nearest_source
 from tripwright.algorithms.similar_sets import collect_sets, similar_pairs, similarity_groups
-from tripwright.algorithms.slicing import HOT_ROWS_SETTING
+from tripwright.algorithms.slicing import HOT_ROWS_SETTING, join_salted
 from tripwright.algorithms.time_ranges import aggregate_ranges, join_during
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.geo import cell_id, cell_of, metres_between
@@ -101,6 +101,15 @@ def test_crowds_of_similar_sets_are_grouped_exactly(spark, variants):
     assert grouped((frozenset(row["items"]), row.group) for row in groups) == brute_force.components(variants, links)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_a_hot_key_does_not_change_a_join(spark, tiny_tasks, how):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    other = spark.range(200).selectExpr("id AS partner", "id div 2 AS key")
+    salted = join_salted(rows, other, ["key"], how)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(salted.collect(), key=str) == sorted(rows.join(other, "key", how).collect(), key=str)
+
+
 def test_quantiles_of_a_hot_group_are_exact(spark, tiny_tasks, chance):
     values = {"hot": [chance.choice([0.0, chance.gauss(0, 1e6)]) for _ in range(400)], "pair": [2.0, 1.0]}
     rows = table(spark, [(key, value) for key in values for value in [*values[key], None]], "key string, value double")
@@ -189,11 +198,11 @@ def test_long_lines_are_simplified_like_short_ones(spark, tiny_tasks, chance):
     assert sorted(map(tuple, kept.collect())) == sorted(expected)
 
 
-def test_a_shuttle_loses_many_legs_in_each_round(spark):
+def test_a_shuttle_loses_many_legs_in_each_pass(spark):
     points = [(100.0 * abs(seq % 8 - 4), 30.0 * abs(seq % 8 - 4) ** 2) for seq in range(400)]
     rows = table(spark, [("shuttle", seq, *point) for seq, point in enumerate(points)], LINE_SCHEMA)
-    rounds = mock.patch.object(line_simplification, "replace_table", wraps=line_simplification.replace_table)
-    with temporary_settings(spark, {HOT_ROWS_SETTING: 100}), rounds as stored:
+    passes = mock.patch.object(line_simplification, "replace_table", wraps=line_simplification.replace_table)
+    with temporary_settings(spark, {HOT_ROWS_SETTING: 100}), passes as stored:
         kept = simplify(Timeline.of(rows, ["line"], ["seq"]), 25).collect()
     assert sorted(row.seq for row in kept) == sorted(brute_force.douglas_peucker(points, 25))
     assert stored.call_count <= 6

@@ -3,7 +3,7 @@
 Lines that fit one task are simplified in memory, many at a time. A longer one is stored once, in blocks with
 their convex hulls. The point of a block that lies farthest from any segment is a corner of its hull, so a task
 with a few whole blocks and the hulls of the rest can keep splitting until the farthest point lies in a block
-that it lacks. The next round brings that block. Positions are complex numbers throughout.
+that it lacks. The next pass brings that block. Positions are complex numbers throughout.
 """
 
 import math
@@ -52,12 +52,12 @@ def simplify(lines: Timeline, tolerance: float, *carried: str) -> DataFrame:
 def _simplify_in_blocks(points: DataFrame, keys: list[str], tolerance: float, block_size: int) -> DataFrame:
     """The keys and `seq` of the points to keep.
 
-    Each round turns the open stretches into finished ones and further open ones, whose `focus` is the block that
+    Each pass turns the open stretches into finished ones and further open ones, whose `focus` is the block that
     they wait for.
     """
     blocks = materialize(_blocks(points, keys, block_size))
     stretches = points.where("seq = seq_a").select(*keys, *_STRETCH, F.lit(0).cast("long").alias("focus"))
-    schema, rounds = stretches.schema.toNullable(), scratch_path(points.sparkSession, "stretches")
+    schema, passes = stretches.schema.toNullable(), scratch_path(points.sparkSession, "stretches")
 
     def split(its_blocks: pd.DataFrame) -> pd.DataFrame:
         parts = pd.DataFrame(_split(its_blocks.sort_values("block"), tolerance), columns=[*_STRETCH, "focus"])
@@ -69,10 +69,10 @@ def _simplify_in_blocks(points: DataFrame, keys: list[str], tolerance: float, bl
     for number in count():
         spanned = stretches.withColumn("block", F.explode(F.expr(f"sequence({first}, {last})")))
         offered = spanned.join(blocks, [*keys, "block"]).withColumn("points", F.expr(f"if({is_loaded}, points, NULL)"))
-        parts = replace_table(offered.groupBy(*keys, "seq_a").applyInPandas(split, schema), f"{rounds}/round={number}")
+        parts = replace_table(offered.groupBy(*keys, "seq_a").applyInPandas(split, schema), f"{passes}/pass={number}")
         stretches = parts.where("focus IS NOT NULL")
         if stretches.isEmpty():
-            return points.sparkSession.read.parquet(rounds).selectExpr(*keys, "explode(array(seq_a, seq_b)) AS seq")
+            return points.sparkSession.read.parquet(passes).selectExpr(*keys, "explode(array(seq_a, seq_b)) AS seq")
 
 
 def _blocks(points: DataFrame, keys: list[str], block_size: int) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.algorithms.slicing import join_salted
 from tripwright.storage import materialize
 
 # Cell sizes are this many degrees times a power of 4, which keeps the division by them exact.
 _SMALLEST_CELL = 1 / 256
 _CELLS_ACROSS = 8
+_CELL = ("_size", "_row", "_column")
 
 _IS_PROPER = """
     size(corners) >= 3
@@ -37,20 +39,22 @@ class PolygonIndex:
         # At most eight sizes lie between the smallest cell and the whole globe.
         self._sizes = [row[0] for row in self._cells.select("_size").distinct().collect()]
 
-    def containing(self, points: DataFrame, only_if: str = "true") -> DataFrame:
+    def containing(self, points: DataFrame, sizes_from: DataFrame, only_if: str = "true") -> DataFrame:
         """Join each point (`lat`, `lon`) with every polygon that contains it by the even-odd rule.
 
-        A point looks into one cell per size in use. `only_if` is a further SQL condition on the
-        pair, which is checked before the costlier edges.
+        A point looks into one cell per size in use; cells that are hot among the points of `sizes_from`
+        are salted. `only_if` is a further SQL condition on the pair, checked before the costlier edges.
         """
         return (
-            points.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<double>")))
-            .withColumns({"_row": F.expr("floor(lat / _size)"), "_column": F.expr("floor(lon / _size)")})
-            .join(self._cells, ["_size", "_row", "_column"])
+            join_salted(self._with_cells(points), self._cells, _CELL, sizes_from=self._with_cells(sizes_from))
             .where(f"({only_if}) AND {_IS_INSIDE}")
-            .drop("_size", "_row", "_column", "_edges")
+            .drop(*_CELL, "_edges")
         )
 
+    def _with_cells(self, points: DataFrame) -> DataFrame:
+        sized = points.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<double>")))
+        return sized.withColumns({"_row": F.expr("floor(lat / _size)"), "_column": F.expr("floor(lon / _size)")})
+
 
 def _file_in_cells(polygons: DataFrame) -> DataFrame:
     box = {

@@ -2,12 +2,13 @@
 
 import heapq
 from collections import defaultdict
+from itertools import cycle
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.storage import materialize
+from tripwright.storage import materialize, replace_table, scratch_path
 
 _REACHED = ("node", "tile", "cost", "source", "unexplored")
 
@@ -22,10 +23,11 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     offers = sources.selectExpr("node", "tile", "0L AS cost", "source", "true AS unexplored")
-    while True:
+    # Each pass reads only what the one before it wrote, so two folders can take turns.
+    for folder in cycle([scratch_path(edges.sparkSession, "reached") for _ in range(2)]):
         # On equal terms an explored entry wins, since false sorts first.
         best = offers.groupBy("node", "tile").agg(F.min(F.struct("cost", "source", "unexplored")).alias("best"))
-        reached = materialize(best.select("node", "tile", "best.*"))
+        reached = replace_table(best.select("node", "tile", "best.*"), folder)
         entries = reached.where("unexplored")
         if entries.isEmpty():
             return reached.select("node", "cost", "source")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components
+from tripwright.algorithms.slicing import join_salted
 from tripwright.storage import materialize
 
 # Once this many sets have the same item in their prefix, comparing them all is worth avoiding.
@@ -73,7 +74,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    return _side(prefixes, "a").join(_side(prefixes, "b"), "item").where(_may_match(threshold))
+    return join_salted(_side(prefixes, "a"), _side(prefixes, "b"), ["item"]).where(_may_match(threshold))
 
 
 def _side(prefixes: DataFrame, side: str) -> DataFrame:

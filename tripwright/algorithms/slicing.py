@@ -1,4 +1,4 @@
-"""Setting hot groups aside and cutting them into consecutive slices of about equal size.
+"""Finding hot groups, and salting them for joins or cutting them into consecutive slices of about equal size.
 
 As in a sample sort, the cuts are positions in a group's own order, so a slice stays small whether the
 group's rows spread over years, share one instant or are all copies of one row.
@@ -7,13 +7,14 @@ group's rows spread over years, share one instant or are all copies of one row.
 import json
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.evaluation import let
 from tripwright.session import shuffle_partitions
-from tripwright.storage import materialize
+from tripwright.storage import cached, materialize
 
 SLICE = "_slice"
 
@@ -36,30 +37,61 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, None) or _TASK_ROWS)
 
 
-def split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame, keep_copies: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary groups, and those of the hot ones, if any, with their `SLICE`.
+class HotGroups(NamedTuple):
+    """Which rows belong to a hot group, how many the largest has, and how many should go to one slice."""
 
-    A group is hot if it has more rows in `sizes_from` than half a shuffle partition's fair share.
-    Counting reads only the key columns. The hot rows are stored, so that further passes over them
-    do not read the rest again.
-    """
-    spark, total = rows.sparkSession, sizes_from.count()
+    is_hot: Column
+    largest: int
+    rows_per_slice: int
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups with more rows than half a shuffle partition's fair share. Counting reads only the key columns."""
+    spark, total = rows.sparkSession, rows.count()
     smallest_slice = total // _MAX_SLICES + 1
     threshold = max(task_rows(spark), smallest_slice)
     if spark.conf.get(HOT_ROWS_SETTING, None) is None:
         threshold = max(threshold, total // (2 * shuffle_partitions(spark)))
     if total <= threshold:
-        return rows, None
+        return None
 
     group = f"xxhash64({', '.join(keys)})"
-    hot = sizes_from.groupBy(F.expr(group)).count().where(F.col("count") > threshold).collect()
-    if not hot:
+    sizes = dict(rows.groupBy(F.expr(group)).count().where(F.col("count") > threshold).collect())
+    if not sizes:
+        return None
+    is_hot = F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash in sizes)})")
+    return HotGroups(is_hot, max(sizes.values()), max(threshold // _MIN_SLICES_PER_GROUP, smallest_slice))
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that spreads each hot key of `rows` over many tasks, and copies its rows of `other`.
+
+    `sizes_from` has about the keys of `rows` and is cheaper to count.
+    """
+    hot = find_hot_groups(rows if sizes_from is None else sizes_from, keys)
+    if hot is None:
+        return rows.join(other, list(keys), how)
+    salts = F.when(hot.is_hot, hot.largest // hot.rows_per_slice + 1).otherwise(1).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame, keep_copies: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary groups, and those of the groups that are hot in `sizes_from` with their `SLICE`.
+
+    The hot rows are stored and then shuffled once, so that further passes over them neither read the rest
+    again nor move them.
+    """
+    hot = find_hot_groups(sizes_from, keys)
+    if hot is None:
         return rows, None
-    is_hot = F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash, _ in hot)})")
-    rows_per_slice = max(threshold // _MIN_SLICES_PER_GROUP, smallest_slice)
-    return rows.where(~is_hot), _with_slice(materialize(rows.where(is_hot)), keys, order, rows_per_slice, keep_copies)
+    sliced = _with_slice(materialize(rows.where(hot.is_hot)), keys, order, hot.rows_per_slice, keep_copies)
+    return rows.where(~hot.is_hot), cached(sliced.repartition(*keys, SLICE).sortWithinPartitions(*keys, SLICE, *order))
 
 
 def _with_slice(

@@ -50,7 +50,9 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     ordinary: DataFrame
-    hot: DataFrame | None = None
+    hot: DataFrame | None
+    # About the same rows as were arranged, but cheap to count.
+    sizes_from: DataFrame
 
     @classmethod
     def of(
@@ -63,8 +65,9 @@ class Timeline:
         sizes_from: DataFrame | None = None,
     ) -> Timeline:
         """Arrange rows that are cheap to read again. `sizes_from` is a superset that is cheaper to count."""
-        parts = split_off_hot_groups(rows, keys, order, rows if sizes_from is None else sizes_from, keep_copies)
-        timeline = cls(tuple(keys), tuple(order), *parts)
+        sizes_from = rows if sizes_from is None else sizes_from
+        parts = split_off_hot_groups(rows, keys, order, sizes_from, keep_copies)
+        timeline = cls(tuple(keys), tuple(order), *parts, sizes_from)
         return timeline if keep_copies else timeline.transform(timeline._without_copies)
 
     @classmethod

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
+from tripwright.algorithms.slicing import join_salted
 from tripwright.algorithms.time_ranges import join_during
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.geo import metres_between
@@ -36,7 +37,7 @@ def find_encounters(pings: DataFrame, radius_m: float = MEETING_RADIUS_M) -> Dat
     here = _suffixed(with_home_cube(positions, radius_m), "a", "bus", "lat", "lon")
     near = _suffixed(with_cubes_in_reach(positions, radius_m), "b", "bus", "lat", "lon")
     return (
-        here.join(near, ["minute", "cube"])
+        join_salted(here, near, ["minute", "cube"])
         .where("bus_a < bus_b")
         .withColumn("metres", metres_between("lat_a", "lon_a", "lat_b", "lon_b"))
         .where(F.col("metres") <= radius_m)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components, touching_cells
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
+from tripwright.algorithms.slicing import join_salted
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_standing
 from tripwright.functions.geo import cell_id, map_cell, metres_between, on_globe
@@ -51,9 +52,9 @@ def match_to_stops(dwells: DataFrame, stops: DataFrame, radius_m: float = STOP_R
     )
     nearest = F.min(F.when(F.col("metres") <= radius_m, F.struct("metres", "stop_id", "stop_kind")))
     dwell = ("first_event_id", "bus_id", "start_ts", "seconds")
+    placed = materialize(with_home_cube(dwells, radius_m))
     return (
-        with_home_cube(dwells, radius_m)
-        .join(with_cubes_in_reach(places, radius_m, "stop_lat", "stop_lon"), "cube", "left")
+        join_salted(placed, with_cubes_in_reach(places, radius_m, "stop_lat", "stop_lon"), ["cube"], "left")
         .withColumn("metres", metres_between("lat", "lon", "stop_lat", "stop_lon"))
         .groupBy(*dwell)
         .agg(nearest.alias("nearest"))

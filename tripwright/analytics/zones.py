@@ -18,7 +18,7 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
     ping = ("event_id", "bus_id", "driver_id", "event_ts", "speed")
     limited = PolygonIndex(zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners"))
     return (
-        limited.containing(fill_speed(tracks).rows, only_if="speed > limit_kph")
+        limited.containing(fill_speed(tracks).rows, tracks.sizes_from, only_if="speed > limit_kph")
         .groupBy(*ping)
         .agg(F.min(F.struct("limit_kph", "zone_id")).alias("strictest"))
         .select(*ping, "strictest.zone_id", "strictest.limit_kph")
@@ -28,7 +28,8 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
 def find_zone_visits(tracks: Timeline, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a bus's pings inside one zone. `left_at` is null if the bus fell silent there."""
     followed = tracks.with_next("event_id", "event_ts").with_columns(next=F.when(is_within("next"), F.col("next")))
-    inside = followed.transform(PolygonIndex(zones.select("zone_id", "corners")).containing).within("zone_id")
+    outlines = PolygonIndex(zones.select("zone_id", "corners"))
+    inside = followed.transform(lambda pings: outlines.containing(pings, tracks.sizes_from)).within("zone_id")
     visits = inside.with_previous("next").runs("visit_no", continues=F.expr("prev.next.event_id = event_id"))
     figures = {
         "entered_at": F.min("event_ts"),

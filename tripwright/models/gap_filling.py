@@ -15,6 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.algorithms.slicing import join_salted
 from tripwright.algorithms.time_ranges import join_during
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.driving import is_standing
@@ -81,7 +82,7 @@ def with_known_ways(gaps: DataFrame, drives: DataFrame) -> DataFrame:
         .groupBy(*_CELLS)
         .agg(F.collect_list(F.struct("way.*", "donor")).alias("ways"))
     )
-    return gaps.join(materialize(ways), _CELLS)
+    return join_salted(gaps, materialize(ways), _CELLS)
 
 
 def _cell_to_cell(drives: DataFrame) -> DataFrame:

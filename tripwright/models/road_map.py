@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components, touching_cells
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
+from tripwright.algorithms.slicing import join_salted
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, metres_between, on_globe, path_metres
 from tripwright.operators.motion import FIX, is_reachable, is_within, read_tracks, seconds_to, without_spikes
@@ -217,7 +218,8 @@ def _dead_ends(lanes: DataFrame, turns: DataFrame, limits: NoiseLimits) -> DataF
 
 def follow_traces(samples: Timeline, nodes: DataFrame) -> DataFrame:
     """Every pass from one node to the next, as one row per `section` of its length."""
-    marked = samples.transform(lambda points: points.join(nodes, "cell", "left"))
+    step_starts = samples.sizes_from.withColumns(map_cell(NODE_CELLS)).withColumn("cell", cell_id())
+    marked = samples.transform(lambda points: join_salted(points, nodes, ["cell"], "left", sizes_from=step_starts))
     visit = F.when(F.isnotnull("node"), F.struct("along", "node"))
     passes = (
         marked.with_running(visited=("max", visit))

@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+_CACHED_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("cached_in_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -18,25 +20,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwright-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_local_scratch().name}"
     path = f"{shared.rstrip('/')}/tripwright-{label}-{uuid.uuid4().hex}"
     _SCRATCH_IN_SCOPE.get([]).append(path)
     return path
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """For a session on one machine that names no folder: one that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="tripwright-", ignore_cleanup_errors=True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of the `with` block, remove the scratch folders that were made inside it, and nothing else.
+    """At the end of the `with` block, remove the scratch folders and caches made inside it, and nothing else.
 
     Outside such a block they stay, since a returned DataFrame may still read from them.
     """
     made: list[str] = []
-    outer = _SCRATCH_IN_SCOPE.set(made)
+    held: list[DataFrame] = []
+    outer_scratch, outer_cached = _SCRATCH_IN_SCOPE.set(made), _CACHED_IN_SCOPE.set(held)
     try:
         yield
     finally:
-        _SCRATCH_IN_SCOPE.reset(outer)
+        _SCRATCH_IN_SCOPE.reset(outer_scratch)
+        _CACHED_IN_SCOPE.reset(outer_cached)
+        for rows in held:
+            rows.unpersist()
         for path in made:
             filesystem, folder = _locate(spark, path)
             filesystem.delete(folder, True)
@@ -60,6 +71,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return replace_table(rows, scratch_path(rows.sparkSession, "table"), reader)
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them on the executors until the `scratch_scope` ends.
+
+    Unlike a table, they keep their partitioning and order. What a lost executor held is computed again.
+    """
+    _CACHED_IN_SCOPE.get([]).append(rows.persist())
+    rows.count()
+    return rows
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
     filesystem, location = _locate(spark, path)
