@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tripwright.schema import TABLES
 from tripwright.statements import expand
 
 
@@ -15,8 +14,8 @@ def sql_table(data_dir: str, sql: str):
     """The result of `sql`, which may include the library's statements, over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(expand(sql)).to_arrow_table()
 
 
