@@ -1,7 +1,5 @@
 """The timetable against what was driven."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

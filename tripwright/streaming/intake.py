@@ -11,7 +11,6 @@ state. So an id is remembered for good, and a chatty bus is not one huge row tha
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
