@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.test_kernels import edit_distance
-from tests.llm.texts import CLASHING, ODD_ROWS, documents, edited, in_order, prose, tuples, words_of
+from tests.llm.texts import CLASHING, ODD_ROWS, documents, edit_distance, edited, in_order, prose, tuples, words_of
 from tripwright.llm.fingerprints import MinHash, fingerprint_documents, similar_documents
 from tripwright.llm.kernels.words import Words
 from tripwright.llm.linking import drop_duplicates, duplicate_classes

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.texts import words_of
+from tests.llm.texts import edit_distance, words_of
 from tripwright.llm.kernels import stream_vbyte
 from tripwright.llm.kernels.alignment import banded_distance, within_edits
 from tripwright.llm.kernels.chunks import ChunkCache
@@ -27,15 +27,6 @@ def ragged(rows, dtype=np.uint64) -> Ragged:
     return Ragged.of_lengths(np.array(sum(rows, []), dtype), np.array(list(map(len, rows)), np.int64))
 
 
-def edit_distance(a, b) -> int:
-    row = list(range(len(b) + 1))
-    for place, x in enumerate(a, 1):
-        above, row = row, [place]
-        for column, y in enumerate(b):
-            row.append(min(above[column] + (x != y), above[column + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
 @untimed
 @given(st.lists(st.none() | st.text("aZ9 _@[`{\x00\x7féİ中", max_size=40)))
 def test_words_follow_the_pattern_and_equal_words_have_equal_hashes(texts):

@@ -61,6 +61,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def edit_distance(a: Sequence, b: Sequence) -> int:
+    row = list(range(len(b) + 1))
+    for place, x in enumerate(a, 1):
+        above, row = row, [place]
+        for column, y in enumerate(b):
+            row.append(min(above[column] + (x != y), above[column + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], id_name: str = "doc_id", **more: str) -> DataFrame:
     """Rows of an id, a text and values of the Arrow types in `more`, over several partitions."""
     schema = pa.schema({id_name: "int64", "text": "string", **more})

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwright.llm.classifiers import MAX_TRAINING_ROWS, labelled_sample, scored_report, sigmoid
