@@ -70,9 +70,10 @@ def running_trips_job(feed: DataFrame, output: str, buckets: int = DEFAULT_BUCKE
         history = BatchLog(spark, f"{output}/checkpoints/history", pings.schema.toDDL(), divided_by="day")
         history.append(pings, batch_id)
 
-        on_their_days = history.read([row.day for row in pings.select("day").distinct().collect()])
-        touched = on_their_days.join(pings.select("bus_id", "hour").distinct(), ["bus_id", "hour"], "semi")
-        hours = fill_speed(Timeline.of(touched, ["bus_id", "hour"], _ORDER, sizes_from=on_their_days))
+        their_hours = [row.hour for row in pings.select("hour").distinct().collect()]
+        in_their_hours = history.read({hour // 24 for hour in their_hours}).where(F.col("hour").isin(their_hours))
+        touched = in_their_hours.join(pings.select("bus_id", "hour").distinct(), ["bus_id", "hour"], "semi")
+        hours = fill_speed(Timeline.of(touched, ["bus_id", "hour"], _ORDER, sizes_from=in_their_hours))
         ends = {"first": hours.first(*FIX), "last": hours.last(*FIX, "event_time", "speed")}
         _pieces(spark, output).upsert(hours.agg(**ends, speeding=listed_speeds(), bus_stops=listed_stops()))
         _figures(spark, output, buckets).merge(_figures_of(pings, batch_id), _folded)
