@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import task_rows
-from tripwright.storage import materialize
+from tripwright.session import shuffle_partitions
+from tripwright.storage import replace_table, scratch_path
+
+# A key is hot if it takes a tenth of one shuffle partition's share of a sample of the rows.
+_SAMPLES_PER_PARTITION, _HOT_SAMPLES = 200, 20
 
 
 class KeyTable:
@@ -16,11 +20,11 @@ class KeyTable:
     that few, and otherwise those with more than that fraction of the rows, while the rest take a shuffle join.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self.rows, self._key = materialize(rows), key
+    def __init__(self, rows: DataFrame, key: str, path: str | None = None):
+        self.rows, self._key = replace_table(rows, path or scratch_path(rows.sparkSession, "keys")), key
         most_keys = task_rows(rows.sparkSession)
-        self.keys, total = self.rows.agg(F.count("*"), F.sum("size")).first()
-        self._is_hot = None if self.keys <= most_keys else F.col("size") > total / most_keys
+        keys, total = self.rows.agg(F.count("*"), F.sum("size")).first()
+        self._is_hot = None if keys <= most_keys else F.col("size") > total / most_keys
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The inner or left join of `rows` with this table."""
@@ -36,6 +40,24 @@ def size() -> Column:
     return F.count("*").alias("size")
 
 
+def contested(rows: DataFrame, key: str, party: str) -> DataFrame:
+    """The rows whose whole-number `key` occurs with different values of `party`, with its `size` and `least` party.
+
+    Ordinary keys take one shuffle into a window. Hot ones, at most ten per partition, are aggregated where they
+    are read, and their figures broadcast. A sample only decides which way a key takes; the result is the same.
+    """
+    share = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / max(rows.count(), 1)
+    sampled = rows.select(key).sample(min(share, 1.0), seed=0).groupBy(key).count()
+    hot_keys = [row[key] for row in sampled.where(F.col("count") >= _HOT_SAMPLES).collect()]
+    figures = {"size": F.count("*"), "least": F.min(party), "most": F.max(party)}
+    ordinary, hot = rows.where(~F.col(key).isin(hot_keys)), rows.where(F.col(key).isin(hot_keys))
+    both = ordinary.withColumns({name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()})
+    if hot_keys:
+        of_hot_keys = F.broadcast(hot.groupBy(key).agg(*figures.values()).toDF("hot_key", *figures))
+        both = both.unionByName(hot.join(of_hot_keys, F.col(key) == F.col("hot_key")).drop("hot_key"))
+    return both.where("least != most").drop("most")
+
+
 def with_running_totals(rows: DataFrame, block: Column, order: Column, totals: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in `totals`, the sum of its value over all rows up to and including this one.
 

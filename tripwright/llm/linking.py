@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components
-from tripwright.llm.corpus import spread_out, whole_text
+from tripwright.llm.corpus import whole_text
 from tripwright.llm.kernels.ragged import Ragged
 from tripwright.llm.kernels.words import Words
-from tripwright.llm.keyed import KeyTable, size
+from tripwright.llm.keyed import KeyTable, contested, size
 from tripwright.llm.workers import kernel_udf
-from tripwright.storage import materialize, replace_table, scratch_path, scratch_scope
+from tripwright.storage import materialize, scratch_path, scratch_scope
 
 # A text's words are copied once for every so many of its pairs, which spreads a pivot of many over many tasks.
 _PAIRS_PER_COPY = 32
@@ -61,8 +61,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     A text without words is in a class with its exact copies only, and null equals the empty text. Null ids count
     as rows but name no class: `class_id` is null only if no member has an id.
     """
-    rows, classes = _stored_classes(docs, similarity)
-    return KeyTable(classes, "text_id").attach(rows, "left").select(
+    return _classes(docs, similarity).attach(docs.select("doc_id", _text_id()), "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -74,9 +73,7 @@ def drop_duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     The row with the lowest id stays; among rows that share it, their content decides.
     """
-    _, classes = _stored_classes(docs, similarity)
-    rows = docs.select(_text_id(), "doc_id", F.struct("*").alias("row"))
-    marked = KeyTable(classes, "text_id").attach(rows, "left")
+    marked = _classes(docs, similarity).attach(docs.select(_text_id(), "doc_id", F.struct("*").alias("row")), "left")
     leading = marked.where("leads AND doc_id <=> class_id")
     ranked = leading.withColumn("place", F.row_number().over(Window.partitionBy("text_id").orderBy(F.to_json("row"))))
     return marked.where("leads IS NULL").select("row.*").union(ranked.where("place = 1").select("row.*"))
@@ -87,46 +84,38 @@ def _text_id() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("text_id")
 
 
-def _stored_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's `text_id`, and the classes of the texts that have company. All other scratch tables are removed."""
-    spark = docs.sparkSession
-    rows_path, classes_path = scratch_path(spark, "text-ids"), scratch_path(spark, "classes")
-    with scratch_scope(spark):
-        sketched = materialize(_sketches(docs, similarity))
-        once = (F.any_value(name).alias(name) for name in ("n_words", "buckets"))
-        texts = materialize(sketched.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), size(), *once))
-        classes = _name_classes(texts.select("text_id", "first_id", "size"), _components(docs, texts, similarity))
-        return replace_table(sketched.select("doc_id", "text_id"), rows_path), replace_table(classes, classes_path)
+def _classes(docs: DataFrame, similarity: Similarity) -> KeyTable:
+    """The classes of the texts that have company. All other scratch tables are removed on the way out."""
+    path = scratch_path(docs.sparkSession, "classes")
+    with scratch_scope(docs.sparkSession):
+        figures = F.min("doc_id").alias("first_id"), size(), F.any_value("buckets").alias("buckets")
+        texts = materialize(_sketches(docs, similarity).groupBy("text_id").agg(*figures))
+        return KeyTable(_name_classes(texts, _components(docs, texts, similarity)), "text_id", path)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         words = Words(texts).hashes()
         keys = similarity.bucket_keys(Ragged(words.values, np.unique(words.offsets)))
-        buckets = Ragged.of_lengths(keys.ravel().view(np.int64), (words.lengths > 0) * keys.shape[1])
-        return pa.StructArray.from_arrays([words.lengths, buckets.to_lists()], ["n_words", "buckets"])
+        return Ragged.of_lengths(keys.ravel().view(np.int64), (words.lengths > 0) * keys.shape[1]).to_lists()
 
-    sketch_of = kernel_udf(sketch, "struct<n_words:bigint,buckets:array<bigint>>")
-    return docs.select("doc_id", _text_id(), sketch_of(whole_text()).alias("of")).select("doc_id", "text_id", "of.*")
+    return docs.select("doc_id", _text_id(), kernel_udf(sketch, "array<bigint>")(whole_text()).alias("buckets"))
 
 
 def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`text_id` and `component` of every text that is linked to another."""
-    entries = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    shared = KeyTable(entries.groupBy("bucket").agg(size()).where("size > 1"), "bucket")
-    members = materialize(shared.attach(entries).select("bucket", "text_id"))
-    pivots = KeyTable(members.groupBy("bucket").agg(size(), F.min("text_id").alias("pivot")), "bucket")
-    followers = pivots.attach(members).where("text_id != pivot")
+    members = materialize(contested(texts.selectExpr("text_id", "explode(buckets) AS bucket"), "bucket", "text_id"))
+    followers = members.where("text_id != least")
     words = _words_of(docs, texts.join(members.select("text_id").distinct(), "text_id"))
 
     def components_of(links: DataFrame) -> DataFrame:
         return materialize(connected_components(links).withColumnRenamed("node", "text_id"))
 
-    components = components_of(_verified(followers.selectExpr("text_id AS a", "pivot AS b"), words, similarity))
-    placed = followers.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-    buckets = placed.groupBy("bucket").agg(size(), F.expr("min(component) != max(component) AS is_mixed"))
-    unsettled = KeyTable(buckets.where("is_mixed"), "bucket").attach(placed).select("text_id", "component").distinct()
-    further = _verified(_overlapping(materialize(unsettled.join(words, "text_id")), similarity), words, similarity)
+    components = components_of(_verified(followers.selectExpr("text_id AS a", "least AS b"), words, similarity))
+    placed = followers.join(components, "text_id", "left")
+    placed = materialize(placed.selectExpr("bucket", "text_id", "coalesce(component, text_id) AS component"))
+    unsettled = contested(placed, "bucket", "component").select("text_id", "component").distinct()
+    further = _verified(_overlapping(unsettled.join(words, "text_id"), similarity), words, similarity)
     return components if further.isEmpty() else components_of(further.union(components))
 
 
@@ -190,19 +179,18 @@ def _overlapping(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's rarest elements that some other text has too; `left` counts the elements from that one on."""
+    """Each text's rarest elements that another component has too; `left` counts the elements from that one on."""
 
     def list_elements(words: pa.Array) -> pa.Array:
         elements = similarity.elements(Ragged.from_binary(words, np.uint32))
         return Ragged(elements.values.view(np.int64), elements.offsets).to_lists()
 
-    sets = spread_out(texts).withColumn("elements", kernel_udf(list_elements, "array<bigint>")("words"))
-    sized = sets.withColumn("n", F.size("elements"))
-    entries = sized.selectExpr("text_id", "component", "n", "explode_outer(elements) AS element")
-    shared = KeyTable(entries.groupBy("element").agg(size()).where("size > 1"), "element")
+    elements = kernel_udf(list_elements, "array<bigint>")("words").alias("elements")
+    sets = materialize(texts.select("text_id", "component", elements)).withColumn("n", F.size("elements"))
+    entries = sets.selectExpr("text_id", "component", "n", "explode(elements) AS element")
     spare = F.floor(F.size("shared") - similarity.threshold * F.col("n") + ROUNDING)
     return (
-        shared.attach(entries)
+        contested(entries, "element", "component")
         .groupBy("text_id", "component", "n")
         .agg(F.collect_list(F.struct("size", "element")).alias("shared"))
         .where(spare >= 0)
