@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.components import connected_components
+from tripwright.algorithms.slicing import join_salted
 from tripwright.llm.corpus import whole_text
 from tripwright.llm.kernels.ragged import Ragged
 from tripwright.llm.kernels.words import Words
@@ -74,9 +75,12 @@ def drop_duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     The row with the lowest id stays; among rows that share it, their content decides.
     """
     marked = _classes(docs, similarity).attach(docs.select(_text_id(), "doc_id", F.struct("*").alias("row")), "left")
-    leading = marked.where("leads AND doc_id <=> class_id")
-    ranked = leading.withColumn("place", F.row_number().over(Window.partitionBy("text_id").orderBy(F.to_json("row"))))
-    return marked.where("leads IS NULL").select("row.*").union(ranked.where("place = 1").select("row.*"))
+    is_alone, is_leader = F.isnull("leads"), F.expr("leads AND doc_id <=> class_id")
+    if docs.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return marked.where(is_alone | is_leader).select("row.*")
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.to_json("row")))
+    leaders = marked.where(is_leader).withColumn("place", place).where("place = 1")
+    return marked.where(is_alone).select("row.*").union(leaders.select("row.*"))
 
 
 def _text_id() -> Column:
@@ -166,12 +170,12 @@ def _overlapping(texts: DataFrame, similarity: Similarity) -> DataFrame:
     indexed = probes.where(F.col("left") + ROUNDING >= similarity.least_overlap(F.col("n"), F.col("n")))
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        needed = similarity.least_overlap(F.col("s.n"), F.col("l.n"))
+        text = F.struct("n", "text_id", "component", "left")
+        sides = larger.select("element", text.alias("l")), smaller.select("element", text.alias("s"))
         return (
-            smaller.alias("s")
-            .join(larger.alias("l"), "element")
-            .where("s.component != l.component AND (s.n, s.text_id) < (l.n, l.text_id)")
-            .where(F.least("s.left", "l.left") + ROUNDING >= needed)
+            join_salted(*sides, ["element"], sizes_from=prefixes)
+            .where("s.component != l.component AND s < l")
+            .where(F.least("s.left", "l.left") + ROUNDING >= similarity.least_overlap(F.col("s.n"), F.col("l.n")))
             .selectExpr("s.text_id AS a", "l.text_id AS b")
         )
 
