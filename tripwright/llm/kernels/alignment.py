@@ -1,5 +1,7 @@
 """Edit distance between sequences of words by banded alignment (Ukkonen, 1985)."""
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -18,15 +20,18 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
         return False
     widest = (limit - (len(b) - len(a))) // 2
     slack = min(_FIRST_SLACK, widest)
-    while banded_distance(a, b, slack) > limit:
+    while banded_distance(a, b, slack, limit) > limit:
         if slack == widest:
             return False
         slack = min(8 * slack, widest)
     return True
 
 
-def banded_distance(shorter: np.ndarray, longer: np.ndarray, slack: int) -> int:
-    """The cost of the best alignment that strays at most `slack` diagonals beyond the two corners' own."""
+def banded_distance(shorter: np.ndarray, longer: np.ndarray, slack: int, limit: float = math.inf) -> float:
+    """The cost of the best alignment that strays at most `slack` diagonals beyond the two corners' own.
+
+    It is given as infinite as soon as it is certain to exceed `limit`.
+    """
     width = len(longer) - len(shorter) + 2 * slack + 1
     facing = sliding_window_view(np.pad(longer.astype(np.int64), (slack, slack + 1), constant_values=-1), width)
     # A cell holds its cost minus its place in the row, which turns a run of insertions into a running minimum.
@@ -38,6 +43,8 @@ def banded_distance(shorter: np.ndarray, longer: np.ndarray, slack: int) -> int:
             row += substitution
             np.minimum(row[:-1], deletion, out=row[:-1])
             np.minimum.accumulate(row, out=row)
+        if (row + np.arange(width)).min() > limit:
+            return math.inf
     corner = width - 1 - slack
     return int(row[corner]) + corner
 
