@@ -13,6 +13,7 @@ from tripwright.functions.instants import seconds_between, shifted, slot_start,
 from tripwright.operators.contract import read_valid_pings
 from tripwright.operators.motion import read_tracks
 from tripwright.rules import CALL_TOLERANCE, STOP_RADIUS_M
+from tripwright.session import shuffle_partitions
 from tripwright.sources.tables import read_table
 from tripwright.storage import materialize
 
@@ -137,6 +138,8 @@ def measure_deviation(tracks: Timeline, calls: DataFrame, off_route_m: float = O
     placed = tracks.numbered().with_columns(slot=slot_start("event_ts", _SLOT), row=F.expr(f"seq div {_PINGS_PER_ROW}"))
     lists = {"times": Listed(F.col("event_ts")), "positions": Listed(F.struct("lat", "lon"))}
     bundles = placed.within("slot", "row").agg(bundle=F.min("seq"), **lists)
+    # A stated partition count keeps Spark from merging these few rows, each of which means much work, into one task.
+    bundles = bundles.repartition(shuffle_partitions(calls.sparkSession), "bus_id", "bundle")
     lines = _planned_lines(calls).withColumn("first_slot", slot_start("departs", _SLOT))
     measured = (
         join_during(bundles, lines, ["bus_id"], at="slot", start="first_slot", end="arrives", finest=_SLOT)
