@@ -5,8 +5,8 @@ about the same time and over about the same odometer distance, most likely took
 the same stops. All its pings between the two ends, stretched to the gap's duration, fill the gap.
 
 Gaps never meet drives one by one. Drives are reduced to their *ways* from one map cell to another, and
-all drives that take a way in the same time and distance count as one. So the work grows with the pings
-and with the gaps, but not with their product.
+all drives that take a way in the same time and distance count as one. So a gap chooses among the distinct
+ways over its ground, however many drives took them.
 """
 
 import math
