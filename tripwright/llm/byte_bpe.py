@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 
+# Decoding takes a dozen bytes per token, so slices are smaller than those of other word caches.
+_SLICE = LARGE_SLICE // 4
+
 # Field numbers and enumeration values of SentencePiece's model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _UNKNOWN_PIECE = 1, 2, 3, 2
@@ -51,7 +54,7 @@ class ByteBpe:
         def encode_text(texts: pa.Array) -> pa.Array:
             return codec().encode(texts).to_lists()
 
-        return kernel_udf(encode_text, "array<int>", LARGE_SLICE)(whole_text(text))
+        return kernel_udf(encode_text, "array<int>", _SLICE)(whole_text(text))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for; none for a null list. An id outside the vocabulary fails the job."""
@@ -71,7 +74,7 @@ class ByteBpe:
             columns = ids.to_lists(), codec().decode(ids).to_binary().cast(pa.binary())
             return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
-        return kernel_udf(encode_and_decode, "token_ids array<int>, decoded binary", LARGE_SLICE)(whole_text(text))
+        return kernel_udf(encode_and_decode, "token_ids array<int>, decoded binary", _SLICE)(whole_text(text))
 
 
 class _Codec:
