@@ -1,5 +1,6 @@
 """Running NumPy kernels inside Spark tasks with bounded memory."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 SMALL_SLICE = 1 << 19
 # Kernels that gain from words being repeated, or have a high cost per call, take larger ones.
 LARGE_SLICE = 1 << 22
+# A batch lies in memory on both sides of the socket, and kernels gain nothing from more than two large slices.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
 def slices(rows: pa.Array, size: int) -> Iterator[slice]:
@@ -27,24 +30,36 @@ def sliced_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) ->
     """The rows of `batches`, divided by the `slices` of one column."""
     for batch in batches:
         yield from (batch[part] for part in slices(batch[column], size))
+    _release_memory()
 
 
 def kernel_udf(kernel: Callable[..., pa.Array], result_type: str, size: int = SMALL_SLICE) -> Callable[..., Column]:
     """A column function that hands `kernel` its arguments as Arrow arrays, in `slices` of the first.
 
-    Each slice's result goes back to Spark at once, so a worker never holds the results of a whole batch.
+    Each slice's result goes back to Spark at once, so a worker never holds the results of a whole batch. The
+    session's Arrow batches are limited in bytes, unless it has a limit of its own.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             yield from (kernel(*(column[part] for column in columns)) for part in slices(columns[0], size))
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, result_type)
 
 
+def _release_memory() -> None:
+    """Hand back what the allocators of Arrow and glibc keep for reuse, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """A function for use in tasks that returns `build(*arguments)`, built once in each Python worker.
 
