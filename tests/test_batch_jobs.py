@@ -16,6 +16,7 @@ from tripwright.plans import archive, backfill, file_job, posting, trip_tables
 from tripwright.plans.trip_updates import JourneyTable
 from tripwright.schema import PING_FIELDS
 from tripwright.sinks import logs, tables
+from tripwright.sinks import outbox
 from tripwright.sinks.delivery import NOT_TRIED, Retry, UndeliveredError, send_documents
 from tripwright.sinks.senders import DeliveryKey, FolderSender, HttpSender, RefusedError
 from tripwright.sources.tables import read_table
@@ -91,8 +92,8 @@ def test_posting_retries_reports_and_resumes(spark, tmp_path):
 def test_a_stopped_posting_keeps_its_outbox_and_sends_only_the_rest(spark, tmp_path):
     buses = [f"bus-{number:02}" for number in range(20)]
     pings, service = frame(spark, "pings", [ping(bus, bus) for bus in buses]), FolderSender(f"{tmp_path}/service")
-    stops_in_second_wave = mock.Mock(wraps=posting.send_documents, side_effect=[mock.DEFAULT, Interruption])
-    with mock.patch.object(posting, "send_documents", stops_in_second_wave), pytest.raises(Interruption):
+    stops_in_second_wave = mock.Mock(wraps=outbox.send_documents, side_effect=[mock.DEFAULT, Interruption])
+    with mock.patch.object(outbox, "send_documents", stops_in_second_wave), pytest.raises(Interruption):
         posting.post_archive(pings, service, str(tmp_path))
     assert 0 < posting.read_receipts(spark, str(tmp_path)).count() == service.received(spark).count() < len(buses)
     with mock.patch.object(posting, "summarize", side_effect=AssertionError("computed again")):

@@ -40,9 +40,10 @@ def to_documents(trips: DataFrame, *, legacy_keys: bool = False) -> DataFrame:
     )
 
 
-def describe_documents(documents: DataFrame) -> DataFrame:
-    """Each `document`, in either spelling, beside its values and the lengths of its two lists."""
-    return documents.select("document", F.from_json("document", _DOCUMENT_SCHEMA).alias("trip")).selectExpr(
+def describe_documents(documents: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and each `document`, in either spelling, beside its values and the lengths of its lists."""
+    return documents.select(*kept, "document", F.from_json("document", _DOCUMENT_SCHEMA).alias("trip")).selectExpr(
+        *kept,
         "trip.busId AS bus_id",
         "document",
         "trip.dongleId AS dongle_id",

@@ -1,35 +1,17 @@
 """Posting the archive's trips to the trips service through an outbox."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwright import storage
 from tripwright.operators.documents import to_documents
 from tripwright.operators.motion import tracks_of
 from tripwright.operators.trips import summarize
 from tripwright.rules import SPEED_LIMIT_KPH
-from tripwright.sinks.delivery import (
-    DELIVERY_KEY,
-    NOT_TRIED,
-    RECEIPT_SCHEMA,
-    Retry,
-    UndeliveredError,
-    describe_received,
-    send_documents,
-    with_digest,
-)
-from tripwright.sinks.logs import BatchLog
+from tripwright.sinks.delivery import Retry, describe_received
+from tripwright.sinks.outbox import Outbox, waves_for
 from tripwright.sinks.senders import FolderSender, Sender
-from tripwright.sinks.tables import hash_bucket
 from tripwright.sources.tables import read_table
 
-_OUTBOX_SCHEMA = "bus_id string, trip_start_time string, document string"
-# By default a wave holds the documents of about this many pings, within these bounds on the number of waves.
-_PINGS_PER_WAVE = 50_000_000
-_MIN_WAVES, _MAX_WAVES = 3, 200
-
 
 def post_archive(
     pings: DataFrame,
@@ -46,45 +28,15 @@ def post_archive(
     After every document has been tried, the next run starts from the pings again, and sends the documents that
     were refused or have changed.
     """
-    spark, outbox = pings.sparkSession, f"{output}/outbox"
-    if not storage.exists(spark, f"{outbox}/_FILLED") or storage.exists(spark, f"{outbox}/_TRIED"):
-        _fill_outbox(pings, outbox, limit_kph, waves)
-    refused = 0
-    for wave in storage.subfolders(spark, outbox):
-        receipts = _deliver(spark.read.schema(_OUTBOX_SCHEMA).parquet(f"{outbox}/{wave}"), sender, output, retry)
-        failed, not_tried = receipts.agg(F.count("error"), F.count_if(F.col("error") == NOT_TRIED)).first()
-        if not_tried:
-            raise UndeliveredError(f"the service seems to be down; {output}/receipts holds its errors")
-        refused += failed
-    storage.write_note(spark, f"{outbox}/_TRIED")
-    if refused:
-        raise UndeliveredError(f"{refused} documents were refused; {output}/receipts holds them and their errors")
+    outbox = Outbox(pings.sparkSession, output)
+    if not outbox.is_unfinished():
+        outbox.fill(to_documents(summarize(tracks_of(pings, keep_repeats=True), limit_kph)), waves or waves_for(pings))
+    outbox.deliver(sender, retry)
 
 
 def read_receipts(spark: SparkSession, output: str) -> DataFrame:
     """One row for each document in each run that took it up; `error` is null if it was accepted."""
-    return _receipts(spark, output).read()
-
-
-def _receipts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/receipts", RECEIPT_SCHEMA)
-
-
-def _fill_outbox(pings: DataFrame, outbox: str, limit_kph: float, waves: int | None) -> None:
-    """Store one document per bus, so that every attempt sends the same content."""
-    waves = waves or min(max(math.ceil(pings.count() / _PINGS_PER_WAVE), _MIN_WAVES), _MAX_WAVES)
-    documents = to_documents(summarize(tracks_of(pings, keep_repeats=True), limit_kph))
-    writer = documents.withColumn("wave", hash_bucket("bus_id", waves)).write.partitionBy("wave")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(outbox)
-    storage.write_note(pings.sparkSession, f"{outbox}/_FILLED")
-
-
-def _deliver(wave: DataFrame, sender: Sender, output: str, retry: Retry) -> DataFrame:
-    """Send the documents whose present content no receipt confirms, and store and return their receipts."""
-    receipts, content = _receipts(wave.sparkSession, output), [*DELIVERY_KEY, "digest"]
-    outcomes = F.max("attempts").alias("attempts"), F.bool_or(F.isnull("error")).alias("confirmed")
-    due = with_digest(wave).join(receipts.read().groupBy(*content).agg(*outcomes), content, "left")
-    return receipts.append(send_documents(due.where("confirmed IS NOT TRUE"), sender, retry), receipts.next_batch_id())
+    return Outbox(spark, output).receipts.read()
 
 
 def post_trips(spark: SparkSession, data_dir: str) -> DataFrame:

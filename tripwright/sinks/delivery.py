@@ -9,11 +9,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tripwright.operators.documents import describe_documents
-from tripwright.sinks.senders import DeliveryKey, RefusedError, Sender
+from tripwright.sinks.senders import DeliveryKey, Key, RefusedError, Sender, key_schema
+
+
+def receipt_schema(key_type: type[Key]) -> str:
+    """The columns of the receipts for documents that are sent under this kind of key."""
+    return f"{key_schema(key_type)}, digest string, attempts bigint, error string, document string"
+
 
 DELIVERY_KEY = list(DeliveryKey._fields)
-RECEIPT_SCHEMA = "bus_id string, trip_start_time string, digest string, attempts bigint, error string, document string"
+RECEIPT_SCHEMA = receipt_schema(DeliveryKey)
 NOT_TRIED = "not tried: the service seems to be down"
+# What a report on deliveries shows of `describe_documents`.
+DOCUMENT_FIGURES = (
+    "document",
+    "trip_end_time",
+    "hard_brakes",
+    "speed_samples AS speeding_count",
+    "stop_count",
+    "fuel_consumed",
+    "distance_covered",
+)
 
 
 class UndeliveredError(RuntimeError):
@@ -37,11 +53,13 @@ class Retry:
 
 
 def with_digest(documents: DataFrame) -> DataFrame:
-    """Add `digest`, by which a receipt tells which content it confirms."""
-    return documents.selectExpr("*", "sha2(document, 256) AS digest")
+    """Add `digest`, by which a receipt tells which content it confirms. No document counts as an empty one."""
+    return documents.selectExpr("*", "sha2(coalesce(document, ''), 256) AS digest")
 
 
-def send_documents(documents: DataFrame, sender: Sender, retry: Retry = Retry()) -> DataFrame:
+def send_documents(
+    documents: DataFrame, sender: Sender, retry: Retry = Retry(), key_type: type[Key] = DeliveryKey
+) -> DataFrame:
     """One receipt per document. It has an `error`, and keeps the `document`, only if that was not accepted.
 
     `attempts` counts on from the column of that name, if there is one. Documents with the fewest go first, so
@@ -53,14 +71,14 @@ def send_documents(documents: DataFrame, sender: Sender, retry: Retry = Retry())
         courier = _Courier(sender, retry)
         with sender if isinstance(sender, AbstractContextManager) else nullcontext():
             for batch in batches:
-                keys = map(DeliveryKey, batch["bus_id"], batch["trip_start_time"])
-                tries, errors = zip(*map(courier.deliver, keys, batch["document"]))
+                keys = map(key_type, *(batch[name] for name in key_type._fields))
+                tries, errors = zip(*map(courier.deliver, keys, batch["document"].to_numpy(object, na_value=None)))
                 receipts = batch.assign(attempts=batch["attempts"] + tries, error=errors)
                 yield receipts.assign(document=receipts["document"].where(receipts["error"].notna(), None))
 
     earlier = "coalesce(attempts, 0)" if "attempts" in documents.columns else "0L"
-    due = with_digest(documents.selectExpr(*DELIVERY_KEY, "document", f"{earlier} AS attempts"))
-    return due.sortWithinPartitions("attempts").mapInPandas(send_partition, RECEIPT_SCHEMA)
+    due = with_digest(documents.selectExpr(*key_type._fields, "document", f"{earlier} AS attempts"))
+    return due.sortWithinPartitions("attempts").mapInPandas(send_partition, receipt_schema(key_type))
 
 
 class _Courier:
@@ -69,7 +87,7 @@ class _Courier:
     def __init__(self, sender: Sender, retry: Retry):
         self._sender, self._retry, self._failed_in_a_row = sender, retry, 0
 
-    def deliver(self, key: DeliveryKey, document: str) -> tuple[int, str | None]:
+    def deliver(self, key: Key, document: str | None) -> tuple[int, str | None]:
         """The number of tries made, and the last one's error."""
         if self._failed_in_a_row >= self._retry.outage_after:
             return 0, NOT_TRIED
@@ -83,7 +101,7 @@ class _Courier:
         self._failed_in_a_row += 1
         return tries, repr(error)
 
-    def _try(self, key: DeliveryKey, document: str) -> Exception | None:
+    def _try(self, key: Key, document: str | None) -> Exception | None:
         try:
             self._sender(key, document)
         except Exception as error:
@@ -93,13 +111,4 @@ class _Courier:
 
 def describe_received(received: DataFrame) -> DataFrame:
     """What the service ends up holding: one row per delivery key with the document and its figures."""
-    return describe_documents(received.dropDuplicates(DELIVERY_KEY)).selectExpr(
-        *DELIVERY_KEY,
-        "document",
-        "trip_end_time",
-        "hard_brakes",
-        "speed_samples AS speeding_count",
-        "stop_count",
-        "fuel_consumed",
-        "distance_covered",
-    )
+    return describe_documents(received.dropDuplicates(DELIVERY_KEY)).selectExpr(*DELIVERY_KEY, *DOCUMENT_FIGURES)

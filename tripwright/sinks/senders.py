@@ -2,6 +2,7 @@
 
 A sender is any picklable callable `(key, document)` that raises when the document was not accepted.
 If it is also a context manager, each task enters it once, which is the place to open a connection.
+The key of a correction also names its action, and the document of a withdrawal is None.
 """
 
 import hashlib
@@ -30,10 +31,43 @@ class DeliveryKey(NamedTuple):
 
     def token(self) -> str:
         """The key as fixed-length ASCII, whatever characters the bus id holds."""
-        return hashlib.sha256(json.dumps(self).encode()).hexdigest()
+        return _token(self)
 
+    def request_body(self, document: str) -> str:
+        """The document itself, which holds its key."""
+        return document
 
-Sender = Callable[[DeliveryKey, str], None]
+
+class CorrectionKey(NamedTuple):
+    """A trip's delivery key and what to do with it: 'add', 'replace' or 'withdraw'. The highest `revision` holds."""
+
+    bus_id: str
+    trip_start_time: str
+    action: str
+    revision: int
+
+    def token(self) -> str:
+        """The same for every try of a correction, but not that of the trip's delivery or of its other corrections."""
+        return _token(self)
+
+    def request_body(self, document: str | None) -> str:
+        """A JSON object with the key's fields and, under `trip`, the document."""
+        fields = json.dumps(dict(zip(("busId", "tripStartTime", "action", "revision"), self)))
+        return f'{fields.removesuffix("}")}, "trip": {document or "null"}}}'
+
+
+Key = DeliveryKey | CorrectionKey
+Sender = Callable[[Key, str | None], None]
+
+
+def key_schema(key_type: type[Key]) -> str:
+    """The fields of a kind of key as Spark columns."""
+    types = {str: "string", int: "bigint"}
+    return ", ".join(f"{name} {types[kind]}" for name, kind in key_type.__annotations__.items())
+
+
+def _token(key: Key) -> str:
+    return hashlib.sha256(json.dumps(key).encode()).hexdigest()
 
 
 class RefusedError(RuntimeError):
@@ -51,11 +85,11 @@ class HttpSender:
         self._connection = connect(self.url.netloc, timeout=self.timeout_seconds)
         return self
 
-    def __call__(self, key: DeliveryKey, document: str) -> None:
+    def __call__(self, key: Key, document: str | None) -> None:
         headers = {"Content-Type": "application/json", "Idempotency-Key": key.token(), **self.headers}
         target = urlunsplit(("", "", self.url.path or "/", self.url.query, ""))
         try:
-            self._connection.request("POST", target, document.encode(), headers)
+            self._connection.request("POST", target, key.request_body(document).encode(), headers)
             response = self._connection.getresponse()
             response.read()
         except (OSError, http.client.HTTPException):
@@ -83,14 +117,14 @@ class FolderSender:
         self._log = self._filesystem.open_output_stream(f"{self._root}/.{self._name}")
         return self
 
-    def __call__(self, key: DeliveryKey, document: str) -> None:
+    def __call__(self, key: Key, document: str | None) -> None:
         self._log.write(f"{json.dumps({**key._asdict(), 'document': document})}\n".encode())
 
     def __exit__(self, *_error: object) -> None:
         self._log.close()
         self._filesystem.move(f"{self._root}/.{self._name}", f"{self._root}/{self._name}")
 
-    def received(self, spark: SparkSession) -> DataFrame:
-        """Everything that arrived, repeats included: `bus_id`, `trip_start_time` and `document`."""
+    def received(self, spark: SparkSession, key_type: type[Key] = DeliveryKey) -> DataFrame:
+        """Everything that arrived, repeats included: the fields of `key_type`, and `document`."""
         make_folder(spark, self.folder)
-        return spark.read.schema("bus_id string, trip_start_time string, document string").json(self.folder)
+        return spark.read.schema(f"{key_schema(key_type)}, document string").json(self.folder)
