@@ -12,7 +12,7 @@ from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.geo import metres_between
 from tripwright.functions.instants import slot_start, utc_date
 from tripwright.operators.contract import read_valid_pings
-from tripwright.operators.motion import is_within, read_tracks
+from tripwright.operators.motion import read_tracks, split_stints
 from tripwright.operators.trips import end_pings
 from tripwright.storage import materialize
 
@@ -55,8 +55,7 @@ def find_double_logins(tracks: Timeline) -> DataFrame:
 
     Two stints overlap exactly if the later one starts inside the other, which finds each pair once.
     """
-    same_stint = F.expr("prev.driver_id = driver_id") & is_within("prev")
-    runs = tracks.with_previous("event_ts", "driver_id").runs("stint_no", continues=same_stint).within("driver_id")
+    runs = split_stints(tracks)
     stints = runs.agg(event=runs.first("event_id")["event_id"], start=F.min("event_ts"), end=F.max("event_ts"))
     lasting = stints.where("start < end")
     stints = materialize(lasting.select("driver_id", F.struct("bus_id", "event").alias("on"), "start", "end"))

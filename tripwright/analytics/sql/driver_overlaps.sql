@@ -1,14 +1,4 @@
-WITH marked AS (
-    SELECT *, lag(driver_id) OVER w = driver_id AND lag(seconds) OVER w <= 1800 AS continues
-    FROM {{distinct_segments}}
-    WINDOW w AS (PARTITION BY bus_id ORDER BY seq)
-), stints AS (
-    SELECT driver_id, bus_id, first(event_id ORDER BY seq) AS event_id, min(event_ts) AS began, max(event_ts) AS ended
-    FROM (
-        SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY bus_id ORDER BY seq) AS stint FROM marked
-    )
-    GROUP BY driver_id, bus_id, stint
-)
+WITH stints AS {{driver_stints}}
 SELECT driver_id, a.bus_id AS bus_a, b.bus_id AS bus_b, a.event_id AS event_a, b.event_id AS event_b,
     greatest(a.began, b.began) AS overlap_start, least(a.ended, b.ended) AS overlap_end
 FROM stints a JOIN stints b USING (driver_id)

@@ -95,6 +95,12 @@ def split_trips(tracks: Timeline, gap: timedelta = TRIP_GAP) -> Timeline:
     return tracks.with_previous("event_ts").runs("trip_no", continues=is_within("prev", gap))
 
 
+def split_stints(tracks: Timeline, gap: timedelta = TRIP_GAP) -> Timeline:
+    """Divide each track wherever the driver changes or a silence is longer than `gap`, counting up `stint_no`."""
+    same_stint = F.expr("prev.driver_id = driver_id") & is_within("prev", gap)
+    return tracks.with_previous("event_ts", "driver_id").runs("stint_no", continues=same_stint).within("driver_id")
+
+
 def episodes(tracks: Timeline, condition: Column, gap: timedelta = TRIP_GAP) -> Timeline:
     """The pings that meet the condition, divided into unbroken runs; a silence over `gap` also breaks one."""
     marked = tracks.with_columns(_meets=condition).with_previous("event_ts", "_meets").where("_meets")
