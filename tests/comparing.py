@@ -47,7 +47,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def _with_parsed_document(row: dict) -> dict:
-    return {**row, "document": json.loads(row["document"])} if "document" in row else row
+    return {**row, "document": json.loads(row["document"])} if row.get("document") is not None else row
 
 
 def _sort_key(row: dict) -> tuple:

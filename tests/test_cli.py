@@ -62,6 +62,19 @@ def test_a_replayed_job_takes_gap_limit_and_service(run, tmp_path):
     assert sorted(len(json.loads(json.loads(line)["document"])["speeding"]) for line in lines) == [0, 1]
 
 
+def test_corrections_follow_the_receipts_of_the_live_job(run, tmp_path):
+    timely = messages((0, ping("4", "other", 0)), (600, PINGS[1]))
+    drop_file(tmp_path / "queue", "ping_messages", timely)
+    correct = f"correct $pings {tmp_path}/queue {tmp_path}/live $out $service --per-batch 1"
+    with pytest.raises(ValueError, match="trips-service job"):
+        run(correct)
+    run(f"replay trips-service {tmp_path}/queue {tmp_path}/live --service $service")
+    run(correct)
+    sent = [json.loads(line) for log in (tmp_path / "service").glob("*.json") for line in log.read_text().splitlines()]
+    corrections = sorted((row["bus_id"], row["trip_start_time"], row["action"]) for row in sent if "action" in row)
+    assert corrections == [("bus", PINGS[0]["event_time"], "add"), ("bus", PINGS[1]["event_time"], "withdraw")]
+
+
 def test_a_tick_completes_the_windows_of_a_live_job(spark, run, tmp_path):
     run("tick $out 2024-01-02")
     run("stream feed-health $messages $out")

@@ -23,6 +23,7 @@ SLICED = [
     "zone_visits",
     "odometer_audit",
     "dongle_history",
+    "driver_hours",
     "congestion_map",
     "fuel_purchase_check",
     "fuel_smoothing",

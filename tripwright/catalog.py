@@ -2,6 +2,7 @@
 
 from tripwright.analytics import (
     devices,
+    duties,
     fleet,
     fuel,
     meetings,
@@ -16,7 +17,7 @@ from tripwright.analytics import (
 )
 from tripwright.models import anomalies, arrival_delay, breakdowns, gap_filling, road_map, speed, styles, trip_fuel
 from tripwright.operators import contract, documents, events, motion, trips
-from tripwright.plans import archive, backfill, posting, trip_tables, trip_updates
+from tripwright.plans import archive, backfill, corrections, posting, trip_tables, trip_updates
 from tripwright.sources import messages
 from tripwright.streaming import alerts, boards, ingest, running_trips
 from tripwright.streaming import trips as live_trips
@@ -58,6 +59,7 @@ _QUERIES = (
     live_trips.stream_closed_trips,
     running_trips.stream_running_trips,
     live_trips.queue_to_trips_service,
+    corrections.trip_corrections,
     alerts.stream_safety_windows,
     alerts.stream_silence_alerts,
     alerts.stream_speeding_alerts,
@@ -81,6 +83,8 @@ _QUERIES = (
     zones.zone_visits,
     meetings.bus_encounters,
     meetings.driver_overlaps,
+    duties.driver_hours,
+    duties.bus_blocks,
     fuel.refuel_events,
     fuel.fuel_economy,
     fuel.parked_fuel_loss,

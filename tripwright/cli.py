@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.catalog import QUERIES
 from tripwright.plans import archive, backfill, file_job, posting, trip_tables
+from tripwright.plans.corrections import TripCorrector
 from tripwright.plans.trip_updates import JourneyTable
 from tripwright.rules import LATENESS, SPEED_LIMIT_KPH, TRIP_GAP, LiveRules
 from tripwright.schema import TABLES
 from tripwright.session import build_session
 from tripwright.sinks.senders import FolderSender, HttpSender, Sender
 from tripwright.sources.tables import read_messages, read_pings, read_table
-from tripwright.storage import scratch_scope
+from tripwright.storage import exists, scratch_scope
 from tripwright.streaming import alerts, boards, feed, ingest, intake, running_trips, trips
 from tripwright.streaming.replay import Job, replay
 
@@ -104,14 +105,26 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on a Kafka topic, or on a folder in which Parquet files of messages appear."""
-    if args.kafka:
-        source = feed.kafka_feed(spark, args.kafka, args.source, **_source_options(args, "maxOffsetsPerTrigger"))
-    else:
-        source = _folder_stream(spark, args, args.source, "ping_messages")
-    clock = feed.Clock(spark, f"{args.output}/clock")
+    source, clock = _queue(spark, args), feed.Clock(spark, f"{args.output}/clock")
     feed.run(spark, _live_job(spark, args)(clock.attach(source), args.output), args.every, clock)
 
 
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Catch up with the queue, and send the trips service what late messages add, change or supersede."""
+    if not exists(spark, f"{args.live}/checkpoints/intake") or args.live.rstrip("/") == args.output.rstrip("/"):
+        raise ValueError(f"{args.live} must be the output folder of a trips-service job, and not this job's own")
+    live_receipts = trips.read_receipts(spark, args.live)
+    corrector = TripCorrector(spark, args.output, LiveRules(gap=args.gap, limit_kph=args.limit_kph))
+    corrector.catch_up(_queue(spark, args))
+    corrector.correct(read_pings(spark, args.pings), live_receipts, _sender(args))
+
+
+def _queue(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kafka:
+        return feed.kafka_feed(spark, args.kafka, args.source, **_source_options(args, "maxOffsetsPerTrigger"))
+    return _folder_stream(spark, args, args.source, "ping_messages")
+
+
 def _folder_stream(spark: SparkSession, args: Namespace, folder: str, table: str) -> DataFrame:
     return feed.file_stream(spark, folder, table, **_source_options(args, "maxFilesPerTrigger"))
 
@@ -185,6 +198,7 @@ _ARGUMENTS = {
     "lines": {"help": "file or folder of JSON lines"},
     "source": {"help": "folder of queue messages or, with --kafka, a topic"},
     "output": {"help": "folder for the results"},
+    "live": {"help": "output folder of the trips-service job whose deliveries are to be corrected"},
     "service": {"help": "URL of the trips service, or a folder that stands in for it"},
     "until": {"type": datetime.fromisoformat, "help": "ISO 8601 time, in UTC unless it names a zone"},
     "limit-kph": {"type": float, "default": SPEED_LIMIT_KPH, "help": "only speeds above this count as speeding"},
@@ -206,6 +220,7 @@ _ARGUMENTS = {
 }
 _LIVE_OPTIONS = "--gap --lateness --disorder --limit-kph --service --header --plan"
 _STREAM_OPTIONS = "--every --per-batch --source-option"
+_CORRECTION_OPTIONS = "--kafka --per-batch --source-option --header --gap --limit-kph"
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
@@ -231,6 +246,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add("update", _update, "pings messages output --gap --limit-kph")
     add("replay", _replay, f"job messages output --rows-per-batch {_LIVE_OPTIONS}")
     add("stream", _stream, f"job source output --kafka {_STREAM_OPTIONS} {_LIVE_OPTIONS}")
+    add("correct", _correct, f"pings source live output service {_CORRECTION_OPTIONS}")
     add("tick", _tick, "output until")
     add("status", _status, "output")
     add("bus-state", _bus_state, f"pings output {_STREAM_OPTIONS}")

@@ -64,6 +64,10 @@ def read_closed_trips(spark: SparkSession, output: str) -> DataFrame:
     return _closed_trips(spark, output).read()
 
 
+def _receipts(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/receipts", RECEIPT_SCHEMA)
+
+
 def _undelivered(spark: SparkSession, output: str) -> CarryOver:
     return CarryOver(spark, f"{output}/undelivered")
 
@@ -76,8 +80,7 @@ def trips_service_job(
     A document that the service does not take holds up no other. It waits in a table, which `read_undelivered`
     shows, and is tried again with every later micro-batch.
     """
-    receipts = AppendTable(feed.sparkSession, f"{output}/receipts", RECEIPT_SCHEMA)
-    undelivered = _undelivered(feed.sparkSession, output)
+    receipts, undelivered = _receipts(feed.sparkSession, output), _undelivered(feed.sparkSession, output)
 
     def deliver(trips: DataFrame, batch_id: int) -> None:
         due = undelivered.read(RECEIPT_SCHEMA, batch_id).unionByName(to_documents(trips), allowMissingColumns=True)
@@ -87,6 +90,11 @@ def trips_service_job(
     return _on_closed_trips(feed, output, rules, rules.limit_kph, deliver)
 
 
+def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """The receipts that `trips_service_job` has stored up to now; `error` is null for an accepted document."""
+    return _receipts(spark, output).read()
+
+
 def read_undelivered(spark: SparkSession, output: str) -> DataFrame:
     """The documents that `trips_service_job` has yet to deliver, with their `attempts` so far and last `error`."""
     return _undelivered(spark, output).read(RECEIPT_SCHEMA)
