@@ -5,7 +5,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +131,16 @@ def test_byte_bpe_of_tricky_texts(spark, name):
     assert tuples(encoded, "doc_id", "token_ids", "round_trips") == expected
 
 
+def test_byte_bpe_tells_letters_and_numbers_from_other_characters_in_all_assigned_planes(spark):
+    # The contraction is a token of its own after a letter or number, and loses its apostrophe to anything else.
+    points = [point for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in batched(points, 256)]
+    bpe, encode = byte_bpe.ByteBpe(spark, tokenizer_file(RANKS)), by_ranks().encode_ordinary
+    encoded = tuples(byte_bpe.encode_documents(documents(spark, enumerate(texts)), bpe), "doc_id", "token_ids")
+    assert len(encoded) == len(texts)
+    assert [doc_id for doc_id, ids in encoded if ids != encode(texts[doc_id])] == []
+
+
 def test_byte_bpe_of_odd_rows_and_of_none(spark, odd_docs, no_docs):
     bpe, encode = byte_bpe.ByteBpe(spark, tokenizer_file(RANKS)), by_ranks().encode_ordinary
     expected = in_order((doc_id, ids := encode(text or ""), len(ids), True) for doc_id, text in ODD_ROWS)

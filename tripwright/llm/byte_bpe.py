@@ -10,10 +10,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tripwright.llm.corpus import read_corpus_table, whole_text
 from tripwright.llm.kernels.chunks import ChunkCache, encode_by_chunks
@@ -80,7 +81,8 @@ class ByteBpe:
 class _Codec:
     def __init__(self, model: bytes, rank_of_piece: np.ndarray):
         self._model, self._rank_of_piece = SentencePieceProcessor(model_proto=model), rank_of_piece
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # What counts as a letter depends on an engine's Unicode version; this one agrees with tiktoken's.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = ChunkCache(self._encode_chunks, np.min_scalar_type(rank_of_piece.max()))
         pieces = self._model.id_to_piece(list(range(len(rank_of_piece))))
         self._whole = {piece: [number] for number, piece in enumerate(pieces)}
@@ -100,7 +102,7 @@ class _Codec:
 
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
         split = list(map(self._split, chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
-        pre_tokens = [_as_letters(pre_token.encode()) for parts in split for pre_token in parts]
+        pre_tokens = [_as_letters(pre_token.encode()) for parts in split for pre_token, _ in parts]
         # A pre-token that is in the vocabulary is that token, even if no order of merges leads to it.
         numbers = map(self._whole.get, pre_tokens, self._model.encode(pre_tokens, num_threads=1))
         pieces = Ragged.from_lists(pa.array(list(numbers), pa.list_(pa.int32())))
