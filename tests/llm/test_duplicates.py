@@ -66,6 +66,33 @@ def test_one_document_of_each_class_stays_when_nothing_fits_a_broadcast(spark, c
     assert tuples(kept) == in_order((doc_id, corpus[doc_id]) for doc_id in leaders)
 
 
+def test_hundreds_of_copies_that_are_near_their_original_but_not_each_other_are_one_class(spark):
+    # Made up for the test: copies with 12 to 15% of their words edited, and some with too many edits.
+    original = prose(100, seed=7)
+    near = [original, *(edited(original, 12 + seed % 4, seed) for seed in range(300))]
+    far = [edited(original, 35, seed) for seed in range(300, 303)]
+    expected = classes_from_all_pairs(near + far, edit_similarity)
+    assert {label for _, label in expected} == {0, 301, 302, 303}
+    classes = duplicate_classes(documents(spark, enumerate(near + far)), OrderMinHash())
+    assert tuples(classes, "doc_id", "class_id") == expected
+
+
+def test_members_of_a_bucket_are_linked_up_to_the_threshold_without_any_pivot(spark):
+    @dataclass(frozen=True)
+    class OneBucket(OrderMinHash):
+        def bucket_keys(self, texts):
+            return np.zeros((len(texts), 1), np.uint64)
+
+    # Made up for the test: changing or dropping every fifth word leaves a similarity of 0.8 and no common k-mer.
+    texts = []
+    for length in (4, 5, 9, 10, 24, 25, 60):
+        for seed, replacement in enumerate(("changed", "")):
+            words = prose(length, 2 * length + seed).split()
+            texts += [" ".join(words), " ".join(word if at % 5 else replacement for at, word in enumerate(words))]
+    classes = duplicate_classes(documents(spark, enumerate(texts)), OneBucket())
+    assert tuples(classes, "doc_id", "class_id") == classes_from_all_pairs(texts, edit_similarity)
+
+
 def test_minhash_classes_equal_those_of_all_pairs(spark, corpus):
     classes = similar_documents(documents(spark, enumerate(corpus)))
     assert tuples(classes, "doc_id", "class_id") == classes_from_all_pairs(corpus, jaccard)

@@ -1,16 +1,19 @@
 """From locality-sensitive sketches to classes of near duplicates, without listing the pairs of a bucket.
 
 1. Exact copies collapse into one text.
-2. Texts meet in buckets by their sketches, and each is verified against its bucket's pivot only. That costs time
+2. Texts meet in buckets by their sketches, and each is first verified against its bucket's pivot. That costs time
    linear in the bucket, and settles every bucket whose members turn out to be one class.
 3. Other buckets, typically those of a passage that unrelated texts share, may still hide links between members.
-   Their texts go through a prefix-filter join on their rarest shingles (Xiao et al., 2008), which yields every
-   pair that shares enough shingles and next to none of the pairs that merely share the passage.
-4. The classes are the connected components of the verified links.
+   Their texts go through a prefix-filter join on their rarest elements (Xiao et al., 2008). It prunes only by
+   bounds that all near duplicates meet, and every pair that it leaves is verified.
+4. The classes are the connected components of the verified links. So near duplicates that share a bucket always
+   end in one class, whatever the bucket's size and pivot.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +31,19 @@ from tripwright.storage import materialize, scratch_path, scratch_scope
 
 # A text's words are copied once for every so many of its pairs, which spreads a pivot of many over many tasks.
 _PAIRS_PER_COPY = 32
+# A pair is not listed again for an element if it shares one of so many before it. Other repeats are merged later.
+_LOOK_BACK = 32
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 ROUNDING = 1e-9
 
 
+class Sieve(NamedTuple):
+    """A text of so many words shares at least `needed(words)` of these `elements` with each near duplicate."""
+
+    elements: Callable[[Ragged], Ragged]
+    needed: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class Similarity(ABC):
     """A measure of near duplication. Its methods take texts as rows of word hashes."""
@@ -49,11 +61,18 @@ class Similarity(ABC):
 
     @abstractmethod
     def elements(self, texts: Ragged) -> Ragged:
-        """Each text as a set of 64-bit shingles."""
+        """Each text as a set of 64-bit values."""
 
     @abstractmethod
     def least_overlap(self, smaller: Column, larger: Column) -> Column:
-        """How many elements sets of these sizes must share; at least `threshold` times the larger size."""
+        """How many elements sets of these sizes must share; at least `threshold` times the larger size.
+
+        This must hold for every pair that `are_duplicates` accepts, or links are lost.
+        """
+
+    def sieve(self) -> Sieve | None:
+        """A further bound, for a measure whose `elements` are often shared by chance."""
+        return None
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,20 +128,38 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`text_id` and `component` of every text that is linked to another."""
     members = materialize(contested(texts.selectExpr("text_id", "explode(buckets) AS bucket"), "bucket", "text_id"))
-    followers = members.where("text_id != least")
+    followers = _followers(members)
     words = _words_of(docs, texts.join(members.select("text_id").distinct(), "text_id"))
 
     def components_of(links: DataFrame) -> DataFrame:
         return materialize(connected_components(links).withColumnRenamed("node", "text_id"))
 
-    components = components_of(_verified(followers.selectExpr("text_id AS a", "least AS b"), words, similarity))
-    placed = followers.join(components, "text_id", "left")
-    placed = materialize(placed.selectExpr("bucket", "text_id", "coalesce(component, text_id) AS component"))
-    unsettled = contested(placed, "bucket", "component").select("text_id", "component").distinct()
-    further = _verified(_overlapping(unsettled.join(words, "text_id"), similarity), words, similarity)
+    components = components_of(_verified(followers.selectExpr("text_id AS a", "pivot AS b"), words, similarity))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+
+    mixed = contested(materialize(placed(followers.drop("pivot"))), "bucket", "component").select("text_id").distinct()
+    # A copy may meet only other copies, and never their original. So the pivots of all their buckets come along.
+    ends = followers.join(mixed, "text_id").selectExpr("explode(array(text_id, pivot)) AS text_id")
+    unsettled = placed(ends.distinct())
+    linkable = _linkable(unsettled.join(words, "text_id"), similarity.sieve())
+    further = _verified(_overlapping(linkable, similarity), words, similarity)
     return components if further.isEmpty() else components_of(further.union(components))
 
 
+def _followers(members: DataFrame) -> DataFrame:
+    """`bucket`, `text_id` and the bucket's `pivot`, for all members but the pivot itself.
+
+    The pivot is the member whose buckets are fullest. Among edited copies that tends to be their original, which
+    links them all at once even if they are too far from each other.
+    """
+    rank = F.struct((-F.sum("size").over(Window.partitionBy("text_id"))).alias("company"), "text_id")
+    ranked = contested(materialize(members.select("bucket", rank.alias("rank"))), "bucket", "rank")
+    followers = ranked.where("rank != least")
+    return materialize(followers.selectExpr("bucket", "rank.text_id AS text_id", "least.text_id AS pivot"))
+
+
 def _words_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """`text_id` and the packed word hashes of `texts`, read from the first document of each."""
 
@@ -155,11 +192,22 @@ def _verified(pairs: DataFrame, words: DataFrame, similarity: Similarity) -> Dat
     return materialize(joined.where(kernel_udf(verify, "boolean")("a_words", "b_words")).select("a", "b"))
 
 
+def _linkable(texts: DataFrame, sieve: Sieve | None) -> DataFrame:
+    """`texts` without those that share too little with all other components together to have a duplicate in one."""
+    if sieve is None:
+        return texts
+    texts = materialize(texts)
+    shared = _shared_elements(texts, sieve.elements).groupBy("text_id").count()
+    needed = sieve.needed(F.length("words") / np.dtype(np.uint32).itemsize)
+    return texts.join(shared, "text_id", "left").where(F.coalesce("count", F.lit(0)) >= needed).drop("count")
+
+
 def _overlapping(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of `texts` in different components, among them all that share `least_overlap` elements.
 
     With all sets in one order, the first element that two of them share must leave enough elements in both.
     The texts of an element's largest component need no pairs among themselves, so they meet only the others.
+    A pair that shares an earlier element has been listed for that one, which leaves more elements in both.
     """
     prefixes = materialize(_prefixes(texts, similarity))
     by_component = prefixes.groupBy("element", "component").count()
@@ -170,12 +218,13 @@ def _overlapping(texts: DataFrame, similarity: Similarity) -> DataFrame:
     indexed = probes.where(F.col("left") + ROUNDING >= similarity.least_overlap(F.col("n"), F.col("n")))
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        text = F.struct("n", "text_id", "component", "left")
+        text = F.struct("n", "text_id", "component", "left", "earlier")
         sides = larger.select("element", text.alias("l")), smaller.select("element", text.alias("s"))
         return (
             join_salted(*sides, ["element"], sizes_from=prefixes)
             .where("s.component != l.component AND s < l")
             .where(F.least("s.left", "l.left") + ROUNDING >= similarity.least_overlap(F.col("s.n"), F.col("l.n")))
+            .where("NOT arrays_overlap(s.earlier, l.earlier)")
             .selectExpr("s.text_id AS a", "l.text_id AS b")
         )
 
@@ -184,25 +233,33 @@ def _overlapping(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's rarest elements that another component has too; `left` counts the elements from that one on."""
-
-    def list_elements(words: pa.Array) -> pa.Array:
-        elements = similarity.elements(Ragged.from_binary(words, np.uint32))
-        return Ragged(elements.values.view(np.int64), elements.offsets).to_lists()
-
-    elements = kernel_udf(list_elements, "array<bigint>")("words").alias("elements")
-    sets = materialize(texts.select("text_id", "component", elements)).withColumn("n", F.size("elements"))
-    entries = sets.selectExpr("text_id", "component", "n", "explode(elements) AS element")
     spare = F.floor(F.size("shared") - similarity.threshold * F.col("n") + ROUNDING)
+    earlier = f"slice(prefix, greatest(pos - {_LOOK_BACK}, 0) + 1, least(pos, {_LOOK_BACK})) AS earlier"
     return (
-        contested(entries, "element", "component")
+        _shared_elements(texts, similarity.elements)
         .groupBy("text_id", "component", "n")
         .agg(F.collect_list(F.struct("size", "element")).alias("shared"))
         .where(spare >= 0)
-        .select("*", F.posexplode(F.slice(F.sort_array("shared")["element"], 1, (spare + 1).cast("int"))))
-        .selectExpr("col AS element", "text_id", "component", "n", "size(shared) - pos AS left")
+        .withColumn("prefix", F.slice(F.sort_array("shared")["element"], 1, (spare + 1).cast("int")))
+        .withColumn("shared", F.size("shared"))
+        .select("*", F.posexplode("prefix"))
+        .selectExpr("col AS element", "text_id", "component", "n", "shared - pos AS left", earlier)
     )
 
 
+def _shared_elements(texts: DataFrame, elements: Callable[[Ragged], Ragged]) -> DataFrame:
+    """A row for each `element` of a text that another component has too. The text has `n`; `size` texts have it."""
+
+    def list_elements(words: pa.Array) -> pa.Array:
+        sets = elements(Ragged.from_binary(words, np.uint32))
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    listed = kernel_udf(list_elements, "array<bigint>")("words").alias("elements")
+    sets = materialize(texts.select("text_id", "component", listed)).withColumn("n", F.size("elements"))
+    entries = sets.selectExpr("text_id", "component", "n", "explode(elements) AS element")
+    return contested(entries, "element", "component")
+
+
 def _name_classes(texts: DataFrame, components: DataFrame) -> DataFrame:
     """For each text in a class of several rows: `class_id`, `class_size`, and whether it `leads` the class."""
     placed = materialize(

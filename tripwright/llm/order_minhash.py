@@ -9,14 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwright.llm.corpus import read_corpus_table
 from tripwright.llm.kernels.alignment import within_edits
 from tripwright.llm.kernels.ragged import Ragged
 from tripwright.llm.kernels.words import GOLDEN, mix, occurrence_numbers, random_numbers, shingles
-from tripwright.llm.linking import ROUNDING, Similarity, duplicate_classes
+from tripwright.llm.linking import ROUNDING, Sieve, Similarity, duplicate_classes
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF << 32)
+# Runs of so many words are seldom shared by chance, yet two fifths of them outlast edits to a fifth of the words.
+_RUN_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -53,11 +56,23 @@ class OrderMinHash(Similarity):
         return within_edits(a, b, int((1 - self.threshold) * max(len(a), len(b)) + ROUNDING))
 
     def elements(self, texts: Ragged) -> Ragged:
-        return _labelled(shingles(texts, self.shingle_words))
+        """Single words, labelled. An alignment matches all words of the longer text but at most one per edit."""
+        return _labelled(shingles(texts, 1))
 
     def least_overlap(self, smaller: Column, larger: Column) -> Column:
         return self.threshold * larger
 
+    def sieve(self) -> Sieve:
+        """Short runs of words, of which an edit spoils at most as many as a run has words (Ukkonen, 1992).
+
+        The number left grows with the longer text of a pair, so a text's own length gives a bound for all partners.
+        """
+        share_left = 1 - _RUN_WORDS * (1 - self.threshold)
+        return Sieve(
+            elements=lambda texts: _labelled(shingles(texts, _RUN_WORDS)),
+            needed=lambda words: F.floor(share_left * words) - (_RUN_WORDS - 1),
+        )
+
 
 def _labelled(kmers: Ragged) -> Ragged:
     """A hash of each k-mer together with its occurrence number."""
