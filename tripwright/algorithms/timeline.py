@@ -100,10 +100,6 @@ class Timeline:
         """Undo `within`."""
         return replace(self, keys=tuple(key for key in self.keys if key not in keys))
 
-    def then_by(self, *order: str) -> Timeline:
-        """Settle ties by further columns, after a step that turned one row into several."""
-        return replace(self, order=self.order + order)
-
     def with_next(self, *columns: str) -> Timeline:
         """Add the struct `next` with these columns of the following row; null on a group's last row."""
         return self._windowed(next=_neighbour(columns, F.lead, self.first(*columns)))

@@ -21,7 +21,17 @@ from tripwright.algorithms.components import connected_components, touching_cell
 from tripwright.algorithms.proximity import with_cubes_in_reach, with_home_cube
 from tripwright.algorithms.slicing import join_salted
 from tripwright.algorithms.timeline import Timeline
-from tripwright.functions.geo import EARTH_RADIUS_M, bearing, cell_id, map_cell, metres_between, on_globe, path_metres
+from tripwright.functions.evaluation import computed_once
+from tripwright.functions.geo import (
+    EARTH_RADIUS_M,
+    bearing,
+    cell_id,
+    cell_of,
+    map_cell,
+    metres_between,
+    on_globe,
+    path_metres,
+)
 from tripwright.operators.motion import FIX, is_reachable, is_within, read_tracks, seconds_to, without_spikes
 from tripwright.storage import materialize
 
@@ -34,6 +44,8 @@ NODE_REACH_M = 20.0
 
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 _AXIS_SECTORS = 8
+# Nodes are looked up by tiles of 2 ** this cells a side, about 1.4 km, so that most steps lie in a single one.
+_TILE_BITS = 5
 _TRACE = ["bus_id", "trace_no"]
 _STREET = ["from_node", "to_node"]
 
@@ -54,11 +66,11 @@ class NoiseLimits:
     open_end_m: float = 100.0
 
 
-def trace_steps(tracks: Timeline, limits: NoiseLimits) -> Timeline:
-    """The steps whose course is known, divided into unbroken traces.
+def trace_steps(tracks: Timeline, limits: NoiseLimits) -> DataFrame:
+    """A stored table of the moves whose course is known, divided into unbroken traces.
 
     In metres east and north of its ping, a step leads to the corner (`cx`, `cy`) and on to the next
-    ping (`dx`, `dy`); a straight step has its corner half way. `along` is where it starts in its trace.
+    ping (`dx`, `dy`); a straight step has its corner half way. `step_no` rises along a trace.
     """
     offsets = {
         "dx": F.expr(f"(pmod(next.lon - lon + 180, 360) - 180) * cos(radians(lat)) * {_METRES_PER_DEGREE}D"),
@@ -88,18 +100,16 @@ def trace_steps(tracks: Timeline, limits: NoiseLimits) -> Timeline:
         steps.with_columns(**offsets)
         .with_columns(**crossing)
         .with_columns(known=is_known, seconds=seconds_to("next"), **corner)
+        .numbered("step_no")
         .runs("trace_no", continues=F.col("known"))
         .rows.where("known")
         .selectExpr(
             *_TRACE,
-            *tracks.order,
-            *("lat", "lon", "heading", "seconds", *offsets, *corner),
+            *("step_no", "lat", "lon", "heading", "seconds", *offsets, *corner),
             "next.heading AS next_heading",
-            "hypot(cx, cy) + hypot(dx - cx, dy - cy) AS metres",
         )
     )
-    traces = Timeline.of_computed(known, _TRACE, tracks.order).with_running(along=("sum", "metres"))
-    return traces.with_columns(along=F.expr("along - metres"))
+    return materialize(_with_lengths(known).where("metres > 0").select(*known.columns))
 
 
 def _with_headings(tracks: Timeline, limits: NoiseLimits) -> Timeline:
@@ -112,36 +122,63 @@ def _with_headings(tracks: Timeline, limits: NoiseLimits) -> Timeline:
     return headed.where("heading IS NOT NULL")
 
 
-def sample_steps(steps: Timeline) -> Timeline:
-    """Evenly spaced points on every step, each with its position, `heading`, `cell` and distance `along`."""
-    before_corner = "into <= hypot(cx, cy)"
+def _with_lengths(steps: DataFrame) -> DataFrame:
+    """Add the metres `to_corner` and `from_corner`, their sum `metres`, and the number of `samples`."""
+    return (
+        steps.withColumns({"to_corner": F.hypot("cx", "cy"), "from_corner": F.expr("hypot(dx - cx, dy - cy)")})
+        .withColumn("metres", F.expr("to_corner + from_corner"))
+        .withColumn("samples", F.expr(f"ceil(metres / {SAMPLE_EVERY_M})"))
+    )
+
+
+def _into(sample_no: str) -> str:
+    """SQL for how far into its step a sample lies; they are numbered from 1."""
+    return f"((({sample_no}) - 0.5D) * metres / samples)"
+
+
+def _position(sample_no: str) -> tuple[str, str]:
+    """SQL for the latitude and longitude of a step's sample."""
+    into = _into(sample_no)
     east, north = (
-        f"if({before_corner}, c{axis} * into / hypot(cx, cy), "
-        f"d{axis} - (d{axis} - c{axis}) * (metres - into) / hypot(dx - cx, dy - cy))"
+        f"if({into} <= to_corner, c{axis} * {into} / to_corner, "
+        f"d{axis} - (d{axis} - c{axis}) * (metres - {into}) / from_corner)"
         for axis in "xy"
     )
+    return (
+        f"(lat + {north} / {_METRES_PER_DEGREE}D)",
+        f"(pmod(lon + {east} / cos(radians(lat)) / {_METRES_PER_DEGREE}D + 180, 360) - 180)",
+    )
 
-    def spread(rows: DataFrame) -> DataFrame:
-        position = {
-            "lat": F.expr(f"lat + {north} / {_METRES_PER_DEGREE}D"),
-            "lon": F.expr(f"pmod(lon + {east} / cos(radians(lat)) / {_METRES_PER_DEGREE}D + 180, 360) - 180"),
-            "heading": F.expr(f"if({before_corner}, heading, next_heading)"),
-            "along": F.expr("along + into"),
-            "step_metres": F.col("metres"),
-            "metres": F.expr("metres / samples"),
-            "seconds": F.expr("seconds / samples"),
-        }
-        return (
-            rows.where("metres > 0")
-            .withColumn("samples", F.expr(f"ceil(metres / {SAMPLE_EVERY_M})"))
-            .withColumn("into", F.explode(F.expr("sequence(1, samples)")))
-            .withColumn("into", F.expr("(into - 0.5D) * metres / samples"))
-            .withColumns(position)
-            .withColumns(map_cell(NODE_CELLS))
-            .withColumn("cell", cell_id())
-        )
 
-    return steps.transform(spread).then_by("into")
+def _cell_at(lat: str, lon: str) -> list[str]:
+    """SQL for the row and column of a position's map cell."""
+    return [f"floor({degrees} * {NODE_CELLS})" for degrees in (lat, lon)]
+
+
+def _tile(cell_y: str = "cell_y", cell_x: str = "cell_x") -> str:
+    """SQL for the number of the tile that holds a map cell."""
+    return f"(shiftleft(shiftright({cell_y}, {_TILE_BITS}), 32) + shiftright({cell_x}, {_TILE_BITS}))"
+
+
+def sample_steps(steps: DataFrame, first: str = "1", last: str = "samples") -> DataFrame:
+    """Evenly spaced points on every step, each with its position, `heading`, `cell` and distance `into` the step."""
+    lat, lon = _position("sample_no")
+    point = {
+        "lat": F.expr(lat),
+        "lon": F.expr(lon),
+        "heading": F.expr("if(into <= to_corner, heading, next_heading)"),
+        "step_metres": F.col("metres"),
+        "metres": F.expr("metres / samples"),
+        "seconds": F.expr("seconds / samples"),
+    }
+    return (
+        _with_lengths(steps)
+        .withColumn("sample_no", F.explode(F.expr(f"sequence({first}, {last})")))
+        .withColumn("into", F.expr(_into("sample_no")))
+        .withColumns(point)
+        .withColumns(map_cell(NODE_CELLS))
+        .withColumn("cell", cell_id())
+    )
 
 
 def find_nodes(samples: DataFrame, limits: NoiseLimits) -> DataFrame:
@@ -196,16 +233,16 @@ def _dead_ends(lanes: DataFrame, turns: DataFrame, limits: NoiseLimits) -> DataF
     """
     reach = limits.open_end_m
     others = lanes.selectExpr("lat", "lon", "false").union(turns.selectExpr("node.lat", "node.lon", "true"))
-    others = with_home_cube(others.toDF("other_lat", "other_lon", "is_turn"), reach, "other_lat", "other_lon")
+    others = with_cubes_in_reach(others.toDF("other_lat", "other_lon", "is_turn"), reach, "other_lat", "other_lon")
     positions = "lat", "lon", "other_lat", "other_lon"
     angle = F.radians(bearing(*positions)) - F.col("axis")
     in_line = f"abs(metres * sin(angle)) <= {2 * limits.sideways_m} + {limits.sideways_share} * metres"
     return (
-        with_cubes_in_reach(lanes, reach)
+        with_home_cube(lanes, reach)
         .join(others, "cube")
         .withColumns({"metres": metres_between(*positions), "angle": angle})
         .where(F.col("metres") <= reach)
-        .groupBy("cell", "sector", "lat", "lon")
+        .groupBy("cube", "cell", "sector", "lat", "lon")
         .agg(
             F.bool_or("is_turn").alias("is_near_turn"),
             F.expr(f"bool_or({in_line} AND metres * cos(angle) > 0)").alias("goes_on"),
@@ -216,13 +253,46 @@ def _dead_ends(lanes: DataFrame, turns: DataFrame, limits: NoiseLimits) -> DataF
     )
 
 
-def follow_traces(samples: Timeline, nodes: DataFrame) -> DataFrame:
-    """Every pass from one node to the next, as one row per `section` of its length."""
-    step_starts = samples.sizes_from.withColumns(map_cell(NODE_CELLS)).withColumn("cell", cell_id())
-    marked = samples.transform(lambda points: join_salted(points, nodes, ["cell"], "left", sizes_from=step_starts))
-    visit = F.when(F.isnotnull("node"), F.struct("along", "node"))
+def _stretches(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The steps, repeated for each `first_sample` from which on their samples lie at one `node`, or at none.
+
+    A step is sent to the tiles that it crosses and sampled there, so the samples themselves are never shuffled.
+    """
+    by_cell = F.map_from_entries(F.collect_list(F.struct("cell", "node"))).alias("nodes")
+    tiles = materialize(nodes.withColumns(cell_of("cell")).groupBy(F.expr(_tile()).alias("tile")).agg(by_cell))
+    crossed = f"array_distinct(transform(sequence(1, samples), n -> {_tile(*_cell_at(*_position('n')))}))"
+    sent = _with_lengths(steps).selectExpr(*steps.columns, f"explode({crossed}) AS tile")
+    starts = steps.selectExpr(f"{_tile(*_cell_at('lat', 'lon'))} AS tile")
+
+    here, before = ("cell_y", "cell_x"), ("before_y", "before_x")
+    numbers = _cell_at(*_position("first_sample")) + _cell_at(*_position("greatest(1, first_sample - 1)"))
+    cells = F.struct(*(F.expr(number).alias(name) for name, number in zip(here + before, numbers)))
+    node, node_before = (F.try_element_at("nodes", cell_id(*cell)) for cell in (here, before))
+    begins = F.expr(f"first_sample = 1 OR {_tile(*before)} != tile") | ~node.eqNullSafe(node_before)
+    return (
+        _with_lengths(join_salted(sent, tiles.hint("shuffle_hash"), ["tile"], "left", sizes_from=starts))
+        .withColumn("first_sample", F.explode(F.expr("sequence(1, samples)")))
+        .withColumn("cells", computed_once(cells))
+        .select("*", "cells.*")
+        .where(F.expr(f"{_tile(*here)} = tile") & begins)
+        .select(*steps.columns, "first_sample", node.alias("node"))
+    )
+
+
+def follow_traces(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every pass from one node to the next, as one row per `section` of its length.
+
+    The passes are put together from whole stretches, which are spread into their samples only to be summed up.
+    """
+    stretches = Timeline.of(_stretches(steps, nodes), _TRACE, ["step_no", "first_sample"], sizes_from=steps)
+    visit = F.when(F.isnotnull("node"), F.expr(f"struct(along + {_into('last_sample')} AS along, node)"))
     passes = (
-        marked.with_running(visited=("max", visit))
+        stretches.with_next("first_sample")
+        .transform(_with_lengths)
+        .with_columns(last_sample=F.expr("if(next.first_sample > 1, next.first_sample - 1, samples)"))
+        .with_running(along=("sum", F.expr("if(first_sample = 1, metres, 0)")))
+        .with_columns(along=F.expr("along - metres"))
+        .with_running(visited=("max", visit))
         .with_columns(from_node=F.col("visited.node"))
         .with_neighbours("from_node")
         .runs("pass_no", continues=F.expr("prev.from_node = from_node"))
@@ -231,11 +301,13 @@ def follow_traces(samples: Timeline, nodes: DataFrame) -> DataFrame:
             left_at=("max", "visited.along"),
         )
         .where("to_node IS NOT NULL")
-        .with_columns(section=F.expr(f"greatest(0, ceil((along - left_at) / {SHAPE_EVERY_M}))"))
+        .transform(lambda rows: sample_steps(rows, "first_sample", "last_sample"))
+        .with_columns(section=F.expr(f"greatest(0, ceil((along + into - left_at) / {SHAPE_EVERY_M}))"))
     )
-    return passes.within(*_STREET, "section").agg(
+    sections = passes.within(*_STREET, "section").agg(
         lat=F.avg("lat"), lon=F.avg("lon"), metres=F.sum("metres"), seconds=F.sum("seconds")
     )
+    return sections.drop("trace_no", "pass_no")
 
 
 def infer_streets(tracks: Timeline, limits: NoiseLimits = NoiseLimits()) -> DataFrame:
@@ -245,14 +317,8 @@ def infer_streets(tracks: Timeline, limits: NoiseLimits = NoiseLimits()) -> Data
     junction, and one a dead end. `one_way` means that no bus was seen going the other way. No street
     is left out for being little used; `passes` tells how much evidence there is for it.
     """
-    samples = sample_steps(trace_steps(tracks, limits))
-    sections = materialize(follow_traces(samples, materialize(find_nodes(samples.rows, limits))))
-    traffic = sections.groupBy(*_STREET).agg(
-        F.count_if(F.col("section") == 0).alias("passes"),
-        F.count_distinct("bus_id").alias("buses"),
-        F.expr("try_divide(3.6D * sum(metres), sum(seconds))").alias("mean_kph"),
-    )
-    streets = materialize(traffic.join(_shapes(sections), _STREET))
+    steps = trace_steps(tracks, limits)
+    streets = materialize(_streets(follow_traces(steps, find_nodes(sample_steps(steps), limits))))
     opposite = streets.selectExpr("to_node AS from_node", "from_node AS to_node", "false AS one_way")
 
     ends = streets.selectExpr("stack(2, from_node, to_node, to_node, from_node) AS (node, neighbour)")
@@ -277,16 +343,27 @@ def infer_streets(tracks: Timeline, limits: NoiseLimits = NoiseLimits()) -> Data
     )
 
 
-def _shapes(sections: DataFrame) -> DataFrame:
-    """Each street's `shape`: its two nodes and between them the median position of the sections most passes have."""
-    middle = F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in ("lat", "lon")))
-    points = sections.groupBy(*_STREET, "section").agg(F.count("*").alias("passes"), middle.alias("point"))
+def _streets(sections: DataFrame) -> DataFrame:
+    """Each street's traffic and `shape`: its nodes and between them the median position of the usual sections.
+
+    A section is usual if most passes have it. All have section 0, so that one counts the passes and the buses.
+    """
+    points = sections.groupBy(*_STREET, "section").agg(
+        F.count("*").alias("passes"),
+        F.size(F.collect_set(F.expr("if(section = 0, bus_id, NULL)"))).cast("long").alias("buses"),
+        F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in ("lat", "lon"))).alias("point"),
+        *(F.sum(name).alias(name) for name in ("metres", "seconds")),
+    )
     between = "filter(points, p -> p.section > 0 AND 2 * p.passes > points[0].passes).point"
     start, end = (f"array(struct({node}.lat, {node}.lon))" for node in _STREET)
     return (
         points.groupBy(*_STREET)
-        .agg(F.sort_array(F.collect_list(F.struct("section", "passes", "point"))).alias("points"))
-        .selectExpr(*_STREET, f"concat({start}, {between}, {end}) AS shape")
+        .agg(
+            *(F.max(name).alias(name) for name in ("passes", "buses")),
+            F.expr("try_divide(3.6D * sum(metres), sum(seconds))").alias("mean_kph"),
+            F.sort_array(F.collect_list(F.struct("section", "passes", "point"))).alias("points"),
+        )
+        .selectExpr(*_STREET, "passes", "buses", "mean_kph", f"concat({start}, {between}, {end}) AS shape")
     )
 
 
