@@ -1,6 +1,6 @@
 """Point-in-polygon as an equi-join on map cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.algorithms.slicing import join_salted
@@ -9,7 +9,9 @@ from tripwright.storage import materialize
 # Cell sizes are this many degrees times a power of 4, which keeps the division by them exact.
 _SMALLEST_CELL = 1 / 256
 _CELLS_ACROSS = 8
-_CELL = ("_size", "_row", "_column")
+_CELL = ["_size", "_row", "_column"]
+# The smallest cell around a point. It lies within one cell of every size.
+_HOME = ["_home_row", "_home_column"]
 
 _IS_PROPER = """
     size(corners) >= 3
@@ -32,28 +34,52 @@ class PolygonIndex:
     Coordinates count as plane coordinates, and a polygon needs three or more corners, all finite. It
     is filed in at most 9 by 9 cells of a size that suits it, each with only the edges that an
     eastward ray from that cell can cross.
+
+    The index serves points at the given `positions`, which must be cheap to read again. For each smallest cell
+    that holds any, it gathers the polygons of all sizes in one row, so that a point is joined just once.
     """
 
-    def __init__(self, polygons: DataFrame):
-        self._cells = materialize(_file_in_cells(polygons))
-        # At most eight sizes lie between the smallest cell and the whole globe.
-        self._sizes = [row[0] for row in self._cells.select("_size").distinct().collect()]
+    def __init__(self, polygons: DataFrame, positions: DataFrame):
+        self._homes = _with_home(positions).select(*_HOME)
+        self._polygons = materialize(_gather_at_homes(materialize(_file_in_cells(polygons)), self._homes.distinct()))
 
-    def containing(self, points: DataFrame, sizes_from: DataFrame, only_if: str = "true") -> DataFrame:
+    def containing(self, points: DataFrame, only_if: str = "true") -> DataFrame:
         """Join each point (`lat`, `lon`) with every polygon that contains it by the even-odd rule.
 
-        A point looks into one cell per size in use; cells that are hot among the points of `sizes_from`
-        are salted. `only_if` is a further SQL condition on the pair, checked before the costlier edges.
+        The points are not sorted, and cells that are hot among the `positions` are salted. `only_if` is a further
+        SQL condition on the pair, checked before the costlier edges.
         """
         return (
-            join_salted(self._with_cells(points), self._cells, _CELL, sizes_from=self._with_cells(sizes_from))
+            join_salted(_with_home(points), self._polygons.hint("shuffle_hash"), _HOME, sizes_from=self._homes)
+            .select(*points.columns, F.inline("_polygons"))
             .where(f"({only_if}) AND {_IS_INSIDE}")
-            .drop(*_CELL, "_edges")
+            .drop("_edges")
         )
 
-    def _with_cells(self, points: DataFrame) -> DataFrame:
-        sized = points.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<double>")))
-        return sized.withColumns({"_row": F.expr("floor(lat / _size)"), "_column": F.expr("floor(lon / _size)")})
+
+def _with_home(points: DataFrame) -> DataFrame:
+    cell = (F.floor(F.col(degrees) / _SMALLEST_CELL) for degrees in ("lat", "lon"))
+    return points.withColumns(dict(zip(_HOME, cell)))
+
+
+def _gather_at_homes(cells: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per home, the `_polygons` filed in the cells around it, with the edges that reach the home's row."""
+    # At most eight sizes lie between the smallest cell and the whole globe.
+    sizes = [row[0] for row in cells.select("_size").distinct().collect()]
+    around = {f"_{axis}": F.expr(f"floor(_home_{axis} * {_SMALLEST_CELL}D / _size)") for axis in ("row", "column")}
+    return (
+        homes.withColumn("_size", F.explode(F.lit(sizes).cast("array<double>")))
+        .withColumns(around)
+        .join(cells, _CELL)
+        .withColumn("_edges", _edges_in_row("_home_row", f"{_SMALLEST_CELL}D"))
+        .groupBy(*_HOME)
+        .agg(F.collect_list(F.struct(*cells.drop(*_CELL).columns)).alias("_polygons"))
+    )
+
+
+def _edges_in_row(row: str, size: str) -> Column:
+    in_row = f"greatest(e.y1, e.y2) >= {row} * {size} AND least(e.y1, e.y2) <= ({row} + 1) * {size}"
+    return F.expr(f"filter(_edges, e -> {in_row})")
 
 
 def _file_in_cells(polygons: DataFrame) -> DataFrame:
@@ -64,14 +90,13 @@ def _file_in_cells(polygons: DataFrame) -> DataFrame:
         "_east": F.expr("least(array_max(corners.lon), 180)"),
     }
     needed = f"greatest(_north - _south, _east - _west) / {_CELLS_ACROSS * _SMALLEST_CELL}D"
-    in_row = "greatest(e.y1, e.y2) >= _row * _size AND least(e.y1, e.y2) <= (_row + 1) * _size"
     return (
         polygons.where(_IS_PROPER)
         .withColumns({**box, "_edges": F.expr(_EDGES)})
         .where("_south <= _north AND _west <= _east")
         .withColumn("_size", F.expr(f"{_SMALLEST_CELL}D * pow(4, ceil(log(4, greatest(1, {needed}))))"))
         .withColumn("_row", F.explode(F.expr("sequence(floor(_south / _size), floor(_north / _size))")))
-        .withColumn("_edges", F.expr(f"filter(_edges, e -> {in_row})"))
+        .withColumn("_edges", _edges_in_row("_row", "_size"))
         .withColumn("_column", F.explode(F.expr("sequence(floor(_west / _size), floor(_east / _size))")))
         .withColumn("_edges", F.expr("filter(_edges, e -> greatest(e.x1, e.x2) >= _column * _size)"))
         .drop("corners", *box)

@@ -51,7 +51,7 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
-    # About the same rows as were arranged, but cheap to count.
+    # The rows that were arranged and perhaps some more, but cheap to count.
     sizes_from: DataFrame
 
     @classmethod
@@ -92,6 +92,11 @@ class Timeline:
         """Add or replace columns computed from each row."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def select(self, *columns: str) -> Timeline:
+        """Keep only these columns besides the keys and the order."""
+        kept = {*self.keys, *self.order, SLICE, *columns}
+        return self.transform(lambda rows: rows.select(*(name for name in rows.columns if name in kept)))
+
     def within(self, *keys: str) -> Timeline:
         """Divide the groups by further keys. This needs no new shuffle."""
         return replace(self, keys=self.keys + keys)

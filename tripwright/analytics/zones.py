@@ -16,9 +16,10 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
     A ping that breaks any limit also breaks the lowest, so only broken limits are tested for containment.
     """
     ping = ("event_id", "bus_id", "driver_id", "event_ts", "speed")
-    limited = PolygonIndex(zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners"))
+    limited = zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners")
     return (
-        limited.containing(fill_speed(tracks).rows, tracks.sizes_from, only_if="speed > limit_kph")
+        PolygonIndex(limited, tracks.sizes_from)
+        .containing(fill_speed(tracks).rows, only_if="speed > limit_kph")
         .groupBy(*ping)
         .agg(F.min(F.struct("limit_kph", "zone_id")).alias("strictest"))
         .select(*ping, "strictest.zone_id", "strictest.limit_kph")
@@ -27,17 +28,24 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
 
 def find_zone_visits(tracks: Timeline, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a bus's pings inside one zone. `left_at` is null if the bus fell silent there."""
-    followed = tracks.with_next("event_id", "event_ts").with_columns(next=F.when(is_within("next"), F.col("next")))
-    outlines = PolygonIndex(zones.select("zone_id", "corners"))
-    inside = followed.transform(lambda pings: outlines.containing(pings, tracks.sizes_from)).within("zone_id")
-    visits = inside.with_previous("next").runs("visit_no", continues=F.expr("prev.next.event_id = event_id"))
+    until_next = F.when(is_within("next"), F.unix_micros("next.event_ts") - F.unix_micros("event_ts"))
+    # Places skip a number at a silence, so within a visit they keep their distance to the count of the zone's pings.
+    placed = (
+        tracks.with_neighbours("event_ts")
+        .with_running(place=("sum", F.when(is_within("prev"), 1).otherwise(2)))
+        .with_columns(until_next=until_next)
+        .select("place", "until_next", "lat", "lon")
+    )
+    outlines = PolygonIndex(zones.select("zone_id", "corners"), tracks.sizes_from)
+    inside = placed.transform(outlines.containing).within("zone_id").numbered()
+    visits = inside.with_columns(visit_no=F.expr("place - seq")).within("visit_no")
     figures = {
         "entered_at": F.min("event_ts"),
         "last_seen_at": F.max("event_ts"),
-        "left_at": visits.last("next")["next"]["event_ts"],
+        "left_at": F.expr("timestamp_micros(unix_micros(max(event_ts)) + max_by(until_next, place))"),
         "pings": F.count("*"),
     }
-    found = visits.agg(first_event_id=visits.first("event_id")["event_id"], **figures)
+    found = visits.agg(first_event_id=F.min_by("event_id", "place"), **figures)
     return found.select("zone_id", "first_event_id", "bus_id", *figures)
 
 
