@@ -38,3 +38,13 @@ def test_a_ping_is_looked_up_once_however_many_sizes_of_zones_there_are(measured
     visits, shuffled = measured(zones.find_zone_visits, pings, "zone_id", "first_event_id", "pings")
     assert visits == [(0, "e1", 1), (0, "e3", 1), (1, "e1", 1), (1, "e3", 1), (2, "e1", 3), (3, "e1", 3), (4, "e1", 3)]
     assert PINGS <= shuffled < 2.2 * PINGS
+
+
+def test_pings_too_slow_for_any_limit_are_not_looked_up(measured):
+    pings = [ping(f"e{n}", "bus", n, lat=-0.995, lon=-0.995, speed=30.0) for n in range(PINGS)]
+    pings[1] |= {"speed": 30.5}
+    pings[3] |= {"speed": None}
+    pings[4] |= {"speed": 30.5, "lat": -0.9}
+    speeding, shuffled = measured(zones.find_zone_speeding, pings, "event_id", "zone_id")
+    assert speeding == [("e1", 0), ("e3", 0)]
+    assert PINGS <= shuffled < 1.2 * PINGS

@@ -14,12 +14,15 @@ def find_zone_speeding(tracks: Timeline, zones: DataFrame) -> DataFrame:
     """The pings above the lowest limit of the zones that contain them; the lowest zone id wins a tie.
 
     A ping that breaks any limit also breaks the lowest, so only broken limits are tested for containment.
+    One that is too slow to break the limit of any zone is not looked up at all.
     """
     ping = ("event_id", "bus_id", "driver_id", "event_ts", "speed")
     limited = zones.where(is_finite("limit_kph")).select("zone_id", "limit_kph", "corners")
+    lowest_limit = F.lit(limited.agg(F.min("limit_kph")).first()[0])
+    fast = fill_speed(tracks).rows.where(F.col("speed") > lowest_limit).select(*ping, "lat", "lon")
     return (
         PolygonIndex(limited, tracks.sizes_from)
-        .containing(fill_speed(tracks).rows, only_if="speed > limit_kph")
+        .containing(fast, only_if="speed > limit_kph")
         .groupBy(*ping)
         .agg(F.min(F.struct("limit_kph", "zone_id")).alias("strictest"))
         .select(*ping, "strictest.zone_id", "strictest.limit_kph")
