@@ -1,13 +1,14 @@
 """The ping archive: every valid event once, filed under the UTC date of its instant."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright import storage
+from tripwright.algorithms.key_filter import anti_join, first_per_key, semi_join
 from tripwright.functions.instants import utc_date
 from tripwright.operators.contract import check_messages, rejected_pings, valid_pings
-from tripwright.schema import PING_FIELDS, TABLES
-from tripwright.sinks.tables import read_or_empty, replace_partitions
+from tripwright.schema import PING_FIELDS, PING_ORDER, TABLES
+from tripwright.sinks.tables import read_or_empty
 from tripwright.sources.tables import read_table
 
 _ARCHIVE_SCHEMA = f"{TABLES['pings']}, event_ts timestamp, from_queue boolean, event_date date"
@@ -17,13 +18,12 @@ _QUARANTINE_SCHEMA = f"{TABLES['ping_messages']}, reject_reason string"
 def new_events(messages: DataFrame, known: DataFrame) -> DataFrame:
     """The pings of valid decoded messages whose event id is not in `known`, each from its lowest message id.
 
-    The overlap is found first: while the messages are few, Spark then broadcasts their ids, and the
-    archive's ids are scanned but never shuffled.
+    Both should be cheap to read again. Only events that seem repeated or known are shuffled whole, and of the
+    archive's ids only those that seem to be among the messages.
     """
-    earliest = F.min_by(F.struct(*PING_FIELDS, "event_ts"), "message_id").alias("ping")
-    offered = storage.materialize(messages.groupBy("event_id").agg(earliest).select("ping.*"))
-    overlap = known.select("event_id").join(offered.select("event_id"), "event_id", "semi").distinct()
-    return offered.join(overlap, "event_id", "anti")
+    overlap = storage.materialize(semi_join(known.select("event_id"), messages, ["event_id"]).distinct())
+    offered = first_per_key(messages, "event_id", "message_id", [*PING_FIELDS, "event_ts"])
+    return anti_join(offered, overlap, ["event_id"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -37,10 +37,23 @@ def create_archive(pings: DataFrame, archive: str) -> None:
     if storage.exists(spark, created):
         return
     storage.replace_table(rejected_pings(pings), f"{archive}/rejected_pings")
-    replace_partitions(_filed(valid_pings(pings).distinct(), from_queue=False), f"{archive}/pings", "event_date")
+    writer = _once_in_order(_filed(valid_pings(pings), from_queue=False)).write.partitionBy("event_date")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{archive}/pings")
     storage.write_note(spark, created)
 
 
+def _once_in_order(pings: DataFrame) -> DataFrame:
+    """The distinct pings in even ranges of date, bus and time.
+
+    One shuffle brings copies together, gives a small date few files and spreads a large one over many tasks.
+    A bus's pings have much in common, so sorting them beforehand also lets the shuffle compress them.
+    """
+    order = ["event_date", "bus_id", *PING_ORDER]
+    copies = Window.partitionBy(*order, *pings.drop(*order).columns).orderBy(F.lit(0))
+    ranges = pings.sortWithinPartitions("bus_id").repartitionByRange(*order)
+    return ranges.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1").drop("copy_no")
+
+
 def merge_messages(messages: DataFrame, archive: str) -> None:
     """Add the events that the archive lacks, however late they came, and quarantine bad messages.
 
