@@ -7,9 +7,11 @@ from unittest import mock
 import pytest
 
 from tests.building import drop_file, frame, messages, ping
+from tests.measuring import shuffle_totals
 from tests.senders import UnreliableSender
-from tripwright.operators.contract import valid_messages
-from tripwright.plans.corrections import TripCorrector, timely_documents
+from tripwright.operators.contract import valid_messages, valid_pings
+from tripwright.plans.corrections import TripCorrector, right_documents, timely_documents
+from tripwright.session import temporary_settings
 from tripwright.sinks.delivery import Retry, UndeliveredError, send_documents
 from tripwright.sinks.logs import BatchLog
 from tripwright.sinks.outbox import Outbox
@@ -155,3 +157,15 @@ def test_a_posted_correction_names_its_action_and_is_no_repeat_of_the_delivery()
         {"busId": "bus", "tripStartTime": "08:00", "action": "withdraw", "revision": 2, "trip": None},
     ]
     assert len({headers["Idempotency-Key"] for *_, headers in requests}) == 3
+
+
+def test_archived_pings_of_other_trips_are_not_shuffled_when_nothing_fits_a_broadcast(spark, tmp_path):
+    history = [ping(f"old{n}", f"bus-{n % 5}", -9_000 - n) for n in range(5_000)]
+    archived = valid_pings(frame(spark, "pings", [*history, ping("near", "bus-0", -60), ping("known", "bus-1", 0)]))
+    arrivals = messages(arrival("bus-0", 0, LATE), (LATE, ping("known", "bus-2", 600)))
+    queued = materialize(valid_messages(frame(spark, "ping_messages", arrivals)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with shuffle_totals(spark, tmp_path / "log") as shuffled:
+            trips = right_documents(archived, queued).select("bus_id", "trip_start_time").collect()
+    assert sorted(trips) == [("bus-0", "2024-01-01T07:59:00Z"), ("bus-1", "2024-01-01T08:00:00Z")]
+    assert 0 < shuffled["rows"] < len(history) / 10

@@ -7,6 +7,7 @@ to the next or form trips of their own. This job runs now and then, and sends th
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwright.algorithms.key_filter import anti_join, first_per_key, semi_join
 from tripwright.algorithms.timeline import Timeline
 from tripwright.functions.instants import time_slot
 from tripwright.operators.contract import is_timely, rejected_pings, valid_pings
@@ -85,12 +86,11 @@ def right_documents(archived: DataFrame, queued: DataFrame, rules: LiveRules = L
     """The documents of the trips that hold an event of `queued`, made from those pings and the `archived` ones.
 
     Both must be valid. An event counts once: its archived ping, or else that of the lowest message id. The trips
-    are found from time slots, so the archive's pings outside them are never sorted.
+    are found from time slots, so the archive's pings outside them are scanned but hardly ever shuffled.
     """
-    archived, offered = archived.select(*_PING), materialize(_lowest_copies(queued))
-    place = ["event_id", "bus_id", "event_ts"]
-    overlap = materialize(archived.select(*place).join(offered.select("event_id"), "event_id", "semi").distinct())
-    fresh = offered.join(overlap, "event_id", "anti")
+    archived, place = archived.select(*_PING), ["event_id", "bus_id", "event_ts"]
+    overlap = materialize(semi_join(archived.select(*place), queued, ["event_id"]).distinct())
+    fresh = anti_join(_lowest_copies(queued), overlap, ["event_id"])
 
     marked = overlap.union(fresh.select(*place)).withColumn("queued", F.lit(True))
     everything = marked.unionByName(archived.select(*place), allowMissingColumns=True)
@@ -98,13 +98,16 @@ def right_documents(archived: DataFrame, queued: DataFrame, rules: LiveRules = L
     in_scope = slots.withColumn("queued", F.max("queued").over(Window.partitionBy("bus_id", "trip_start")))
     wanted = materialize(in_scope.where("queued").select("bus_id", "slot"))
 
-    slotted = archived.unionByName(fresh).withColumn("slot", time_slot("event_ts", rules.gap))
-    return _documents(slotted.join(wanted, ["bus_id", "slot"], "semi"), rules)
+    # A fresh ping puts its own slot in scope, so only the archived ones need to be picked.
+    slotted = archived.withColumn("slot", time_slot("event_ts", rules.gap))
+    picked = materialize(semi_join(slotted, wanted, ["bus_id", "slot"]).select(*_PING))
+    return _documents(picked.unionByName(fresh), picked.unionByName(queued.select(*_PING)), rules)
 
 
 def timely_documents(queued: DataFrame, rules: LiveRules = LiveRules()) -> DataFrame:
     """The documents that the live job makes of these valid messages if they arrive in the order of their ids."""
-    return _documents(_lowest_copies(queued.where(is_timely(rules.lateness))), rules)
+    timely = queued.where(is_timely(rules.lateness))
+    return _documents(_lowest_copies(timely), timely, rules)
 
 
 def differences(documents: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -115,11 +118,11 @@ def differences(documents: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def _lowest_copies(queued: DataFrame) -> DataFrame:
-    return queued.groupBy("event_id").agg(F.min_by(F.struct(*_PING), "message_id").alias("ping")).select("ping.*")
+    return first_per_key(queued, "event_id", "message_id", _PING)
 
 
-def _documents(pings: DataFrame, rules: LiveRules) -> DataFrame:
-    tracks = Timeline.of(materialize(pings.select(*_PING)), ["bus_id"], PING_ORDER, keep_copies=False)
+def _documents(pings: DataFrame, sizes_from: DataFrame, rules: LiveRules) -> DataFrame:
+    tracks = Timeline.of(pings, ["bus_id"], PING_ORDER, keep_copies=False, sizes_from=sizes_from)
     return to_documents(summarize(split_trips(tracks, rules.gap), rules.limit_kph))
 
 
