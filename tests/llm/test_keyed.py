@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import tuples
-from tripwright.llm.keyed import KeyTable, size, with_running_totals
+from tripwright.llm.keyed import KeyTable, contested, size, with_running_totals
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -17,3 +17,12 @@ def test_a_table_too_large_to_broadcast_joins_the_same(spark, tiny_tasks, how):
 def test_running_totals_carry_across_blocks(spark):
     totals = with_running_totals(spark.range(10), F.expr("id div 3"), F.col("id"), {"total": F.col("id")})
     assert tuples(totals) == [(number, number * (number + 1) // 2) for number in range(10)]
+
+
+def test_hot_keys_are_counted_exactly_without_listing_the_whole_rows_twice(spark):
+    sets = spark.range(300).selectExpr("id", "id % 2 AS party", "array(-1, -2 - id % 2, id div 2, id + 900) AS keys")
+    found = contested(sets.selectExpr("id", "party", "explode(keys) AS key"), "key", "party")
+    expected = [(n, n % 2, key, count, 0) for n in range(300) for key, count in ((-1, 300), (n // 2, 2))]
+    assert sorted(tuples(found)) == expected
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert sum("Generate" in line and "[id#" in line for line in plan.splitlines()) == 1

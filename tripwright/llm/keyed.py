@@ -43,19 +43,26 @@ def size() -> Column:
 def contested(rows: DataFrame, key: str, party: str) -> DataFrame:
     """The rows whose whole-number `key` occurs with different values of `party`, with its `size` and `least` party.
 
-    Ordinary keys take one shuffle into a window. Hot ones, at most ten per partition, are aggregated where they
-    are read, and their figures broadcast. A sample only decides which way a key takes; the result is the same.
+    All rows take one shuffle into a window, in a single pass. Those of hot keys, at most ten per partition, are
+    scattered, and their figures aggregated beforehand and broadcast. A sample only decides which keys are hot;
+    the result is the same.
     """
     share = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / max(rows.count(), 1)
     sampled = rows.select(key).sample(min(share, 1.0), seed=0).groupBy(key).count()
     hot_keys = [row[key] for row in sampled.where(F.col("count") >= _HOT_SAMPLES).collect()]
     figures = {"size": F.count("*"), "least": F.min(party), "most": F.max(party)}
-    ordinary, hot = rows.where(~F.col(key).isin(hot_keys)), rows.where(F.col(key).isin(hot_keys))
-    both = ordinary.withColumns({name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()})
+    is_hot = F.col(key).isin(hot_keys)
+    together = Window.partitionBy(key, *([F.when(is_hot, F.xxhash64(*rows.columns))] if hot_keys else []))
+    counted = rows.withColumns({name: figure.over(together) for name, figure in figures.items()})
     if hot_keys:
-        of_hot_keys = F.broadcast(hot.groupBy(key).agg(*figures.values()).toDF("hot_key", *figures))
-        both = both.unionByName(hot.join(of_hot_keys, F.col(key) == F.col("hot_key")).drop("hot_key"))
-    return both.where("least != most").drop("most")
+        overall = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+        of_hot_keys = F.broadcast(rows.where(is_hot).groupBy(key).agg(overall).toDF("hot_key", "overall"))
+        counted = (
+            counted.join(of_hot_keys, F.col(key) == F.col("hot_key"), "left")
+            .withColumns({name: F.coalesce(f"overall.{name}", name) for name in figures})
+            .drop("hot_key", "overall")
+        )
+    return counted.where("least != most").drop("most")
 
 
 def with_running_totals(rows: DataFrame, block: Column, order: Column, totals: Mapping[str, Column]) -> DataFrame:
